@@ -1,0 +1,22 @@
+"""Size limits that choose between execution strategies. They never change a result."""
+
+from pyspark.sql import SparkSession
+
+BROADCAST_BYTES = "spark.ludorec.broadcastBytes"
+COLLECT_BYTES = "spark.ludorec.collectBytes"
+CHUNK_ROWS = "spark.ludorec.chunkRows"
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size of a table that is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+
+
+def collect_bytes(spark: SparkSession) -> int:
+    """The most bytes of per-game sums that one training iteration may collect."""
+    return int(spark.conf.get(COLLECT_BYTES, str(256 << 20)))
+
+
+def chunk_rows(spark: SparkSession) -> int:
+    """The number of rows in one piece of a hot key, a training block or a run of copies."""
+    return int(spark.conf.get(CHUNK_ROWS, "100000"))

@@ -1,0 +1,73 @@
+"""Small files and folder listings, through the Hadoop file system that a URI names."""
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on any file system that the session can reach."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is stored here."""
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, none if it does not exist."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents where they are missing."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def new_temporary_folder(self) -> "Location":
+        """Create a uniquely named folder inside this one that goes when the application ends."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        system, path = folder._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return folder
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_file(self, name: str, text: str) -> bool:
+        """Add a small file to this folder; return false, changing nothing, if the name is taken.
+
+        The text is written under a hidden name first, so the file appears whole or not at all.
+        """
+        system, path = (self / name)._resolve()
+        if system.exists(path):
+            return False
+        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
+        stream = system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not system.rename(draft, path):
+            raise OSError(f"could not create {name} in {self.uri}")
+        return True
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

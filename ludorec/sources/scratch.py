@@ -1,0 +1,49 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import logging
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ludorec.sources.files import Location
+
+log = logging.getLogger(__name__)
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    uri = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    if not uri:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
+        uri = tempfile.mkdtemp(prefix="ludorec-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(uri)
+    return Location(spark, uri)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> Location:
+    """Where a job writes: ``output`` if given, otherwise a new folder in the shared one."""
+    if output is not None:
+        return Location(spark, output)
+    folder = shared_folder(spark) / f"output-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder.uri)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, keeping their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def temporary_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later reads skip columns and row groups."""
+    spark = rows.sparkSession
+    table = shared_folder(spark).new_temporary_folder() / "rows"
+    rows.write.parquet(table.uri)
+    return spark.read.schema(rows.schema).parquet(table.uri)
