@@ -1,12 +1,6 @@
 """Collaborative filtering on Spark for the players and games of a web portal.
 
 ``functions`` holds column expressions and numpy kernels, ``operators`` DataFrame transformations,
-``sources`` readers and writers, ``plans`` the batch jobs and ``streaming`` the continuous ones.
+``sources`` readers and writers, ``experiments`` trials and sweeps, ``plans`` the batch jobs and
+``streaming`` the continuous ones.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

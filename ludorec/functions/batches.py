@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterable[pa.RecordBatch]
 Rows = pa.RecordBatch | pa.Table
 
 
@@ -21,7 +22,7 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def gather(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+def gather(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
     """Join consecutive batches into non-empty tables of about ``n_rows`` rows."""
     held, size = [], 0
     for batch in batches:

@@ -11,27 +11,28 @@ Sums add up, so any number of tasks can each contribute a share of one problem.
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-# Problems stacked into one LAPACK call; bounds the memory of their rank-by-rank matrices.
-STACK_SIZE = 2048
+# Matrix cells stacked into one numpy call: enough to spread its cost, few enough to stay in cache.
+STACK_CELLS = 1 << 16
 
 
 class Problems(NamedTuple):
     """Consecutive runs of (player, game) pairs, one run for each problem.
 
-    A pair's repeated ratings are one weighted observation: ``scale`` is the square root of their
-    number and ``target`` their sum divided by that root.
+    The first three arrays have an entry per problem and the others one per pair: the row of its
+    fixed vector, and the number and the sum of its ratings.
     """
 
     lengths: np.ndarray
     counts: np.ndarray
     squares: np.ndarray
     fixed_rows: np.ndarray
-    scale: np.ndarray
-    target: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
 
 
 class Penalty(NamedTuple):
@@ -58,14 +59,13 @@ def group_pairs(
     size = owners.max() + 1
     kept = np.flatnonzero(weight)
     kept = kept[np.argsort(owners[kept], kind="stable")]
-    scale = np.sqrt(weight[kept])
     return Problems(
         lengths=np.bincount(owners[kept], minlength=size),
         counts=np.bincount(owners, weight),
         squares=np.bincount(owners, squares),
-        fixed_rows=fixed_rows[kept].astype(np.int32),
-        scale=scale,
-        target=total[kept] / scale,
+        fixed_rows=_narrowed(fixed_rows[kept]),
+        weight=_narrowed(weight[kept]),
+        total=_narrowed(total[kept]),
     )
 
 
@@ -95,22 +95,14 @@ def gram_sums(vectors: np.ndarray) -> np.ndarray:
 def unpack(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Gram matrices and right-hand sides in rows of sums."""
     rank = (math.isqrt(8 * sums.shape[1] - 7) - 3) // 2
-    rows, columns = np.triu_indices(rank)
-    places = np.empty((rank, rank), dtype=np.intp)
-    places[rows, columns] = places[columns, rows] = np.arange(2 + rank, sums.shape[1])
-    return sums.take(places, axis=1), sums[:, 2 : 2 + rank, None]
+    return sums.take(_gram_places(rank), axis=1), sums[:, 2 : 2 + rank, None]
 
 
 def solve_sums(sums: np.ndarray, penalty: Penalty) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each problem's vector, its squared error, and its share of the model's whole objective."""
-    gram, rhs = unpack(sums)
-    vectors = _solve_normal(gram, rhs, sums[:, 0], penalty)
-    errors = sums[:, 1] + (vectors * (gram @ vectors - 2 * rhs)).sum(axis=(1, 2))
-    # At the minimum, error and own penalty add up to the unexplained part of the squares. The
-    # trace adds the penalty on the fixed vectors.
-    unexplained = sums[:, 1] - (vectors * rhs).sum(axis=(1, 2))
-    objective = (1 + penalty.alpha) * unexplained + penalty.reg_param * np.einsum("nii->n", gram)
-    return vectors[..., 0], np.maximum(errors, 0.0), objective
+    parts = [_solve_sums(sums[part], penalty) for part in _portions(*sums.shape)]
+    vectors, errors, objective = map(np.concatenate, zip(*parts))
+    return vectors, errors, objective
 
 
 def solve_problems(problems: Problems, fixed: np.ndarray, penalty: Penalty) -> np.ndarray:
@@ -140,20 +132,56 @@ def squared_errors(problems: Problems, fixed: np.ndarray, vectors: np.ndarray) -
     return np.maximum(errors, 0.0)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Small whole numbers in the narrowest type, which cuts a cached pair to about eight bytes."""
+    largest = values.max(initial=0)
+    if largest < 2**32 and np.array_equal(values, np.abs(np.floor(values))):
+        return values.astype(np.min_scalar_type(int(largest)))
+    return values
+
+
+def _portions(n_problems: int, cells_each: int) -> Iterator[slice]:
+    size = max(1, STACK_CELLS // max(cells_each, 16))
+    return (slice(first, first + size) for first in range(0, n_problems, size))
+
+
 def _stacks(
     problems: Problems, fixed: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Problems of equal length, with their design matrices and targets stacked."""
+    """Problems of equal length, with their weighted design matrices and targets stacked."""
     lengths = problems.lengths
+    scale = np.sqrt(problems.weight, dtype=np.float64)
+    target = problems.total / scale
     starts = np.cumsum(lengths) - lengths
     order = np.argsort(lengths)
     for alike in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-        for first in range(0, len(alike), STACK_SIZE):
-            members = alike[first : first + STACK_SIZE]
-            pairs = starts[members, None] + np.arange(lengths[members[0]])
-            design = fixed.take(problems.fixed_rows[pairs], axis=0)
-            design *= problems.scale[pairs, None]
-            yield members, design, problems.target[pairs, None]
+        length = lengths[alike[0]]
+        for part in _portions(len(alike), length * fixed.shape[1]):
+            members = alike[part]
+            pairs = starts[members, None] + np.arange(length)
+            design = fixed.take(problems.fixed_rows.take(pairs), axis=0)
+            design *= scale.take(pairs)[..., None]
+            yield members, design, target.take(pairs)[..., None]
+
+
+def _solve_sums(sums: np.ndarray, penalty: Penalty) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    gram, rhs = unpack(sums)
+    vectors = _solve_normal(gram, rhs, sums[:, 0], penalty)
+    errors = sums[:, 1] + (vectors * (gram @ vectors - 2 * rhs)).sum(axis=(1, 2))
+    # At the minimum, error and own penalty add up to the unexplained part of the squares. The
+    # trace adds the penalty on the fixed vectors.
+    unexplained = sums[:, 1] - (vectors * rhs).sum(axis=(1, 2))
+    objective = (1 + penalty.alpha) * unexplained + penalty.reg_param * np.einsum("nii->n", gram)
+    return vectors[..., 0], np.maximum(errors, 0.0), objective
+
+
+@cache
+def _gram_places(rank: int) -> np.ndarray:
+    """Where in a row of sums each cell of the Gram matrix is."""
+    rows, columns = np.triu_indices(rank)
+    places = np.empty((rank, rank), dtype=np.intp)
+    places[rows, columns] = places[columns, rows] = np.arange(2 + rank, sums_width(rank))
+    return places
 
 
 def _solve_normal(

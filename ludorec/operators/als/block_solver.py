@@ -7,25 +7,35 @@ and a player has at most one pair per game.
 """
 
 import pickle
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorec import settings
 from ludorec.functions import ridge
-from ludorec.functions.batches import by_trial, gather, run_starts, split_runs, to_lists, to_matrix
-from ludorec.operators import least_squares
+from ludorec.functions.batches import (
+    Batches,
+    by_trial,
+    gather,
+    run_starts,
+    split_runs,
+    to_lists,
+    to_matrix,
+)
 from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.joins import total_bytes
-from ludorec.operators.least_squares import SUMS_SCHEMA, TOTALS, Batches, sums_batch
+from ludorec.operators.least_squares import SUMS_SCHEMA, TOTALS, add_sums, sums_batch
 from ludorec.sources.scratch import checkpoint
+from ludorec.sources.shipping import map_batches
 from ludorec.sources.tables import literal_table
 
+BLOCKS_SCHEMA = "set_id INT, block BINARY"
 GAMES_SCHEMA = "trial_id BIGINT, game_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
 PLAYERS_SCHEMA = (
     "trial_id BIGINT, pub_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE"
@@ -41,16 +51,23 @@ class Block(NamedTuple):
     by_game: ridge.Problems
 
 
+class GameSide(NamedTuple):
+    """What tasks need to know of a trial: its training set, sorted catalogue and vectors."""
+
+    set_id: int
+    game_ids: np.ndarray
+    vectors: np.ndarray
+    penalty: ridge.Penalty
+
+
 class BlockSolver:
     """Holds the game vectors of all trials and the cached blocks of their training sets."""
 
     @staticmethod
-    def can_hold(games: DataFrame) -> bool:
-        """Whether the vectors may be broadcast, and one row of sums for each may be collected."""
-        spark = games.sparkSession
-        by_rank = games.groupBy(F.size("features")).agg(F.count("*"), total_bytes(games)).collect()
-        vector_bytes = sum(size for _, _, size in by_rank)
-        sums_bytes = sum(8 * count * ridge.sums_width(rank) for rank, count, _ in by_rank)
+    def can_hold(spark: SparkSession, shapes: Sequence[tuple[int, int]]) -> bool:
+        """Whether game matrices of these shapes may be broadcast, and their sums collected."""
+        vector_bytes = sum(8 * n_games * (rank + 1) for n_games, rank in shapes)
+        sums_bytes = sum(8 * n_games * ridge.sums_width(rank) for n_games, rank in shapes)
         fits_broadcast = vector_bytes <= settings.broadcast_bytes(spark)
         return fits_broadcast and sums_bytes <= settings.collect_bytes(spark)
 
@@ -60,32 +77,37 @@ class BlockSolver:
         for trial_id, part in by_trial(games.toArrow(), "game_id"):
             self._ids[trial_id] = part["game_id"].to_numpy()
             self._vectors[trial_id] = to_matrix(part["features"])
-        block_rows = settings.chunk_rows(self._spark)
-        self._blocks = checkpoint(
-            pairs.repartition("pub_id")
-            .sortWithinPartitions("set_id", "pub_id", "game_id")
-            .mapInArrow(lambda batches: _pack(batches, block_rows), "set_id INT, block BINARY")
-        ).persist()
+        # Ranges keep a task to one training set, so that it returns sums for few trials.
+        by_player = pairs.repartitionByRange("set_id", "pub_id")
+        by_player = by_player.sortWithinPartitions("set_id", "pub_id", "game_id")
+        pack = partial(_pack, block_rows=settings.chunk_rows(self._spark))
+        self._blocks = checkpoint(map_batches(by_player, pack, BLOCKS_SCHEMA)).persist()
         self._n_tasks = self._blocks.rdd.getNumPartitions()
 
     def iterate(self, trials: Mapping[int, AlsParams]) -> dict[int, Loss]:
         """Solve the players and then the games of the given trials, in one pass."""
-        models = self._broadcast(trials)
-        shares = self._blocks.mapInArrow(lambda batches: _sum_games(batches, models), SUMS_SCHEMA)
-        if self._n_tasks * self._sums_bytes(trials) > settings.collect_bytes(self._spark):
-            shares = least_squares.add_sums(shares)
-        collected = shares.toArrow()
-        models.destroy()
+        sides = self._game_sides(trials)
+        totals = {trial_id: _zero_sums(side) for trial_id, side in sides.items()}
+        shared = self._spark.sparkContext.broadcast(sides)
+        shares = map_batches(self._blocks, partial(_sum_games, sides=shared), SUMS_SCHEMA)
+        task_bytes = sum(sums.nbytes for sums in totals.values())
+        if self._n_tasks * task_bytes > settings.collect_bytes(self._spark):
+            shares = add_sums(shares)
+        for batch in shares.toArrow().to_batches():
+            for share in split_runs(batch, "trial_id"):
+                sums = totals[share["trial_id"][0].as_py()]
+                sums[share["id"].to_numpy()] += to_matrix(share["sums"])
+        shared.destroy()
         return {
-            trial_id: self._update_games(trial_id, trials[trial_id], slots, sums)
-            for trial_id, slots, sums in least_squares.added_up(collected)
+            trial_id: self._solve_games(trial_id, trials[trial_id], sums)
+            for trial_id, sums in totals.items()
         }
 
     def players(self, trials: Mapping[int, AlsParams]) -> DataFrame:
         """Every player's vector against the present games."""
-        models = self._broadcast(trials)
+        shared = self._spark.sparkContext.broadcast(self._game_sides(trials))
         return checkpoint(
-            self._blocks.mapInArrow(lambda batches: _list_players(batches, models), PLAYERS_SCHEMA)
+            map_batches(self._blocks, partial(_list_players, sides=shared), PLAYERS_SCHEMA)
         )
 
     def games(self) -> DataFrame:
@@ -101,80 +123,68 @@ class BlockSolver:
         """Release the cached blocks."""
         self._blocks.unpersist()
 
-    def _broadcast(self, trials: Mapping[int, AlsParams]) -> Broadcast:
-        """Plain tuples only, because executors unpickle broadcasts without this package."""
-        models = {}
-        for trial_id in trials.keys() & self._ids.keys():
-            vectors = self._vectors[trial_id]
-            penalty = tuple(trials[trial_id].penalty(vectors.T @ vectors))
-            models[trial_id] = (self._set_of[trial_id], self._ids[trial_id], vectors, penalty)
-        return self._spark.sparkContext.broadcast(models)
-
-    def _sums_bytes(self, trials: Mapping[int, AlsParams]) -> int:
-        return sum(
-            8 * len(self._ids.get(trial_id, ())) * ridge.sums_width(params.rank)
-            for trial_id, params in trials.items()
-        )
-
-    def _update_games(
-        self, trial_id: int, params: AlsParams, slots: np.ndarray, sums: np.ndarray
-    ) -> Loss:
-        dense = np.zeros((len(self._ids[trial_id]) + 1, sums.shape[1]))
-        dense[slots] = sums
-        background = ridge.unpack(dense[-1:])[0][0]
-        vectors, errors, objective = ridge.solve_sums(dense[:-1], params.penalty(background))
-        self._vectors[trial_id], self._counts[trial_id] = vectors, dense[:-1, 0].astype(np.int64)
+    def _game_sides(self, trials: Mapping[int, AlsParams]) -> dict[int, GameSide]:
+        sides = {}
+        for trial_id, vectors in self._vectors.items():
+            if trial_id in trials:
+                penalty = trials[trial_id].penalty(vectors.T @ vectors)
+                set_id = self._set_of[trial_id]
+                sides[trial_id] = GameSide(set_id, self._ids[trial_id], vectors, penalty)
+        return sides
+
+    def _solve_games(self, trial_id: int, params: AlsParams, sums: np.ndarray) -> Loss:
+        background = ridge.unpack(sums[-1:])[0][0]
+        vectors, errors, objective = ridge.solve_sums(sums[:-1], params.penalty(background))
+        self._vectors[trial_id], self._counts[trial_id] = vectors, sums[:-1, 0].astype(np.int64)
         return Loss(int(self._counts[trial_id].sum()), float(errors.sum()), float(objective.sum()))
 
 
+def _zero_sums(side: GameSide) -> np.ndarray:
+    """A row of sums for each catalogue slot, and a last one for the Gram matrix of all players."""
+    n_games, rank = side.vectors.shape
+    return np.zeros((n_games + 1, ridge.sums_width(rank)))
+
+
 def _pack(pairs: Batches, block_rows: int) -> Batches:
     """Cut sorted pairs into blocks, never inside a player."""
     held = []
     for table in gather(pairs, block_rows):
         table = pa.concat_tables([*held, table])
         last_player = run_starts(table["set_id"].to_numpy(), table["pub_id"].to_numpy())[-1]
-        yield from map(_encode, split_runs(table.slice(0, last_player), "set_id"))
+        yield from map(_block_row, split_runs(table.slice(0, last_player), "set_id"))
         held = [table.slice(last_player)]
-    yield from map(_encode, held)
+    yield from map(_block_row, held)
 
 
-def _encode(pairs: pa.Table) -> pa.RecordBatch:
+def _block_row(pairs: pa.Table) -> pa.RecordBatch:
     player_ids, players = np.unique(pairs["pub_id"].to_numpy(), return_inverse=True)
     game_ids, games = np.unique(pairs["game_id"].to_numpy(), return_inverse=True)
     totals = [pairs[name].to_numpy() for name in TOTALS]
     by_player = ridge.group_pairs(players, games, *totals)
-    by_game = ridge.group_pairs(games, players, *totals)
-    block = pickle.dumps((player_ids, game_ids, tuple(by_player), tuple(by_game)))
-    return pa.record_batch({"set_id": [pairs["set_id"][0]], "block": [block]})
-
-
-def _decode(encoded: pa.Buffer) -> Block:
-    player_ids, game_ids, by_player, by_game = pickle.loads(encoded)
-    return Block(player_ids, game_ids, ridge.Problems(*by_player), ridge.Problems(*by_game))
+    block = Block(player_ids, game_ids, by_player, ridge.group_pairs(games, players, *totals))
+    return pa.record_batch({"set_id": [pairs["set_id"][0]], "block": [pickle.dumps(block)]})
 
 
 def _solve_players(
-    blocks: Batches, models: Broadcast
+    blocks: Batches, sides: Mapping[int, GameSide]
 ) -> Iterator[tuple[int, Block, np.ndarray, np.ndarray]]:
-    """For each block and each trial on its training set: its games' and its players' vectors."""
+    """For each block and each trial on its training set: its games' slots and players' vectors."""
     for batch in blocks:
-        for block_set, encoded in zip(batch["set_id"].to_pylist(), batch["block"]):
-            block = _decode(encoded.as_buffer())
-            for trial_id, (set_id, ids, vectors, penalty) in models.value.items():
-                if set_id == block_set:
-                    games = vectors[np.searchsorted(ids, block.game_ids)]
-                    players = ridge.solve_problems(block.by_player, games, ridge.Penalty(*penalty))
-                    yield trial_id, block, games, players
+        for set_id, packed in zip(batch["set_id"].to_pylist(), batch["block"]):
+            block = pickle.loads(packed.as_buffer())
+            for trial_id, side in sides.items():
+                if side.set_id == set_id:
+                    slots = np.searchsorted(side.game_ids, block.game_ids)
+                    solved = ridge.solve_problems(block.by_player, side.vectors[slots], side.penalty)
+                    yield trial_id, block, slots, solved
 
 
-def _sum_games(blocks: Batches, models: Broadcast) -> Batches:
-    """A task's share of the sums, by catalogue slot. One more slot holds its players' Gram."""
+def _sum_games(blocks: Batches, sides: Broadcast) -> Batches:
+    """A task's share of each trial's sums, with the catalogue slot as ``id``."""
     totals = {}
-    for trial_id, block, _, players in _solve_players(blocks, models):
-        _, ids, _, _ = models.value[trial_id]
+    for trial_id, block, slots, players in _solve_players(blocks, sides.value):
         if trial_id not in totals:
-            totals[trial_id] = np.zeros((len(ids) + 1, ridge.sums_width(players.shape[1])))
-        slots = np.searchsorted(ids, block.game_ids)
+            totals[trial_id] = _zero_sums(sides.value[trial_id])
         totals[trial_id][slots] += ridge.sum_up(block.by_game, players)
         totals[trial_id][-1] += ridge.gram_sums(players)
     for trial_id, sums in totals.items():
@@ -182,8 +192,9 @@ def _sum_games(blocks: Batches, models: Broadcast) -> Batches:
         yield sums_batch(trial_id, slots, sums[slots])
 
 
-def _list_players(blocks: Batches, models: Broadcast) -> Batches:
-    for trial_id, block, games, players in _solve_players(blocks, models):
+def _list_players(blocks: Batches, sides: Broadcast) -> Batches:
+    for trial_id, block, slots, players in _solve_players(blocks, sides.value):
+        games = sides.value[trial_id].vectors[slots]
         yield pa.record_batch(
             {
                 "trial_id": np.full(len(players), trial_id),

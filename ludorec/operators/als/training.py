@@ -1,17 +1,16 @@
 """The training loop: any number of models, iterated side by side."""
 
-import itertools
 import logging
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import astuple
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorec.functions.draws import uniform
-from ludorec.operators.als.block_solver import BlockSolver
+from ludorec.operators.als.block_solver import GAMES_SCHEMA, PLAYERS_SCHEMA, BlockSolver
 from ludorec.operators.als.join_solver import JoinSolver
 from ludorec.operators.als.params import AlsParams, Trial
 from ludorec.operators.joins import union_all
@@ -22,7 +21,7 @@ from ludorec.sources.tables import SCHEMAS, literal_table
 
 log = logging.getLogger(__name__)
 
-_GAME_KEY = ["trial_id", "game_id"]
+TRIALS_SCHEMA = f"{SCHEMAS['model_trials']}, implicit BOOLEAN, seed BIGINT, n_train BIGINT"
 
 
 class Progress(NamedTuple):
@@ -48,62 +47,72 @@ class Training(NamedTuple):
 def fit(
     trials: Sequence[Trial], start: DataFrame | None = None, min_gain: float | None = None
 ) -> Training:
-    """Fit one or more trials. An iteration solves every player and then every game.
+    """Fit the trials together. An iteration solves every player and then every game.
 
     The returned players are solved once more, against the final games. Game vectors start from
     the ``start`` table (zero where it has none), or else from values drawn by each trial's seed.
     With ``min_gain``, a trial ends early once its objective falls by no more than that share.
     """
     params = {trial.trial_id: trial.params for trial in trials}
-    if not trials or len(params) < len(trials):
-        raise ValueError("give at least one trial, each with its own trial_id")
-    distinct, set_of = _training_sets(trials)
-    table = literal_table(
-        trials[0].ratings.sparkSession,
-        [(trial_id, *astuple(params[trial_id]), set_of[trial_id]) for trial_id in params],
-        f"{SCHEMAS['model_trials']}, implicit BOOLEAN, seed BIGINT, set_id INT",
+    if len(params) < len(trials):
+        raise ValueError("every trial needs its own trial_id")
+    if not trials:
+        schemas = TRIALS_SCHEMA, PLAYERS_SCHEMA, GAMES_SCHEMA
+        tables = (literal_table(SparkSession.active(), [], schema) for schema in schemas)
+        return Training(FactorModels(*tables), [])
+
+    spark, sets = trials[0].ratings.sparkSession, _TrainingSets(trials)
+    described = literal_table(
+        spark,
+        [
+            (trial_id, *astuple(params[trial_id]), sets.n_ratings[set_id], set_id)
+            for trial_id, set_id in sets.of_trial.items()
+        ],
+        f"{TRIALS_SCHEMA}, set_id INT",
     )
-    pairs = union_all(
-        pair_totals(trial.ratings, trial.params.implicit).withColumn("set_id", F.lit(set_id))
-        for set_id, trial in enumerate(distinct)
-    )
-    catalogues = checkpoint(_catalogues(distinct))
-    games = _starting_games(catalogues.join(table, "set_id"), start)
-    sizes = catalogues.groupBy("set_id").agg(F.sum("count").alias("n_train"))
-    described = table.join(sizes, "set_id", "left").fillna(0, ["n_train"]).drop("set_id")
-    strategy = BlockSolver if BlockSolver.can_hold(games) else JoinSolver
-    with closing(strategy(pairs, games, set_of)) as solver:
+    games = _starting_games(sets.catalogues.join(described, "set_id"), start)
+    shapes = [(sets.n_games[sets.of_trial[trial_id]], params[trial_id].rank) for trial_id in params]
+    strategy = BlockSolver if BlockSolver.can_hold(spark, shapes) else JoinSolver
+    with closing(strategy(sets.pairs(), games, sets.of_trial)) as solver:
         trace = _iterate(solver, params, min_gain)
-        models = FactorModels(described, solver.players(params), solver.games())
+        models = FactorModels(described.drop("set_id"), solver.players(params), solver.games())
     return Training(models, trace)
 
 
-def _training_sets(trials: Sequence[Trial]) -> tuple[list[Trial], dict[int, int]]:
-    """One trial for each distinct training set, and every trial's index into that list."""
-    distinct, set_of = [], {}
-    for trial in trials:
-        alike = (
-            set_id
-            for set_id, other in enumerate(distinct)
-            if other.params.implicit == trial.params.implicit
-            and other.ratings.sameSemantics(trial.ratings)
-        )
-        set_of[trial.trial_id] = next(alike, len(distinct))
-        if set_of[trial.trial_id] == len(distinct):
-            distinct.append(trial)
-    return distinct, set_of
+class _TrainingSets:
+    """The distinct training sets of some trials, numbered by ``set_id``, and their sizes."""
 
+    def __init__(self, trials: Sequence[Trial]):
+        self._examples: list[Trial] = []
+        self.of_trial = {trial.trial_id: self._set_id(trial) for trial in trials}
+        rated = union_all(
+            trial.ratings.select(F.lit(set_id).alias("set_id"), F.col("game_id").cast("long"))
+            for set_id, trial in enumerate(self._examples)
+        )
+        self.catalogues = checkpoint(rated.groupBy("set_id", "game_id").count())
+        self.n_games, self.n_ratings = [0] * len(self._examples), [0] * len(self._examples)
+        sizes = self.catalogues.groupBy("set_id").agg(F.count("*"), F.sum("count"))
+        for set_id, n_games, n_ratings in sizes.collect():
+            self.n_games[set_id], self.n_ratings[set_id] = n_games, n_ratings
+
+    def pairs(self) -> DataFrame:
+        """The pair totals of every set."""
+        return union_all(
+            pair_totals(trial.ratings, trial.params.implicit).withColumn("set_id", F.lit(set_id))
+            for set_id, trial in enumerate(self._examples)
+        )
 
-def _catalogues(distinct: Sequence[Trial]) -> DataFrame:
-    """The games of each training set, with their ``count`` of ratings."""
-    rated = union_all(
-        trial.ratings.select(F.lit(set_id).alias("set_id"), F.col("game_id").cast("long"))
-        for set_id, trial in enumerate(distinct)
-    )
-    return rated.groupBy("set_id", "game_id").count()
+    def _set_id(self, trial: Trial) -> int:
+        for set_id, other in enumerate(self._examples):
+            same_feedback = other.params.implicit == trial.params.implicit
+            if same_feedback and other.ratings.sameSemantics(trial.ratings):
+                return set_id
+        self._examples.append(trial)
+        return len(self._examples) - 1
 
 
 def _starting_games(games: DataFrame, start: DataFrame | None) -> DataFrame:
+    key = ["trial_id", "game_id"]
     if start is None:
         # Non-negative vectors of about unit length, like the ratings they have to reproduce.
         features = F.transform(
@@ -111,18 +120,20 @@ def _starting_games(games: DataFrame, start: DataFrame | None) -> DataFrame:
             lambda dim: uniform(F.col("seed"), "game_id", dim) * F.sqrt(3 / F.col("rank")),
         )
     else:
-        games = games.join(start.select("trial_id", "game_id", "features"), _GAME_KEY, "left")
+        games = games.join(start.select(*key, "features"), key, "left")
         zeros = F.array_repeat(F.lit(0.0), "rank")
-        features = F.coalesce(F.col("features").cast("array<double>"), zeros)
-    return games.select(*_GAME_KEY, features.alias("features"))
+        given = F.coalesce(F.col("features").cast("array<double>"), zeros)
+        wrong_length = F.raise_error("a starting vector's length differs from its trial's rank")
+        features = F.when(F.size(given) == F.col("rank"), given).otherwise(wrong_length)
+    return games.select(*key, features.alias("features"))
 
 
 def _iterate(
     solver: BlockSolver | JoinSolver, params: Mapping[int, AlsParams], min_gain: float | None
 ) -> list[Progress]:
-    trace, previous, active = [], {}, params
-    for iteration in itertools.count(1):
-        losses, active = solver.iterate(active), {}
+    trace, previous, active, iteration = [], {}, params, 0
+    while active:
+        losses, active, iteration = solver.iterate(active), {}, iteration + 1
         for trial_id, loss in losses.items():
             if not loss.n_ratings:
                 continue
@@ -137,5 +148,4 @@ def _iterate(
             previous[trial_id] = loss.objective
             if iteration < params[trial_id].max_iter and not settled:
                 active[trial_id] = params[trial_id]
-        if not active:
-            return trace
+    return trace

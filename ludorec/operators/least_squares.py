@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions import ridge
-from ludorec.functions.batches import Rows, by_trial, run_starts, to_lists, to_matrix
+from ludorec.functions.batches import Batches, Rows, by_trial, run_starts, to_lists, to_matrix
 from ludorec.operators.joins import lookup
+from ludorec.sources.shipping import map_batches
 
 Penalties = Mapping[int, ridge.Penalty]
-Batches = Iterable[pa.RecordBatch]
 
 TOTALS = ("weight", "total", "squares")
 SUMS_SCHEMA = "trial_id BIGINT, id BIGINT, sums ARRAY<DOUBLE>"
@@ -63,8 +63,8 @@ def observations(
 def fit_players(pairs: DataFrame, games: DataFrame, penalties: Penalties) -> DataFrame:
     """Per trial in ``penalties``, each player's best vector from the games that have one."""
     observed = observations(pairs, "pub_id", games, "game_id", penalties)
-    vectors = _by_owner(observed).mapInArrow(
-        lambda batches: _solve(_complete(_sum_up(batches)), penalties), VECTORS_SCHEMA
+    vectors = map_batches(
+        _by_owner(observed), lambda rows: _solve(_complete(_sum_up(rows)), penalties), VECTORS_SCHEMA
     )
     return vectors.withColumnRenamed("id", "pub_id")
 
@@ -87,18 +87,18 @@ def fit_games(pairs: DataFrame, players: DataFrame, penalties: Penalties) -> Dat
 
 def partial_sums(observed: DataFrame) -> DataFrame:
     """Reduce ``observations`` to sums per trial and id, without moving them between tasks."""
-    return observed.mapInArrow(lambda batches: _complete(_sum_up(batches)), SUMS_SCHEMA)
+    return map_batches(observed, lambda rows: _complete(_sum_up(rows)), SUMS_SCHEMA)
 
 
 def add_sums(sums: DataFrame) -> DataFrame:
     """Add partial sums up to one row per trial and id."""
-    return _by_owner(sums).mapInArrow(_complete, SUMS_SCHEMA)
+    return map_batches(_by_owner(sums), _complete, SUMS_SCHEMA)
 
 
 def solve_sums(sums: DataFrame, penalties: Penalties) -> DataFrame:
     """Add partial sums up and solve them: one vector per trial and id."""
-    return _by_owner(sums).mapInArrow(
-        lambda batches: _solve(_complete(batches), penalties), VECTORS_SCHEMA
+    return map_batches(
+        _by_owner(sums), lambda rows: _solve(_complete(rows), penalties), VECTORS_SCHEMA
     )
 
 
@@ -111,7 +111,7 @@ def gram_matrices(vectors: DataFrame) -> dict[int, np.ndarray]:
         *(F.lit(1.0).alias(name) for name in TOTALS),
     )
     totals = add_sums(partial_sums(observed)).toArrow()
-    return {trial_id: ridge.unpack(sums)[0][0] for trial_id, _, sums in added_up(totals)}
+    return {trial_id: ridge.unpack(sums)[0][0] for trial_id, _, sums in _added_up(totals)}
 
 
 def elements(vectors: DataFrame, id_column: str) -> DataFrame:
@@ -121,7 +121,7 @@ def elements(vectors: DataFrame, id_column: str) -> DataFrame:
     ).select("trial_id", id_column, "dim", "n_ratings", "weight")
 
 
-def added_up(rows: Rows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _added_up(rows: Rows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each trial in Arrow rows of partial sums: its ascending ids and their added sums."""
     for trial_id, part in by_trial(rows, "id"):
         ids, sums = part["id"].to_numpy(), to_matrix(part["sums"])
@@ -156,7 +156,7 @@ def _complete(sums: Batches) -> Batches:
     """
     held_key = held_sums = None
     for batch in sums:
-        for trial_id, ids, added in added_up(batch):
+        for trial_id, ids, added in _added_up(batch):
             if held_key == (trial_id, ids[0]):
                 added[:1] += held_sums
             elif held_key is not None:

@@ -10,7 +10,6 @@ orders until the recall is reached, and turns to an exact search if it never is.
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorec.functions.batches import Rows, gather, split_runs, to_matrix
+from ludorec.functions.batches import Batches, Rows, gather, split_runs, to_matrix
 from ludorec.operators.joins import lookup, union_all
 from ludorec.operators.ordering import top_rows
 from ludorec.operators.products import best_for_few
 from ludorec.operators.similarity import excluding_self, unit_vectors
 from ludorec.sources.scratch import checkpoint
+from ludorec.sources.shipping import map_batches
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +81,10 @@ def _search(units: DataFrame, k: int, attempt: int, seed: int) -> DataFrame:
     order = ["trial_id", "ordering", "signature", "id"]
     return (
         units.withColumn("ordering", F.explode(orderings))
-        .mapInArrow(partial(_sign, seed=seed), SIGNED_SCHEMA)
+        .transform(map_batches, partial(_sign, seed=seed), SIGNED_SCHEMA)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_compare_stretches, k=k), NEAREST_SCHEMA)
+        .transform(map_batches, partial(_compare_stretches, k=k), NEAREST_SCHEMA)
     )
 
 
@@ -107,7 +107,7 @@ def _measure_recall(found: DataFrame, bars: DataFrame) -> dict[int, float]:
     return dict(lookup(_as_rows(found), bars, KEY).groupBy("trial_id").agg(F.avg(good)).collect())
 
 
-def _sign(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Batches, seed: int) -> Batches:
     for batch in batches:
         ordered = batch.sort_by([("trial_id", "ascending"), ("ordering", "ascending")])
         for part in split_runs(ordered, "trial_id", "ordering"):
@@ -124,7 +124,7 @@ def _hyperplanes(rank: int, seed: int, ordering: int) -> np.ndarray:
     return np.hstack(np.linalg.qr(frames).Q)[:, :SIGNATURE_BITS]
 
 
-def _compare_stretches(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _compare_stretches(batches: Batches, k: int) -> Batches:
     for chunk in gather(batches, 16 * STRETCH):
         for part in split_runs(chunk, "trial_id", "ordering"):
             bounds = np.linspace(0, len(part), math.ceil(len(part) / STRETCH) + 1, dtype=int)

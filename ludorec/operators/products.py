@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ludorec import settings
-from ludorec.functions.batches import Rows, by_trial, flatten, gather, to_lists, to_matrix
+from ludorec.functions.batches import Batches, Rows, by_trial, flatten, gather, to_lists, to_matrix
 from ludorec.functions.selection import best_per_row, even_ranks, weighted_points
 from ludorec.operators.joins import measure_bytes
 from ludorec.operators.ordering import top_rows
 from ludorec.sources.scratch import checkpoint
+from ludorec.sources.shipping import ship_package
 
 MATCHES_SCHEMA = "trial_id BIGINT, id BIGINT, place INT, other_id BIGINT, score DOUBLE"
 POINTS_SCHEMA = "trial_id BIGINT, id BIGINT, origin BIGINT, n BIGINT, points ARRAY<DOUBLE>"
@@ -94,6 +95,7 @@ def _reduce_scores(
     """Apply the reducer to score blocks with one row per id of ``few``, or else of ``many``."""
     spark = many.sparkSession
     chunk = settings.chunk_rows(spark)
+    ship_package(spark)
 
     def reduce_tile(rows: Rows, others: Rows) -> Iterator[pa.RecordBatch]:
         by_id = dict(by_trial(others, "id"))
@@ -104,7 +106,7 @@ def _reduce_scores(
     if few_bytes <= settings.broadcast_bytes(spark):
         shared = spark.sparkContext.broadcast(few.toArrow())
 
-        def reduce_partition(batches):
+        def reduce_partition(batches: Batches) -> Batches:
             for rows in gather(batches, chunk):
                 yield from reduce_tile(rows, shared.value)
 

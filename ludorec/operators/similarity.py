@@ -1,17 +1,16 @@
 """Which games resemble each other, by their vectors or by the payers they share."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorec.functions.batches import flatten, gather
+from ludorec.functions.batches import Batches, flatten, gather
 from ludorec.functions.vectors import dot
 from ludorec.operators.joins import lookup
 from ludorec.operators.products import best_for_many
 from ludorec.sources.scratch import checkpoint
+from ludorec.sources.shipping import map_batches
 
 # An incidence matrix has this many players and at most this many games.
 TILE_PLAYERS = 30_000
@@ -49,7 +48,7 @@ def shared_players(pairs: DataFrame) -> DataFrame:
     baskets = pairs.groupBy("pub_id").agg(F.collect_set("game_id").alias("games"))
     counts = checkpoint(
         baskets.select(F.col("games").cast("array<long>"))
-        .mapInArrow(_count_shared, "game_a BIGINT, game_b BIGINT, n_both BIGINT")
+        .transform(map_batches, _count_shared, "game_a BIGINT, game_b BIGINT, n_both BIGINT")
         .groupBy("game_a", "game_b")
         .agg(F.sum("n_both").alias("n_both"))
     )
@@ -60,7 +59,7 @@ def shared_players(pairs: DataFrame) -> DataFrame:
     return shared.select("game_a", "game_b", "n_both", "n_a", "n_b", jaccard)
 
 
-def _count_shared(baskets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shared(baskets: Batches) -> Batches:
     """The upper triangle and diagonal of each chunk's co-occurrence matrix, tile by tile."""
     for chunk in gather(baskets, TILE_PLAYERS):
         players, games = flatten(chunk["games"])

@@ -9,32 +9,14 @@ from pyspark.sql import functions as F
 from ludorec.experiments.datasets import by_dataset, input_paths, load_ratings, read_datasets
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
+from ludorec.plans.inputs import text_inputs
 from ludorec.sources.quarantine import quarantine
 from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table
-from ludorec.sources.text import export_lines, find_inputs, read_lines, read_numbered_lines
+from ludorec.sources.text import export_lines, read_lines, read_numbered_lines
 from ludorec.sources.versions import publish
 
 
-def text_inputs(
-    spark: SparkSession, data_dir: str, paths: list[str], input_root: str | None
-) -> dict[str, str]:
-    """The URIs of text inputs: those under ``input_root``, or else exported from their table."""
-    if input_root is not None:
-        return find_inputs(spark, input_root, paths)
-    lines = read_table(spark, data_dir, "saving_lines")
-    return export_lines(lines.where(F.col("input_path").isin(paths)))
-
-
-def parse_screened(
-    lines: DataFrame, layout: parsing.Layout, output: str | None, strict: bool
-) -> DataFrame:
-    """``line_id`` and the typed fields of the valid lines, after quarantining the damaged ones."""
-    classified = parsing.classify(lines, layout)
-    quarantine(classified, layout.damage, output_folder(lines.sparkSession, output), strict)
-    return parsing.valid_rows(classified).select("line_id", *layout.readers)
-
-
 def scan_text(spark: SparkSession, data_dir: str, *, text_root: str | None = None) -> DataFrame:
     """Export the saving lines as text files, and read those with each line's file and position.
 
@@ -71,7 +53,7 @@ def parse_interactions(
 ) -> DataFrame:
     """Turn player, game and amount lines into typed rows, dropping what is not data."""
     lines = read_table(spark, data_dir, "saving_lines")
-    return parse_screened(lines, parsing.INTERACTIONS, output, strict)
+    return _parse(lines, parsing.INTERACTIONS, output, strict)
 
 
 def parse_wide_interactions(
@@ -79,7 +61,7 @@ def parse_wide_interactions(
 ) -> DataFrame:
     """Read the ten-field export as 0/1 ratings with the player's and game's attributes."""
     lines = read_table(spark, data_dir, "wide_lines")
-    parsed = parse_screened(lines, parsing.WIDE_INTERACTIONS, output, strict)
+    parsed = _parse(lines, parsing.WIDE_INTERACTIONS, output, strict)
     return parsed.withColumn("rating", binary_rating(F.col("amount"))).drop("amount")
 
 
@@ -87,7 +69,7 @@ def parse_activity(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read lines of exactly four integers. Any other line but a header copy is damaged."""
-    return parse_screened(drop_header_copies(spark, data_dir), parsing.ACTIVITY, output, strict)
+    return _parse(drop_header_copies(spark, data_dir), parsing.ACTIVITY, output, strict)
 
 
 def parse_star_ratings(
@@ -95,7 +77,7 @@ def parse_star_ratings(
 ) -> DataFrame:
     """Read ``user::title::stars`` film ratings, with the stars unchanged."""
     lines = read_table(spark, data_dir, "star_lines")
-    return parse_screened(lines, parsing.STAR_RATINGS, output, strict)
+    return _parse(lines, parsing.STAR_RATINGS, output, strict)
 
 
 def drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +119,12 @@ def validate_input_files(
         )
         .withColumn("strict_ok", F.isnull("first_bad_id_line"))
     )
+
+
+def _parse(
+    lines: DataFrame, layout: parsing.Layout, output: str | None, strict: bool
+) -> DataFrame:
+    """``line_id`` and the typed fields of the valid lines, after quarantining the damaged ones."""
+    classified = parsing.classify(lines, layout)
+    quarantine(classified, layout.damage, output_folder(lines.sparkSession, output), strict)
+    return parsing.valid_rows(classified).select("line_id", *layout.readers)

@@ -1,11 +1,15 @@
 """The views of the input tables that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ludorec.experiments import Experiment, Protocol
+from ludorec.experiments.datasets import read_datasets
 from ludorec.operators.als import AlsParams, stored_params
 from ludorec.operators.ratings import binarize
 from ludorec.operators.scoring import score
 from ludorec.sources.tables import read_table
+from ludorec.sources.text import export_lines, find_inputs
 
 
 def training_ratings(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
@@ -32,3 +36,21 @@ def stored_factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout ratings, once for each stored trial that can score them."""
     return score(holdout_ratings(spark, data_dir), *stored_factors(spark, data_dir))
+
+
+def text_inputs(
+    spark: SparkSession, data_dir: str, paths: list[str], input_root: str | None
+) -> dict[str, str]:
+    """The URIs of text inputs: those under ``input_root``, or else exported from their table."""
+    if input_root is not None:
+        return find_inputs(spark, input_root, paths)
+    lines = read_table(spark, data_dir, "saving_lines")
+    return export_lines(lines.where(F.col("input_path").isin(paths)))
+
+
+def table_experiment(
+    spark: SparkSession, data_dir: str, protocol: Protocol, output: str | None, strict: bool = False
+) -> Experiment:
+    """An experiment on the datasets in ``dataset_files`` and the lines in ``saving_lines``."""
+    lines = read_table(spark, data_dir, "saving_lines")
+    return Experiment(lines, read_datasets(spark, data_dir), protocol, output, strict)

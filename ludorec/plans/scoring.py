@@ -27,7 +27,8 @@ def join_actual_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each trial's scored ratings their ``place`` in one order by player and game."""
-    ordered = with_position(scored_holdout(spark, data_dir).drop("play_id"), PAIR, ["trial_id"])
+    scored = scored_holdout(spark, data_dir).drop("play_id")
+    ordered = with_position(scored, [*PAIR, "rating"], ["trial_id"])
     place = (F.col("position") + 1).alias("place")
     return ordered.select("trial_id", place, *PAIR, "rating", "prediction")
 

@@ -29,10 +29,10 @@ from ludorec.operators.als import AlsParams
 from ludorec.operators.quintiles import grade_activity
 from ludorec.operators.ratings import PAIR, Padding
 from ludorec.operators.splits import hash_split, sides
-from ludorec.plans.ingest import parse_activity, parse_star_ratings, text_inputs
+from ludorec.plans.ingest import parse_activity, parse_star_ratings
+from ludorec.plans.inputs import table_experiment, text_inputs
 from ludorec.sources.files import Location
 from ludorec.sources.scratch import output_folder, temporary_table
-from ludorec.sources.tables import read_table
 from ludorec.sources.text import read_numbered_lines
 
 OUTCOME = [*PAIR, "rating", "prediction"]
@@ -147,7 +147,7 @@ def holdout_padded(
     """
     experiment = table_experiment(spark, data_dir, PaddedTest(padding), output, strict)
     row_id = F.coalesce("line_id", F.col("pub_id").cast("long") - padding.first_player)
-    scored = experiment.run({0: params}).scored
+    scored = experiment.run({0: params}).scored.withColumn("is_padding", F.isnull("line_id"))
     return scored.select("dataset", "is_padding", row_id.alias("row_id"), *OUTCOME)
 
 
@@ -211,14 +211,6 @@ def holdout_star_ratings(
     return scored.withColumnsRenamed({"pub_id": "user_id", "game_id": "title_id"})
 
 
-def table_experiment(
-    spark: SparkSession, data_dir: str, protocol: Protocol, output: str | None, strict: bool = False
-) -> Experiment:
-    """An experiment on the datasets in ``dataset_files`` and the lines in ``saving_lines``."""
-    lines = read_table(spark, data_dir, "saving_lines")
-    return Experiment(lines, read_datasets(spark, data_dir), protocol, output, strict)
-
-
 def _text_experiment(
     spark: SparkSession,
     data_dir: str,

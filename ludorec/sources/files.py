@@ -16,6 +16,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The URI with its scheme, also if it was given as a path on the default file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         system, path = self._resolve()
@@ -50,10 +55,10 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> bool:
+    def create_file(self, name: str, content: str | bytes) -> bool:
         """Add a small file to this folder; return false, changing nothing, if the name is taken.
 
-        The text is written under a hidden name first, so the file appears whole or not at all.
+        It is written under a hidden name first, so the file appears whole or not at all.
         """
         system, path = (self / name)._resolve()
         if system.exists(path):
@@ -61,7 +66,7 @@ class Location:
         _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not system.rename(draft, path):

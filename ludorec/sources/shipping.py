@@ -1,0 +1,40 @@
+"""Make this package importable in Python tasks, so executors need only numpy and pyarrow."""
+
+import io
+import threading
+import weakref
+import zipfile
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ludorec.functions.batches import Batches
+from ludorec.sources.scratch import shared_folder
+
+PACKAGE = Path(__file__).parents[1]
+
+_shipped_to = weakref.WeakSet()
+_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the sources to the executors through the shared folder, once per application."""
+    with _lock:
+        # A package that is not a folder came in an archive, which Spark has distributed itself.
+        if spark.sparkContext in _shipped_to or not PACKAGE.is_dir():
+            return
+        archive, name = io.BytesIO(), f"{PACKAGE.name}.zip"
+        with zipfile.ZipFile(archive, "w") as entries:
+            for source in sorted(PACKAGE.rglob("*.py")):
+                entries.writestr(str(source.relative_to(PACKAGE.parent)), source.read_bytes())
+        folder = shared_folder(spark).new_temporary_folder()
+        folder.create_file(name, archive.getvalue())
+        spark.sparkContext.addPyFile((folder / name).qualified_uri())
+        _shipped_to.add(spark.sparkContext)
+
+
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a task that uses this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(task, schema)

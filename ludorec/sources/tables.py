@@ -26,7 +26,7 @@ SCHEMAS = {
 }
 
 # Tables of settings (datasets, trials) describe jobs, so a longer one is a mistake.
-MAX_SETTINGS_ROWS = 1_000_000
+MAX_SETTINGS_ROWS = 500_000
 
 
 def table_path(data_dir: str, name: str) -> str:
