@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ludorec import settings
 from ludorec.functions.batches import Batches, Rows, by_trial, flatten, gather, to_lists, to_matrix
@@ -112,12 +114,10 @@ def _reduce_scores(
 
         return many.mapInArrow(reduce_partition, schema)
 
-    def reduce_group(
-        rows: Iterator[pa.RecordBatch], others: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        left, right = list(rows), list(others)
-        if left and right:
-            yield from reduce_tile(pa.Table.from_batches(left), pa.Table.from_batches(right))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def reduce_group(rows: pa.Table, others: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(reduce_tile(rows, others)), arrow_schema)
 
     n_stripes, n_bands = (max(1, math.ceil(side.count() / chunk)) for side in (many, few))
     tiled_many = _tiled(many, "_stripe", n_stripes, "_band", n_bands)

@@ -8,6 +8,12 @@ NAN, INF = float("nan"), float("inf")
 PLAYERS = [*range(24), -7, 2**40, 50_000_003]
 GAMES = [*range(14), 90, -1, 2**35]
 SAVINGS = [0.0, 0.0, 20.0, 999.99, 1000.0, 1500.0, 80_000.0, -50.0, NAN, INF, None]
+# Two players whom nothing else knows: 99 pays in some games and 98 in none.
+NEWCOMER_PLAYS = [
+    (player * 10_000 + game, player, game, 1, 400.0 * game * (player - 98), None)
+    for player in (98, 99)
+    for game in (1, 3, 6, 9001)
+]
 
 ODD_SAVING_LINES = [
     "pub_id,game_id,saving",
@@ -104,7 +110,7 @@ def build() -> dict[str, list[tuple]]:
             ("no training", "missing", "100%41 {odd}*"),
         ],
         "game_plays": _plays(draw, 160, PLAYERS[2:], GAMES[1:]),
-        "holdout_plays": _plays(draw, 90, [*PLAYERS, 99], [*GAMES, 9001]),
+        "holdout_plays": [*_plays(draw, 90, PLAYERS, [*GAMES, 9001]), *NEWCOMER_PLAYS],
         "model_trials": [
             (3, 1, 4, 0.125, 1.0),
             (-4, 3, 9, 0.03125, 0.5),
