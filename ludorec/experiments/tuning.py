@@ -8,7 +8,7 @@ from ludorec.operators import als
 from ludorec.operators.metrics import summarize
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.scoring import score
-from ludorec.operators.splits import hash_split, sides
+from ludorec.operators.splits import hash_split, on_side
 from ludorec.sources.models import FactorModels
 from ludorec.sources.tables import literal_table
 
@@ -25,12 +25,12 @@ def tune(
 
     The split is by pair, so a repeated report cannot validate itself. Ties go to the lower id.
     """
-    train, validation = sides(hash_split(ratings, PAIR, validation_share))
-    trials = [als.Trial(trial_id, train, params) for trial_id, params in candidates.items()]
-    models = als.fit(trials).models
-    errors = summarize(score(validation, models.players, models.games), ["trial_id"], models.trials)
+    split = hash_split(ratings, PAIR, validation_share)
+    models = als.fit(split.where(on_side("train")), candidates).models
+    validated = score(split.where(on_side("test")), models.players, models.games)
+    errors = summarize(validated, ["trial_id"], models.trials)
     rows = errors.select("trial_id", "rank", "reg_param", "n_scored", "mse").collect()
     best = min(rows, key=lambda row: (row.mse is None, row.mse, row.trial_id)).trial_id
     marked = [(*row, row.trial_id == best) for row in rows]
-    winner = als.fit([als.Trial(best, ratings, candidates[best])]).models
+    winner = als.fit(ratings, {best: candidates[best]}).models
     return literal_table(ratings.sparkSession, marked, CANDIDATES_SCHEMA), winner

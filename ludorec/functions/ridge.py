@@ -16,25 +16,30 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Matrix cells stacked into one numpy call: enough to spread its cost, few enough to stay in cache.
-STACK_CELLS = 1 << 16
+# Matrix cells per numpy call: enough to spread the cost of the call, few enough to stay in cache.
+CELLS_PER_CALL = 1 << 16
 
 
-class Problems(NamedTuple):
-    """Consecutive runs of (player, game) pairs, one run for each problem.
+class Stack(NamedTuple):
+    """Problems with about equally many pairs, as matrices with one row for each of ``members``.
 
-    The first three arrays have an entry per problem and the others one per pair: the row of its
-    fixed vector, and the number and the sum of its ratings.
+    A cell holds a pair: the row of its fixed vector, and the number and the sum of its ratings.
     """
 
-    lengths: np.ndarray
-    counts: np.ndarray
-    squares: np.ndarray
+    members: np.ndarray
     fixed_rows: np.ndarray
     weight: np.ndarray
     total: np.ndarray
 
 
+class Problems(NamedTuple):
+    """Each problem's number of ratings and their sum of squares, and the stacks of all pairs."""
+
+    counts: np.ndarray
+    squares: np.ndarray
+    stacks: list[Stack]
+
+
 class Penalty(NamedTuple):
     """How one model weighs its sums.
 
@@ -48,6 +53,14 @@ class Penalty(NamedTuple):
     background: np.ndarray | None = None
 
 
+class Solution(NamedTuple):
+    """Each problem's vector, its squared error, and its share of the model's whole objective."""
+
+    vectors: np.ndarray
+    squared_errors: np.ndarray
+    objectives: np.ndarray
+
+
 def group_pairs(
     owners: np.ndarray,
     fixed_rows: np.ndarray,
@@ -56,17 +69,20 @@ def group_pairs(
     squares: np.ndarray,
 ) -> Problems:
     """Arrange pairs by their owner, numbered from 0. Pairs of weight 0 only make it known."""
-    size = owners.max() + 1
     kept = np.flatnonzero(weight)
     kept = kept[np.argsort(owners[kept], kind="stable")]
-    return Problems(
-        lengths=np.bincount(owners[kept], minlength=size),
-        counts=np.bincount(owners, weight),
-        squares=np.bincount(owners, squares),
-        fixed_rows=_narrowed(fixed_rows[kept]),
-        weight=_narrowed(weight[kept]),
-        total=_narrowed(total[kept]),
-    )
+    lengths = np.bincount(owners[kept], minlength=owners.max() + 1)
+    starts = np.cumsum(lengths) - lengths
+    # Long problems are padded by up to a quarter with a weightless pair, to keep the stacks few.
+    step = np.where(lengths > 16, 1 << (np.frexp(lengths)[1] - 3).clip(0), 1)
+    widths = -(-lengths // step) * step
+    cells = [_narrowed(np.append(values[kept], 0)) for values in (fixed_rows, weight, total)]
+    stacks = []
+    for width in np.unique(widths):
+        members, places = np.flatnonzero(widths == width), np.arange(width)
+        pairs = np.where(places < lengths[members, None], starts[members, None] + places, -1)
+        stacks.append(Stack(_narrowed(members), *(values[pairs] for values in cells)))
+    return Problems(np.bincount(owners, weight), np.bincount(owners, squares), stacks)
 
 
 def sums_width(rank: int) -> int:
@@ -74,16 +90,15 @@ def sums_width(rank: int) -> int:
     return 2 + rank * (rank + 3) // 2
 
 
-def sum_up(problems: Problems, fixed: np.ndarray) -> np.ndarray:
-    """One row of sums for each problem."""
+def sum_up(problems: Problems, fixed: np.ndarray, into: np.ndarray, rows: np.ndarray) -> None:
+    """Add each problem's sums to its row, given by ``rows``, of the matrix ``into``."""
     rank = fixed.shape[1]
     upper = np.flatnonzero(np.tri(rank, dtype=bool).T)
-    sums = np.empty((len(problems.lengths), sums_width(rank)))
-    sums[:, 0], sums[:, 1] = problems.counts, problems.squares
-    for members, design, target in _stacks(problems, fixed):
-        sums[members, 2 : 2 + rank] = (design.mT @ target)[..., 0]
-        sums[members, 2 + rank :] = (design.mT @ design).reshape(len(members), -1).take(upper, 1)
-    return sums
+    into[rows, :2] += np.column_stack([problems.counts, problems.squares])
+    for members, design, target in _designs(problems, fixed):
+        gram = (design.mT @ design).reshape(len(members), -1)
+        into[rows[members], 2 : 2 + rank] += (design.mT @ target)[..., 0]
+        into[rows[members], 2 + rank :] += gram.take(upper, axis=1)
 
 
 def gram_sums(vectors: np.ndarray) -> np.ndarray:
@@ -98,11 +113,10 @@ def unpack(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums.take(_gram_places(rank), axis=1), sums[:, 2 : 2 + rank, None]
 
 
-def solve_sums(sums: np.ndarray, penalty: Penalty) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each problem's vector, its squared error, and its share of the model's whole objective."""
+def solve_sums(sums: np.ndarray, penalty: Penalty) -> Solution:
+    """Solve one or more problems from their complete sums."""
     parts = [_solve_sums(sums[part], penalty) for part in _portions(*sums.shape)]
-    vectors, errors, objective = map(np.concatenate, zip(*parts))
-    return vectors, errors, objective
+    return Solution(*map(np.concatenate, zip(*parts)))
 
 
 def solve_problems(problems: Problems, fixed: np.ndarray, penalty: Penalty) -> np.ndarray:
@@ -112,8 +126,8 @@ def solve_problems(problems: Problems, fixed: np.ndarray, penalty: Penalty) -> n
     solved instead. Its size is the number of pairs, so high ranks cost little more than low ones.
     """
     rank = fixed.shape[1]
-    vectors = np.empty((len(problems.lengths), rank))
-    for members, design, target in _stacks(problems, fixed):
+    vectors = np.empty((len(problems.counts), rank))
+    for members, design, target in _designs(problems, fixed):
         counts = problems.counts[members]
         if design.shape[1] < rank and penalty.background is None:
             solved = design.mT @ _solve_normal(design @ design.mT, target, counts, penalty)
@@ -126,53 +140,45 @@ def solve_problems(problems: Problems, fixed: np.ndarray, penalty: Penalty) -> n
 def squared_errors(problems: Problems, fixed: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Each problem's sum of squared errors at the given vectors."""
     errors = problems.squares.copy()
-    for members, design, target in _stacks(problems, fixed):
+    for members, design, target in _designs(problems, fixed):
         fitted = design @ vectors[members, :, None]
         errors[members] += (fitted * (fitted - 2 * target)).sum(axis=(1, 2))
     return np.maximum(errors, 0.0)
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
-    """Small whole numbers in the narrowest type, which cuts a cached pair to about eight bytes."""
-    largest = values.max(initial=0)
-    if largest < 2**32 and np.array_equal(values, np.abs(np.floor(values))):
-        return values.astype(np.min_scalar_type(int(largest)))
+    """Small whole numbers in the narrowest type that holds them, which shrinks cached blocks."""
+    if values.max() < 2**32 and np.array_equal(values, np.abs(np.floor(values))):
+        return values.astype(np.min_scalar_type(int(values.max())))
     return values
 
 
 def _portions(n_problems: int, cells_each: int) -> Iterator[slice]:
-    size = max(1, STACK_CELLS // max(cells_each, 16))
+    size = max(1, CELLS_PER_CALL // max(cells_each, 64))
     return (slice(first, first + size) for first in range(0, n_problems, size))
 
 
-def _stacks(
+def _designs(
     problems: Problems, fixed: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Problems of equal length, with their weighted design matrices and targets stacked."""
-    lengths = problems.lengths
-    scale = np.sqrt(problems.weight, dtype=np.float64)
-    target = problems.total / scale
-    starts = np.cumsum(lengths) - lengths
-    order = np.argsort(lengths)
-    for alike in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-        length = lengths[alike[0]]
-        for part in _portions(len(alike), length * fixed.shape[1]):
-            members = alike[part]
-            pairs = starts[members, None] + np.arange(length)
-            design = fixed.take(problems.fixed_rows.take(pairs), axis=0)
-            design *= scale.take(pairs)[..., None]
-            yield members, design, target.take(pairs)[..., None]
-
-
-def _solve_sums(sums: np.ndarray, penalty: Penalty) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Portions of the problems, with their weighted design matrices and targets."""
+    for stack in problems.stacks:
+        for part in _portions(len(stack.members), stack.weight.shape[1] * fixed.shape[1]):
+            scale = np.sqrt(stack.weight[part, :, None], dtype=np.float64)
+            design = fixed.take(stack.fixed_rows[part], axis=0)
+            design *= scale
+            yield stack.members[part], design, stack.total[part, :, None] / np.maximum(scale, 1)
+
+
+def _solve_sums(sums: np.ndarray, penalty: Penalty) -> Solution:
     gram, rhs = unpack(sums)
-    vectors = _solve_normal(gram, rhs, sums[:, 0], penalty)
+    vectors = _solve_normal(gram.copy(), rhs, sums[:, 0], penalty)
     errors = sums[:, 1] + (vectors * (gram @ vectors - 2 * rhs)).sum(axis=(1, 2))
     # At the minimum, error and own penalty add up to the unexplained part of the squares. The
     # trace adds the penalty on the fixed vectors.
     unexplained = sums[:, 1] - (vectors * rhs).sum(axis=(1, 2))
-    objective = (1 + penalty.alpha) * unexplained + penalty.reg_param * np.einsum("nii->n", gram)
-    return vectors[..., 0], np.maximum(errors, 0.0), objective
+    objectives = (1 + penalty.alpha) * unexplained + penalty.reg_param * np.einsum("nii->n", gram)
+    return Solution(vectors[..., 0], np.maximum(errors, 0.0), objectives)
 
 
 @cache
@@ -187,10 +193,9 @@ def _gram_places(rank: int) -> np.ndarray:
 def _solve_normal(
     gram: np.ndarray, rhs: np.ndarray, counts: np.ndarray, penalty: Penalty
 ) -> np.ndarray:
-    if penalty.background is None:
-        system = gram.copy()
-    else:
-        system, rhs = penalty.alpha * gram + penalty.background, (1 + penalty.alpha) * rhs
+    """Solve the penalised normal equations, using ``gram`` as working space."""
+    if penalty.background is not None:
+        gram, rhs = penalty.alpha * gram + penalty.background, (1 + penalty.alpha) * rhs
     # A problem without ratings has a zero right-hand side; any positive ridge solves it to zero.
-    np.einsum("nii->ni", system)[...] += penalty.reg_param * np.maximum(counts, 1)[:, None]
-    return np.linalg.solve(system, rhs)
+    np.einsum("nii->ni", gram)[...] += penalty.reg_param * np.maximum(counts, 1)[:, None]
+    return np.linalg.solve(gram, rhs)

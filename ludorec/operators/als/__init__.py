@@ -6,7 +6,7 @@ vectors and reports no objective. Here a popular game is summed up wherever its
 several models share each pass over the data.
 """
 
-from ludorec.operators.als.params import AlsParams, Trial, explicit_penalties, stored_params
+from ludorec.operators.als.params import AlsParams, explicit_penalties, stored_params
 from ludorec.operators.als.training import Progress, Training, fit
 
-__all__ = ["AlsParams", "Progress", "Training", "Trial", "explicit_penalties", "fit", "stored_params"]
+__all__ = ["AlsParams", "Progress", "Training", "explicit_penalties", "fit", "stored_params"]

@@ -6,6 +6,7 @@ those sums leave it. A game with a third of all ratings is spread over all tasks
 and a player has at most one pair per game.
 """
 
+import math
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -14,8 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ludorec import settings
 from ludorec.functions import ridge
@@ -29,12 +29,15 @@ from ludorec.functions.batches import (
     to_matrix,
 )
 from ludorec.operators.als.params import AlsParams, Loss
-from ludorec.operators.joins import total_bytes
+from ludorec.operators.als.sets import TrainingSets
 from ludorec.operators.least_squares import SUMS_SCHEMA, TOTALS, add_sums, sums_batch
 from ludorec.sources.scratch import checkpoint
 from ludorec.sources.shipping import map_batches
 from ludorec.sources.tables import literal_table
 
+# About ten seconds of work per task and iteration at rank 10.
+MAX_CHUNKS_PER_TASK = 128
+
 BLOCKS_SCHEMA = "set_id INT, block BINARY"
 GAMES_SCHEMA = "trial_id BIGINT, game_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
 PLAYERS_SCHEMA = (
@@ -64,25 +67,27 @@ class BlockSolver:
     """Holds the game vectors of all trials and the cached blocks of their training sets."""
 
     @staticmethod
-    def can_hold(spark: SparkSession, shapes: Sequence[tuple[int, int]]) -> bool:
-        """Whether game matrices of these shapes may be broadcast, and their sums collected."""
+    def can_hold(sets: TrainingSets, trials: Mapping[int, AlsParams]) -> bool:
+        """Whether all game vectors may be broadcast, and a row of sums for each be collected."""
+        shapes = [(sets.n_games[sets.of_trial[id_]], params.rank) for id_, params in trials.items()]
         vector_bytes = sum(8 * n_games * (rank + 1) for n_games, rank in shapes)
         sums_bytes = sum(8 * n_games * ridge.sums_width(rank) for n_games, rank in shapes)
-        fits_broadcast = vector_bytes <= settings.broadcast_bytes(spark)
-        return fits_broadcast and sums_bytes <= settings.collect_bytes(spark)
+        fits_broadcast = vector_bytes <= settings.broadcast_bytes(sets.spark)
+        return fits_broadcast and sums_bytes <= settings.collect_bytes(sets.spark)
 
-    def __init__(self, pairs: DataFrame, games: DataFrame, set_of: Mapping[int, int]):
-        self._spark, self._set_of = pairs.sparkSession, set_of
+    def __init__(self, sets: TrainingSets, games: DataFrame):
+        self._spark, self._set_of, self._n_tasks = sets.spark, sets.of_trial, _count_tasks(sets)
         self._ids, self._vectors, self._counts = {}, {}, {}
         for trial_id, part in by_trial(games.toArrow(), "game_id"):
             self._ids[trial_id] = part["game_id"].to_numpy()
             self._vectors[trial_id] = to_matrix(part["features"])
-        # Ranges keep a task to one training set, so that it returns sums for few trials.
-        by_player = pairs.repartitionByRange("set_id", "pub_id")
-        by_player = by_player.sortWithinPartitions("set_id", "pub_id", "game_id")
-        pack = partial(_pack, block_rows=settings.chunk_rows(self._spark))
-        self._blocks = checkpoint(map_batches(by_player, pack, BLOCKS_SCHEMA)).persist()
-        self._n_tasks = self._blocks.rdd.getNumPartitions()
+        pack = partial(_pack, implicit=sets.implicit, block_rows=settings.chunk_rows(self._spark))
+        self._blocks = checkpoint(
+            sets.shared_pairs()
+            .repartition(self._n_tasks, "pub_id")
+            .sortWithinPartitions("pub_id")
+            .transform(map_batches, pack, BLOCKS_SCHEMA)
+        ).persist()
 
     def iterate(self, trials: Mapping[int, AlsParams]) -> dict[int, Loss]:
         """Solve the players and then the games of the given trials, in one pass."""
@@ -145,24 +150,50 @@ def _zero_sums(side: GameSide) -> np.ndarray:
     return np.zeros((n_games + 1, ridge.sums_width(rank)))
 
 
-def _pack(pairs: Batches, block_rows: int) -> Batches:
-    """Cut sorted pairs into blocks, never inside a player."""
-    held = []
-    for table in gather(pairs, block_rows):
-        table = pa.concat_tables([*held, table])
-        last_player = run_starts(table["set_id"].to_numpy(), table["pub_id"].to_numpy())[-1]
-        yield from map(_block_row, split_runs(table.slice(0, last_player), "set_id"))
-        held = [table.slice(last_player)]
-    yield from map(_block_row, held)
+def _count_tasks(sets: TrainingSets) -> int:
+    """Enough tasks to bound their length, and to use every core that gets a chunk of work."""
+    n_ratings = sum(sets.n_ratings[set_id] for set_id in sets.of_trial.values())
+    n_chunks = n_ratings // settings.chunk_rows(sets.spark) + 1
+    cores = sets.spark.sparkContext.defaultParallelism
+    return min(n_chunks, cores * math.ceil(n_chunks / (cores * MAX_CHUNKS_PER_TASK)))
+
 
+def _pack(pairs: Batches, implicit: Sequence[bool], block_rows: int) -> Batches:
+    """One block per training set for each stretch of players."""
+    for table in _whole_players(pairs, block_rows):
+        table = table.take(np.lexsort((table["game_id"].to_numpy(), table["pub_id"].to_numpy())))
+        for set_id, is_implicit in enumerate(implicit):
+            members = table.filter(table["sets"].to_numpy() & (1 << set_id) != 0)
+            if len(members):
+                block = pickle.dumps(_block(members, is_implicit))
+                yield pa.record_batch({"set_id": np.int32([set_id]), "block": [block]})
 
-def _block_row(pairs: pa.Table) -> pa.RecordBatch:
-    player_ids, players = np.unique(pairs["pub_id"].to_numpy(), return_inverse=True)
-    game_ids, games = np.unique(pairs["game_id"].to_numpy(), return_inverse=True)
-    totals = [pairs[name].to_numpy() for name in TOTALS]
+
+def _whole_players(pairs: Batches, n_rows: int) -> Iterator[pa.Table]:
+    """Cut pairs that are sorted by player into tables, never inside a player."""
+    held = []
+    for table in gather(pairs, n_rows):
+        table = pa.concat_tables([*held, table])
+        cut = run_starts(table["pub_id"].to_numpy())[-1] if len(table) >= n_rows else 0
+        if cut:
+            yield table.slice(0, cut)
+        held = [table.slice(cut)]
+    yield from held
+
+
+def _block(members: pa.Table, implicit: bool) -> Block:
+    """Arrange one set's sorted rows. A pair has several if its ratings differ in other sets."""
+    pub_ids, game_ids = members["pub_id"].to_numpy(), members["game_id"].to_numpy()
+    pairs = run_starts(pub_ids, game_ids)
+    if implicit:
+        liked = np.logical_or.reduceat(members["liked"].to_numpy(), pairs)
+        totals = [liked.astype(np.float64)] * len(TOTALS)
+    else:
+        totals = [np.add.reduceat(members[name].to_numpy(), pairs) for name in TOTALS]
+    pub_ids, players = np.unique(pub_ids[pairs], return_inverse=True)
+    game_ids, games = np.unique(game_ids[pairs], return_inverse=True)
     by_player = ridge.group_pairs(players, games, *totals)
-    block = Block(player_ids, game_ids, by_player, ridge.group_pairs(games, players, *totals))
-    return pa.record_batch({"set_id": [pairs["set_id"][0]], "block": [pickle.dumps(block)]})
+    return Block(pub_ids, game_ids, by_player, ridge.group_pairs(games, players, *totals))
 
 
 def _solve_players(
@@ -175,8 +206,9 @@ def _solve_players(
             for trial_id, side in sides.items():
                 if side.set_id == set_id:
                     slots = np.searchsorted(side.game_ids, block.game_ids)
-                    solved = ridge.solve_problems(block.by_player, side.vectors[slots], side.penalty)
-                    yield trial_id, block, slots, solved
+                    games = side.vectors[slots]
+                    players = ridge.solve_problems(block.by_player, games, side.penalty)
+                    yield trial_id, block, slots, players
 
 
 def _sum_games(blocks: Batches, sides: Broadcast) -> Batches:
@@ -185,7 +217,7 @@ def _sum_games(blocks: Batches, sides: Broadcast) -> Batches:
     for trial_id, block, slots, players in _solve_players(blocks, sides.value):
         if trial_id not in totals:
             totals[trial_id] = _zero_sums(sides.value[trial_id])
-        totals[trial_id][slots] += ridge.sum_up(block.by_game, players)
+        ridge.sum_up(block.by_game, players, totals[trial_id], slots)
         totals[trial_id][-1] += ridge.gram_sums(players)
     for trial_id, sums in totals.items():
         slots = np.append(np.flatnonzero(sums[:, 0]), len(sums) - 1)

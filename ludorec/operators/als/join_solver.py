@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.operators.als.params import AlsParams, Loss
+from ludorec.operators.als.sets import TrainingSets
+from ludorec.operators.joins import lookup
 from ludorec.operators.least_squares import Penalties, fit_games, fit_players, gram_matrices
 from ludorec.sources.scratch import checkpoint, temporary_table
 from ludorec.sources.tables import literal_table
@@ -18,10 +20,10 @@ from ludorec.sources.tables import literal_table
 class JoinSolver:
     """Keeps the pairs and the game vectors of all trials as tables in the shared folder."""
 
-    def __init__(self, pairs: DataFrame, games: DataFrame, set_of: Mapping[int, int]):
-        sets = literal_table(pairs.sparkSession, set_of.items(), "trial_id BIGINT, set_id INT")
-        self._stored_pairs = temporary_table(pairs).persist()
-        self._pairs = self._stored_pairs.join(sets, "set_id").drop("set_id")
+    def __init__(self, sets: TrainingSets, games: DataFrame):
+        uses = literal_table(sets.spark, sets.of_trial.items(), "trial_id BIGINT, set_id INT")
+        self._stored_pairs = temporary_table(sets.separate_pairs()).persist()
+        self._pairs = lookup(self._stored_pairs, uses, ["set_id"]).drop("set_id")
         self._games = games
 
     def iterate(self, trials: Mapping[int, AlsParams]) -> dict[int, Loss]:

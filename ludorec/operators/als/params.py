@@ -33,14 +33,6 @@ class AlsParams:
         return Penalty(self.reg_param)
 
 
-class Trial(NamedTuple):
-    """A model to fit on rows of ``pub_id``, ``game_id`` and a finite ``rating``, none null."""
-
-    trial_id: int
-    ratings: DataFrame
-    params: AlsParams = AlsParams()
-
-
 class Loss(NamedTuple):
     """A model's sums over all its ratings at the end of an iteration."""
 

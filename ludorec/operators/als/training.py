@@ -1,22 +1,20 @@
 """The training loop: any number of models, iterated side by side."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import astuple
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions.draws import uniform
 from ludorec.operators.als.block_solver import GAMES_SCHEMA, PLAYERS_SCHEMA, BlockSolver
 from ludorec.operators.als.join_solver import JoinSolver
-from ludorec.operators.als.params import AlsParams, Trial
-from ludorec.operators.joins import union_all
-from ludorec.operators.least_squares import pair_totals
+from ludorec.operators.als.params import AlsParams
+from ludorec.operators.als.sets import TrainingSets
 from ludorec.sources.models import FactorModels
-from ludorec.sources.scratch import checkpoint
 from ludorec.sources.tables import SCHEMAS, literal_table
 
 log = logging.getLogger(__name__)
@@ -45,72 +43,44 @@ class Training(NamedTuple):
 
 
 def fit(
-    trials: Sequence[Trial], start: DataFrame | None = None, min_gain: float | None = None
+    ratings: DataFrame,
+    trials: Mapping[int, AlsParams],
+    subsets: Mapping[int, Column] | None = None,
+    start: DataFrame | None = None,
+    min_gain: float | None = None,
 ) -> Training:
-    """Fit the trials together. An iteration solves every player and then every game.
+    """Fit one model per ``trial_id`` to non-null ``pub_id``, ``game_id`` and finite ``rating``.
 
-    The returned players are solved once more, against the final games. Game vectors start from
-    the ``start`` table (zero where it has none), or else from values drawn by each trial's seed.
-    With ``min_gain``, a trial ends early once its objective falls by no more than that share.
+    An iteration solves every player and then every game; the returned players are solved once
+    more, against the final games.
+
+    Args:
+        subsets: the condition that selects a trial's training set, if that is not all ratings.
+        start: game vectors to start from, zero where missing. By default the seed draws them.
+        min_gain: end a trial early once its objective falls by no more than this share.
     """
-    params = {trial.trial_id: trial.params for trial in trials}
-    if len(params) < len(trials):
-        raise ValueError("every trial needs its own trial_id")
+    spark = ratings.sparkSession
     if not trials:
         schemas = TRIALS_SCHEMA, PLAYERS_SCHEMA, GAMES_SCHEMA
-        tables = (literal_table(SparkSession.active(), [], schema) for schema in schemas)
-        return Training(FactorModels(*tables), [])
+        return Training(FactorModels(*(literal_table(spark, [], ddl) for ddl in schemas)), [])
 
-    spark, sets = trials[0].ratings.sparkSession, _TrainingSets(trials)
+    sets = TrainingSets(ratings, trials, subsets or {})
     described = literal_table(
         spark,
         [
-            (trial_id, *astuple(params[trial_id]), sets.n_ratings[set_id], set_id)
+            (trial_id, *astuple(trials[trial_id]), sets.n_ratings[set_id], set_id)
             for trial_id, set_id in sets.of_trial.items()
         ],
         f"{TRIALS_SCHEMA}, set_id INT",
     )
     games = _starting_games(sets.catalogues.join(described, "set_id"), start)
-    shapes = [(sets.n_games[sets.of_trial[trial_id]], params[trial_id].rank) for trial_id in params]
-    strategy = BlockSolver if BlockSolver.can_hold(spark, shapes) else JoinSolver
-    with closing(strategy(sets.pairs(), games, sets.of_trial)) as solver:
-        trace = _iterate(solver, params, min_gain)
-        models = FactorModels(described.drop("set_id"), solver.players(params), solver.games())
+    strategy = BlockSolver if BlockSolver.can_hold(sets, trials) else JoinSolver
+    with closing(strategy(sets, games)) as solver:
+        trace = _iterate(solver, trials, min_gain)
+        models = FactorModels(described.drop("set_id"), solver.players(trials), solver.games())
     return Training(models, trace)
 
 
-class _TrainingSets:
-    """The distinct training sets of some trials, numbered by ``set_id``, and their sizes."""
-
-    def __init__(self, trials: Sequence[Trial]):
-        self._examples: list[Trial] = []
-        self.of_trial = {trial.trial_id: self._set_id(trial) for trial in trials}
-        rated = union_all(
-            trial.ratings.select(F.lit(set_id).alias("set_id"), F.col("game_id").cast("long"))
-            for set_id, trial in enumerate(self._examples)
-        )
-        self.catalogues = checkpoint(rated.groupBy("set_id", "game_id").count())
-        self.n_games, self.n_ratings = [0] * len(self._examples), [0] * len(self._examples)
-        sizes = self.catalogues.groupBy("set_id").agg(F.count("*"), F.sum("count"))
-        for set_id, n_games, n_ratings in sizes.collect():
-            self.n_games[set_id], self.n_ratings[set_id] = n_games, n_ratings
-
-    def pairs(self) -> DataFrame:
-        """The pair totals of every set."""
-        return union_all(
-            pair_totals(trial.ratings, trial.params.implicit).withColumn("set_id", F.lit(set_id))
-            for set_id, trial in enumerate(self._examples)
-        )
-
-    def _set_id(self, trial: Trial) -> int:
-        for set_id, other in enumerate(self._examples):
-            same_feedback = other.params.implicit == trial.params.implicit
-            if same_feedback and other.ratings.sameSemantics(trial.ratings):
-                return set_id
-        self._examples.append(trial)
-        return len(self._examples) - 1
-
-
 def _starting_games(games: DataFrame, start: DataFrame | None) -> DataFrame:
     key = ["trial_id", "game_id"]
     if start is None:

@@ -23,7 +23,7 @@ def mean_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test error of predicting the overall, the player's and the game's training mean.
 
     A player or game without training ratings falls back on the overall mean. A constant's error
-    follows from the count, mean and variance of the test ratings, so nothing has to be joined.
+    follows from the count, sum and sum of squares of the test ratings, so nothing is joined.
     """
     seen, held_out = (F.when(F.col("split") == side, F.col("rating")) for side in ("train", "test"))
     groups = (
@@ -46,14 +46,14 @@ def mean_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     error = F.zeroifnull(warm_error) + _constant_error(overall, *map(F.zeroifnull, cold))
     levels = groups.groupBy("level").agg(
         F.sum("n").alias("n_test"),
-        cold[0].alias("n_fallback"),
+        F.when(F.col("level") != MEAN_BASELINES["global"], cold[0]).alias("n_fallback"),
         F.try_divide(error, F.sum("n")).alias("mse"),
     )
     names = literal_table(train.sparkSession, MEAN_BASELINES.items(), "baseline STRING, level LONG")
     return names.join(levels, "level", "left").select(
         "baseline",
         F.zeroifnull("n_test").alias("n_test"),
-        F.zeroifnull(F.when(F.col("baseline") != "global", F.col("n_fallback"))).alias("n_fallback"),
+        F.zeroifnull("n_fallback").alias("n_fallback"),
         "mse",
     )
 

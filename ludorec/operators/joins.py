@@ -71,11 +71,9 @@ def salted_join(
         pieces = F.coalesce("_pieces", F.lit(1))
     salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return (
-        dealt.select(*facts.columns, salt.alias("_salt"))
-        .join(replicated.select(*dimension.columns, every_salt.alias("_salt")), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    dealt = dealt.select(*facts.columns, salt.alias("_salt"))
+    replicated = replicated.select(*dimension.columns, every_salt.alias("_salt"))
+    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:

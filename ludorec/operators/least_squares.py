@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions import ridge
@@ -26,19 +26,23 @@ VECTORS_SCHEMA = (
 )
 
 
+def rating_totals() -> list[Column]:
+    """Aggregates ``TOTALS``: the count, the sum and the sum of squares of ``rating``."""
+    rating = F.col("rating").cast("double")
+    totals = [F.count("*").cast("double"), F.sum(rating), F.sum(rating * rating)]
+    return [total.alias(name) for total, name in zip(totals, TOTALS)]
+
+
 def pair_totals(ratings: DataFrame, implicit: bool = False) -> DataFrame:
-    """One row per player and game, with the count, sum and sum of squares of its ratings.
+    """One row of ``TOTALS`` per player and game, however many ratings the player has.
 
-    Afterwards a player has at most one row per game, however many ratings they had. For implicit
-    feedback a pair counts once as a 1 if any of its ratings is positive, and otherwise not at all.
+    For implicit feedback a pair counts once as a 1 if any of its ratings is positive, and
+    otherwise not at all.
     """
-    rating = F.col("rating").cast("double")
-    if implicit:
-        totals = [F.max((rating > 0).cast("double"))] * len(TOTALS)
-    else:
-        totals = [F.count("*").cast("double"), F.sum(rating), F.sum(rating * rating)]
+    liked = F.max(F.col("rating") > 0).cast("double")
+    totals = [liked.alias(name) for name in TOTALS] if implicit else rating_totals()
     ids = [F.col(name).cast("long").alias(name) for name in ("pub_id", "game_id")]
-    return ratings.groupBy(ids).agg(*(total.alias(name) for total, name in zip(totals, TOTALS)))
+    return ratings.groupBy(ids).agg(*totals)
 
 
 def single_totals(ratings: DataFrame) -> DataFrame:
@@ -62,9 +66,9 @@ def observations(
 
 def fit_players(pairs: DataFrame, games: DataFrame, penalties: Penalties) -> DataFrame:
     """Per trial in ``penalties``, each player's best vector from the games that have one."""
-    observed = observations(pairs, "pub_id", games, "game_id", penalties)
+    observed = _by_owner(observations(pairs, "pub_id", games, "game_id", penalties))
     vectors = map_batches(
-        _by_owner(observed), lambda rows: _solve(_complete(_sum_up(rows)), penalties), VECTORS_SCHEMA
+        observed, lambda rows: _solve(_complete(_sum_up(rows)), penalties), VECTORS_SCHEMA
     )
     return vectors.withColumnRenamed("id", "pub_id")
 
@@ -121,14 +125,6 @@ def elements(vectors: DataFrame, id_column: str) -> DataFrame:
     ).select("trial_id", id_column, "dim", "n_ratings", "weight")
 
 
-def _added_up(rows: Rows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each trial in Arrow rows of partial sums: its ascending ids and their added sums."""
-    for trial_id, part in by_trial(rows, "id"):
-        ids, sums = part["id"].to_numpy(), to_matrix(part["sums"])
-        starts = run_starts(ids)
-        yield trial_id, ids[starts], np.add.reduceat(sums, starts)
-
-
 def sums_batch(trial_id: int, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     """Arrow rows of ``SUMS_SCHEMA``."""
     return pa.record_batch(
@@ -146,7 +142,18 @@ def _sum_up(observed: Batches) -> Batches:
             ids, owners = np.unique(part["id"].to_numpy(), return_inverse=True)
             totals = [part[name].to_numpy() for name in TOTALS]
             problems = ridge.group_pairs(owners, np.arange(len(part)), *totals)
-            yield sums_batch(trial_id, ids, ridge.sum_up(problems, to_matrix(part["features"])))
+            fixed = to_matrix(part["features"])
+            sums = np.zeros((len(ids), ridge.sums_width(fixed.shape[1])))
+            ridge.sum_up(problems, fixed, sums, np.arange(len(ids)))
+            yield sums_batch(trial_id, ids, sums)
+
+
+def _added_up(rows: Rows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each trial in Arrow rows of partial sums: its ascending ids and their added sums."""
+    for trial_id, part in by_trial(rows, "id"):
+        ids, sums = part["id"].to_numpy(), to_matrix(part["sums"])
+        starts = run_starts(ids)
+        yield trial_id, ids[starts], np.add.reduceat(sums, starts)
 
 
 def _complete(sums: Batches) -> Batches:

@@ -45,13 +45,13 @@ def summarize(
 
 def summarize_by_history(scored: DataFrame, plays: DataFrame) -> DataFrame:
     """Each trial's error by ``history_band``: players' distinct games, floored to a power of 2."""
-    history = plays.dropna(subset=PAIR).groupBy("pub_id").agg(F.count_distinct("game_id").alias("n"))
+    history = plays.select(PAIR).dropna().distinct().groupBy("pub_id").count()
     players = scored.groupBy("trial_id", "pub_id").agg(
         F.count("*").alias("n_scored"), n_positive(), F.sum(squared_error()).alias("error")
     )
     return (
         players.join(history, "pub_id", "left")
-        .groupBy("trial_id", power_of_two_band(F.col("n")).alias("history_band"))
+        .groupBy("trial_id", power_of_two_band(F.col("count")).alias("history_band"))
         .agg(
             F.count("*").alias("n_players"),
             F.sum("n_scored").alias("n_scored"),

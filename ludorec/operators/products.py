@@ -152,7 +152,7 @@ def _score_blocks(trial_id: int, many: Rows, few: Rows, per_few: bool) -> Iterat
 
 
 def _excluded_cells(many: Rows, few_ids: np.ndarray) -> np.ndarray:
-    """The excluded combinations: a line of ascending indexes into ``many``, and one into ``few``."""
+    """The excluded cells: a row of ascending indexes into ``many``, and a row into ``few``."""
     if "excluded" not in many.column_names:
         return np.empty((2, 0), dtype=np.intp)
     rows, ids = flatten(many["excluded"])

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions.grades import PAYING_AMOUNT, binary_rating
@@ -20,7 +20,7 @@ def binarize(plays: DataFrame, *carried: str, threshold: float = PAYING_AMOUNT)
 def tag_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both sets in one table, told apart by a leading ``split`` column."""
     return train.select(F.lit("train").alias("split"), "*").unionByName(
-        test.select(F.lit("test").alias("split"), "*")
+        test.select(F.lit("test").alias("split"), "*"), allowMissingColumns=True
     )
 
 
@@ -35,13 +35,18 @@ class Padding:
     n_games: int = 220
     test_game: int = 90
 
-    def pad_train(self, ratings: DataFrame) -> DataFrame:
-        """Append one row per catalogue game, marked by ``is_padding``."""
-        return self._append(ratings, F.col("id"))
-
-    def pad_test(self, ratings: DataFrame) -> DataFrame:
-        """Append one row per invented player, marked by ``is_padding``."""
-        return self._append(ratings, F.lit(self.test_game))
+    def append_to(self, ratings: DataFrame) -> DataFrame:
+        """Add the rows of both sides, each with its ``split`` and marked by ``is_padding``."""
+        games = ratings.sparkSession.range(0, self.n_games, numPartitions=1)
+        train = games.select(
+            (games.id + self.first_player).alias("pub_id"),
+            games.id.alias("game_id"),
+            F.lit(0.0).alias("rating"),
+        ).to(ratings.select(*PAIR, "rating").schema)
+        padding = tag_splits(train, train.withColumn("game_id", F.lit(self.test_game)))
+        return ratings.withColumn("is_padding", F.lit(False)).unionByName(
+            padding.withColumn("is_padding", F.lit(True)), allowMissingColumns=True
+        )
 
     def collisions(self, ratings: DataFrame, *groups: str) -> DataFrame:
         """The real players who have an invented player's id, with their ``n_ratings``."""
@@ -49,17 +54,6 @@ class Padding:
         colliding = ratings.where(F.col("pub_id").between(self.first_player, last_player))
         return colliding.groupBy(*groups, "pub_id").agg(F.count("*").alias("n_ratings"))
 
-    def _append(self, ratings: DataFrame, game: Column) -> DataFrame:
-        padding = ratings.sparkSession.range(0, self.n_games, numPartitions=1).select(
-            (F.col("id") + self.first_player).alias("pub_id"),
-            game.alias("game_id"),
-            F.lit(0.0).alias("rating"),
-        )
-        typed = padding.to(ratings.select(padding.columns).schema)
-        return ratings.withColumn("is_padding", F.lit(False)).unionByName(
-            typed.withColumn("is_padding", F.lit(True)), allowMissingColumns=True
-        )
-
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Each pair's row with the greatest ``updated_at`` (null is oldest), then ``play_id``."""

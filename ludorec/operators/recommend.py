@@ -99,7 +99,8 @@ def _distinct_pairs(rows: DataFrame) -> DataFrame:
 
 def _with_played(players: DataFrame, games: DataFrame, played: DataFrame) -> DataFrame:
     """Players with their played games. Only games with a vector count, which bounds the list."""
-    offered = lookup(played.select(PAIR).dropna(), games.select("game_id"), ["game_id"], "left_semi")
+    catalogue = games.select("game_id")
+    offered = lookup(played.select(PAIR).dropna(), catalogue, ["game_id"], "left_semi")
     lists = offered.groupBy(F.col("pub_id").alias("id")).agg(
         F.collect_set("game_id").alias("excluded")
     )

@@ -10,10 +10,20 @@ from ludorec.functions.draws import per_mille, uniform
 from ludorec.operators.ordering import with_copy_number, with_position
 
 
-def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training and the test rows of a table with a ``split`` column."""
-    train, test = (rows.where(F.col("split") == side).drop("split") for side in ("train", "test"))
-    return train, test
+def on_side(side: str) -> Column:
+    """Whether a row's ``split`` is the given one, ``"train"`` or ``"test"``."""
+    return F.col("split") == side
+
+
+def in_fold(fold: int) -> Column:
+    """Whether a fold tests a row; all other rows, those with a null ``fold`` too, train it."""
+    return F.col("fold").eqNullSafe(fold)
+
+
+def drawn(identity: Sequence[Column | str], share: float, seed: int) -> Column:
+    """True with probability ``share``, independently for each distinct identity."""
+    _check_share(share)
+    return uniform(seed, *identity) < share
 
 
 def hash_split(
@@ -24,19 +34,11 @@ def hash_split(
     return _with_split(rows, per_mille(seed, *keys) < round(1000 * test_share))
 
 
-def draw_split(
-    rows: DataFrame, identity: Sequence[Column | str], test_share: float, seed: int
-) -> DataFrame:
-    """Add ``split`` by an independent draw for each distinct ``identity``."""
-    _check_share(test_share)
-    return _with_split(rows, uniform(seed, *identity) < test_share)
-
-
 def random_splits(rows: DataFrame, n_trials: int, test_share: float, seed: int) -> DataFrame:
     """Every row once per ``trial_id``, with a fresh ``split``. Copies are drawn one by one."""
     trial_id = F.explode(F.lit(list(range(n_trials))).cast("array<long>")).alias("trial_id")
     repeated = with_copy_number(rows).select(trial_id, "*")
-    return draw_split(repeated, repeated.columns, test_share, seed).drop("copy_no")
+    return _with_split(repeated, drawn(repeated.columns, test_share, seed)).drop("copy_no")
 
 
 def leading_split(rows: DataFrame, key: str, n_test: int) -> DataFrame:
@@ -71,12 +73,6 @@ def with_folds(rows: DataFrame, key: str, n_folds: int, groups: Sequence[str] =
     )
 
 
-def fold_sides(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
-    """One fold's training rows (all others) and test rows."""
-    train = folded.where(F.isnull("fold") | (F.col("fold") != fold))
-    return train.drop("fold"), folded.where(F.col("fold") == fold).drop("fold")
-
-
 def _split_by_position(rows: DataFrame, key: str, n_test: int) -> DataFrame:
     marked = _with_split(with_position(rows, [key]), F.col("position") < n_test)
     return marked.select(*rows.columns, "split")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludorec.experiments.protocols import report_collisions
 from ludorec.functions.grades import PAYING_AMOUNT
 from ludorec.operators import parsing
 from ludorec.operators.quintiles import estimated_cuts, exact_cuts, grade_activity
@@ -16,6 +15,7 @@ from ludorec.operators.ratings import (
 )
 from ludorec.plans.ingest import drop_header_copies
 from ludorec.plans.inputs import holdout_ratings, training_ratings
+from ludorec.sources.reports import report_collisions
 from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table
 from ludorec.sources.versions import VersionedTable
@@ -40,7 +40,9 @@ def quintile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_cuts(_activity(spark, data_dir), MEASURES)
 
 
-def approx_quintile_cuts(spark: SparkSession, data_dir: str, *, accuracy: int = 10_000) -> DataFrame:
+def approx_quintile_cuts(
+    spark: SparkSession, data_dir: str, *, accuracy: int = 10_000
+) -> DataFrame:
     """Estimate the quintile boundaries of login days and saving in all reports, in one pass."""
     return estimated_cuts(read_table(spark, data_dir, "game_plays"), MEASURES, accuracy)
 
@@ -58,11 +60,9 @@ def pad_ratings(
 
     Real players with a padding id are kept, and listed in ``<output>/padding_collisions``.
     """
-    train = training_ratings(spark, data_dir).drop("play_id")
-    test = holdout_ratings(spark, data_dir).drop("play_id")
-    collisions = padding.collisions(tag_splits(train, test), "split")
-    report_collisions(collisions, output_folder(spark, output))
-    return tag_splits(padding.pad_train(train), padding.pad_test(test))
+    ratings = union_ratings(spark, data_dir).drop("play_id")
+    report_collisions(padding.collisions(ratings, "split"), output_folder(spark, output))
+    return padding.append_to(ratings)
 
 
 def merge_latest_ratings(

@@ -33,7 +33,9 @@ def sort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select("trial_id", place, *PAIR, "rating", "prediction")
 
 
-def write_predictions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def write_predictions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Export each trial's scored ratings as sorted, tab-separated text, and read them back.
 
     A rerun replaces the export in ``<output>/predictions`` as a whole.

@@ -31,8 +31,8 @@ def head_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 3000) -> Data
 
 def drop_leading_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 3000) -> DataFrame:
     """Keep all ratings but the first to arrive: the exact complement of ``head_rows``."""
-    rest, _ = splits.sides(leading_rows_split(spark, data_dir, n_rows=n_rows))
-    return rest
+    marked = leading_rows_split(spark, data_dir, n_rows=n_rows)
+    return marked.where(splits.on_side("train")).drop("split")
 
 
 def random_split(
@@ -65,7 +65,7 @@ def fold_training_sets(
     """Store the sets of every cross-validation fold, and report their sizes and coverage.
 
     Each rating is written once to ``<output>/folds``, partitioned by the fold that tests it.
-    ``splits.fold_sides`` reads a fold's two sets back by partition pruning.
+    ``splits.in_fold`` and its negation read a fold's two sets back by partition pruning.
     """
     tested = block_folds(spark, data_dir, n_folds=n_folds).drop("row_index")
     ratings = tested.unionByName(training_ratings(spark, data_dir), allowMissingColumns=True)

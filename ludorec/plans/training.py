@@ -3,7 +3,7 @@
 Jobs that save models write them to ``<output>/models``; ``sources.models.load_models`` reads them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from ludorec.operators.metrics import summarize
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.recommend import top_games
 from ludorec.operators.scoring import score
-from ludorec.operators.splits import hash_split, sides
+from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.inputs import holdout_ratings, stored_factors, stored_trials, training_ratings
 from ludorec.sources.models import FactorModels, save_models
 from ludorec.sources.scratch import output_folder
@@ -35,8 +35,8 @@ def als_explicit(
     output: str | None = None,
 ) -> DataFrame:
     """Fit a factor model to the 0/1 ratings, zeros included, and save its vectors."""
-    trial = als.Trial(0, training_ratings(spark, data_dir), replace(params, implicit=False))
-    return _both_sides(_fit_and_save([trial], output))
+    models = _fit_and_save(spark, data_dir, {0: replace(params, implicit=False)}, output)
+    return _both_sides(models)
 
 
 def als_implicit(
@@ -47,8 +47,8 @@ def als_implicit(
     output: str | None = None,
 ) -> DataFrame:
     """Fit a factor model in which every unpaid game is a weak negative, and save its vectors."""
-    trial = als.Trial(0, training_ratings(spark, data_dir), replace(params, implicit=True))
-    return _both_sides(_fit_and_save([trial], output)).withColumnRenamed("n_ratings", "n_positive")
+    models = _fit_and_save(spark, data_dir, {0: replace(params, implicit=True)}, output)
+    return _both_sides(models).withColumnRenamed("n_ratings", "n_positive")
 
 
 def als_warm_start(
@@ -58,23 +58,16 @@ def als_warm_start(
 
     The new models are saved apart from the stored ones, and their game vectors returned.
     """
-    ratings = training_ratings(spark, data_dir)
-    trials = [
-        als.Trial(trial_id, ratings, replace(params, max_iter=max_iter))
-        for trial_id, params in stored_trials(spark, data_dir).items()
-    ]
-    models = _fit_and_save(trials, output, start=read_table(spark, data_dir, "game_factors"))
+    stored, start = stored_trials(spark, data_dir), read_table(spark, data_dir, "game_factors")
+    trials = {trial_id: replace(params, max_iter=max_iter) for trial_id, params in stored.items()}
+    models = _fit_and_save(spark, data_dir, trials, output, start)
     return least_squares.elements(models.games, "game_id")
 
 
 def als_convergence(spark: SparkSession, data_dir: str, *, min_gain: float = 0.001) -> DataFrame:
     """Find how many iterations retraining needs, by tracing the objective until it settles."""
-    ratings = training_ratings(spark, data_dir)
-    trials = [
-        als.Trial(trial_id, ratings, params)
-        for trial_id, params in stored_trials(spark, data_dir).items()
-    ]
-    trace = als.fit(trials, read_table(spark, data_dir, "game_factors"), min_gain).trace
+    trials, start = stored_trials(spark, data_dir), read_table(spark, data_dir, "game_factors")
+    trace = als.fit(training_ratings(spark, data_dir), trials, start=start, min_gain=min_gain).trace
     schema = "trial_id BIGINT, round_no INT, objective DOUBLE, train_mse DOUBLE"
     return literal_table(spark, trace, schema)
 
@@ -131,8 +124,8 @@ def train_and_recommend(
     The lists replace the table ``<output>/recommendations`` as a whole.
     """
     ratings = training_ratings(spark, data_dir)
-    trial = als.Trial(0, ratings.where(F.col("rating") > 0), replace(params, implicit=True))
-    models = als.fit([trial]).models
+    paid = ratings.where(F.col("rating") > 0)
+    models = als.fit(paid, {0: replace(params, implicit=True)}).models
     lists = top_games(models.players, models.games, ratings, k).drop("trial_id")
     return publish(lists, output_folder(spark, output) / "recommendations")
 
@@ -152,16 +145,21 @@ def cold_start_attribute_model(
     layout = parsing.WIDE_INTERACTIONS
     lines = parsing.classify(read_table(spark, data_dir, "wide_lines"), layout)
     ratings = parsing.valid_rows(lines).withColumn("rating", binary_rating(F.col("amount")))
-    train, test = sides(hash_split(ratings, PAIR, test_share))
+    split = hash_split(ratings, PAIR, test_share)
+    train, test = split.where(on_side("train")), split.where(on_side("test"))
     predicted = predict_from_attributes(train, test, layout.attributes)
     return predicted.select("line_id", *PAIR, "rating", "probability")
 
 
 def _fit_and_save(
-    trials: Sequence[als.Trial], output: str | None, start: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    trials: Mapping[int, AlsParams],
+    output: str | None,
+    start: DataFrame | None = None,
 ) -> FactorModels:
-    models = als.fit(trials, start).models
-    save_models(models, output_folder(models.trials.sparkSession, output) / "models")
+    models = als.fit(training_ratings(spark, data_dir), trials, start=start).models
+    save_models(models, output_folder(spark, output) / "models")
     return models
 
 

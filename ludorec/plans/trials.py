@@ -16,7 +16,6 @@ from ludorec.experiments import (
     Grid,
     LeadingRows,
     PaddedTest,
-    Protocol,
     RandomHoldout,
     ResultFolder,
     SuppliedTest,
@@ -28,7 +27,7 @@ from ludorec.functions.measures import COUNTS, RATIOS
 from ludorec.operators.als import AlsParams
 from ludorec.operators.quintiles import grade_activity
 from ludorec.operators.ratings import PAIR, Padding
-from ludorec.operators.splits import hash_split, sides
+from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.ingest import parse_activity, parse_star_ratings
 from ludorec.plans.inputs import table_experiment, text_inputs
 from ludorec.sources.files import Location
@@ -235,6 +234,6 @@ def _sweep_report(summaries: DataFrame) -> DataFrame:
 def _pair_holdout(name: str, ratings: DataFrame, params: AlsParams, output: Location) -> DataFrame:
     """Evaluate and record one fit on a split by pair, and return its scored test rows."""
     split = temporary_table(hash_split(ratings.select("line_id", *PAIR, "rating"), PAIR))
-    evaluation = evaluate({FitKey(name): Fit(params, *sides(split))})
+    evaluation = evaluate(split, {FitKey(name): Fit(params, on_side("train"), on_side("test"))})
     ResultFolder(output).record(evaluation)
     return evaluation.scored.select("line_id", *OUTCOME)

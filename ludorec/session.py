@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Training runs one short Python stage per iteration, where TCP adds 40 ms to every task.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Noting the call site of every column expression costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every report and player, which is more than an executor's heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

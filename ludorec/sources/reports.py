@@ -1,4 +1,6 @@
-"""The two text formats for people and downstream tools: prediction files and metrics lines."""
+"""Outputs for people and downstream tools: prediction files, metrics lines and warnings."""
+
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +8,9 @@ from pyspark.sql import functions as F
 from ludorec.functions.measures import RATIOS
 from ludorec.sources.files import Location
 from ludorec.sources.tables import settings_rows
-from ludorec.sources.versions import Commit, VersionedFolder
+from ludorec.sources.versions import Commit, VersionedFolder, publish
+
+log = logging.getLogger(__name__)
 
 # A prediction line has these fields between tabs, the last with four decimals.
 PREDICTION_FIELDS = "pub_id BIGINT, game_id BIGINT, rating DOUBLE, prediction DOUBLE"
@@ -66,5 +70,12 @@ def read_metrics_files(root: Location) -> DataFrame:
     return lines.select("trial_id", "line")
 
 
+def report_collisions(collisions: DataFrame, output: Location) -> None:
+    """Store the real players who have a padding id as ``padding_collisions``, and warn of any."""
+    table = output / "padding_collisions"
+    if not publish(collisions, table).isEmpty():
+        log.warning("real players share their ids with the padding; see %s", table.uri)
+
+
 def _four_decimals(name: str) -> Column:
     return F.format_string("%.4f", F.coalesce(name, F.lit(float("nan"))))

@@ -46,5 +46,6 @@ def running_sums(observations: DataFrame, max_rank: int) -> DataFrame:
 
 def joined_pieces(pieces: DataFrame) -> DataFrame:
     """One whole row of ``sums`` per trial and id, from a batch of ``running_sums``."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", F.array_compact("piece").alias("at"))))
-    return pieces.groupBy("trial_id", "id").agg(F.flatten(in_order["at"]).alias("sums"))
+    piece = F.struct("offset", F.array_compact("piece").alias("values"))
+    in_order = F.sort_array(F.collect_list(piece))
+    return pieces.groupBy("trial_id", "id").agg(F.flatten(in_order["values"]).alias("sums"))

@@ -89,8 +89,8 @@ def build() -> dict[str, list[tuple]]:
     """Every table's rows, in no meaningful order."""
     draw = random.Random(7)
     activity = [
-        f"{draw.randrange(12)},{draw.randrange(8)},{draw.randrange(9)},{draw.choice([0, 0, 70, 900])}"
-        for _ in range(90)
+        f"{draw.randrange(12)},{draw.randrange(8)},{draw.randrange(9)},{saving}"
+        for saving in draw.choices([0, 0, 70, 900], k=90)
     ]
     wide = [
         f"{player},{game},{'FMf'[player % 3]},sea,ink,solo,type{game},,1,{400 * game}"

@@ -14,7 +14,7 @@ from ludorec.plans import training
 from ludorec.plans.inputs import training_ratings
 from ludorec.sources.files import Location
 from ludorec.sources.models import load_models
-from ludorec.sources.tables import literal_table
+from ludorec.sources.tables import SCHEMAS, literal_table
 from tests import brute_force
 from tests.brute_force import assert_close, flipped, ratings_in, stored_vectors, trials_in
 from tests.support import AS_IF_HUGE, configured, rows_of
@@ -40,9 +40,8 @@ def by_side(result):
 
 def test_planted_tastes_are_recovered(planted):
     train, test = planted
-    explicit = als.Trial(0, train, AlsParams(rank=2, max_iter=10))
-    implicit = als.Trial(1, train, AlsParams(rank=2, max_iter=10, alpha=1.0, implicit=True))
-    models = als.fit([explicit, implicit]).models
+    trials = {0: AlsParams(2, 10), 1: AlsParams(2, 10, alpha=1.0, implicit=True)}
+    models = als.fit(train, trials).models
     scored = score(test, models.players, models.games).toPandas()
     first, second = scored[scored.trial_id == 0], scored[scored.trial_id == 1]
     assert len(first) == len(second) == 160
@@ -61,10 +60,9 @@ def test_objective_is_that_of_the_spark_estimator(planted, implicit):
         F.lit(0).cast("long").alias("trial_id"), F.col("id").alias("game_id"), "features"
     )
     penalties = {0: params.penalty(least_squares.gram_matrices(games)[0])}
-    players = least_squares.fit_players(least_squares.pair_totals(train, implicit), games, penalties)
-    assert_close(
-        dict(players.select("pub_id", "features").collect()), dict(model.userFactors.collect()), 1e-5
-    )
+    pairs = least_squares.pair_totals(train, implicit)
+    players = least_squares.fit_players(pairs, games, penalties).select("pub_id", "features")
+    assert_close(dict(players.collect()), dict(model.userFactors.collect()), 1e-5)
 
 
 def test_explicit_players_are_optimal_and_saved(spark, odd_dir, tmp_path):
@@ -95,8 +93,11 @@ def test_implicit_iteration_and_objective(spark, odd_dir):
     ratings = ratings_in("training_ratings", odd_dir)
     start = {game: np.array([game % 3, 1.0, game % 5 - 2]) / 4 for _, game, _ in ratings}
     schema = "trial_id BIGINT, game_id BIGINT, features ARRAY<DOUBLE>"
-    trial = als.Trial(0, training_ratings(spark, odd_dir), AlsParams(3, 1, 0.1, 2.0, implicit=True))
-    models, (progress,) = als.fit([trial], literal_table(spark, [(0, *g) for g in start.items()], schema))
+    models, (progress,) = als.fit(
+        training_ratings(spark, odd_dir),
+        {0: AlsParams(3, 1, 0.1, 2.0, implicit=True)},
+        start=literal_table(spark, [(0, *game) for game in start.items()], schema),
+    )
 
     players = brute_force.solve_implicit_side(ratings, start, 0.1, 2.0)
     games = brute_force.solve_implicit_side(flipped(ratings), players, 0.1, 2.0)
@@ -110,17 +111,18 @@ def test_implicit_iteration_and_objective(spark, odd_dir):
 
 
 def test_every_strategy_gives_the_same_models(spark, odd_dir):
-    ratings = training_ratings(spark, odd_dir)
-    trials = [
-        als.Trial(0, ratings, AlsParams(rank=3, max_iter=2)),
-        als.Trial(1, ratings, AlsParams(rank=2, max_iter=2, alpha=2.0, implicit=True)),
-        als.Trial(2, ratings.withColumn("rating", F.col("play_id") % 7 / 3 - 1), AlsParams(5, 1)),
-        als.Trial(3, ratings.limit(0), AlsParams(rank=2, max_iter=2)),
-    ]
+    ratings = training_ratings(spark, odd_dir).withColumn("rating", F.col("play_id") % 7 / 3 - 1)
+    trials = {
+        0: AlsParams(rank=3, max_iter=2),
+        1: AlsParams(rank=2, max_iter=2, alpha=2.0, implicit=True),
+        2: AlsParams(rank=5, max_iter=1),
+        3: AlsParams(rank=2, max_iter=2),
+    }
+    subsets = {1: F.col("play_id") % 3 > 0, 2: F.col("play_id") % 2 > 0, 3: F.lit(False)}
 
     def outcome(conf):
         with configured(spark, conf):
-            models, trace = als.fit(trials)
+            models, trace = als.fit(ratings, trials, subsets)
         numbers = {("trace", *step[:2]): step[2:] for step in trace}
         for row in models.players.collect():
             numbers["player", row.trial_id, row.pub_id] = [*row.features, row.squared_error]
@@ -136,13 +138,14 @@ def test_every_strategy_gives_the_same_models(spark, odd_dir):
 
 def test_seed_decides_the_model_and_alpha_does_not(planted):
     variants = [AlsParams(2, 1), AlsParams(2, 1, alpha=40.0), AlsParams(2, 1, seed=7)]
-    models = als.fit([als.Trial(n, planted[0], params) for n, params in enumerate(variants)]).models
+    models = als.fit(planted[0], dict(enumerate(variants))).models
     first = dict(models.games.where("game_id = 0").select("trial_id", "features").collect())
     assert first[0] == first[1] != first[2]
 
 
 def test_warm_start(spark, odd_dir):
-    ratings, start = ratings_in("training_ratings", odd_dir), stored_vectors("game_factors", odd_dir)
+    ratings = ratings_in("training_ratings", odd_dir)
+    start = stored_vectors("game_factors", odd_dir)
     found = brute_force.vectors_of(training.als_warm_start(spark, odd_dir))
     assert len(found) == len(trials_in(odd_dir))
     for trial in trials_in(odd_dir):
@@ -151,7 +154,8 @@ def test_warm_start(spark, odd_dir):
 
 
 def test_convergence_stops_each_trial_on_its_own(spark, odd_dir):
-    ratings, start = ratings_in("training_ratings", odd_dir), stored_vectors("game_factors", odd_dir)
+    ratings = ratings_in("training_ratings", odd_dir)
+    start = stored_vectors("game_factors", odd_dir)
     expected = {}
     for trial in trials_in(odd_dir):
         steps, previous = brute_force.retrain(ratings, start[trial["trial_id"]], trial), np.inf
@@ -172,11 +176,13 @@ def test_fold_in_players(spark, odd_dir, any_size):
     for trial in trials_in(odd_dir):
         trial_id = trial["trial_id"]
         new = [rating for rating in ratings if rating[0] not in players[trial_id]]
-        assert_close(found[trial_id], brute_force.solve_side(new, games[trial_id], trial["reg_param"]))
+        expected = brute_force.solve_side(new, games[trial_id], trial["reg_param"])
+        assert_close(found[trial_id], expected)
 
 
 def test_fold_in_games(spark, odd_dir, any_size):
-    ratings, players = ratings_in("union_ratings", odd_dir), stored_vectors("player_factors", odd_dir)
+    ratings = ratings_in("union_ratings", odd_dir)
+    players = stored_vectors("player_factors", odd_dir)
     result = training.fold_in_games(spark, odd_dir)
     found = brute_force.vectors_of(result)
     for trial in trials_in(odd_dir):
@@ -203,12 +209,13 @@ def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
-def test_no_trials_give_no_models(spark):
-    assert all(table.isEmpty() for table in als.fit([]).models)
+def test_no_trials_give_no_models(planted):
+    assert all(table.isEmpty() for table in als.fit(planted[0], {}).models)
 
 
-def test_senseless_requests_are_refused(planted):
+def test_senseless_requests_are_refused(spark, planted):
     with pytest.raises(ValueError, match="above 0"):
         AlsParams(reg_param=0.0)
-    with pytest.raises(ValueError, match="own trial_id"):
-        als.fit([als.Trial(1, planted[0]), als.Trial(1, planted[1])])
+    start = literal_table(spark, [(0, 1, [0.5])], SCHEMAS["game_factors"])
+    with pytest.raises(Exception, match="differs from its trial's rank"):
+        als.fit(planted[0], {0: AlsParams(rank=2)}, start=start)

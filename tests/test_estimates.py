@@ -107,7 +107,8 @@ def test_shared_players_across_tiles_of_games(spark):
     incidence = np.random.default_rng(5).random((40, 3 * similarity.TILE_GAMES)) < 0.05
     pairs = literal_table(spark, np.argwhere(incidence).tolist() * 2, "pub_id INT, game_id INT")
     both = incidence.T.astype(int) @ incidence
-    expected = [(a, b, both[a, b], both[a, a], both[b, b]) for a, b in np.argwhere(np.triu(both, 1))]
+    sharing = np.argwhere(np.triu(both, 1))
+    expected = [(a, b, both[a, b], both[a, a], both[b, b]) for a, b in sharing]
     assert sorted(row[:5] for row in similarity.shared_players(pairs).collect()) == expected
 
 

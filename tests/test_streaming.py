@@ -17,7 +17,7 @@ ARRIVING = ("saving_lines", "game_plays", "holdout_plays")
 
 
 def run_with_interruptions(spark, job, tmp_path, monkeypatch):
-    """Deliver three files in two runs; the first crashes once a batch is stored but not confirmed."""
+    """Three files in two runs; the first crashes between storing and confirming a batch."""
     data_dir, tables = tmp_path / "tables", odd_tables.build()
     options = {"output": str(tmp_path / "output"), "pace": Pace(files_per_batch=1)}
     for table in (*STATIC, *ARRIVING):
@@ -32,9 +32,10 @@ def run_with_interruptions(spark, job, tmp_path, monkeypatch):
     if job is jobs.stream_ingest_ratings:
         job(spark, str(data_dir), **options)
     else:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-            patch.setattr(VersionedTable, "commit", commit_and_crash)
+        monkeypatch.setattr(VersionedTable, "commit", commit_and_crash)
+        with pytest.raises(StreamingQueryException, match="made-up"):
             job(spark, str(data_dir), **options)
+        monkeypatch.undo()
     for part in (1, 2):
         for table in ARRIVING:
             deliver(data_dir, table, tables[table][part::3])

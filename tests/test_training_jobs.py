@@ -45,7 +45,7 @@ def test_attribute_spelling_and_unseen_values(spark):
     schema = "theme STRING, rating DOUBLE"
     train = literal_table(spark, [("Sea", 1.0)] * 40 + [("", 0.0)] * 40, schema)
     test = literal_table(spark, [(theme, 0.0) for theme in ("sea", " SEA ", "", "new")], schema)
-    chance = {row.theme: row.probability for row in predict_from_attributes(train, test, ["theme"]).collect()}
+    chance = dict(predict_from_attributes(train, test, ["theme"]).drop("rating").collect())
     assert chance["sea"] == chance[" SEA "] > chance["new"] > chance[""]
 
 
@@ -62,7 +62,8 @@ def test_tuning_refits_and_tests_only_the_winner(spark, sample_dir, tmp_path):
     rows = sorted(result.collect())
     assert [row[:3] for row in rows] == [(0, 2, 0.01), (1, 2, 0.1), (2, 4, 0.01), (3, 4, 0.1)]
     winner = min(rows, key=lambda row: row.validation_mse)
-    assert [row for row in rows if row.chosen] == [row for row in rows if row.holdout_mse] == [winner]
+    assert [row for row in rows if row.chosen] == [winner]
+    assert [row for row in rows if row.holdout_mse] == [winner]
 
     split = defined("pair_hash_split", sample_dir).to_pandas()
     fitted, validating = split[split.split == "train"], split[split.split == "test"]
