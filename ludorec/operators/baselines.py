@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ludorec.operators.joins import lookup, total_bytes
 from ludorec.operators.least_squares import pair_totals
-from ludorec.operators.ratings import tag_splits
+from ludorec.operators.ratings import PAIR
 from ludorec.sources.scratch import checkpoint
 from ludorec.sources.tables import literal_table
 
-# Each mean predictor, with the grouping id of its level in a grouping over (pub_id, game_id).
-MEAN_BASELINES = {"player": 1, "game": 2, "global": 3}
+# Each mean predictor, with the grouping that it is computed from.
+MEAN_BASELINES = {"global": "game_id", "player": "pub_id", "game": "game_id"}
 
 
 def mean_errors(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -25,36 +25,38 @@ def mean_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     A player or game without training ratings falls back on the overall mean. A constant's error
     follows from the count, sum and sum of squares of the test ratings, so nothing is joined.
     """
-    seen, held_out = (F.when(F.col("split") == side, F.col("rating")) for side in ("train", "test"))
     groups = (
-        tag_splits(train, test)
-        .groupingSets([["pub_id"], ["game_id"], []], "pub_id", "game_id")
+        train.select(*PAIR, F.col("rating").alias("seen"))
+        .unionByName(test.select(*PAIR, "rating"), allowMissingColumns=True)
+        .unpivot(["seen", "rating"], PAIR, "axis", "id")
+        .groupBy("axis", "id")
         .agg(
-            F.grouping_id().alias("level"),
-            F.count(seen).alias("n_seen"),
-            F.sum(seen).alias("seen_total"),
-            F.count(held_out).alias("n"),
-            F.sum(held_out).alias("total"),
-            F.sum(held_out * held_out).alias("squares"),
+            F.count("seen").alias("n_seen"),
+            F.sum("seen").alias("seen_total"),
+            F.count("rating").alias("n"),
+            F.sum("rating").alias("total"),
+            F.sum(F.col("rating") * F.col("rating")).alias("squares"),
         )
-        .withColumn("guess", F.try_divide("seen_total", "n_seen"))
     )
     moments = [F.col(name) for name in ("n", "total", "squares")]
-    cold = [F.sum(F.when(F.isnull("guess"), moment)) for moment in moments]
+    cold = [F.zeroifnull(F.sum(F.when(F.col("n_seen") == 0, moment))) for moment in moments]
     overall = F.try_divide(F.sum("seen_total"), F.sum("n_seen"))
-    warm_error = F.sum(_constant_error(F.col("guess"), *moments))
-    error = F.zeroifnull(warm_error) + _constant_error(overall, *map(F.zeroifnull, cold))
-    levels = groups.groupBy("level").agg(
+    warm_error = F.sum(_constant_error(F.try_divide("seen_total", "n_seen"), *moments))
+    axes = groups.groupBy("axis").agg(
         F.sum("n").alias("n_test"),
-        F.when(F.col("level") != MEAN_BASELINES["global"], cold[0]).alias("n_fallback"),
-        F.try_divide(error, F.sum("n")).alias("mse"),
+        cold[0].alias("n_cold"),
+        (F.zeroifnull(warm_error) + _constant_error(overall, *cold)).alias("own_error"),
+        _constant_error(overall, *map(F.sum, moments)).alias("overall_error"),
     )
-    names = literal_table(train.sparkSession, MEAN_BASELINES.items(), "baseline STRING, level LONG")
-    return names.join(levels, "level", "left").select(
+    schema = "baseline STRING, axis STRING"
+    baselines = literal_table(train.sparkSession, MEAN_BASELINES.items(), schema)
+    grouped = F.col("baseline") != "global"
+    error = F.when(grouped, F.col("own_error")).otherwise(F.col("overall_error"))
+    return baselines.join(axes, "axis", "left").select(
         "baseline",
         F.zeroifnull("n_test").alias("n_test"),
-        F.zeroifnull("n_fallback").alias("n_fallback"),
-        "mse",
+        F.zeroifnull(F.when(grouped, F.col("n_cold"))).alias("n_fallback"),
+        F.try_divide(error, "n_test").alias("mse"),
     )
 
 

@@ -13,6 +13,8 @@ from ludorec.sources.scratch import checkpoint
 # Only this many of the heaviest keys are split, which bounds the broadcast list of them. Any
 # other key holds less than a 100,000th of the rows and is joined in one piece.
 MAX_HOT_KEYS = 100_000
+# Pieces reach their tasks by hash, which evens out only with several of them for each.
+PIECES_PER_TASK = 8
 # A stream cannot be counted beforehand, so each of its keys is cut into this many pieces.
 STREAM_PIECES = 16
 
@@ -56,38 +58,48 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals each hot key's facts over many tasks.
 
-    Only the dimension rows of hot keys are replicated. The salt mixes a row's values with its
-    input partition, so identical copies spread too and a retried task deals the same way.
+    Only the dimension rows of hot keys are replicated. Unlike adaptive execution's skew handling,
+    this also works next to aggregations and in streams.
     """
-    keys, dealt, replicated = list(on), facts, dimension
+    keys = list(on)
     if facts.isStreaming:
-        pieces = F.lit(STREAM_PIECES)
+        pieces, replicated = F.lit(STREAM_PIECES), dimension
+        dealt = facts.withColumn("_tag", F.xxhash64(*facts.columns, F.spark_partition_id()))
     else:
         hot = _hot_keys(facts, keys)
         if hot.isEmpty():
             return facts.join(dimension, keys, how)
-        dealt = facts.join(F.broadcast(hot), keys, "left")
-        replicated = dimension.join(F.broadcast(hot), keys, "left")
         pieces = F.coalesce("_pieces", F.lit(1))
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), pieces)
+        replicated = dimension.join(F.broadcast(hot), keys, "left")
+        dealt = with_row_tag(facts, "_tag").join(F.broadcast(hot), keys, "left")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    dealt = dealt.select(*facts.columns, salt.alias("_salt"))
+    dealt = dealt.select(*facts.columns, F.pmod(F.xxhash64("_tag"), pieces).alias("_salt"))
     replicated = replicated.select(*dimension.columns, every_salt.alias("_salt"))
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique number, by which even identical rows can be sent to different tasks.
+
+    A retried task may read its rows in another order. Sorting them first makes it hand out the
+    same numbers, so a lost executor neither drops nor doubles rows in a shuffle on them.
+    """
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return in_fixed_order.withColumn(name, F.monotonically_increasing_id())
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than one chunk of rows, and the number of ``_pieces`` to cut each into."""
     spark = facts.sparkSession
-    chunk = settings.chunk_rows(spark)
-    max_pieces = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunk, n_tasks = settings.chunk_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_TASK * F.least(F.ceil(F.col("_rows") / chunk), F.lit(n_tasks))
     return checkpoint(
         facts.groupBy(keys)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") > chunk)
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / chunk), F.lit(max_pieces)).alias("_pieces"))
+        .select(*keys, pieces.alias("_pieces"))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, Rows, by_trial, run_starts, to_lists, to_matrix
 from ludorec.operators.joins import lookup
+from ludorec.operators.scoring import per_trial
 from ludorec.sources.shipping import map_batches
 
 Penalties = Mapping[int, ridge.Penalty]
@@ -77,8 +78,7 @@ def fit_new_players(
     pairs: DataFrame, players: DataFrame, games: DataFrame, penalties: Penalties
 ) -> DataFrame:
     """Like ``fit_players``, for just the players that a trial has no vector for."""
-    trial_id = F.explode(F.lit(list(penalties)).cast("array<long>"))
-    new = pairs.withColumn("trial_id", trial_id).join(players, ["trial_id", "pub_id"], "left_anti")
+    new = per_trial(pairs, penalties).join(players, ["trial_id", "pub_id"], "left_anti")
     return fit_players(new, games, penalties)
 
 

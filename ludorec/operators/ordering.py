@@ -10,18 +10,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludorec import settings
-from ludorec.operators.joins import lookup
-from ludorec.sources.scratch import checkpoint
+from ludorec.operators.joins import lookup, with_row_tag
+from ludorec.sources.scratch import checkpoint, temporary_table
 
 Order = Sequence[Column | str]
 
 
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Like ``orderBy``, but a long run of equal keys is divided between partitions too."""
+    ranges = with_row_tag(rows, "_tag").repartitionByRange(*order, "_tag").drop("_tag")
+    return ranges.sortWithinPartitions(*order)
+
+
 def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` (dense, from 0) and ``group_size`` within each group of non-null keys.
 
     Rows that tie in the order take consecutive positions.
     """
-    ranged = _sorted_ranges(rows, order, groups)
+    ranged = _stored_ranges(sort_evenly(rows, [*groups, *order]))
     span = [*groups, "_range"]
     group = Window.partitionBy(*groups)
     end = F.sum("_rows").over(group.orderBy("_range"))
@@ -42,8 +48,12 @@ def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) ->
 def with_running_totals(
     rows: DataFrame, values: Sequence[str], order: Order, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``<value>_so_far`` (this row included) and ``<value>_total`` within each group."""
-    ranged = _sorted_ranges(rows, order, groups)
+    """Add ``<value>_so_far`` (this row included) and ``<value>_total`` within each group.
+
+    The rows should be aggregated to one for each group and place in the order.
+    """
+    keys = [*groups, *order]
+    ranged = _stored_ranges(rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
     span = [*groups, "_range"]
     group = Window.partitionBy(*groups)
     spans = (
@@ -97,22 +107,13 @@ def top_rows(rows: DataFrame, k: int, order: Order, groups: Sequence[str]) -> Da
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def _sorted_ranges(rows: DataFrame, order: Order, groups: Sequence[str]) -> DataFrame:
+def _stored_ranges(ordered: DataFrame) -> DataFrame:
     """Sorted rows with their ``_range`` and a ``_serial`` that counts up by 1 inside it.
 
-    The input partition breaks ties between ranges, so a long run of equal keys is divided too.
-    The checkpoint fixes the sampled range bounds and the serials for all later readers.
+    Storing them fixes the sampled range bounds and the serials for all later readers.
     """
-    return checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*groups, *order, "_origin")
-        .sortWithinPartitions(*groups, *order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    )
+    serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return temporary_table(ordered.withColumns(serials))
 
 
 def _join_spans(ranged: DataFrame, spans: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ludorec.functions.measures import n_positive
 from ludorec.operators.joins import lookup
 from ludorec.operators.ratings import PAIR, tag_splits
-from ludorec.sources.scratch import checkpoint
+from ludorec.sources.scratch import checkpoint, temporary_table
 from ludorec.sources.tables import literal_table
 
 # Each cold-start status, by whether the player and the game occur in training.
@@ -100,7 +100,7 @@ def fold_coverage(folded: DataFrame, n_folds: int) -> DataFrame:
     fold, so all folds are measured at once rather than one training set at a time.
     """
     # Rows without a fold always train; numbering them n_folds makes them a block like any other.
-    pairs = checkpoint(pair_counts(folded.fillna(n_folds, ["fold"]), "fold"))
+    pairs = temporary_table(pair_counts(folded.fillna(n_folds, ["fold"]), "fold"))
     only_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold")).otherwise(n_folds)
     players = pairs.groupBy("pub_id").agg(only_fold.alias("fold"))
     games = checkpoint(pairs.groupBy("game_id").agg(only_fold.alias("fold")))

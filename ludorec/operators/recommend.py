@@ -50,9 +50,9 @@ def list_quality(
     wanted = relevant.groupBy("pub_id").agg(F.count("*").alias("n_relevant"))
     lists = top_games(players.join(wanted, "pub_id", "left_semi"), games, played, k)
     per_player = (
-        lists.join(relevant.withColumn("hit", F.lit(1)), PAIR)
+        lists.join(relevant, PAIR)
         .groupBy("trial_id", "pub_id")
-        .agg(F.sum("hit").alias("hits"), F.sum(1 / F.log2(F.col("place") + 1)).alias("gain"))
+        .agg(F.count("*").alias("hits"), F.sum(1 / F.log2(F.col("place") + 1)).alias("gain"))
     )
     ideal_gains = list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1)))
     ideal_gain = F.element_at(F.lit(ideal_gains), F.least("n_relevant", F.lit(k)).cast("int"))
@@ -71,6 +71,15 @@ def list_quality(
     )
 
 
+def popularity_model(paid: DataFrame, audience: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rank-1 player and game vectors that rank games by their number of payers for everyone."""
+    trial_id = F.lit(0).cast("long").alias("trial_id")
+    players = audience.select("pub_id").distinct().withColumn("features", F.array(F.lit(1.0)))
+    n_payers = F.count_distinct("pub_id").cast("double")
+    games = paid.groupBy("game_id").agg(F.array(n_payers).alias("features"))
+    return players.select(trial_id, "*"), checkpoint(games.select(trial_id, "*"))
+
+
 def list_coverage(players: DataFrame, games: DataFrame, played: DataFrame, k: int) -> DataFrame:
     """How many top-``k`` lists hold each game, next to how many players it already has."""
     listed = (

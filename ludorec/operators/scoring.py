@@ -1,5 +1,7 @@
 """Predictions for given (player, game) rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,12 @@ from ludorec.functions.vectors import dot
 from ludorec.operators.joins import lookup, salted_join, total_bytes
 
 
+def per_trial(rows: DataFrame, trial_ids: Iterable[int]) -> DataFrame:
+    """Every row once for each of a few trials, with a leading ``trial_id``."""
+    trial_id = F.explode(F.lit(list(trial_ids)).cast("array<long>"))
+    return rows.select(trial_id.alias("trial_id"), "*")
+
+
 def score(
     rows: DataFrame, players: DataFrame, games: DataFrame, keep_unscored: bool = False
 ) -> DataFrame:

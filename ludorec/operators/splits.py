@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ludorec import settings
 from ludorec.functions.draws import per_mille, uniform
 from ludorec.operators.ordering import with_copy_number, with_position
+from ludorec.operators.scoring import per_trial
 
 
 def on_side(side: str) -> Column:
@@ -36,8 +37,7 @@ def hash_split(
 
 def random_splits(rows: DataFrame, n_trials: int, test_share: float, seed: int) -> DataFrame:
     """Every row once per ``trial_id``, with a fresh ``split``. Copies are drawn one by one."""
-    trial_id = F.explode(F.lit(list(range(n_trials))).cast("array<long>")).alias("trial_id")
-    repeated = with_copy_number(rows).select(trial_id, "*")
+    repeated = per_trial(with_copy_number(rows), range(n_trials))
     return _with_split(repeated, drawn(repeated.columns, test_share, seed)).drop("copy_no")
 
 

@@ -1,9 +1,11 @@
 """The views of the input tables that many jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludorec.experiments import Experiment, Protocol
+from ludorec.experiments import Dataset, Experiment, Protocol
 from ludorec.experiments.datasets import read_datasets
 from ludorec.operators.als import AlsParams, stored_params
 from ludorec.operators.ratings import binarize
@@ -48,9 +50,21 @@ def text_inputs(
     return export_lines(lines.where(F.col("input_path").isin(paths)))
 
 
+def chosen_datasets(
+    spark: SparkSession, data_dir: str, given: Sequence[Sequence[str]]
+) -> list[Dataset]:
+    """The given (name, training path, test path) triples, or else those in ``dataset_files``."""
+    return [Dataset(*named) for named in given] or read_datasets(spark, data_dir)
+
+
 def table_experiment(
-    spark: SparkSession, data_dir: str, protocol: Protocol, output: str | None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    protocol: Protocol,
+    output: str | None,
+    strict: bool = False,
+    datasets: Sequence[Dataset] = (),
 ) -> Experiment:
-    """An experiment on the datasets in ``dataset_files`` and the lines in ``saving_lines``."""
+    """An experiment on the lines in ``saving_lines``."""
     lines = read_table(spark, data_dir, "saving_lines")
-    return Experiment(lines, read_datasets(spark, data_dir), protocol, output, strict)
+    return Experiment(lines, chosen_datasets(spark, data_dir, datasets), protocol, output, strict)

@@ -27,10 +27,18 @@ def recommend_players(spark: SparkSession, data_dir: str, *, k: int = 100) -> Da
 def ranking_metrics(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Measure each model's top lists against the new games that players paid for in the holdout."""
     played = read_table(spark, data_dir, "game_plays")
-    bought = holdout_ratings(spark, data_dir).where(F.col("rating") > 0)
+    bought = _paid(holdout_ratings(spark, data_dir))
     return recommend.list_quality(*stored_factors(spark, data_dir), played, bought, k)
 
 
+def popularity_ranking_metrics(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Measure lists of the best-selling unplayed games, the bar that a model's lists must beat."""
+    played = read_table(spark, data_dir, "game_plays")
+    bought = _paid(holdout_ratings(spark, data_dir))
+    players, games = recommend.popularity_model(_paid(training_ratings(spark, data_dir)), bought)
+    return recommend.list_quality(players, games, played, bought, k).drop("trial_id")
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Show how each model spreads its top lists over the catalogue."""
     played = read_table(spark, data_dir, "game_plays")
@@ -58,4 +66,8 @@ def approx_similar_players(
 
 def game_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the payers that each two games share, a model-free basis for cross-promotion."""
-    return shared_players(training_ratings(spark, data_dir).where(F.col("rating") > 0))
+    return shared_players(_paid(training_ratings(spark, data_dir)))
+
+
+def _paid(ratings: DataFrame) -> DataFrame:
+    return ratings.where(F.col("rating") > 0)

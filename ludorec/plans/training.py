@@ -18,7 +18,7 @@ from ludorec.operators.baselines import fit_offsets, predict_from_attributes
 from ludorec.operators.metrics import summarize
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.recommend import top_games
-from ludorec.operators.scoring import score
+from ludorec.operators.scoring import per_trial, score
 from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.inputs import holdout_ratings, stored_factors, stored_trials, training_ratings
 from ludorec.sources.models import FactorModels, save_models
@@ -138,6 +138,22 @@ def bias_baseline(
     return offsets.predict(holdout_ratings(spark, data_dir).distinct())
 
 
+def predict_with_fallback(
+    spark: SparkSession, data_dir: str, *, n_iterations: int = 10, damping: float = 5.0
+) -> DataFrame:
+    """Predict every holdout report with each stored model, or by offsets where it lacks a vector.
+
+    ``source`` says which of the two gave the prediction.
+    """
+    baseline = bias_baseline(spark, data_dir, n_iterations=n_iterations, damping=damping)
+    reports = baseline.withColumnRenamed("prediction", "fallback")
+    asked = per_trial(reports, stored_trials(spark, data_dir))
+    scored = score(asked, *stored_factors(spark, data_dir), keep_unscored=True)
+    source = F.when(F.isnull("prediction"), "offsets").otherwise("factors")
+    combined = {"prediction": F.coalesce("prediction", "fallback"), "source": source}
+    return scored.withColumns(combined).drop("fallback")
+
+
 def cold_start_attribute_model(
     spark: SparkSession, data_dir: str, *, test_share: float = 0.2
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Jobs that run whole trials, from lines of text to recorded predictions and metrics.
 
 Each writes a ``ResultFolder`` to ``output``, next to the quarantine of its inputs; with ``strict``
-it fails on damaged lines instead.
+it fails on damaged lines instead. The datasets are those of ``dataset_files`` unless given.
 """
 
 import time
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ludorec.experiments import (
     CrossValidation,
+    Dataset,
     Experiment,
     Grid,
     LeadingRows,
@@ -21,7 +23,7 @@ from ludorec.experiments import (
     SuppliedTest,
     log_space,
 )
-from ludorec.experiments.datasets import input_paths, read_datasets
+from ludorec.experiments.datasets import input_paths
 from ludorec.experiments.evaluation import Fit, FitKey, evaluate
 from ludorec.functions.measures import COUNTS, RATIOS
 from ludorec.operators.als import AlsParams
@@ -29,7 +31,7 @@ from ludorec.operators.quintiles import grade_activity
 from ludorec.operators.ratings import PAIR, Padding
 from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.ingest import parse_activity, parse_star_ratings
-from ludorec.plans.inputs import table_experiment, text_inputs
+from ludorec.plans.inputs import chosen_datasets, table_experiment, text_inputs
 from ludorec.sources.files import Location
 from ludorec.sources.scratch import output_folder, temporary_table
 from ludorec.sources.text import read_numbered_lines
@@ -42,6 +44,7 @@ def parameter_sweep(
     spark: SparkSession,
     data_dir: str,
     *,
+    datasets: Sequence[Dataset] = (),
     grid: Grid = Grid(),
     max_trials: int = 3,
     seed: int = 42,
@@ -54,7 +57,7 @@ def parameter_sweep(
     The text files are read under ``input_root``, or else exported from ``saving_lines`` first.
     Running again with the same ``output`` resumes, also with a larger ``max_trials``.
     """
-    experiment = _text_experiment(spark, data_dir, seed, input_root, output, strict)
+    experiment = _text_experiment(spark, data_dir, datasets, seed, input_root, output, strict)
     return _sweep_report(experiment.sweep(grid, seed, max_trials))
 
 
@@ -62,6 +65,7 @@ def parameter_sweep_until_stopped(
     spark: SparkSession,
     data_dir: str,
     *,
+    datasets: Sequence[Dataset] = (),
     grid: Grid = Grid(),
     seconds: float = 5.0,
     trials_at_once: int = 3,
@@ -76,7 +80,7 @@ def parameter_sweep_until_stopped(
     passed; use infinity for no deadline.
     """
     deadline = time.monotonic() + seconds
-    experiment = _text_experiment(spark, data_dir, seed, input_root, output, strict)
+    experiment = _text_experiment(spark, data_dir, datasets, seed, input_root, output, strict)
     summaries = experiment.sweep(
         grid, seed, trials_at_once=trials_at_once, should_stop=lambda: time.monotonic() >= deadline
     )
@@ -107,13 +111,14 @@ def holdout_evaluation(
     spark: SparkSession,
     data_dir: str,
     *,
+    datasets: Sequence[Dataset] = (),
     params: AlsParams = AlsParams(),
     output: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Fit on each dataset's training input and score its test input."""
-    evaluation = table_experiment(spark, data_dir, SuppliedTest(), output, strict).run({0: params})
-    return evaluation.scored.select("dataset", "line_id", *OUTCOME)
+    experiment = table_experiment(spark, data_dir, SuppliedTest(), output, strict, datasets)
+    return experiment.run({0: params}).scored.select("dataset", "line_id", *OUTCOME)
 
 
 def holdout_leading_rows(
@@ -213,12 +218,13 @@ def holdout_star_ratings(
 def _text_experiment(
     spark: SparkSession,
     data_dir: str,
+    datasets: Sequence[Dataset],
     seed: int,
     input_root: str | None,
     output: str | None,
     strict: bool,
 ) -> Experiment:
-    datasets = read_datasets(spark, data_dir)
+    datasets = chosen_datasets(spark, data_dir, datasets)
     inputs = text_inputs(spark, data_dir, input_paths(datasets), input_root)
     lines = read_numbered_lines(spark, inputs)
     return Experiment(lines, datasets, RandomHoldout(seed=seed), output, strict)

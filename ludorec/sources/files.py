@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -73,6 +74,7 @@ class Location:
             raise OSError(f"could not create {name} in {self.uri}")
         return True
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """The JVM's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions.measures import RATIOS
+from ludorec.operators.ordering import sort_evenly
 from ludorec.sources.files import Location
 from ludorec.sources.tables import settings_rows
 from ludorec.sources.versions import Commit, VersionedFolder, publish
@@ -23,16 +24,9 @@ METRICS_FILE = "metrics.csv"
 def write_prediction_files(scored: DataFrame, folder: Location, by: str) -> None:
     """Write a subfolder per value of ``by``, ascending by player and game across its files."""
     order = [by, "pub_id", "game_id"]
+    ordered = sort_evenly(scored.select(*order, "rating", "prediction"), order)
     line = F.concat_ws("\t", "pub_id", "game_id", "rating", _four_decimals("prediction"))
-    (
-        # The input partition lets the copies of one pair spread over several files.
-        scored.select(*order, "rating", "prediction", F.spark_partition_id().alias("origin"))
-        .repartitionByRange(*order, "origin")
-        .sortWithinPartitions(*order)
-        .select(by, line)
-        .write.partitionBy(by)
-        .text(folder.uri)
-    )
+    ordered.select(by, line).write.partitionBy(by).text(folder.uri)
 
 
 def export_predictions(scored: DataFrame, root: Location) -> None:

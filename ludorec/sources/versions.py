@@ -33,6 +33,7 @@ class VersionedFolder:
 
     def __init__(self, root: Location):
         self.root = root
+        self._last_written = 0
 
     def folder(self, version: int) -> Location:
         """Where a version is stored."""
@@ -40,17 +41,18 @@ class VersionedFolder:
 
     def next_version(self) -> int:
         """A number above every version so far, abandoned ones included."""
-        return max(self._versions(), default=0) + 1
+        return max(self._recent_versions(), default=0) + 1
 
     def commit(self, commit: Commit) -> None:
         """Make the last of the commit's versions current."""
         folder = self.folder(commit.versions[-1])
         if not folder.create_file(MARKER, json.dumps(asdict(commit))):
             raise FileExistsError(f"another writer committed {folder.uri}")
+        self._last_written = commit.versions[-1]
 
     def last_commit(self) -> Commit | None:
         """The current commit, if any write has finished."""
-        for version in reversed(self._versions()):
+        for version in reversed(self._recent_versions()):
             marker = self.folder(version) / MARKER
             if marker.exists():
                 return Commit(**json.loads(marker.read_text()))
@@ -71,6 +73,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been committed in {self.root.uri}")
         return commit
 
+    def _recent_versions(self) -> list[int]:
+        """Enough versions to find the current one; spares a stream a listing in every batch."""
+        if self._last_written and not self.folder(self._last_written + 1).exists():
+            return [self._last_written]
+        return self._versions()
+
     def _versions(self) -> list[int]:
         names = [name for name in self.root.names() if name.startswith(PREFIX)]
         return sorted(int(name.removeprefix(PREFIX)) for name in names)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ludorec.functions.ridge import sums_width
 from ludorec.operators.least_squares import partial_sums
 
-# Sums per state row; longer rows of sums are kept in several pieces.
-MAX_PIECE_WIDTH = 80
+# Sums per state row. Wider aggregates run slower, so a long row of sums is kept in pieces.
+MAX_PIECE_WIDTH = 17
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ N_ROWS = 3000
 
 @pytest.fixture
 def facts(spark, as_if_huge):
-    """The rows of key 0 are identical copies."""
-    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 1, F.col("id"))
+    """The rows of key 0 are identical copies that all lie in one partition; one key is null."""
+    key = F.when(F.col("id") < N_ROWS // 3, 0).when(F.col("id") < N_ROWS - 1, F.col("id"))
     with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
-        yield spark.range(0, N_ROWS, numPartitions=24).select(key.alias("key"))
+        yield spark.range(0, N_ROWS, numPartitions=3).select(key.alias("key"))
 
 
 def largest_partition(frame):

@@ -9,8 +9,8 @@ from ludorec.plans import training
 from ludorec.sources.files import Location
 from ludorec.sources.models import load_models
 from ludorec.sources.tables import literal_table
-from tests.brute_force import ratings_in
-from tests.support import defined, rows_of
+from tests.brute_force import ratings_in, trials_in
+from tests.support import assert_same_rows, defined, rows_of
 
 
 def damped_means(residuals):
@@ -35,6 +35,16 @@ def test_bias_baseline(spark, odd_dir, any_size):
     assert {row.play_id: row.prediction for row in rows} == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_fallback_fills_exactly_what_the_factors_leave(spark, odd_dir):
+    result = training.predict_with_fallback(spark, odd_dir, n_iterations=1)
+    by_factors = result.where("source = 'factors'").drop("source")
+    assert_same_rows(by_factors.toArrow(), defined("stream_predictions", odd_dir))
+    baseline = rows_of(training.bias_baseline(spark, odd_dir, n_iterations=1))
+    rows = rows_of(result)
+    assert len(rows) == len({row[:2] for row in rows}) == len(trials_in(odd_dir)) * len(baseline)
+    assert {row[1:-1] for row in rows if row[-1] == "offsets"} == set(baseline)
+
+
 def test_attributes_beat_the_mean_on_held_out_lines(spark, larger_sample_dir):
     tested = training.cold_start_attribute_model(spark, larger_sample_dir).toPandas()
     assert tested.probability.between(0, 1).all()
