@@ -26,11 +26,11 @@ def tune(
     The split is by pair, so a repeated report cannot validate itself. Ties go to the lower id.
     """
     split = hash_split(ratings, PAIR, validation_share)
-    models = als.fit(split.where(on_side("train")), candidates).models
+    models = als.fit(split.where(on_side("train")), candidates).models.as_stored()
     validated = score(split.where(on_side("test")), models.players, models.games)
     errors = summarize(validated, ["trial_id"], models.trials)
     rows = errors.select("trial_id", "rank", "reg_param", "n_scored", "mse").collect()
     best = min(rows, key=lambda row: (row.mse is None, row.mse, row.trial_id)).trial_id
     marked = [(*row, row.trial_id == best) for row in rows]
-    winner = als.fit(ratings, {best: candidates[best]}).models
+    winner = als.fit(ratings, {best: candidates[best]}).models.as_stored()
     return literal_table(ratings.sparkSession, marked, CANDIDATES_SCHEMA), winner

@@ -35,7 +35,7 @@ from ludorec.sources.scratch import checkpoint
 from ludorec.sources.shipping import map_batches
 from ludorec.sources.tables import literal_table
 
-# About ten seconds of work per task and iteration at rank 10.
+# About ten seconds of work per task and iteration.
 MAX_CHUNKS_PER_TASK = 128
 
 BLOCKS_SCHEMA = "set_id INT, block BINARY"
@@ -82,12 +82,13 @@ class BlockSolver:
             self._ids[trial_id] = part["game_id"].to_numpy()
             self._vectors[trial_id] = to_matrix(part["features"])
         pack = partial(_pack, implicit=sets.implicit, block_rows=settings.chunk_rows(self._spark))
-        self._blocks = checkpoint(
+        blocks = (
             sets.shared_pairs()
             .repartition(self._n_tasks, "pub_id")
             .sortWithinPartitions("pub_id")
             .transform(map_batches, pack, BLOCKS_SCHEMA)
-        ).persist()
+        )
+        self._blocks = checkpoint(_keep_sets_apart(blocks, sets, self._n_tasks)).persist()
 
     def iterate(self, trials: Mapping[int, AlsParams]) -> dict[int, Loss]:
         """Solve the players and then the games of the given trials, in one pass."""
@@ -152,12 +153,22 @@ def _zero_sums(side: GameSide) -> np.ndarray:
 
 def _count_tasks(sets: TrainingSets) -> int:
     """Enough tasks to bound their length, and to use every core that gets a chunk of work."""
-    n_ratings = sum(sets.n_ratings[set_id] for set_id in sets.of_trial.values())
-    n_chunks = n_ratings // settings.chunk_rows(sets.spark) + 1
+    n_chunks = sum(sets.work) // settings.chunk_rows(sets.spark) + 1
     cores = sets.spark.sparkContext.defaultParallelism
     return min(n_chunks, cores * math.ceil(n_chunks / (cores * MAX_CHUNKS_PER_TASK)))
 
 
+def _keep_sets_apart(blocks: DataFrame, sets: TrainingSets, n_tasks: int) -> DataFrame:
+    """Give each training set its share of the tasks, so that a task returns sums for few trials."""
+    if np.count_nonzero(sets.work) < 2:
+        return blocks
+    shares = np.divide(sets.work, sum(sets.work))
+    first_tasks = n_tasks * (np.cumsum(shares) - shares)
+    first, share = (F.get(F.lit(values.tolist()), "set_id") for values in (first_tasks, shares))
+    task = F.floor(first + share * (F.spark_partition_id() + 0.5)).cast("int")
+    return blocks.withColumn("task", task).repartitionById(n_tasks, "task").drop("task")
+
+
 def _pack(pairs: Batches, implicit: Sequence[bool], block_rows: int) -> Batches:
     """One block per training set for each stretch of players."""
     for table in _whole_players(pairs, block_rows):

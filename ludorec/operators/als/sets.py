@@ -50,6 +50,10 @@ class TrainingSets:
         sizes = self.catalogues.groupBy("set_id").agg(F.count("*"), F.sum("n"))
         for set_id, n_games, n_ratings in sizes.collect():
             self.n_games[set_id], self.n_ratings[set_id] = n_games, n_ratings
+        # What an iteration over each set costs, in ratings at rank 10; rank 40 takes twice as long.
+        self.work = [0] * len(distinct)
+        for trial_id, set_id in self.of_trial.items():
+            self.work[set_id] += self.n_ratings[set_id] * (20 + trials[trial_id].rank) // 30
 
     def shared_pairs(self) -> DataFrame:
         """Totals per pair and bit mask ``sets``, and whether any of those ratings is ``liked``."""

@@ -181,16 +181,7 @@ def _fit_and_save(
 
 def _both_sides(models: FactorModels) -> DataFrame:
     """A single model's player and game vectors in one table, in their stored precision."""
-    players, games = (
-        vectors.select(
-            F.lit(side).alias("side"),
-            F.col(id_column).alias("id"),
-            "n_ratings",
-            F.col("features").cast("array<float>"),
-        )
-        for side, id_column, vectors in (
-            ("player", "pub_id", models.players),
-            ("game", "game_id", models.games),
-        )
-    )
+    _, players, games = models.as_stored()
+    players = players.selectExpr("'player' AS side", "pub_id AS id", "n_ratings", "features")
+    games = games.selectExpr("'game' AS side", "game_id AS id", "n_ratings", "features")
     return players.unionByName(games)

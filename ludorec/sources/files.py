@@ -61,19 +61,26 @@ class Location:
 
         It is written under a hidden name first, so the file appears whole or not at all.
         """
-        system, path = (self / name)._resolve()
-        if system.exists(path):
+        if (self / name).exists():
             return False
-        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
-        stream = system.create(draft, False)
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        system, path = draft._resolve()
+        stream = system.create(path, False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if not system.rename(draft, path):
-            raise OSError(f"could not create {name} in {self.uri}")
+        draft.move_into(self, name)
         return True
 
+    def move_into(self, folder: "Location", name: str) -> None:
+        """Give a finished draft its final name, which must still be free."""
+        system, path = self._resolve()
+        _, target = (folder / name)._resolve()
+        folder.make_folder()
+        if system.exists(target) or not system.rename(path, target):
+            raise OSError(f"could not create {name} in {folder.uri}")
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         """The JVM's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -19,6 +19,12 @@ class FactorModels(NamedTuple):
     players: DataFrame
     games: DataFrame
 
+    def as_stored(self) -> "FactorModels":
+        """The models in single precision, so that they predict what their saved copies will."""
+        features = {"features": F.col("features").cast("array<float>")}
+        players, games = self.players.withColumns(features), self.games.withColumns(features)
+        return FactorModels(self.trials, players, games)
+
 
 def read_models(spark: SparkSession, data_dir: str) -> FactorModels:
     """The models whose three tables lie in a folder."""
@@ -29,9 +35,7 @@ def save_models(models: FactorModels, root: Location) -> None:
     """Store all three tables as one new version, so that readers never mix two trainings."""
     store = VersionedFolder(root)
     version = store.next_version()
-    for name, table in zip(TABLES, models):
-        if "features" in table.columns:
-            table = table.withColumn("features", F.col("features").cast("array<float>"))
+    for name, table in zip(TABLES, models.as_stored()):
         table.write.parquet(table_path(store.folder(version).uri, name))
     store.commit(Commit([version]))
 
