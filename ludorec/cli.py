@@ -22,7 +22,8 @@ from ludorec.experiments.datasets import input_paths
 from ludorec.operators import parsing
 from ludorec.operators.als import AlsParams
 from ludorec.session import build_session
-from ludorec.sources.text import find_inputs, read_numbered_lines
+from ludorec.sources.files import Location
+from ludorec.sources.text import number_lines, scan_inputs
 
 LAYOUTS = {"plain": parsing.INTERACTIONS, "wide": parsing.WIDE_INTERACTIONS}
 PROTOCOLS = {
@@ -74,7 +75,7 @@ def _run_sweep(args: argparse.Namespace) -> None:
 
 def _experiment(args: argparse.Namespace) -> Experiment:
     spark, datasets = build_session(), [Dataset(*named) for named in args.dataset]
-    lines = read_numbered_lines(spark, find_inputs(spark, args.input_root, input_paths(datasets)))
+    lines = number_lines(scan_inputs(Location(spark, args.input_root), input_paths(datasets)))
     protocol = PROTOCOLS[args.protocol](args)
     return Experiment(lines, datasets, protocol, args.output, args.strict, LAYOUTS[args.layout])
 

@@ -6,9 +6,7 @@ those sums leave it. A game with a third of all ratings is spread over all tasks
 and a player has at most one pair per game.
 """
 
-import math
-import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -16,45 +14,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ludorec import settings
 from ludorec.functions import ridge
-from ludorec.functions.batches import (
-    Batches,
-    by_trial,
-    gather,
-    run_starts,
-    split_runs,
-    to_lists,
-    to_matrix,
-)
+from ludorec.functions.batches import Batches, by_trial, split_runs, to_lists, to_matrix
+from ludorec.operators.als.blocks import Block, count_tasks, pack, unpack
 from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
-from ludorec.operators.least_squares import SUMS_SCHEMA, TOTALS, add_sums, sums_batch
+from ludorec.operators.least_squares import SUMS_SCHEMA, add_sums, sums_batch
 from ludorec.sources.scratch import checkpoint
 from ludorec.sources.shipping import map_batches
 from ludorec.sources.tables import literal_table
 
-# About ten seconds of work per task and iteration.
-MAX_CHUNKS_PER_TASK = 128
-
-BLOCKS_SCHEMA = "set_id INT, block BINARY"
 GAMES_SCHEMA = "trial_id BIGINT, game_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
 PLAYERS_SCHEMA = (
     "trial_id BIGINT, pub_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE"
 )
 
 
-class Block(NamedTuple):
-    """All pairs of some players in one training set, arranged by player and by game."""
-
-    player_ids: np.ndarray
-    game_ids: np.ndarray
-    by_player: ridge.Problems
-    by_game: ridge.Problems
-
-
 class GameSide(NamedTuple):
     """What tasks need to know of a trial: its training set, sorted catalogue and vectors."""
 
@@ -77,19 +54,12 @@ class BlockSolver:
         return fits_broadcast and sums_bytes <= settings.collect_bytes(sets.spark)
 
     def __init__(self, sets: TrainingSets, games: DataFrame):
-        self._spark, self._set_of, self._n_tasks = sets.spark, sets.of_trial, _count_tasks(sets)
+        self._spark, self._set_of, self._n_tasks = sets.spark, sets.of_trial, count_tasks(sets)
         self._ids, self._vectors, self._counts = {}, {}, {}
         for trial_id, part in by_trial(games.toArrow(), "game_id"):
             self._ids[trial_id] = part["game_id"].to_numpy()
             self._vectors[trial_id] = to_matrix(part["features"])
-        pack = partial(_pack, implicit=sets.implicit, block_rows=settings.chunk_rows(self._spark))
-        blocks = (
-            sets.shared_pairs()
-            .repartition(self._n_tasks, "pub_id")
-            .sortWithinPartitions("pub_id")
-            .transform(map_batches, pack, BLOCKS_SCHEMA)
-        )
-        self._blocks = checkpoint(_keep_sets_apart(blocks, sets, self._n_tasks)).persist()
+        self._blocks = checkpoint(pack(sets, self._n_tasks)).persist()
 
     def iterate(self, trials: Mapping[int, AlsParams]) -> dict[int, Loss]:
         """Solve the players and then the games of the given trials, in one pass."""
@@ -152,75 +122,16 @@ def _zero_sums(side: GameSide) -> np.ndarray:
     return np.zeros((n_games + 1, ridge.sums_width(rank)))
 
 
-def _count_tasks(sets: TrainingSets) -> int:
-    """Enough tasks to bound their length, and to use every core that gets a chunk of work."""
-    n_chunks = sum(sets.work) // settings.chunk_rows(sets.spark) + 1
-    cores = sets.spark.sparkContext.defaultParallelism
-    return min(n_chunks, cores * math.ceil(n_chunks / (cores * MAX_CHUNKS_PER_TASK)))
-
-
-def _keep_sets_apart(blocks: DataFrame, sets: TrainingSets, n_tasks: int) -> DataFrame:
-    """Give each training set its share of the tasks, so that a task returns sums for few trials."""
-    if np.count_nonzero(sets.work) < 2:
-        return blocks
-    shares = np.divide(sets.work, sum(sets.work))
-    first_tasks = n_tasks * (np.cumsum(shares) - shares)
-    first, share = (F.get(F.lit(values.tolist()), "set_id") for values in (first_tasks, shares))
-    task = F.floor(first + share * (F.spark_partition_id() + 0.5)).cast("int")
-    return blocks.withColumn("task", task).repartitionById(n_tasks, "task").drop("task")
-
-
-def _pack(pairs: Batches, implicit: Sequence[bool], block_rows: int) -> Batches:
-    """One block per training set for each stretch of players."""
-    for table in _whole_players(pairs, block_rows):
-        table = table.take(np.lexsort((table["game_id"].to_numpy(), table["pub_id"].to_numpy())))
-        for set_id, is_implicit in enumerate(implicit):
-            members = table.filter(table["sets"].to_numpy() & (1 << set_id) != 0)
-            if len(members):
-                block = pickle.dumps(_block(members, is_implicit))
-                yield pa.record_batch({"set_id": np.int32([set_id]), "block": [block]})
-
-
-def _whole_players(pairs: Batches, n_rows: int) -> Iterator[pa.Table]:
-    """Cut pairs that are sorted by player into tables, never inside a player."""
-    held = []
-    for table in gather(pairs, n_rows):
-        table = pa.concat_tables([*held, table])
-        cut = run_starts(table["pub_id"].to_numpy())[-1] if len(table) >= n_rows else 0
-        if cut:
-            yield table.slice(0, cut)
-        held = [table.slice(cut)]
-    yield from held
-
-
-def _block(members: pa.Table, implicit: bool) -> Block:
-    """Arrange one set's sorted rows. A pair has several if its ratings differ in other sets."""
-    pub_ids, game_ids = members["pub_id"].to_numpy(), members["game_id"].to_numpy()
-    pairs = run_starts(pub_ids, game_ids)
-    if implicit:
-        liked = np.logical_or.reduceat(members["liked"].to_numpy(), pairs)
-        totals = [liked.astype(np.float64)] * len(TOTALS)
-    else:
-        totals = [np.add.reduceat(members[name].to_numpy(), pairs) for name in TOTALS]
-    pub_ids, players = np.unique(pub_ids[pairs], return_inverse=True)
-    game_ids, games = np.unique(game_ids[pairs], return_inverse=True)
-    by_player = ridge.group_pairs(players, games, *totals)
-    return Block(pub_ids, game_ids, by_player, ridge.group_pairs(games, players, *totals))
-
-
 def _solve_players(
     blocks: Batches, sides: Mapping[int, GameSide]
 ) -> Iterator[tuple[int, Block, np.ndarray, np.ndarray]]:
     """For each block and each trial on its training set: its games' slots and players' vectors."""
-    for batch in blocks:
-        for set_id, packed in zip(batch["set_id"].to_pylist(), batch["block"]):
-            block = pickle.loads(packed.as_buffer())
-            for trial_id, side in sides.items():
-                if side.set_id == set_id:
-                    slots = np.searchsorted(side.game_ids, block.game_ids)
-                    games = side.vectors[slots]
-                    players = ridge.solve_problems(block.by_player, games, side.penalty)
-                    yield trial_id, block, slots, players
+    for block in unpack(blocks):
+        for trial_id, side in sides.items():
+            if side.set_id == block.set_id:
+                slots = np.searchsorted(side.game_ids, block.game_ids)
+                players = ridge.solve_problems(block.by_player, side.vectors[slots], side.penalty)
+                yield trial_id, block, slots, players
 
 
 def _sum_games(blocks: Batches, sides: Broadcast) -> Batches:
@@ -242,7 +153,7 @@ def _list_players(blocks: Batches, sides: Broadcast) -> Batches:
         yield pa.record_batch(
             {
                 "trial_id": np.full(len(players), trial_id),
-                "pub_id": block.player_ids,
+                "pub_id": block.pub_ids,
                 "n_ratings": block.by_player.counts.astype(np.int64),
                 "features": to_lists(players),
                 "squared_error": ridge.squared_errors(block.by_player, games, players),

@@ -80,12 +80,15 @@ class TrainingSets:
         )
 
     def _count_by_game(self) -> DataFrame:
+        """The first pass over the ratings, which also refuses rows that would spoil the model."""
+        usable = F.isnotnull("pub_id") & F.isnotnull("game_id") & (F.abs("rating") < float("inf"))
+        refusal = F.raise_error("training needs non-null ids and finite ratings")
         return (
             self._members()
             .groupBy("game_id", "sets")
-            .count()
+            .agg(F.sum(F.when(usable, 1).otherwise(refusal)).alias("n"))
             .withColumn("set_id", F.explode(F.lit(list(range(len(self.implicit))))))
             .where(F.getbit("sets", "set_id") == 1)
             .groupBy("set_id", "game_id")
-            .agg(F.sum("count").alias("n"))
+            .agg(F.sum("n").alias("n"))
         )

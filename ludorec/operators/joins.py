@@ -54,19 +54,24 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """A shuffle join that deals each hot key's facts over many tasks.
 
-    Only the dimension rows of hot keys are replicated. Unlike adaptive execution's skew handling,
-    this also works next to aggregations and in streams.
+    A key is hot beyond ``hot_rows`` facts, one chunk by default, and only its dimension rows are
+    replicated. Unlike adaptive execution's skew handling, this also works next to aggregations and
+    in streams.
     """
     keys = list(on)
     if facts.isStreaming:
         pieces, replicated = F.lit(STREAM_PIECES), dimension
         dealt = facts.withColumn("_tag", F.xxhash64(*facts.columns, F.spark_partition_id()))
     else:
-        hot = _hot_keys(facts, keys)
+        hot = _hot_keys(facts, keys, hot_rows or settings.chunk_rows(facts.sparkSession))
         if hot.isEmpty():
             return facts.join(dimension, keys, how)
         pieces = F.coalesce("_pieces", F.lit(1))
@@ -88,10 +93,9 @@ def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
     return in_fixed_order.withColumn(name, F.monotonically_increasing_id())
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more than one chunk of rows, and the number of ``_pieces`` to cut each into."""
-    spark = facts.sparkSession
-    chunk, n_tasks = settings.chunk_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _hot_keys(facts: DataFrame, keys: list[str], chunk: int) -> DataFrame:
+    """The keys with more than ``chunk`` rows, and the number of ``_pieces`` to cut each into."""
+    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = PIECES_PER_TASK * F.least(F.ceil(F.col("_rows") / chunk), F.lit(n_tasks))
     return checkpoint(
         facts.groupBy(keys)

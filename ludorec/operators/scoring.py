@@ -1,10 +1,12 @@
 """Predictions for given (player, game) rows."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludorec import settings
 from ludorec.functions.vectors import dot
 from ludorec.operators.joins import lookup, salted_join, total_bytes
 
@@ -42,4 +44,5 @@ def match_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     Neither side is made distinct, so a pair that is k times in both gives k * k rows. ``score``
     has no such effect and is the better choice when the vectors are at hand.
     """
-    return salted_join(ratings, predictions, ["pub_id", "game_id"])
+    hot_rows = math.isqrt(settings.chunk_rows(ratings.sparkSession))
+    return salted_join(ratings, predictions, ["pub_id", "game_id"], hot_rows=hot_rows)

@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ludorec.experiments.datasets import count_stages, leaked_pairs, read_datasets
 from ludorec.operators import profiles
 from ludorec.operators.baselines import mean_errors
-from ludorec.plans.inputs import holdout_ratings, training_ratings
-from ludorec.sources.tables import read_table
+from ludorec.plans.inputs import holdout_ratings, saving_lines, training_ratings
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per dataset how many rows survive parsing, cold starts and a join with predictions."""
-    return count_stages(read_table(spark, data_dir, "saving_lines"), read_datasets(spark, data_dir))
+    return count_stages(saving_lines(spark, data_dir), read_datasets(spark, data_dir))
 
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs that leak from a dataset's training input into its test input."""
-    return leaked_pairs(read_table(spark, data_dir, "saving_lines"), read_datasets(spark, data_dir))
+    return leaked_pairs(saving_lines(spark, data_dir), read_datasets(spark, data_dir))
 
 
 def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:

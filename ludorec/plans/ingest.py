@@ -6,14 +6,14 @@ Jobs that parse write damaged lines to ``<output>/quarantine``, and with ``stric
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludorec.experiments.datasets import by_dataset, input_paths, load_ratings, read_datasets
+from ludorec.experiments.datasets import by_dataset, load_ratings, read_datasets
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
-from ludorec.plans.inputs import text_inputs
+from ludorec.plans.inputs import dataset_text, saving_lines, through_text_files
 from ludorec.sources.quarantine import quarantine
 from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table
-from ludorec.sources.text import export_lines, read_lines, read_numbered_lines
+from ludorec.sources.text import ORIGIN, number_lines
 from ludorec.sources.versions import publish
 
 
@@ -22,9 +22,8 @@ def scan_text(spark: SparkSession, data_dir: str, *, text_root: str | None = Non
 
     ``text_root`` is a new folder, on any file system, in which to keep the files.
     """
-    inputs = export_lines(read_table(spark, data_dir, "saving_lines"), text_root)
-    lines = read_numbered_lines(spark, inputs)
-    return lines.select("input_path", "file_name", "line_no", "line_text")
+    scan = through_text_files(read_table(spark, data_dir, "saving_lines"), text_root)
+    return number_lines(scan).drop("line_id")
 
 
 def load_datasets(
@@ -42,7 +41,7 @@ def load_datasets(
     many lines each input had and how many became ratings.
     """
     datasets, folder = read_datasets(spark, data_dir), output_folder(spark, output)
-    lines = read_lines(spark, text_inputs(spark, data_dir, input_paths(datasets), input_root))
+    lines = dataset_text(spark, data_dir, datasets, input_root).drop(*ORIGIN)
     ratings = by_dataset(load_ratings(lines, datasets, folder, strict), datasets)
     ratings = ratings.select("dataset", "split", "pub_id", "game_id", "rating")
     return publish(ratings, folder / "ratings", ["dataset", "split"])
@@ -52,8 +51,7 @@ def parse_interactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Turn player, game and amount lines into typed rows, dropping what is not data."""
-    lines = read_table(spark, data_dir, "saving_lines")
-    return _parse(lines, parsing.INTERACTIONS, output, strict)
+    return _parse(saving_lines(spark, data_dir), parsing.INTERACTIONS, output, strict)
 
 
 def parse_wide_interactions(
@@ -105,8 +103,7 @@ def validate_input_files(
 
     Every line that is not valid, headers included, goes to the quarantine with its fault.
     """
-    lines = read_table(spark, data_dir, "saving_lines")
-    classified = parsing.classify(lines, parsing.INTERACTIONS)
+    classified = parsing.classify(saving_lines(spark, data_dir), parsing.INTERACTIONS)
     quarantine(classified, parsing.FAULTS, output_folder(spark, output))
     statuses = (parsing.SHORT, parsing.BAD_AMOUNT, parsing.BAD_ID, parsing.VALID)
     bad_id_line = F.when(F.col("status") == parsing.BAD_ID, F.col("line_id"))

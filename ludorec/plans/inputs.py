@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorec.experiments import Dataset, Experiment, Protocol
-from ludorec.experiments.datasets import read_datasets
+from ludorec.experiments.datasets import input_paths, read_datasets
 from ludorec.operators.als import AlsParams, stored_params
 from ludorec.operators.ratings import binarize
 from ludorec.operators.scoring import score
+from ludorec.sources.files import Location
+from ludorec.sources.scratch import shared_folder
 from ludorec.sources.tables import read_table
-from ludorec.sources.text import export_lines, find_inputs
+from ludorec.sources.text import export_lines, scan_export, scan_inputs
+
+
+def saving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text input, for parsing. A scan that would leave most cores idle is dealt out."""
+    lines = read_table(spark, data_dir, "saving_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if 4 * lines.rdd.getNumPartitions() <= cores:
+        return lines.repartition(cores, "line_id")
+    return lines
 
 
 def training_ratings(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
@@ -40,14 +51,23 @@ def scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(holdout_ratings(spark, data_dir), *stored_factors(spark, data_dir))
 
 
-def text_inputs(
-    spark: SparkSession, data_dir: str, paths: list[str], input_root: str | None
-) -> dict[str, str]:
-    """The URIs of text inputs: those under ``input_root``, or else exported from their table."""
+def through_text_files(lines: DataFrame, root: str | None = None) -> DataFrame:
+    """Export a table of lines as text files, to a temporary folder by default, and scan those."""
+    spark = lines.sparkSession
+    folder = Location(spark, root) if root else shared_folder(spark).new_temporary_folder() / "text"
+    export_lines(lines, folder)
+    return scan_export(folder)
+
+
+def dataset_text(
+    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset], input_root: str | None
+) -> DataFrame:
+    """Scan the datasets' text files under ``input_root``, or else those in ``saving_lines``."""
+    paths = input_paths(datasets)
     if input_root is not None:
-        return find_inputs(spark, input_root, paths)
+        return scan_inputs(Location(spark, input_root), paths)
     lines = read_table(spark, data_dir, "saving_lines")
-    return export_lines(lines.where(F.col("input_path").isin(paths)))
+    return through_text_files(lines.where(F.col("input_path").isin(paths)))
 
 
 def chosen_datasets(
@@ -66,5 +86,5 @@ def table_experiment(
     datasets: Sequence[Dataset] = (),
 ) -> Experiment:
     """An experiment on the lines in ``saving_lines``."""
-    lines = read_table(spark, data_dir, "saving_lines")
+    lines = saving_lines(spark, data_dir)
     return Experiment(lines, chosen_datasets(spark, data_dir, datasets), protocol, output, strict)

@@ -23,7 +23,6 @@ from ludorec.experiments import (
     SuppliedTest,
     log_space,
 )
-from ludorec.experiments.datasets import input_paths
 from ludorec.experiments.evaluation import Fit, FitKey, evaluate
 from ludorec.functions.measures import COUNTS, RATIOS
 from ludorec.operators.als import AlsParams
@@ -31,10 +30,10 @@ from ludorec.operators.quintiles import grade_activity
 from ludorec.operators.ratings import PAIR, Padding
 from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.ingest import parse_activity, parse_star_ratings
-from ludorec.plans.inputs import chosen_datasets, table_experiment, text_inputs
+from ludorec.plans.inputs import chosen_datasets, dataset_text, table_experiment
 from ludorec.sources.files import Location
 from ludorec.sources.scratch import output_folder, temporary_table
-from ludorec.sources.text import read_numbered_lines
+from ludorec.sources.text import number_lines
 
 OUTCOME = [*PAIR, "rating", "prediction"]
 FOLD_REPORT = ["dataset", "fold", "n_train", "n_test", "n_scored", "n_positive", "train_mse", "mse"]
@@ -225,8 +224,7 @@ def _text_experiment(
     strict: bool,
 ) -> Experiment:
     datasets = chosen_datasets(spark, data_dir, datasets)
-    inputs = text_inputs(spark, data_dir, input_paths(datasets), input_root)
-    lines = read_numbered_lines(spark, inputs)
+    lines = number_lines(dataset_text(spark, data_dir, datasets, input_root))
     return Experiment(lines, datasets, RandomHoldout(seed=seed), output, strict)
 
 

@@ -216,6 +216,9 @@ def test_no_trials_give_no_models(planted):
 def test_senseless_requests_are_refused(spark, planted):
     with pytest.raises(ValueError, match="above 0"):
         AlsParams(reg_param=0.0)
+    for row in [(None, 1, 1.0), (1, 1, float("nan"))]:
+        with pytest.raises(Exception, match="non-null ids and finite ratings"):
+            als.fit(literal_table(spark, [row], RATINGS), {0: AlsParams()})
     start = literal_table(spark, [(0, 1, [0.5])], SCHEMAS["game_factors"])
     with pytest.raises(Exception, match="differs from its trial's rank"):
         als.fit(planted[0], {0: AlsParams(rank=2)}, start=start)

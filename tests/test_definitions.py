@@ -1,14 +1,16 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ludorec.catalog import JOBS
 from ludorec.definitions import defined_jobs
-from tests.support import assert_same_rows, defined
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, defined, plan_of
 
 NEED_FIVE_ROWS = ["quintile_cuts", "quintile_ratings"]
 
-# Jobs that take another path once a table is too large to broadcast or a key is hot.
+# One job for each operator that takes another path once a table is huge or a key is hot.
 SIZE_DEPENDENT = [
     "best_threshold",
     "cold_start_report",
@@ -28,33 +30,40 @@ SIZE_DEPENDENT = [
     "similar_games",
 ]
 
+# Each scenario's tables, session settings and jobs.
+SCENARIOS = {
+    "sample": ("sample_dir", {}, defined_jobs()),
+    "odd": ("odd_dir", {}, defined_jobs()),
+    "as_if_huge": ("odd_dir", AS_IF_HUGE, SIZE_DEPENDENT),
+    "empty": ("empty_dir", {}, [job for job in defined_jobs() if job not in NEED_FIVE_ROWS]),
+}
+CASES = [(scenario, job) for scenario, (_, _, jobs) in SCENARIOS.items() for job in jobs]
+
 
 def check(spark, job, data_dir):
     result = JOBS[job](spark, data_dir)
     assert_same_rows(result.toArrow(), defined(job, data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
-
-
-@pytest.mark.parametrize("job", defined_jobs())
-def test_on_the_sample(spark, sample_dir, job):
-    check(spark, job, sample_dir)
-
-
-@pytest.mark.parametrize("job", defined_jobs())
-def test_on_odd_rows(spark, odd_dir, job):
-    check(spark, job, odd_dir)
-
-
-@pytest.mark.parametrize("job", SIZE_DEPENDENT)
-def test_on_the_paths_for_huge_tables(spark, odd_dir, as_if_huge, job):
-    check(spark, job, odd_dir)
-
-
-@pytest.mark.parametrize("job", [job for job in defined_jobs() if job not in NEED_FIVE_ROWS])
-def test_on_empty_tables(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+        assert unscalable not in plan_of(result)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Run the selected cases side by side, since a job on tiny tables keeps one core busy."""
+    items = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    selected, futures = [item.callspec.params["case"] for item in items], {}
+    for scenario, (tables, conf, jobs) in SCENARIOS.items():
+        with configured(spark, conf), ThreadPoolExecutor(6) as pool:
+            for job in jobs:
+                if (scenario, job) in selected:
+                    data_dir = request.getfixturevalue(tables)
+                    futures[scenario, job] = pool.submit(check, spark, job, data_dir)
+    return futures
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_equals_its_definition(outcomes, case):
+    outcomes[case].result()
 
 
 @pytest.mark.parametrize("job", NEED_FIVE_ROWS)

@@ -7,7 +7,7 @@ from ludorec import settings
 from ludorec.operators.joins import lookup, measure_bytes
 from ludorec.operators.ordering import with_copy_number, with_position, with_running_totals
 from ludorec.plans.ratings import binarize_ratings
-from tests.support import configured, rows_of
+from tests.support import configured, plan_of, rows_of
 
 N_ROWS = 3000
 
@@ -25,10 +25,6 @@ def largest_partition(frame):
     return rows.task.value_counts().max()
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup(spark, facts, how):
     dimension = spark.range(0, N_ROWS, 2).selectExpr("id AS key", "-id AS value")

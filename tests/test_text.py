@@ -3,7 +3,7 @@ import gzip
 from ludorec.experiments.datasets import input_counts_table
 from ludorec.plans import ingest
 from ludorec.sources.files import Location
-from ludorec.sources.text import find_inputs, read_numbered_lines
+from ludorec.sources.text import number_lines, scan_inputs
 from tests.support import configured, deliver, rows_of
 
 
@@ -19,9 +19,9 @@ def test_positions_hold_across_splits_files_and_compression(spark, tmp_path):
         content = ("\r\n" if name == "c.txt" else "\n").join(lines).encode()
         (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
-    inputs = find_inputs(spark, f"file://{tmp_path}", ["my input", "absent"])
+    scan = scan_inputs(Location(spark, f"file://{tmp_path}"), ["my input", "absent"])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        found = read_numbered_lines(spark, inputs).orderBy("line_id").collect()
+        found = number_lines(scan).orderBy("line_id").collect()
     expected = [(name, n, text) for name in files for n, text in enumerate(files[name], 1)]
     assert [(row.file_name, row.line_no, row.line_text) for row in found] == expected
     assert [row.line_id for row in found] == list(range(1, len(expected) + 1))

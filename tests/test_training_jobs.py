@@ -3,6 +3,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from ludorec.definitions import sql_definition
 from ludorec.operators.als import AlsParams
 from ludorec.operators.baselines import predict_from_attributes
 from ludorec.plans import training
@@ -10,7 +11,7 @@ from ludorec.sources.files import Location
 from ludorec.sources.models import load_models
 from ludorec.sources.tables import literal_table
 from tests.brute_force import ratings_in, trials_in
-from tests.support import assert_same_rows, defined, rows_of
+from tests.support import assert_same_rows, defined, rows_of, run_sql
 
 
 def damped_means(residuals):
@@ -38,7 +39,8 @@ def test_bias_baseline(spark, odd_dir, any_size):
 def test_the_fallback_fills_exactly_what_the_factors_leave(spark, odd_dir):
     result = training.predict_with_fallback(spark, odd_dir, n_iterations=1)
     by_factors = result.where("source = 'factors'").drop("source")
-    assert_same_rows(by_factors.toArrow(), defined("stream_predictions", odd_dir))
+    scorable = f"FROM ({sql_definition('stream_predictions')}) NATURAL SEMI JOIN model_trials"
+    assert_same_rows(by_factors.toArrow(), run_sql(scorable, odd_dir))
     baseline = rows_of(training.bias_baseline(spark, odd_dir, n_iterations=1))
     rows = rows_of(result)
     assert len(rows) == len({row[:2] for row in rows}) == len(trials_in(odd_dir)) * len(baseline)
