@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable
@@ -24,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is not a folder came in an archive, which Spark has distributed itself.
         if spark.sparkContext in _shipped_to or not PACKAGE.is_dir():
             return
-        archive, name = io.BytesIO(), f"{PACKAGE.name}.zip"
+        archive, name = io.BytesIO(), f"{PACKAGE.name}-{uuid.uuid4().hex}.zip"
         with zipfile.ZipFile(archive, "w") as entries:
             for source in sorted(PACKAGE.rglob("*.py")):
                 entries.writestr(str(source.relative_to(PACKAGE.parent)), source.read_bytes())

@@ -57,7 +57,8 @@ def deliver(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     part = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), part)
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "_arriving")
+    (folder / "_arriving").rename(part)
 
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:

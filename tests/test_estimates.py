@@ -11,11 +11,6 @@ from tests.brute_force import stored_vectors
 from tests.support import configured, defined, run_sql
 
 
-@pytest.fixture(params=["odd_dir", "larger_sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_quintile_estimates(spark, data_dir):
     plays = run_sql("SELECT login_days, saving FROM game_plays", data_dir).to_pandas()
     rows = ratings.approx_quintile_cuts(spark, data_dir).collect()

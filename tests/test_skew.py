@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludorec import settings
-from ludorec.operators.joins import lookup, measure_bytes
+from ludorec.operators.joins import lookup, measure_bytes, with_row_tag
 from ludorec.operators.ordering import with_copy_number, with_position, with_running_totals
 from ludorec.plans.ratings import binarize_ratings
+from ludorec.sources.scratch import checkpoint
 from tests.support import configured, plan_of, rows_of
 
 N_ROWS = 3000
@@ -42,6 +43,13 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark, facts):
             assert ("_salt" in plan_of(lookup(facts, dimension, ["key"]))) == salted
 
 
+def test_a_retry_that_reads_in_another_order_tags_rows_alike(spark):
+    rows = spark.range(0, 200, numPartitions=2).select((F.col("id") % 7).alias("key"))
+    first, retry = (checkpoint(rows.sortWithinPartitions(F.rand(n))) for n in (1, 2))
+    assert first.collect() != retry.collect()
+    assert rows_of(with_row_tag(first, "tag")) == rows_of(with_row_tag(retry, "tag"))
+
+
 def test_positions_of_equal_keys(facts):
     numbered = with_position(facts, ["key"])
     expected = [(n, key, N_ROWS) for n, (key,) in enumerate(rows_of(facts))]

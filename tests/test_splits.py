@@ -12,9 +12,9 @@ from ludorec.sources.versions import VersionedTable
 from tests.support import assert_same_rows, defined, rows_of
 
 
-def test_random_split_returns_every_rating_once_per_trial(spark, larger_sample_dir):
-    result = splitting.random_split(spark, larger_sample_dir)
-    ratings, tests = defined("binarize_ratings", larger_sample_dir), []
+def test_random_split_returns_every_rating_once_per_trial(spark, data_dir):
+    result = splitting.random_split(spark, data_dir)
+    ratings, tests = defined("binarize_ratings", data_dir), []
     for trial_id in (0, 1):
         trial = result.where(F.col("trial_id") == trial_id)
         assert_same_rows(trial.drop("trial_id", "split").toArrow(), ratings)

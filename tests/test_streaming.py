@@ -1,5 +1,8 @@
 """Streams give the batch result across batches, stops, late files and replays."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,6 +60,25 @@ def test_nothing_is_lost_or_doubled(spark, tmp_path, monkeypatch, job):
     assert_same_rows(result.toArrow(), defined(job.__name__, data_dir))
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    output = tmp_path / "output"
+    table = VersionedTable(Location(spark, str(output / "latest_ratings")))
+    deliver(tmp_path, "game_plays", [(1, 7, 90, 1, 2000.0, None)])
+    with ThreadPoolExecutor(1) as pool:
+        options = {"output": str(output), "pace": Pace(every="100 milliseconds")}
+        running = pool.submit(jobs.stream_latest_ratings, spark, str(tmp_path), **options)
+        try:
+            while table.last_commit() is None and not running.done():
+                time.sleep(0.1)
+            deliver(tmp_path, "game_plays", [(2, 7, 90, 2, 0.0, None)])
+            while table.last_commit().batch_id == 0 and not running.done():
+                time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(7, 90, 2, 0.0)]
+
+
 def check_folded_in(result, data_dir):
     found = brute_force.vectors_of(result)
     ratings = brute_force.ratings_in("holdout_ratings", data_dir)

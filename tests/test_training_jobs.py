@@ -10,7 +10,7 @@ from ludorec.plans import training
 from ludorec.sources.files import Location
 from ludorec.sources.models import load_models
 from ludorec.sources.tables import literal_table
-from tests.brute_force import ratings_in, trials_in
+from tests.brute_force import auc, ratings_in, trials_in
 from tests.support import assert_same_rows, defined, rows_of, run_sql
 
 
@@ -53,6 +53,11 @@ def test_attributes_beat_the_mean_on_held_out_lines(spark, larger_sample_dir):
     assert ((tested.rating - tested.probability) ** 2).mean() < 0.99 * tested.rating.var(ddof=0)
 
 
+def test_attributes_are_learnt_from_odd_lines(spark, odd_dir):
+    tested = training.cold_start_attribute_model(spark, odd_dir).toPandas()
+    assert auc(tested.rating, tested.probability) > 0.9
+
+
 def test_attribute_spelling_and_unseen_values(spark):
     schema = "theme STRING, rating DOUBLE"
     train = literal_table(spark, [("Sea", 1.0)] * 40 + [("", 0.0)] * 40, schema)
@@ -69,15 +74,15 @@ def test_attributes_with_fewer_than_two_classes(spark, ratings, expected):
     assert rows_of(predict_from_attributes(train, test, ["theme"])) == [("sky", 1.0, expected)]
 
 
-def test_tuning_refits_and_tests_only_the_winner(spark, sample_dir, tmp_path):
-    result = training.tune_and_refit(spark, sample_dir, max_iter=6, output=str(tmp_path))
+def test_tuning_refits_and_tests_only_the_winner(spark, data_dir, tmp_path):
+    result = training.tune_and_refit(spark, data_dir, max_iter=6, output=str(tmp_path))
     rows = sorted(result.collect())
     assert [row[:3] for row in rows] == [(0, 2, 0.01), (1, 2, 0.1), (2, 4, 0.01), (3, 4, 0.1)]
     winner = min(rows, key=lambda row: row.validation_mse)
     assert [row for row in rows if row.chosen] == [winner]
     assert [row for row in rows if row.holdout_mse] == [winner]
 
-    split = defined("pair_hash_split", sample_dir).to_pandas()
+    split = defined("pair_hash_split", data_dir).to_pandas()
     fitted, validating = split[split.split == "train"], split[split.split == "test"]
     known = validating.pub_id.isin(fitted.pub_id) & validating.game_id.isin(fitted.game_id)
     assert {row.n_validated for row in rows} == {known.sum()}
@@ -88,7 +93,7 @@ def test_tuning_refits_and_tests_only_the_winner(spark, sample_dir, tmp_path):
     assert players.keys() == set(split.pub_id)
     errors = [
         (rating - np.dot(players[p], games[g])) ** 2
-        for p, g, rating in ratings_in("holdout_ratings", sample_dir)
+        for p, g, rating in ratings_in("holdout_ratings", data_dir)
         if p in players and g in games
     ]
     assert winner.holdout_mse == pytest.approx(np.mean(errors), rel=1e-5)

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -37,8 +38,11 @@ def held_out_lines(ratings):
     return sorted(ratings[is_test & known(ratings, ratings[~is_test])].line_id)
 
 
-def test_holdout_scores_each_known_test_line_once(spark, odd_dir):
-    scored = trials.holdout_evaluation(spark, odd_dir, params=QUICK).toPandas()
+@pytest.mark.parametrize(
+    "job", [trials.holdout_evaluation, partial(trials.parameter_sweep_implicit, n_alphas=1)]
+)
+def test_each_known_test_line_is_scored_once(spark, odd_dir, job):
+    scored = job(spark, odd_dir, params=QUICK).toPandas()
     for name, train, test in dataset_ratings(odd_dir):
         found = scored[scored.dataset == name].sort_values("line_id")
         columns = ["line_id", "pub_id", "game_id", "rating"]
@@ -123,6 +127,22 @@ def test_star_holdout(spark, larger_sample_dir):
     assert scored.rating.corr(scored.prediction) >= 0.55
 
 
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [
+        (trials.holdout_graded, "quintile_ratings"),
+        (trials.holdout_star_ratings, "parse_star_ratings"),
+    ],
+)
+def test_pair_holdouts_of_odd_lines(spark, odd_dir, tmp_path, job, source):
+    scored = job(spark, odd_dir, params=QUICK, output=str(tmp_path)).toPandas()
+    ratings = defined(source, odd_dir).to_pandas()
+    ratings = ratings.rename(columns={"user_id": "pub_id", "title_id": "game_id"})
+    assert sorted(scored.line_id) == held_out_lines(ratings)
+    written = "".join(path.read_text() for path in tmp_path.glob("predictions/*/*/part-*"))
+    assert written.count("\n") == len(scored) > 0
+
+
 def test_sweep_of_the_shuffled_grid(spark, larger_sample_dir):
     grid = Grid(max_iter=3)
     rows = trials.parameter_sweep(spark, larger_sample_dir, grid=grid, max_trials=2).collect()
@@ -137,10 +157,18 @@ def test_sweep_of_the_shuffled_grid(spark, larger_sample_dir):
         assert row.train_mse < train[row.dataset].rating.mean() + 0.01
 
 
-def test_sweep_stops_at_its_deadline_with_whole_trials(spark, sample_dir):
+def test_sweep_stops_at_its_deadline_with_whole_trials(spark, odd_dir):
     options = {"grid": Grid(max_iter=1), "seconds": 0, "trials_at_once": 2}
-    result = trials.parameter_sweep_until_stopped(spark, sample_dir, **options)
-    assert rows_of(result.groupBy("trial_id").count()) == [(0, 2), (1, 2)]
+    result = trials.parameter_sweep_until_stopped(spark, odd_dir, **options)
+    sizes = [(name, n, len(train)) for name, train, _ in dataset_ratings(odd_dir) for n in (0, 1)]
+    assert rows_of(result.select("dataset", "trial_id", "n_ratings")) == sorted(sizes)
+
+
+def test_sweep_of_given_datasets(spark, odd_dir):
+    options = {"datasets": [("mine", "web/test", "")], "grid": Grid(max_iter=1), "max_trials": 1}
+    (row,) = trials.parameter_sweep(spark, odd_dir, **options).collect()
+    paths = defined("line_ratings", odd_dir)["input_path"].to_pylist()
+    assert (row.dataset, row.n_ratings) == ("mine", paths.count("web/test"))
 
 
 @pytest.mark.parametrize(
