@@ -13,6 +13,8 @@ from ludorec.sources.scratch import checkpoint
 # Only this many of the heaviest keys are split, which bounds the broadcast list of them. Any
 # other key holds less than a 100,000th of the rows and is joined in one piece.
 MAX_HOT_KEYS = 100_000
+# Drawing this many rows per chunk tells the size of a hot key to within about a tenth.
+DRAWS_PER_CHUNK = 100
 # Pieces reach their tasks by hash, which evens out only with several of them for each.
 PIECES_PER_TASK = 8
 # A stream cannot be counted beforehand, so each of its keys is cut into this many pieces.
@@ -94,14 +96,20 @@ def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _hot_keys(facts: DataFrame, keys: list[str], chunk: int) -> DataFrame:
-    """The keys with more than ``chunk`` rows, and the number of ``_pieces`` to cut each into."""
+    """The keys with over about ``chunk`` rows, and the number of ``_pieces`` to cut each into.
+
+    The sizes are estimated, which only decides where rows are joined, never whether they are.
+    """
+    fraction = min(1.0, DRAWS_PER_CHUNK / chunk)
     n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = PIECES_PER_TASK * F.least(F.ceil(F.col("_rows") / chunk), F.lit(n_tasks))
+    pieces = PIECES_PER_TASK * F.least(F.ceil("_chunks"), F.lit(n_tasks))
     return checkpoint(
-        facts.groupBy(keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > chunk)
-        .orderBy(F.desc("_rows"))
+        facts.select(keys)
+        .sample(fraction, seed=0)
+        .groupBy(keys)
+        .agg((F.count("*") / (fraction * chunk)).alias("_chunks"))
+        .where(F.col("_chunks") > 1)
+        .orderBy(F.desc("_chunks"))
         .limit(MAX_HOT_KEYS)
         .select(*keys, pieces.alias("_pieces"))
     )

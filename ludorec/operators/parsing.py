@@ -95,6 +95,27 @@ def valid_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == VALID).drop("status", "line_text")
 
 
+def losses_by_file(lines: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Each file's lines by status, and its first line with a bad id, which fails a strict load.
+
+    Given the faulty lines, the others only have to be counted, not parsed again.
+    """
+    file, faults, status = ["input_path", "file_name"], (SHORT, BAD_AMOUNT, BAD_ID), F.col("status")
+    losses = faulty.groupBy(file).agg(
+        F.count("*").alias("n_lost"),
+        *(F.count_if(status == fault).alias(fault) for fault in faults),
+        F.min(F.when(status == BAD_ID, F.col("line_id"))).alias("first_bad_id_line"),
+    )
+    sizes = lines.groupBy(file).agg(F.count("*").alias("n_lines"))
+    return sizes.join(losses, file, "left").select(
+        *sizes.columns,
+        *(F.zeroifnull(fault).alias(f"n_{fault}") for fault in faults),
+        (F.col("n_lines") - F.zeroifnull("n_lost")).alias("n_valid"),
+        "first_bad_id_line",
+        F.isnull("first_bad_id_line").alias("strict_ok"),
+    )
+
+
 def drop_first_lines(lines: DataFrame, per: str = "input_path") -> DataFrame:
     """Drop the line with the least ``line_id`` of each input, whatever it holds."""
     first = checkpoint(lines.groupBy(per).agg(F.min("line_id").alias("line_id")))

@@ -10,7 +10,7 @@ from ludorec.experiments.datasets import by_dataset, load_ratings, read_datasets
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
 from ludorec.plans.inputs import dataset_text, saving_lines, through_text_files
-from ludorec.sources.quarantine import quarantine
+from ludorec.sources.quarantine import quarantine, quarantine_table
 from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table
 from ludorec.sources.text import ORIGIN, number_lines
@@ -103,19 +103,11 @@ def validate_input_files(
 
     Every line that is not valid, headers included, goes to the quarantine with its fault.
     """
+    folder = output_folder(spark, output)
     classified = parsing.classify(saving_lines(spark, data_dir), parsing.INTERACTIONS)
-    quarantine(classified, parsing.FAULTS, output_folder(spark, output))
-    statuses = (parsing.SHORT, parsing.BAD_AMOUNT, parsing.BAD_ID, parsing.VALID)
-    bad_id_line = F.when(F.col("status") == parsing.BAD_ID, F.col("line_id"))
-    return (
-        classified.groupBy("input_path", "file_name")
-        .agg(
-            F.count("*").alias("n_lines"),
-            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses),
-            F.min(bad_id_line).alias("first_bad_id_line"),
-        )
-        .withColumn("strict_ok", F.isnull("first_bad_id_line"))
-    )
+    quarantine(classified, parsing.FAULTS, folder)
+    lines = read_table(spark, data_dir, "saving_lines")
+    return parsing.losses_by_file(lines, quarantine_table(folder).read())
 
 
 def _parse(
