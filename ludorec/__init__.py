@@ -1,6 +1,11 @@
 """Collaborative filtering on Spark for the players and games of a web portal.
 
-``functions`` holds column expressions and numpy kernels, ``operators`` DataFrame transformations,
-``sources`` readers and writers, ``experiments`` trials and sweeps, ``plans`` the batch jobs and
-``streaming`` the continuous ones.
+Each package builds only on those before it:
+
+- ``functions``: column expressions and numpy kernels
+- ``runtime``: size limits, shared storage and shipping code to executors
+- ``operators``: transformations from DataFrames to DataFrames
+- ``sources``: readers and writers
+- ``experiments``: trials and sweeps
+- ``plans`` and ``streaming``: the batch jobs and the continuous ones
 """

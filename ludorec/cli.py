@@ -21,8 +21,8 @@ from ludorec.experiments import (
 from ludorec.experiments.datasets import input_paths
 from ludorec.operators import parsing
 from ludorec.operators.als import AlsParams
+from ludorec.runtime.files import Location
 from ludorec.session import build_session
-from ludorec.sources.files import Location
 from ludorec.sources.text import number_lines, scan_inputs
 
 LAYOUTS = {"plain": parsing.INTERACTIONS, "wide": parsing.WIDE_INTERACTIONS}

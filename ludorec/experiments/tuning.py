@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from ludorec.operators import als
 from ludorec.operators.metrics import summarize
 from ludorec.operators.ratings import PAIR
-from ludorec.operators.scoring import score
+from ludorec.operators.scoring import FactorModels, score
 from ludorec.operators.splits import hash_split, on_side
-from ludorec.sources.models import FactorModels
-from ludorec.sources.tables import literal_table
+from ludorec.runtime.small_tables import literal_table
 
 CANDIDATES_SCHEMA = (
     "trial_id BIGINT, rank INT, reg_param DOUBLE, n_validated BIGINT, validation_mse DOUBLE, "

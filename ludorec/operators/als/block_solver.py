@@ -15,16 +15,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from ludorec import settings
 from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, by_trial, split_runs, to_lists, to_matrix
 from ludorec.operators.als.blocks import Block, count_tasks, pack, unpack
 from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
 from ludorec.operators.least_squares import SUMS_SCHEMA, add_sums, sums_batch
-from ludorec.sources.scratch import checkpoint
-from ludorec.sources.shipping import map_batches
-from ludorec.sources.tables import literal_table
+from ludorec.runtime import settings
+from ludorec.runtime.scratch import checkpoint
+from ludorec.runtime.shipping import map_batches
+from ludorec.runtime.small_tables import literal_table
 
 GAMES_SCHEMA = "trial_id BIGINT, game_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
 PLAYERS_SCHEMA = (

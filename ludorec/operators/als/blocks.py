@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorec import settings
 from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, gather, run_starts
 from ludorec.operators.als.sets import TrainingSets
 from ludorec.operators.least_squares import TOTALS
-from ludorec.sources.shipping import map_batches
+from ludorec.runtime import settings
+from ludorec.runtime.shipping import map_batches
 
 # About ten seconds of work per task and iteration.
 MAX_CHUNKS_PER_TASK = 128

@@ -13,8 +13,8 @@ from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
 from ludorec.operators.joins import lookup
 from ludorec.operators.least_squares import Penalties, fit_games, fit_players, gram_matrices
-from ludorec.sources.scratch import checkpoint, temporary_table
-from ludorec.sources.tables import literal_table
+from ludorec.runtime.scratch import checkpoint, temporary_table
+from ludorec.runtime.small_tables import literal_table
 
 
 class JoinSolver:

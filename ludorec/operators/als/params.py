@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ludorec.functions.ridge import Penalty
-from ludorec.sources.tables import settings_rows
+from ludorec.runtime.small_tables import settings_rows
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ludorec.operators.als.params import AlsParams
 from ludorec.operators.joins import union_all
 from ludorec.operators.least_squares import pair_totals, rating_totals
-from ludorec.sources.scratch import checkpoint
+from ludorec.runtime.scratch import checkpoint
 
 # One bit of a BIGINT for each set.
 MAX_SETS = 63

@@ -14,8 +14,9 @@ from ludorec.operators.als.block_solver import GAMES_SCHEMA, PLAYERS_SCHEMA, Blo
 from ludorec.operators.als.join_solver import JoinSolver
 from ludorec.operators.als.params import AlsParams
 from ludorec.operators.als.sets import TrainingSets
-from ludorec.sources.models import FactorModels
-from ludorec.sources.tables import SCHEMAS, literal_table
+from ludorec.operators.scoring import FactorModels
+from ludorec.runtime.small_tables import literal_table
+from ludorec.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ludorec.operators.joins import lookup, total_bytes
 from ludorec.operators.least_squares import pair_totals
 from ludorec.operators.ratings import PAIR
-from ludorec.sources.scratch import checkpoint
-from ludorec.sources.tables import literal_table
+from ludorec.runtime.scratch import checkpoint
+from ludorec.runtime.small_tables import literal_table
 
 # Each mean predictor, with the grouping that it is computed from.
 MEAN_BASELINES = {"global": "game_id", "player": "pub_id", "game": "game_id"}

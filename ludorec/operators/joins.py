@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from ludorec import settings
-from ludorec.sources.scratch import checkpoint
+from ludorec.runtime import settings
+from ludorec.runtime.scratch import checkpoint
 
 # Only this many of the heaviest keys are split, which bounds the broadcast list of them. Any
 # other key holds less than a 100,000th of the rows and is joined in one piece.

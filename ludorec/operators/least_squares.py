@@ -15,7 +15,7 @@ from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, Rows, by_trial, run_starts, to_lists, to_matrix
 from ludorec.operators.joins import lookup
 from ludorec.operators.scoring import per_trial
-from ludorec.sources.shipping import map_batches
+from ludorec.runtime.shipping import map_batches
 
 Penalties = Mapping[int, ridge.Penalty]
 

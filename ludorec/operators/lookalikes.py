@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions.batches import Batches, Rows, gather, split_runs, to_matrix
-from ludorec.operators.joins import lookup, union_all
+from ludorec.operators.joins import lookup
 from ludorec.operators.ordering import top_rows
 from ludorec.operators.products import best_for_few
 from ludorec.operators.similarity import excluding_self, unit_vectors
-from ludorec.sources.scratch import checkpoint
-from ludorec.sources.shipping import map_batches
+from ludorec.runtime.scratch import checkpoint
+from ludorec.runtime.shipping import map_batches
 
 log = logging.getLogger(__name__)
 
@@ -52,19 +52,10 @@ def nearest_players(
     bars = checkpoint(
         _exact(units, probes, k).groupBy(KEY).agg((F.min("score") - tolerance).alias("bar"))
     )
-    found, searched = [], units
-    for attempt in range(MAX_PASSES):
-        found = [checkpoint(_merge([*found, _search(searched, k, attempt, seed)], k))]
-        recalls = _measure_recall(found[0], bars)
-        log.info("look-alike recall by trial after pass %d: %s", attempt + 1, recalls)
-        lagging = F.col("trial_id").isin([trial for trial in recalls if recalls[trial] < recall])
-        searched = units.where(lagging)
-        if min(recalls.values(), default=1) >= recall:
-            break
-
+    found, lagging = _search_until_recall(units, bars, k, recall, seed)
     # A stretch at the very end of a partition can be too short to fill a list.
-    unsettled = lagging | (F.size("nearest") < k)
-    nearest, rest = _as_rows(found[0].where(~unsettled)), found[0].where(unsettled)
+    unsettled = F.col("trial_id").isin(lagging) | (F.size("nearest") < k)
+    nearest, rest = _as_rows(found.where(~unsettled)), found.where(unsettled)
     if not rest.isEmpty():
         nearest = nearest.unionByName(_exact(units, units.join(rest, KEY, "left_semi"), k))
     return nearest.toDF("trial_id", "pub_id", "place", "other_pub_id", "similarity")
@@ -74,6 +65,23 @@ def _exact(units: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     return best_for_few(excluding_self(units), checkpoint(asked), k)
 
 
+def _search_until_recall(
+    units: DataFrame, bars: DataFrame, k: int, recall: float, seed: int
+) -> tuple[DataFrame, list[int]]:
+    """Every player's best candidates, and the trials whose recall is still too low."""
+    found, searched = None, units
+    for attempt in range(MAX_PASSES):
+        candidates = _search(searched, k, attempt, seed)
+        found = checkpoint(_merge(candidates if found is None else candidates.union(found), k))
+        recalls = _measure_recall(found, bars)
+        log.info("look-alike recall by trial after pass %d: %s", attempt + 1, recalls)
+        lagging = [trial_id for trial_id, reached in recalls.items() if reached < recall]
+        if not lagging:
+            break
+        searched = units.where(F.col("trial_id").isin(lagging))
+    return found, lagging
+
+
 def _search(units: DataFrame, k: int, attempt: int, seed: int) -> DataFrame:
     """One list of candidates per player and order. Each attempt doubles the orders so far."""
     base = F.ceil(F.size("features") / DIMENSIONS_PER_ORDER).cast("int")
@@ -88,9 +96,9 @@ def _search(units: DataFrame, k: int, attempt: int, seed: int) -> DataFrame:
     )
 
 
-def _merge(candidates: list[DataFrame], k: int) -> DataFrame:
+def _merge(candidates: DataFrame, k: int) -> DataFrame:
     ranked = F.array_distinct(F.sort_array(F.flatten(F.collect_list("nearest"))))
-    return union_all(candidates).groupBy(KEY).agg(F.slice(ranked, 1, k).alias("nearest"))
+    return candidates.groupBy(KEY).agg(F.slice(ranked, 1, k).alias("nearest"))
 
 
 def _as_rows(found: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludorec import settings
 from ludorec.operators.joins import lookup, with_row_tag
-from ludorec.sources.scratch import checkpoint, temporary_table
+from ludorec.runtime import settings
+from ludorec.runtime.scratch import checkpoint, temporary_table
 
 Order = Sequence[Column | str]
 

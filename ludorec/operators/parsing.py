@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludorec.functions import fields
 from ludorec.operators.joins import lookup
-from ludorec.sources.scratch import checkpoint
+from ludorec.runtime.scratch import checkpoint
 
 FieldReader = Callable[[Column], Column]
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ludorec import settings
 from ludorec.functions.batches import Batches, Rows, by_trial, flatten, gather, to_lists, to_matrix
 from ludorec.functions.selection import best_per_row, even_ranks, weighted_points
 from ludorec.operators.joins import measure_bytes
 from ludorec.operators.ordering import top_rows
-from ludorec.sources.scratch import checkpoint
-from ludorec.sources.shipping import ship_package
+from ludorec.runtime import settings
+from ludorec.runtime.scratch import checkpoint
+from ludorec.runtime.shipping import ship_package
 
 MATCHES_SCHEMA = "trial_id BIGINT, id BIGINT, place INT, other_id BIGINT, score DOUBLE"
 POINTS_SCHEMA = "trial_id BIGINT, id BIGINT, origin BIGINT, n BIGINT, points ARRAY<DOUBLE>"

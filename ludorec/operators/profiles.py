@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ludorec.functions.measures import n_positive
 from ludorec.operators.joins import lookup
 from ludorec.operators.ratings import PAIR, tag_splits
-from ludorec.sources.scratch import checkpoint, temporary_table
-from ludorec.sources.tables import literal_table
+from ludorec.runtime.scratch import checkpoint, temporary_table
+from ludorec.runtime.small_tables import literal_table
 
 # Each cold-start status, by whether the player and the game occur in training.
 STATUSES = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludorec.functions.grades import cuts_below
 from ludorec.operators.ordering import with_running_totals
-from ludorec.sources.scratch import checkpoint
+from ludorec.runtime.scratch import checkpoint
 
 N_GRADES = 5
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ludorec.operators.joins import lookup
 from ludorec.operators.products import best_for_few, best_for_many, quantiles_for_few
 from ludorec.operators.ratings import PAIR
-from ludorec.sources.scratch import checkpoint
+from ludorec.runtime.scratch import checkpoint
 
 
 def top_games(players: DataFrame, games: DataFrame, played: DataFrame, k: int) -> DataFrame:

@@ -1,14 +1,29 @@
-"""Predictions for given (player, game) rows."""
+"""Factor models, and their predictions for given (player, game) rows."""
 
 import math
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorec import settings
 from ludorec.functions.vectors import dot
 from ludorec.operators.joins import lookup, salted_join, total_bytes
+from ludorec.runtime import settings
+
+
+class FactorModels(NamedTuple):
+    """Any number of models, told apart by ``trial_id``: their settings and their vectors."""
+
+    trials: DataFrame
+    players: DataFrame
+    games: DataFrame
+
+    def as_stored(self) -> "FactorModels":
+        """The models in single precision, so that they predict what their saved copies will."""
+        features = {"features": F.col("features").cast("array<float>")}
+        players, games = self.players.withColumns(features), self.games.withColumns(features)
+        return FactorModels(self.trials, players, games)
 
 
 def per_trial(rows: DataFrame, trial_ids: Iterable[int]) -> DataFrame:

@@ -9,8 +9,8 @@ from ludorec.functions.batches import Batches, flatten, gather
 from ludorec.functions.vectors import dot
 from ludorec.operators.joins import lookup
 from ludorec.operators.products import best_for_many
-from ludorec.sources.scratch import checkpoint
-from ludorec.sources.shipping import map_batches
+from ludorec.runtime.scratch import checkpoint
+from ludorec.runtime.shipping import map_batches
 
 # An incidence matrix has this many players and at most this many games.
 TILE_PLAYERS = 30_000

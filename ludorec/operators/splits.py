@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludorec import settings
 from ludorec.functions.draws import per_mille, uniform
 from ludorec.operators.ordering import with_copy_number, with_position
 from ludorec.operators.scoring import per_trial
+from ludorec.runtime import settings
 
 
 def on_side(side: str) -> Column:

@@ -10,8 +10,8 @@ from ludorec.experiments.datasets import by_dataset, load_ratings, read_datasets
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
 from ludorec.plans.inputs import dataset_text, saving_lines, through_text_files
+from ludorec.runtime.scratch import output_folder
 from ludorec.sources.quarantine import quarantine, quarantine_table
-from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table
 from ludorec.sources.text import ORIGIN, number_lines
 from ludorec.sources.versions import publish

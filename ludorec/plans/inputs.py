@@ -10,8 +10,8 @@ from ludorec.experiments.datasets import input_paths, read_datasets
 from ludorec.operators.als import AlsParams, stored_params
 from ludorec.operators.ratings import binarize
 from ludorec.operators.scoring import score
-from ludorec.sources.files import Location
-from ludorec.sources.scratch import shared_folder
+from ludorec.runtime.files import Location
+from ludorec.runtime.scratch import shared_folder
 from ludorec.sources.tables import read_table
 from ludorec.sources.text import export_lines, scan_export, scan_inputs
 

@@ -15,8 +15,8 @@ from ludorec.operators.ratings import (
 )
 from ludorec.plans.ingest import drop_header_copies
 from ludorec.plans.inputs import holdout_ratings, training_ratings
+from ludorec.runtime.scratch import output_folder
 from ludorec.sources.reports import report_collisions
-from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table
 from ludorec.sources.versions import VersionedTable
 

@@ -8,8 +8,8 @@ from ludorec.operators.ordering import with_position
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.scoring import match_predictions
 from ludorec.plans.inputs import holdout_ratings, scored_holdout
+from ludorec.runtime.scratch import output_folder
 from ludorec.sources import reports
-from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table
 
 

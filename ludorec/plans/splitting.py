@@ -8,7 +8,7 @@ from ludorec.operators.ordering import with_position
 from ludorec.operators.profiles import fold_coverage
 from ludorec.operators.ratings import PAIR
 from ludorec.plans.inputs import holdout_ratings, training_ratings
-from ludorec.sources.scratch import output_folder
+from ludorec.runtime.scratch import output_folder
 from ludorec.sources.versions import publish
 
 

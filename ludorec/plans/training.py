@@ -18,12 +18,13 @@ from ludorec.operators.baselines import fit_offsets, predict_from_attributes
 from ludorec.operators.metrics import summarize
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.recommend import top_games
-from ludorec.operators.scoring import per_trial, score
+from ludorec.operators.scoring import FactorModels, per_trial, score
 from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.inputs import holdout_ratings, stored_factors, stored_trials, training_ratings
-from ludorec.sources.models import FactorModels, save_models
-from ludorec.sources.scratch import output_folder
-from ludorec.sources.tables import literal_table, read_table
+from ludorec.runtime.scratch import output_folder
+from ludorec.runtime.small_tables import literal_table
+from ludorec.sources.models import save_models
+from ludorec.sources.tables import read_table
 from ludorec.sources.versions import publish
 
 

@@ -31,8 +31,8 @@ from ludorec.operators.ratings import PAIR, Padding
 from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.ingest import parse_activity, parse_star_ratings
 from ludorec.plans.inputs import chosen_datasets, dataset_text, table_experiment
-from ludorec.sources.files import Location
-from ludorec.sources.scratch import output_folder, temporary_table
+from ludorec.runtime.files import Location
+from ludorec.runtime.scratch import output_folder, temporary_table
 from ludorec.sources.text import number_lines
 
 OUTCOME = [*PAIR, "rating", "prediction"]

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludorec.sources.files import Location
+from ludorec.runtime.files import Location
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ludorec.functions.batches import Batches
-from ludorec.sources.scratch import shared_folder
+from ludorec.runtime.scratch import shared_folder
 
 PACKAGE = Path(__file__).parents[1]
 

@@ -1,31 +1,15 @@
-"""Factor models as three tables, and how they are saved and loaded."""
+"""Saving and loading factor models, which are three tables in one folder."""
 
-from typing import NamedTuple
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ludorec.sources.files import Location
+from ludorec.operators.scoring import FactorModels
+from ludorec.runtime.files import Location
 from ludorec.sources.tables import read_table, table_path
 from ludorec.sources.versions import Commit, VersionedFolder
 
 TABLES = ("model_trials", "player_factors", "game_factors")
 
 
-class FactorModels(NamedTuple):
-    """Any number of models, told apart by ``trial_id``: their settings and their vectors."""
-
-    trials: DataFrame
-    players: DataFrame
-    games: DataFrame
-
-    def as_stored(self) -> "FactorModels":
-        """The models in single precision, so that they predict what their saved copies will."""
-        features = {"features": F.col("features").cast("array<float>")}
-        players, games = self.players.withColumns(features), self.games.withColumns(features)
-        return FactorModels(self.trials, players, games)
-
-
 def read_models(spark: SparkSession, data_dir: str) -> FactorModels:
     """The models whose three tables lie in a folder."""
     return FactorModels(*(read_table(spark, data_dir, name) for name in TABLES))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorec.sources.files import Location
+from ludorec.runtime.files import Location
 from ludorec.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)

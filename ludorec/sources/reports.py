@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ludorec.functions.measures import RATIOS
 from ludorec.operators.ordering import sort_evenly
-from ludorec.sources.files import Location
-from ludorec.sources.tables import settings_rows
+from ludorec.runtime.files import Location
+from ludorec.runtime.small_tables import settings_rows
 from ludorec.sources.versions import Commit, VersionedFolder, publish
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ludorec.sources.files import Location
+from ludorec.runtime.files import Location
 
 PREFIX = "version="
 MARKER = "_COMMITTED"

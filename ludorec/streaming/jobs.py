@@ -14,8 +14,8 @@ from ludorec.operators import als, least_squares, parsing
 from ludorec.operators.ratings import PAIR, binarize, latest_ratings
 from ludorec.operators.scoring import score
 from ludorec.plans.inputs import stored_factors, stored_trials
+from ludorec.runtime.scratch import output_folder
 from ludorec.sources.quarantine import damaged_lines
-from ludorec.sources.scratch import output_folder
 from ludorec.sources.tables import read_table, stream_table
 from ludorec.sources.versions import VersionedTable
 from ludorec.streaming.running import Pace, each_batch, run_streams

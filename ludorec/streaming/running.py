@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ludorec.sources.files import Location
-from ludorec.sources.scratch import checkpoint
+from ludorec.runtime.files import Location
+from ludorec.runtime.scratch import checkpoint
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ludorec import settings
 from ludorec.definitions import sql_definition
+from ludorec.runtime import settings
 from ludorec.sources.tables import SCHEMAS
 
 ARROW_TYPES = {

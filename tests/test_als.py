@@ -6,15 +6,16 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from ludorec import settings
 from ludorec.operators import als, least_squares
 from ludorec.operators.als import AlsParams
 from ludorec.operators.scoring import score
 from ludorec.plans import training
 from ludorec.plans.inputs import training_ratings
-from ludorec.sources.files import Location
+from ludorec.runtime import settings
+from ludorec.runtime.files import Location
+from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.models import load_models
-from ludorec.sources.tables import SCHEMAS, literal_table
+from ludorec.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.brute_force import assert_close, flipped, ratings_in, stored_vectors, trials_in
 from tests.support import AS_IF_HUGE, configured, rows_of

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from ludorec import settings
 from ludorec.operators import lookalikes, products, similarity
 from ludorec.plans import diagnostics, ratings, serving
-from ludorec.sources.tables import SCHEMAS, literal_table
+from ludorec.runtime import settings
+from ludorec.runtime.small_tables import literal_table
+from ludorec.sources.tables import SCHEMAS
 from tests.brute_force import stored_vectors
 from tests.support import configured, defined, run_sql
 

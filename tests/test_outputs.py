@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ludorec.operators.metrics import summarize
 from ludorec.plans import ratings, scoring
+from ludorec.runtime.files import Location
+from ludorec.runtime.scratch import shared_folder
+from ludorec.runtime.small_tables import literal_table
 from ludorec.sources import reports
-from ludorec.sources.files import Location
-from ludorec.sources.scratch import shared_folder
-from ludorec.sources.tables import SCHEMAS, literal_table
+from ludorec.sources.tables import SCHEMAS
 from ludorec.sources.versions import VersionedTable
 from tests.support import rows_of, snapshot
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
 from ludorec.plans import ingest
-from ludorec.sources.files import Location
+from ludorec.runtime.files import Location
+from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.quarantine import DamagedInputError, quarantine_table
-from ludorec.sources.tables import literal_table
 from tests.support import deliver, rows_of, run_sql
 
 RATED = {

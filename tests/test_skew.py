@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ludorec import settings
 from ludorec.operators.joins import lookup, measure_bytes, with_row_tag
 from ludorec.operators.ordering import with_copy_number, with_position, with_running_totals
 from ludorec.plans.ratings import binarize_ratings
-from ludorec.sources.scratch import checkpoint
+from ludorec.runtime import settings
+from ludorec.runtime.scratch import checkpoint
 from tests.support import configured, plan_of, rows_of
 
 N_ROWS = 3000

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ludorec.operators import splits
 from ludorec.operators.quintiles import grade_activity
 from ludorec.plans import splitting
-from ludorec.sources.files import Location
-from ludorec.sources.tables import literal_table
+from ludorec.runtime.files import Location
+from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.versions import VersionedTable
 from tests.support import assert_same_rows, defined, rows_of
 

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ludorec.sources.files import Location
-from ludorec.sources.tables import literal_table
+from ludorec.runtime.files import Location
+from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.versions import VersionedTable
 from ludorec.streaming import jobs
 from ludorec.streaming.running import Pace

@@ -2,7 +2,7 @@ import gzip
 
 from ludorec.experiments.datasets import input_counts_table
 from ludorec.plans import ingest
-from ludorec.sources.files import Location
+from ludorec.runtime.files import Location
 from ludorec.sources.text import number_lines, scan_inputs
 from tests.support import configured, deliver, rows_of
 

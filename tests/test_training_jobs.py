@@ -7,9 +7,9 @@ from ludorec.definitions import sql_definition
 from ludorec.operators.als import AlsParams
 from ludorec.operators.baselines import predict_from_attributes
 from ludorec.plans import training
-from ludorec.sources.files import Location
+from ludorec.runtime.files import Location
+from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.models import load_models
-from ludorec.sources.tables import literal_table
 from tests.brute_force import auc, ratings_in, trials_in
 from tests.support import assert_same_rows, defined, rows_of, run_sql
 

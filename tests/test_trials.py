@@ -10,7 +10,7 @@ import pytest
 from ludorec.experiments import Grid
 from ludorec.operators.als import AlsParams
 from ludorec.plans import trials
-from ludorec.sources.files import Location
+from ludorec.runtime.files import Location
 from ludorec.sources.versions import VersionedTable
 from tests.brute_force import auc
 from tests.support import defined, deliver, rows_of, run_sql
