@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
-from ludorec.operators.joins import lookup
-from ludorec.operators.least_squares import Penalties, fit_games, fit_players, gram_matrices
+from ludorec.operators.joins import hot_keys, lookup
+from ludorec.operators.least_squares import (
+    Penalties,
+    fit_games,
+    fit_players,
+    fit_wide_players,
+    gram_matrices,
+)
 from ludorec.runtime.scratch import checkpoint, temporary_table
 from ludorec.runtime.small_tables import literal_table
 
@@ -24,6 +30,7 @@ class JoinSolver:
         uses = literal_table(sets.spark, sets.of_trial.items(), "trial_id BIGINT, set_id INT")
         self._stored_pairs = temporary_table(sets.separate_pairs()).persist()
         self._pairs = lookup(self._stored_pairs, uses, ["set_id"]).drop("set_id")
+        self._wide_players = hot_keys(self._stored_pairs, ["pub_id"])
         self._games = games
 
     def iterate(self, trials: Mapping[int, AlsParams]) -> dict[int, Loss]:
@@ -51,7 +58,14 @@ class JoinSolver:
 
     def _solve_players(self, trials: Mapping[int, AlsParams]) -> DataFrame:
         pairs = self._pairs.where(F.col("trial_id").isin(list(trials)))
-        return fit_players(pairs, self._games, _penalties(trials, self._games))
+        penalties = _penalties(trials, self._games)
+        if self._wide_players.isEmpty():
+            return fit_players(pairs, self._games, penalties)
+        usual = pairs.join(F.broadcast(self._wide_players), "pub_id", "left_anti")
+        wide = pairs.join(F.broadcast(self._wide_players), "pub_id", "left_semi")
+        return fit_players(usual, self._games, penalties).unionByName(
+            fit_wide_players(wide, self._games, penalties)
+        )
 
 
 def _penalties(trials: Mapping[int, AlsParams], fixed: DataFrame) -> Penalties:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludorec.functions.grades import cuts_below
 from ludorec.functions.measures import confusion_ratios, n_positive
 from ludorec.operators.ordering import with_position, with_running_totals
 
@@ -17,7 +16,9 @@ def confusion_by_cut(scored: DataFrame, keys: Sequence[str], n_steps: int = 20)
 
     Rows are first counted by how many cuts they pass, so the data is read only once.
     """
-    passed = cuts_below(F.col("prediction"), [step / n_steps for step in range(n_steps + 1)])
+    prediction = F.col("prediction")
+    nearest = F.least(F.greatest(F.rint(prediction * n_steps), F.lit(0)), F.lit(n_steps))
+    passed = nearest.cast("int") + (prediction > nearest / n_steps).cast("int")
     flagged = (F.col("passed") > F.col("step")).cast("int")
     return (
         _count_classes(scored.withColumn("passed", passed), [*keys, "passed"])

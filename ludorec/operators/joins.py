@@ -73,7 +73,7 @@ def salted_join(
         pieces, replicated = F.lit(STREAM_PIECES), dimension
         dealt = facts.withColumn("_tag", F.xxhash64(*facts.columns, F.spark_partition_id()))
     else:
-        hot = _hot_keys(facts, keys, hot_rows or settings.chunk_rows(facts.sparkSession))
+        hot = hot_keys(facts, keys, hot_rows)
         if hot.isEmpty():
             return facts.join(dimension, keys, how)
         pieces = F.coalesce("_pieces", F.lit(1))
@@ -95,11 +95,12 @@ def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
     return in_fixed_order.withColumn(name, F.monotonically_increasing_id())
 
 
-def _hot_keys(facts: DataFrame, keys: list[str], chunk: int) -> DataFrame:
-    """The keys with over about ``chunk`` rows, and the number of ``_pieces`` to cut each into.
+def hot_keys(facts: DataFrame, keys: list[str], hot_rows: int | None = None) -> DataFrame:
+    """The keys with over about ``hot_rows`` rows, and the number of ``_pieces`` to cut each into.
 
-    The sizes are estimated, which only decides where rows are joined, never whether they are.
+    The sizes are estimated, which only decides where rows are processed, never whether they are.
     """
+    chunk = hot_rows or settings.chunk_rows(facts.sparkSession)
     fraction = min(1.0, DRAWS_PER_CHUNK / chunk)
     n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = PIECES_PER_TASK * F.least(F.ceil("_chunks"), F.lit(n_tasks))

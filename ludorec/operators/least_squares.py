@@ -82,11 +82,16 @@ def fit_new_players(
     return fit_players(new, games, penalties)
 
 
+def fit_wide_players(pairs: DataFrame, games: DataFrame, penalties: Penalties) -> DataFrame:
+    """Like ``fit_players``, for players with more games than one task should read."""
+    observed = observations(pairs, "pub_id", games, "game_id", penalties)
+    return _sum_in_place_and_solve(observed, penalties).withColumnRenamed("id", "pub_id")
+
+
 def fit_games(pairs: DataFrame, players: DataFrame, penalties: Penalties) -> DataFrame:
-    """Like ``fit_players``, for games. A game is summed up within each task before the shuffle."""
+    """Like ``fit_players``, for games, of which any may hold a large share of all pairs."""
     observed = observations(pairs, "game_id", players, "pub_id", penalties)
-    sums = partial_sums(observed.sortWithinPartitions("trial_id", "id"))
-    return solve_sums(sums, penalties).withColumnRenamed("id", "game_id")
+    return _sum_in_place_and_solve(observed, penalties).withColumnRenamed("id", "game_id")
 
 
 def partial_sums(observed: DataFrame) -> DataFrame:
@@ -132,6 +137,11 @@ def sums_batch(trial_id: int, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBat
     )
 
 
+def _sum_in_place_and_solve(observed: DataFrame, penalties: Penalties) -> DataFrame:
+    """Only one row of sums per task and owner is shuffled, however many rows the owner has."""
+    return solve_sums(partial_sums(observed.sortWithinPartitions("trial_id", "id")), penalties)
+
+
 def _by_owner(rows: DataFrame) -> DataFrame:
     return rows.repartition("trial_id", "id").sortWithinPartitions("trial_id", "id")
 

@@ -98,6 +98,11 @@ def with_copy_number(rows: DataFrame) -> DataFrame:
     return short.unionByName(long).select(*rows.columns, F.explode(numbers).alias("copy_no"))
 
 
+def first_rows(rows: DataFrame, n: int, order: Order) -> DataFrame:
+    """The first ``n`` rows of a table in the given order, without sorting the others."""
+    return rows.coalesce(settings.max_summaries(rows.sparkSession)).orderBy(*order).limit(n)
+
+
 def top_rows(rows: DataFrame, k: int, order: Order, groups: Sequence[str]) -> DataFrame:
     """Each group's first ``k`` rows with their ``place`` from 1.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ludorec.functions.measures import n_positive
 from ludorec.operators.joins import lookup
 from ludorec.operators.ratings import PAIR, tag_splits
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint, temporary_table
 from ludorec.runtime.small_tables import literal_table
 
@@ -139,7 +140,8 @@ def estimated_audiences(ratings: DataFrame, precision: int = 14) -> DataFrame:
     The relative standard error is about ``1.04 / sqrt(2 ** precision)``, or 0.8% by default.
     """
     payer = F.when(F.col("rating") > 0, F.col("pub_id"))
-    return ratings.groupBy("game_id").agg(
+    scanned = ratings.coalesce(settings.max_summaries(ratings.sparkSession))
+    return scanned.groupBy("game_id").agg(
         F.count("*").alias("n_ratings"),
         F.hll_sketch_estimate(F.hll_sketch_agg("pub_id", precision)).alias("players"),
         F.hll_sketch_estimate(F.hll_sketch_agg(payer, precision)).alias("payers"),

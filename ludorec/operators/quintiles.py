@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ludorec.functions.grades import cuts_below
 from ludorec.operators.ordering import with_running_totals
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
 
 N_GRADES = 5
@@ -48,7 +49,8 @@ def estimated_cuts(rows: DataFrame, measures: Sequence[str], accuracy: int = 10_
             F.struct(F.lit(measure).alias("measure"), F.count(value).alias("n_values"), cuts)
         )
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        rows.coalesce(settings.max_summaries(rows.sparkSession))
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .where(F.col("n_values") >= N_GRADES)
         .select("measure", "n_values", F.posexplode("cuts").alias("index", "cut"))

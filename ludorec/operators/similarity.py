@@ -43,7 +43,8 @@ def shared_players(pairs: DataFrame) -> DataFrame:
     """For every two games with a common player: the three audience sizes and the Jaccard index.
 
     The counts are the product of the player-by-game incidence matrix with itself. Tasks multiply
-    their own players, so a player with many games yields no rows of their own.
+    their own players, so a player with many games yields no rows of their own. A player's set of
+    games is deduplicated before the shuffle and cannot outgrow the catalogue.
     """
     baskets = pairs.groupBy("pub_id").agg(F.collect_set("game_id").alias("games"))
     counts = checkpoint(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions.draws import per_mille, uniform
-from ludorec.operators.ordering import with_copy_number, with_position
+from ludorec.operators.ordering import first_rows, with_copy_number, with_position
 from ludorec.operators.scoring import per_trial
 from ludorec.runtime import settings
 
@@ -48,7 +48,7 @@ def leading_split(rows: DataFrame, key: str, n_test: int) -> DataFrame:
     """
     if n_test > settings.chunk_rows(rows.sparkSession):
         return _split_by_position(rows, key, n_test)
-    head = rows.select(key).orderBy(key).limit(n_test + 1).groupBy(key).count()
+    head = first_rows(rows.select(key), n_test + 1, [key]).groupBy(key).count()
     n_head, edge, n_edge = head.agg(F.sum("count"), F.max(key), F.max_by("count", key)).first()
     if (n_head or 0) <= n_test:
         return _with_split(rows, F.lit(True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorec.operators import splits
-from ludorec.operators.ordering import with_position
+from ludorec.operators.ordering import first_rows, with_position
 from ludorec.operators.profiles import fold_coverage
 from ludorec.operators.ratings import PAIR
 from ludorec.plans.inputs import holdout_ratings, training_ratings
@@ -26,7 +26,7 @@ def leading_rows_split(spark: SparkSession, data_dir: str, *, n_rows: int = 3000
 
 def head_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 3000) -> DataFrame:
     """List the first ratings to arrive, in that order."""
-    return training_ratings(spark, data_dir).orderBy("play_id").limit(n_rows)
+    return first_rows(training_ratings(spark, data_dir), n_rows, ["play_id"])
 
 
 def drop_leading_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 3000) -> DataFrame:

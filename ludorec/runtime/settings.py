@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. They never change a result."""
+"""Size limits that choose between execution strategies. They never change an exact result."""
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +20,11 @@ def collect_bytes(spark: SparkSession) -> int:
 def chunk_rows(spark: SparkSession) -> int:
     """The number of rows in one piece of a hot key, a training block or a run of copies."""
     return int(spark.conf.get(CHUNK_ROWS, "100000"))
+
+
+def max_summaries(spark: SparkSession) -> int:
+    """The most tasks for a scan whose tasks each send a sketch or top list to one merging task.
+
+    With one task per file split, that last task's input would grow with the table.
+    """
+    return max(2048, spark.sparkContext.defaultParallelism)

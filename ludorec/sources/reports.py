@@ -41,9 +41,7 @@ def read_exported_predictions(root: Location) -> DataFrame:
     """The lines of the current export as numbers, with the ``trial_id`` of their folder."""
     reader = root.spark.read.schema(f"{PREDICTION_FIELDS}, trial_id BIGINT")
     lines = reader.csv(VersionedFolder(root).current().uri, sep="\t", mode="FAILFAST")
-    # Adding zero turns -0.0000 into 0.
-    prediction = (F.col("prediction") + 0.0).alias("prediction")
-    return lines.select("trial_id", "pub_id", "game_id", "rating", prediction)
+    return lines.select("trial_id", "pub_id", "game_id", "rating", "prediction")
 
 
 def metrics_line() -> Column:
@@ -72,4 +70,6 @@ def report_collisions(collisions: DataFrame, output: Location) -> None:
 
 
 def _four_decimals(name: str) -> Column:
-    return F.format_string("%.4f", F.coalesce(name, F.lit(float("nan"))))
+    """Halves round away from zero. The slow formatter is left for what no decimal can hold."""
+    formatted = F.format_string("%.4f", F.coalesce(name, F.lit(float("nan"))))
+    return F.coalesce(F.col(name).try_cast("decimal(18, 4)").cast("string"), formatted)

@@ -137,6 +137,16 @@ def test_every_strategy_gives_the_same_models(spark, odd_dir):
     assert_close(outcome(AS_IF_HUGE), expected)
 
 
+def test_a_player_with_a_third_of_all_pairs(spark, as_if_huge):
+    rows = [(0, game, float(game % 2)) for game in range(60)]
+    rows += [(1 + n // 4, n * 7 % 60, float(n % 3 == 0)) for n in range(120)]
+    models = als.fit(literal_table(spark, rows, RATINGS), {0: AlsParams(3, 1)}).models
+    games = {row.game_id: np.array(row.features) for row in models.games.collect()}
+    players = models.players.select("pub_id", "features").collect()
+    assert len(players) == 31
+    assert_close(dict(players), brute_force.solve_side(rows, games, 0.01))
+
+
 def test_seed_decides_the_model_and_alpha_does_not(planted):
     variants = [AlsParams(2, 1), AlsParams(2, 1, alpha=40.0), AlsParams(2, 1, seed=7)]
     models = als.fit(planted[0], dict(enumerate(variants))).models

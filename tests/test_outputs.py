@@ -49,10 +49,15 @@ def test_a_metrics_line_is_written_once(spark, tmp_path):
 
 
 def test_prediction_lines_round_halves_away_from_zero(spark, tmp_path):
-    scored = scored_rows(spark, [(1, 0.03125), (0, -0.03125), (3.04, 12)])
+    scored = scored_rows(spark, [(1, 0.03125), (0, -0.03125), (3.04, 1e15), (0, -1e-9)])
     reports.export_predictions(scored, Location(spark, str(tmp_path)))
     text = "".join(path.read_text() for path in sorted(tmp_path.rglob("part-*")))
-    assert text == "0\t90\t1.0\t0.0313\n1\t90\t0.0\t-0.0313\n2\t90\t3.04\t12.0000\n"
+    assert text.splitlines() == [
+        "0\t90\t1.0\t0.0313",
+        "1\t90\t0.0\t-0.0313",
+        "2\t90\t3.04\t1000000000000000.0000",
+        "3\t90\t0.0\t0.0000",
+    ]
 
 
 def test_prediction_files_ascend_and_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, as_if_huge):
