@@ -1,8 +1,9 @@
-"""Model selection on a validation split."""
+"""Model selection, on a validation split or across folds."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ludorec.operators import als
 from ludorec.operators.metrics import summarize
@@ -33,3 +34,21 @@ def tune(
     marked = [(*row, row.trial_id == best) for row in rows]
     winner = als.fit(ratings, {best: candidates[best]}).models.as_stored()
     return literal_table(ratings.sparkSession, marked, CANDIDATES_SCHEMA), winner
+
+
+def rank_over_folds(summaries: DataFrame) -> DataFrame:
+    """Give each dataset's trials their ``place`` by mean error over the folds that scored anything.
+
+    ``std_error`` is that of the mean: trials closer together than it are not really told apart.
+    """
+    order = Window.partitionBy("dataset").orderBy(F.asc_nulls_last("mean_mse"), "trial_id")
+    return (
+        summaries.groupBy("dataset", "trial_id", "rank", "reg_param", "alpha")
+        .agg(
+            F.count("mse").alias("n_folds"),
+            F.sum("n_scored").alias("n_scored"),
+            F.avg("mse").alias("mean_mse"),
+            F.sqrt(F.try_divide(F.var_samp("mse"), F.count("mse"))).alias("std_error"),
+        )
+        .withColumn("place", F.row_number().over(order))
+    )

@@ -6,7 +6,7 @@ Jobs that parse write damaged lines to ``<output>/quarantine``, and with ``stric
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludorec.experiments.datasets import by_dataset, load_ratings, read_datasets
+from ludorec.experiments.datasets import by_dataset, input_paths, load_ratings, read_datasets
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
 from ludorec.plans.inputs import dataset_text, saving_lines, through_text_files
@@ -42,7 +42,7 @@ def load_datasets(
     """
     datasets, folder = read_datasets(spark, data_dir), output_folder(spark, output)
     lines = dataset_text(spark, data_dir, datasets, input_root).drop(*ORIGIN)
-    ratings = by_dataset(load_ratings(lines, datasets, folder, strict), datasets)
+    ratings = by_dataset(load_ratings(lines, input_paths(datasets), folder, strict), datasets)
     ratings = ratings.select("dataset", "split", "pub_id", "game_id", "rating")
     return publish(ratings, folder / "ratings", ["dataset", "split"])
 

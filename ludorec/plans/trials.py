@@ -24,17 +24,20 @@ from ludorec.experiments import (
     log_space,
 )
 from ludorec.experiments.evaluation import Fit, FitKey, evaluate
+from ludorec.experiments.tuning import rank_over_folds
 from ludorec.functions.measures import COUNTS, RATIOS
 from ludorec.operators.als import AlsParams
 from ludorec.operators.quintiles import grade_activity
 from ludorec.operators.ratings import PAIR, Padding
 from ludorec.operators.splits import hash_split, on_side
-from ludorec.plans.ingest import parse_activity, parse_star_ratings
+from ludorec.plans.ingest import parse_activity, parse_star_ratings, parse_wide_interactions
 from ludorec.plans.inputs import chosen_datasets, dataset_text, table_experiment
 from ludorec.runtime.files import Location
 from ludorec.runtime.scratch import output_folder, temporary_table
 from ludorec.sources.text import number_lines
 
+SMALL_GRID = Grid(ranks=(4,), reg_params=(0.01, 0.1), alphas=(0.01,), shuffled=False)
+
 OUTCOME = [*PAIR, "rating", "prediction"]
 FOLD_REPORT = ["dataset", "fold", "n_train", "n_test", "n_scored", "n_positive", "train_mse", "mse"]
 
@@ -184,6 +187,34 @@ def cross_validate_within(
     return experiment.run({0: params}).summaries.select(*FOLD_REPORT, *COUNTS)
 
 
+def cross_validated_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grid: Grid = SMALL_GRID,
+    n_folds: int = 4,
+    output: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Cross-validate every point of a small grid, and rank the trials by their mean error."""
+    experiment = table_experiment(spark, data_dir, CrossValidation(n_folds), output, strict)
+    return rank_over_folds(experiment.sweep(grid))
+
+
+def holdout_wide(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    params: AlsParams = AlsParams(),
+    output: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Fit on a reproducible 80% of the ten-field export's ratings and score the rest."""
+    folder = output_folder(spark, output)
+    ratings = parse_wide_interactions(spark, data_dir, output=folder.uri, strict=strict)
+    return _pair_holdout("wide", ratings, params, folder)
+
+
 def holdout_graded(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """The trial jobs: which rows they score, and how well they predict held-out ratings."""
 
 import hashlib
+import json
 import math
 from functools import partial
 
@@ -111,6 +112,23 @@ def test_cross_validation_counts(spark, odd_dir, augmented):
         assert (row.mse is None, row.train_mse is None) == (row.n_scored == 0, row.n_train == 0)
 
 
+def test_cross_validated_sweep_ranks_by_the_mean_over_folds(spark, odd_dir, tmp_path):
+    options = {"grid": Grid([2], [0.01, 0.3], [0.01], max_iter=1), "n_folds": 3}
+    ranked = trials.cross_validated_sweep(spark, odd_dir, output=str(tmp_path), **options)
+    fits = [json.loads(path.read_text()) for path in tmp_path.glob("summaries/trial-*")]
+    rows = ranked.orderBy("dataset", "place").collect()
+    assert len(fits) == 3 * len(rows) == 24
+    for row in rows:
+        errors = [fit["mse"] for fit in fits if (fit["dataset"], fit["trial_id"]) == row[:2]]
+        if row.dataset == "no test":
+            assert (row.n_folds, row.mean_mse, row.place) == (0, None, row.trial_id + 1)
+        else:
+            expected = np.mean(errors), np.std(errors, ddof=1) / math.sqrt(3)
+            assert (row.mean_mse, row.std_error) == pytest.approx(expected)
+    first, second = (row for row in rows if row.dataset == "plain")
+    assert first.mean_mse < second.mean_mse
+
+
 def test_graded_holdout(spark, larger_sample_dir):
     scored = trials.holdout_graded(spark, larger_sample_dir).toPandas()
     ratings = defined("quintile_ratings", larger_sample_dir).to_pandas()
@@ -130,6 +148,7 @@ def test_star_holdout(spark, larger_sample_dir):
 @pytest.mark.parametrize(
     ("job", "source"),
     [
+        (trials.holdout_wide, "parse_wide_interactions"),
         (trials.holdout_graded, "quintile_ratings"),
         (trials.holdout_star_ratings, "parse_star_ratings"),
     ],
