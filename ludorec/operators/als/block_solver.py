@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, by_trial, split_runs, to_lists, to_matrix
-from ludorec.operators.als.blocks import Block, count_tasks, pack, unpack
+from ludorec.operators.als.blocks import Block, pack, unpack
 from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
 from ludorec.operators.least_squares import SUMS_SCHEMA, add_sums, sums_batch
@@ -54,7 +54,8 @@ class BlockSolver:
         return fits_broadcast and sums_bytes <= settings.collect_bytes(sets.spark)
 
     def __init__(self, sets: TrainingSets, games: DataFrame):
-        self._spark, self._set_of, self._n_tasks = sets.spark, sets.of_trial, count_tasks(sets)
+        self._spark, self._set_of = sets.spark, sets.of_trial
+        self._n_tasks = settings.iteration_tasks(sets.spark, sum(sets.work))
         self._ids, self._vectors, self._counts = {}, {}, {}
         for trial_id, part in by_trial(games.toArrow(), "game_id"):
             self._ids[trial_id] = part["game_id"].to_numpy()

@@ -3,7 +3,6 @@
 Packing happens once, so an iteration moves a few large values into Python instead of every pair.
 """
 
-import math
 import pickle
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -21,9 +20,6 @@ from ludorec.operators.least_squares import TOTALS
 from ludorec.runtime import settings
 from ludorec.runtime.shipping import map_batches
 
-# About ten seconds of work per task and iteration.
-MAX_CHUNKS_PER_TASK = 128
-
 
 class Block(NamedTuple):
     """The pairs of some players in one training set, arranged by player and by game."""
@@ -35,13 +31,6 @@ class Block(NamedTuple):
     by_game: ridge.Problems
 
 
-def count_tasks(sets: TrainingSets) -> int:
-    """Enough tasks to bound their length, and to use every core that gets a chunk of work."""
-    n_chunks = sum(sets.work) // settings.chunk_rows(sets.spark) + 1
-    cores = sets.spark.sparkContext.defaultParallelism
-    return min(n_chunks, cores * math.ceil(n_chunks / (cores * MAX_CHUNKS_PER_TASK)))
-
-
 def pack(sets: TrainingSets, n_tasks: int) -> DataFrame:
     """The blocks of all sets, in ``n_tasks`` partitions of about equal work."""
     task = partial(_pack, implicit=sets.implicit, block_rows=settings.chunk_rows(sets.spark))

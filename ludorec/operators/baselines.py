@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludorec.operators.joins import lookup, total_bytes
-from ludorec.operators.least_squares import pair_totals
+from ludorec.operators.least_squares import pair_totals, rating_totals
 from ludorec.operators.ratings import PAIR
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
 from ludorec.runtime.small_tables import literal_table
 
@@ -82,12 +83,14 @@ def fit_offsets(ratings: DataFrame, n_iterations: int = 10, damping: float = 5.0
     The pairs are cached by player, so a player's offset is a window over at most one row per game
     and needs no shuffle. Only sums per game cross the network in an iteration.
     """
-    pairs = pair_totals(ratings).repartition("pub_id").sortWithinPartitions("pub_id").persist()
-    totals = checkpoint(
-        pairs.groupBy("game_id").agg(F.sum("total").alias("total"), F.sum("weight").alias("weight"))
-    )
-    mean_rating = F.zeroifnull(F.try_divide(F.sum("total"), F.sum("weight")))
-    mean, game_bytes = totals.select(mean_rating, total_bytes(totals)).collect()[0]
+    totals = checkpoint(ratings.groupBy("game_id").agg(*rating_totals()))
+    n_ratings, total, game_bytes = totals.select(
+        F.zeroifnull(F.sum("weight")), F.sum("total"), total_bytes(totals)
+    ).first()
+    mean = total / n_ratings if n_ratings else 0.0
+    n_tasks = settings.iteration_tasks(ratings.sparkSession, int(n_ratings))
+    pairs = pair_totals(ratings).repartition(n_tasks, "pub_id").sortWithinPartitions("pub_id")
+    pairs.persist()
 
     def residual(other_offset: Column | float) -> Column:
         return F.col("total") - F.col("weight") * (mean + other_offset)

@@ -1,11 +1,16 @@
 """Size limits that choose between execution strategies. They never change an exact result."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.ludorec.broadcastBytes"
 COLLECT_BYTES = "spark.ludorec.collectBytes"
 CHUNK_ROWS = "spark.ludorec.chunkRows"
 
+# About ten seconds of work per task and training iteration.
+MAX_CHUNKS_PER_TASK = 128
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a table that is sent to every executor."""
@@ -22,6 +27,15 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, "100000"))
 
 
+def iteration_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for rows that are cached and read many times, which Spark no longer resizes.
+
+    There are enough to bound a task's length, and to use every core that gets a chunk of rows.
+    """
+    n_chunks, cores = n_rows // chunk_rows(spark) + 1, spark.sparkContext.defaultParallelism
+    return min(n_chunks, cores * math.ceil(n_chunks / (cores * MAX_CHUNKS_PER_TASK)))
+
+
 def max_summaries(spark: SparkSession) -> int:
     """The most tasks for a scan whose tasks each send a sketch or top list to one merging task.
 

@@ -119,12 +119,13 @@ def test_cross_validated_sweep_ranks_by_the_mean_over_folds(spark, odd_dir, tmp_
     rows = ranked.orderBy("dataset", "place").collect()
     assert len(fits) == 3 * len(rows) == 24
     for row in rows:
-        errors = [fit["mse"] for fit in fits if (fit["dataset"], fit["trial_id"]) == row[:2]]
-        if row.dataset == "no test":
-            assert (row.n_folds, row.mean_mse, row.place) == (0, None, row.trial_id + 1)
-        else:
-            expected = np.mean(errors), np.std(errors, ddof=1) / math.sqrt(3)
-            assert (row.mean_mse, row.std_error) == pytest.approx(expected)
+        own = [fit["mse"] for fit in fits if (fit["dataset"], fit["trial_id"]) == row[:2]]
+        errors = [mse for mse in own if mse is not None]
+        mean = np.mean(errors) if errors else None
+        std_error = np.std(errors, ddof=1) / math.sqrt(len(errors)) if len(errors) > 1 else None
+        assert row.n_folds == len(errors)
+        assert (row.mean_mse, row.std_error) == pytest.approx((mean, std_error))
+    assert [row.trial_id for row in rows if row.dataset == "no test"] == [0, 1]
     first, second = (row for row in rows if row.dataset == "plain")
     assert first.mean_mse < second.mean_mse
 
