@@ -1,7 +1,7 @@
 """The training sets of models that are fitted together, as subsets of one table of ratings.
 
 Folds and random holdouts overlap almost entirely. Each rating therefore carries one bit per set,
-and is read and shuffled once however many sets it is in.
+and all sets share the scans and shuffles that prepare them.
 """
 
 from collections.abc import Mapping, Sequence

@@ -68,12 +68,12 @@ class Offsets(NamedTuple):
     players: DataFrame
     games: DataFrame
 
-    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Add the mean plus both offsets; an unknown player or game has offset 0."""
         with_player = lookup(rows, self.players, ["pub_id"], "left")
         offsets = F.zeroifnull("player_offset") + F.zeroifnull("game_offset")
         return lookup(with_player, self.games, ["game_id"], "left").select(
-            *rows.columns, (self.mean + offsets).alias(name)
+            *rows.columns, (self.mean + offsets).alias("prediction")
         )
 
 
@@ -83,6 +83,8 @@ def fit_offsets(ratings: DataFrame, n_iterations: int = 10, damping: float = 5.0
     The pairs are cached by player, so a player's offset is a window over at most one row per game
     and needs no shuffle. Only sums per game cross the network in an iteration.
     """
+    if n_iterations < 1:
+        raise ValueError("offsets need at least one iteration")
     totals = checkpoint(ratings.groupBy("game_id").agg(*rating_totals()))
     n_ratings, total, game_bytes = totals.select(
         F.zeroifnull(F.sum("weight")), F.sum("total"), total_bytes(totals)

@@ -3,6 +3,8 @@
 Jobs that parse write damaged lines to ``<output>/quarantine``, and with ``strict`` fail on them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +12,31 @@ from ludorec.experiments.datasets import by_dataset, input_paths, load_ratings,
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
 from ludorec.plans.inputs import dataset_text, saving_lines, through_text_files
+from ludorec.runtime.files import Location
 from ludorec.runtime.scratch import output_folder
 from ludorec.sources.quarantine import quarantine, quarantine_table
 from ludorec.sources.tables import read_table
-from ludorec.sources.text import ORIGIN, number_lines
+from ludorec.sources.text import ORIGIN, number_lines, scan_inputs
 from ludorec.sources.versions import publish
 
 
-def scan_text(spark: SparkSession, data_dir: str, *, text_root: str | None = None) -> DataFrame:
-    """Export the saving lines as text files, and read those with each line's file and position.
+def scan_text(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_root: str | None = None,
+    paths: Sequence[str] = (".",),
+    export_root: str | None = None,
+) -> DataFrame:
+    """Read text files as lines, keeping each line's input, file and position.
 
-    ``text_root`` is a new folder, on any file system, in which to keep the files.
+    The inputs are the ``paths`` under ``input_root``, on any file system. Without a root they are
+    first exported from ``saving_lines``, to the new folder ``export_root`` or a temporary one.
     """
-    scan = through_text_files(read_table(spark, data_dir, "saving_lines"), text_root)
+    if input_root is None:
+        scan = through_text_files(read_table(spark, data_dir, "saving_lines"), export_root)
+    else:
+        scan = scan_inputs(Location(spark, input_root), paths)
     return number_lines(scan).drop("line_id")
 
 
@@ -44,7 +58,8 @@ def load_datasets(
     lines = dataset_text(spark, data_dir, datasets, input_root).drop(*ORIGIN)
     ratings = by_dataset(load_ratings(lines, input_paths(datasets), folder, strict), datasets)
     ratings = ratings.select("dataset", "split", "pub_id", "game_id", "rating")
-    return publish(ratings, folder / "ratings", ["dataset", "split"])
+    # Spark reads an empty name back from a folder as null.
+    return publish(ratings, folder / "ratings", ["dataset", "split"]).fillna("", ["dataset"])
 
 
 def parse_interactions(

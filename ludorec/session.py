@@ -26,6 +26,6 @@ DEFAULTS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with ``DEFAULTS`` and then ``overrides`` applied."""
+    """Get or create a session with ``DEFAULTS``, then ``overrides``, on top of the cluster's."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(overrides or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

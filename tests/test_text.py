@@ -27,21 +27,30 @@ def test_positions_hold_across_splits_files_and_compression(spark, tmp_path):
     assert [row.line_id for row in found] == list(range(1, len(expected) + 1))
 
 
+def test_an_exported_file_can_be_scanned_as_a_plain_folder(spark, tmp_path):
+    deliver(tmp_path, "saving_lines", [(9, "a.txt", "last", "in"), (2, "a.txt", "", "in")])
+    exported = ingest.scan_text(spark, str(tmp_path), export_root=f"file://{tmp_path}/text")
+    assert rows_of(exported) == [("in", "a.txt", 1, ""), ("in", "a.txt", 2, "last")]
+    parts = f"file://{tmp_path}/text/input_path=in/file_name=a.txt"
+    rescanned = ingest.scan_text(spark, str(tmp_path), input_root=parts)
+    assert [text for *_, text in rows_of(rescanned)] == ["", "last"]
+
+
 def test_datasets_load_from_files_and_folders(spark, tmp_path):
     root, output = tmp_path / "exports", tmp_path / "output"
     (root / "web/train").mkdir(parents=True)
     (root / "web/train/1.txt").write_text("pub_id,game_id,saving\n1,90,1000\n")
     (root / "web/train/2.txt").write_text("1,90,1000\n2,7,3\n")
     (root / "test.csv").write_text("2,90,5\n")
-    deliver(tmp_path, "dataset_files", [("a", "web/train", "test.csv"), ("b", "test.csv", "gone")])
+    deliver(tmp_path, "dataset_files", [("a", "web/train", "test.csv"), ("", "test.csv", "gone")])
 
     options = {"input_root": root.as_uri(), "output": str(output)}
     assert rows_of(ingest.load_datasets(spark, str(tmp_path), **options)) == [
+        ("", "train", 2, 90, 0.0),
         ("a", "test", 2, 90, 0.0),
         ("a", "train", 1, 90, 1.0),
         ("a", "train", 1, 90, 1.0),
         ("a", "train", 2, 7, 0.0),
-        ("b", "train", 2, 90, 0.0),
     ]
     assert (output / "ratings/version=1/dataset=a/split=test").is_dir()
     counts = input_counts_table(Location(spark, str(output))).read()
