@@ -113,4 +113,5 @@ def _with_played(players: DataFrame, games: DataFrame, played: DataFrame) -> Dat
     lists = offered.groupBy(F.col("pub_id").alias("id")).agg(
         F.collect_set("game_id").alias("excluded")
     )
-    return _vectors(players, "pub_id").join(lists, "id", "left")
+    # Spark takes every array for one element long, and would broadcast lists that are far larger.
+    return _vectors(players, "pub_id").join(lists.hint("merge"), "id", "left")
