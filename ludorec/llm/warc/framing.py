@@ -28,10 +28,10 @@ def record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or gzipped archive."""
+    """Each record's fields, by lower-case name, and block, from a plain or gzipped archive."""
     stream = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 12)
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for version in filter(bytes.strip, stream):
             if not version.startswith(b"WARC/"):

@@ -33,10 +33,11 @@ _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "BINARY": pa.binary
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits in all ``.warc`` and ``.warc.gz`` files under a folder.
 
-    A row has ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_digest``, and either the
-    decoded ``payload`` with its ``payload_bytes`` or the record id that it ``refers_to``. Segments may
-    lie in any files and order, and more than once. Only they are shuffled: the files are scanned
-    once for them and once for whole records. A task holds one file at a time, of at most 2 GiB.
+    A row has ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_digest``, and either
+    the decoded ``payload`` with its ``payload_bytes`` or the record id that it ``refers_to``.
+    Segments may lie in any files and order, and more than once. Only they are shuffled: the files
+    are scanned once for them and once for whole records. A task holds one file at a time, of at
+    most 2 GiB.
 
     Damage never fails the job. A record with missing segments, a wrong total length, broken chunks
     or a wrong digest has a ``problem`` instead of a payload. Where a file stops being readable, one
@@ -55,7 +56,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """One row per record, without payloads. A revisit gets its response's size and ``original_page``.
+    """One row per record, without payload; a revisit gets its size and its ``original_page``.
 
     A revisit whose response is missing or damaged has a ``problem``.
     """
@@ -75,7 +76,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Group by origin, order by number, and check that none is missing and the lengths add up."""
-    ordered = F.array_sort(F.collect_set(F.struct("number", "block")))
+    ordered = F.sort_array(F.collect_set(F.struct("number", "block")))
     grouped = segments.groupBy(F.col("record_id").alias("origin")).agg(
         F.min_by(F.struct(*_HEAD), F.struct("number")).alias("head"),
         F.max("total_length").alias("total_length"),
@@ -87,8 +88,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         (F.col("parts.number") != expected) | F.col("total_length").isNull(),
         "missing or conflicting segments",
     ).when(length != F.col("total_length"), "wrong total length")
-    checked = F.col("head").withField("problem", problem)
-    return grouped.withColumn("head", checked).select("head.*", F.col("parts.block").alias("blocks"))
+    checked = grouped.withColumn("head", F.col("head").withField("problem", problem))
+    return checked.select("head.*", F.col("parts.block").alias("blocks"))
 
 
 def _scan(batches: Batches, segmented: bool) -> Batches:

@@ -56,9 +56,10 @@ def write_archives(
     Of pages with equal payloads, that with the least id is a response and the others revisit it. A
     response is sent in chunks, and goes on in continuation records if it exceeds a segment.
 
-    Null html is an empty payload, a null URL is ``about:blank``, and a null id ranks last. Blanks and
-    control characters in a URL are percent-encoded. Repeated rows get the same record id, and are
-    read back once. Other columns are ignored, and an empty table gives an archive without records.
+    Null html is an empty payload, a null URL is ``about:blank``, and a null id ranks last. Blanks
+    and control characters in a URL are percent-encoded. Repeated rows get the same record id, and
+    are read back once. Other columns are ignored, and an empty table gives an archive without
+    records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     identity = F.md5(F.to_json(F.struct("page_id", "url", "content_key")))
@@ -119,7 +120,8 @@ def _records(page: dict, layout: Layout, date: str) -> Iterator[bytes]:
         }
         yield framing.record(first | reference, HTTP_HEAD)
         return
-    block, size = HTTP_HEAD + framing.chunked(page["payload"], layout.chunk_bytes), layout.segment_bytes
+    block = HTTP_HEAD + framing.chunked(page["payload"], layout.chunk_bytes)
+    size = layout.segment_bytes
     later = range(size, len(block), size)
     yield framing.record(first | {"WARC-Segment-Number": 1 if later else None}, block[:size])
     for number, start in enumerate(later, 2):
