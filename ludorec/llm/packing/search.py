@@ -39,12 +39,13 @@ def improve(bins: list[Bin], sizes: Sequence[int], capacity: int, max_sweeps: in
     """Raise the sum of squared fills by exchanges, which drains the emptier bins into the fuller.
 
     An exchange gives none, one or two items for one or two larger ones. A sweep offers it to every
-    underfull bin, fullest first. The search ends when no exchange helps or no bin can be saved.
+    underfull bin, fullest first, and when none helps, full bins lend their small items. The search
+    ends when that fails too, or when no bin can be saved.
     """
     market = _Market(bins, sizes, capacity)
     fewest = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
     for _ in range(max_sweeps):
-        if sum(map(bool, market.bins)) == fewest or not market.sweep():
+        if sum(map(bool, market.bins)) == fewest or not (market.sweep() or market.loosen()):
             break
     return [items for items in market.bins if items]
 
@@ -73,6 +74,28 @@ class _Market:
             self._offer(number)
         return self.fills != before
 
+    def loosen(self) -> bool:
+        """Swap items of underfull bins for two of the same total from full ones; whether any was.
+
+        No fill changes, but smaller items open up exchanges where none was left.
+        """
+        pairs: dict[int, list[tuple[int, Handful]]] = defaultdict(list)
+        for number in (number for number, fill in enumerate(self.fills) if fill == self.capacity):
+            for size, items in self._handfuls(number).items():
+                if len(items) == 2:
+                    pairs[size].append((number, items))
+        before = list(self.bins)
+        for number in sorted(self._underfull(), key=self.fills.__getitem__):
+            for item in before[number]:
+                while pairs[self.sizes[item]]:
+                    full, items = pairs[self.sizes[item]].pop()
+                    if self.bins[full] is before[full]:
+                        self._replace(full, items, (item,), 0)
+                        self._replace(number, (item,), items, 0)
+                        self._offer(number)
+                        break
+        return self.bins != before
+
     def _exchange(self, taker: int) -> bool:
         """Make the taker's best exchange, if one raises the sum of squares."""
         fill, own = self.fills[taker], {0: (), **self._handfuls(taker)}
@@ -92,7 +115,7 @@ class _Market:
         return True
 
     def _confirmed(self, size: int) -> tuple[int, int, int, Handful] | None:
-        """The top offer of a size, unless ``lowest_fill`` promised a better one and is corrected."""
+        """The top offer of a size, or none if ``lowest_fill`` had to be corrected first."""
         heap, promised = self.offers[size], self.lowest_fill[size]
         while heap and heap[0][2] != self.versions[heap[0][1]]:
             heapq.heappop(heap)

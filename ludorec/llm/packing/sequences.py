@@ -21,8 +21,8 @@ def pack_pieces(
     """Give each row of ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and an ``offset``.
 
     Pieces are dealt by hash into pools of about ``pool_size``. Every pool thus has the corpus's mix
-    of lengths, and packs almost as tightly as all pieces together would. Offsets are gapless from 0,
-    and pieces of equal length are taken in order of id. Repeated rows and rows without an id are
+    of lengths, and packs almost as tightly as all pieces together would. Offsets are gapless from
+    0, and pieces of equal length are taken in order of id. Repeated rows and rows without an id are
     packed like any other, columns named like the two results are replaced, and an empty table stays
     empty. A length that is null or outside 1 to ``capacity`` is an error.
     """
@@ -39,7 +39,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` in one run of bytes, and its pieces' documents and offsets."""
+    """One row per sequence: its ``ids`` as bytes, and its pieces' documents and offsets."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
