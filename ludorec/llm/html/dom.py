@@ -50,8 +50,8 @@ ROLE_WORDS = {
         ad ads adv advert advertisement alert aside banner bottom breadcrumb breadcrumbs comment
         comments complementary consent contentinfo cookie cookies copyright crumbs discussion disqus
         foot footer gdpr legal menu modal nav navbar navigation newsletter notice pager pagination
-        popular popup promo rail recommended related replies reply respond share sharing side sidebar
-        social sponsor sponsored subscribe tags teaser toolbar topbar trending widget
+        popular popup promo rail recommended related replies reply respond share sharing side
+        sidebar social sponsor sponsored subscribe tags teaser toolbar topbar trending widget
     """,
 }
 OTHER_BLOCKS = """
@@ -157,10 +157,10 @@ class _Reader:
         if tag in BLOCKS:
             self.nodes.append(Node(node, roles | _TAG_ROLES.get(tag, 0)))
             node, block, inline_roles = len(self.nodes) - 1, len(self.stack), 0
-        hidden = hidden or was_hidden or tag in UNSEEN
+        in_link, hidden = in_link or tag == "a", hidden or was_hidden or tag in UNSEEN
         main = was_main if main is None else main
         self.places[tag].append(len(self.stack))
-        self.stack.append(_Open(tag, node, block, in_link or tag == "a", hidden, main, inline_roles))
+        self.stack.append(_Open(tag, node, block, in_link, hidden, main, inline_roles))
 
     def end(self, tag: str) -> None:
         if places := self.places[tag]:
@@ -174,10 +174,11 @@ class _Reader:
             return
         whole = "".join(run for run, _ in self.runs)
         if text := " ".join(whole.split()):
-            linked = sum(len(run) for run, around in self.runs if around.in_link) / len(whole.strip())
+            n_linked = sum(len(run.strip()) for run, around in self.runs if around.in_link)
+            linked = min(n_linked / len(text), 1)
             _, mostly = max(self.runs, key=lambda pair: len(pair[0].strip()))
             self.nodes.append(
-                Node(mostly.node, mostly.inline_roles, text, min(linked, 1), mostly.annotated_main)
+                Node(mostly.node, mostly.inline_roles, text, linked, mostly.annotated_main)
             )
         self.runs.clear()
 

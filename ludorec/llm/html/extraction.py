@@ -25,9 +25,10 @@ def extract_main_text(pages: DataFrame, model: Forest) -> DataFrame:
     """Add ``text``: the article in the whole of ``html``, one block to a line.
 
     Character references are decoded, and white space and line breaks inside a block become one
-    blank. Scripts, styles, controls and hidden elements are never text. Null html, or a page without
-    an article, gives the empty string; a node with a score of exactly 0 is left out. Each row is read
-    alone, so repeats and other columns stay as they are, but a column named ``text`` is replaced.
+    blank. Scripts, styles, controls and hidden elements are never text. Null html, or a page
+    without an article, gives the empty string; a node with a score of exactly 0 is left out. Each
+    row is read alone, so repeats and other columns stay as they are, but a column named ``text`` is
+    replaced.
     """
     extract = text.text_function(pages.sparkSession, partial(_main_texts, model=model), "STRING")
     return pages.withColumn("text", extract("html"))
@@ -51,8 +52,8 @@ def default_extractor() -> Forest:
 def decode(parents: Sequence[int], is_text: Sequence[bool], scores: Sequence[float]) -> list[bool]:
     """The consistent choice of nodes with the highest total score. Parents precede their children.
 
-    A node is chosen only with its parent, and an element only with at least one child. Going up, each
-    node learns the most that its subtree can add; going down, the choices follow from that.
+    A node is chosen only with its parent, and an element only with at least one child. Going up,
+    each node learns the most that its subtree can add; going down, the choices follow from that.
     """
     gains, best_child = list(scores), [None] * len(parents)
     best_gain = [0.0 if leaf else -math.inf for leaf in is_text]

@@ -20,7 +20,7 @@ Feature = tuple[np.ndarray, int]
 
 
 class Trees:
-    """The nodes of several pages as arrays. A node's subtree is the range from it to its ``end``."""
+    """The nodes of several pages as arrays. A subtree runs from its node to its ``end``."""
 
     def __init__(self, pages: Sequence[list[Node]]):
         parents, roles, self.texts, linked, main = zip(*chain.from_iterable(pages))
@@ -64,7 +64,7 @@ class Trees:
 
 
 def node_features(trees: Trees) -> tuple[np.ndarray, list[int]]:
-    """A row per node, and per column whether it speaks for main text (1), against it (-1) or neither."""
+    """A row per node, and whether each column speaks for main text (1) or against it (-1)."""
     columns, directions = zip(*_describe(trees))
     return np.array(columns, np.float32).T, list(directions)
 
@@ -72,7 +72,7 @@ def node_features(trees: Trees) -> tuple[np.ndarray, list[int]]:
 def _describe(trees: Trees) -> list[Feature]:
     parent, root, is_text = trees.parent, trees.root, trees.chars > 0
     own_plain = trees.chars - trees.link_chars
-    chars, plain, n_blocks = trees.within(trees.chars), trees.within(own_plain), trees.within(is_text)
+    chars, plain, n_blocks = map(trees.within, (trees.chars, own_plain, is_text))
     link_density = 1 - _ratio(plain, chars)
     page_share = _ratio(plain, plain[root])
     n_titles = trees.within(trees.has(Role.TITLE))
@@ -118,12 +118,14 @@ def _describe(trees: Trees) -> list[Feature]:
 
 
 def _surroundings(trees: Trees, page_share: np.ndarray, has_title: np.ndarray) -> list[Feature]:
-    """Which roles the ancestors have. One around the title is likely a wrapper, whatever it says."""
+    """Which roles the ancestors have. One around the title is a wrapper, whatever it says."""
     root, features = trees.root, []
     for role, direction in ((Role.CLUTTER, -1), (Role.FORM, -1), (Role.HEADER, -1)):
         holder = trees.nearest(trees.has(role) & ~has_title)
         features += [(holder != root, direction), (1 - page_share[holder], direction)]
     features.append((trees.nearest(trees.has(Role.HEADER)) != root, -1))
+    # Where a site marks its clutter, the lack of a mark says more.
+    features.append((trees.within(trees.has(Role.CLUTTER) & ~has_title)[root] > 0, 0))
     for role in (Role.ARTICLE, Role.CONTENT):
         holder = trees.nearest(trees.has(role))
         elsewhere = (trees.within(trees.has(role))[root] > 0) & (trees.within(trees.has(role)) == 0)

@@ -1,17 +1,21 @@
-"""Annotated practice pages in the layouts that sites commonly have, for lack of annotated real ones.
+"""Annotated practice pages in the layouts that sites commonly have, for lack of real ones.
 
 The words are made up: the features see lengths, links, punctuation and structure, not meaning.
 """
 
+from collections.abc import Callable
 from random import Random
 
 from ludorec.llm.html.dom import ANNOTATION
 
 MAIN, NOT_MAIN = f' {ANNOTATION}="1"', f' {ANNOTATION}="0"'
+WORDS = ("a", "of", "word", "longer", "altogether")
+
+Maker = Callable[[], str]
 
 
 class PracticePage:
-    """One random page. Its site marks parts by semantic tags, by class names, both, or not at all."""
+    """One random page. Its site marks parts by semantic tags, class names, both or neither."""
 
     def __init__(self, seed: int):
         self.random = Random(seed)
@@ -19,6 +23,10 @@ class PracticePage:
             [(1.0, 1.0), (1.0, 0.5), (0.0, 1.0), (0.5, 0.7), (0.0, 0.0)], [3, 2, 3, 1, 3]
         )[0]
         self.paragraph_tag = self.random.choices(["p", "div"], [6, 1])[0]
+        # Some articles are in short lines, lack full stops, or are about what notices are about.
+        self.short_rate = self.random.choice([0.05, 0.2, 0.3, 0.8])
+        self.stop_rate = self.random.choice([0.95, 0.95, 0.8, 0.1])
+        self.topic_rate = self.random.choice([0.0, 0.03, 0.1, 0.7])
 
     def html(self) -> str:
         """The page, with its article annotated."""
@@ -32,8 +40,10 @@ class PracticePage:
         if self._chance(0.1):
             middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
         elif self._chance(0.4):
-            middle = self._part("div", self.random.choice(["row", "content", "with-sidebar"]), middle)
-        top = self._some(0.3, self._notice, self._advert) + self._some(0.75, self._header, self._menu)
+            name = self.random.choice(["row", "content", "with-sidebar"])
+            middle = self._part("div", name, middle)
+        top = self._some(0.3, self._notice, self._advert)
+        top += self._some(0.75, self._header, self._menu)
         body = top + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice)
         wrapper = self.random.choices(["span", "div", "form"], [10, 9, 1])[0]
         theme = self.random.choice(["", "", "", "", "single-post", "has-sidebar"])
@@ -50,12 +60,12 @@ class PracticePage:
             blocks.append(self.random.choices(kinds, [24, 2 * variety, *3 * [variety]])[0]())
         if self._chance(0.15):
             cut = self.random.randrange(len(blocks))
-            blocks = [self._part("section", "", "".join(run)) for run in (blocks[:cut], blocks[cut:])]
+            blocks = [self._part("section", "", "".join(it)) for it in (blocks[:cut], blocks[cut:])]
         body = "".join(blocks)
         if self._chance(0.35):
             body = self._part("div", "entry-content", body)
         level = self.random.choices([1, 2], [9, 1])[0]
-        title = f"<h{level}{MAIN}>{self._words(1, 14)}</h{level}>" * self._chance(0.93)
+        title = f"<h{level}{MAIN}>{self._prose(1, 14)}</h{level}>" * self._chance(0.93)
         if self._chance(0.15):
             title = self._part("header", "entry-header", title)
         after = self._some(0.12, self._sharing, self._comments, self._footer)
@@ -66,7 +76,7 @@ class PracticePage:
         return self._part("article", name, title + body)
 
     def _paragraph(self) -> str:
-        parts = [self._prose(1, 8) if self._chance(0.2) else self._prose(8, 90)]
+        parts = [self._prose(1, 6) if self._chance(self.short_rate) else self._prose(7, 90)]
         if self._chance(0.25):
             parts += [self._link(1, 6), self._prose(1, 25)]
         return f"<{self.paragraph_tag}>{' '.join(parts)}</{self.paragraph_tag}>"
@@ -114,7 +124,8 @@ class PracticePage:
             return self._part(self.random.choice(["div", "article"]), "", body)
 
         body = self._links(3, 9) if self._chance(0.6) else self._repeat(2, 4, teaser)
-        return self._part(self.random.choice(["div", "aside"]), "related", self._subheading() + body)
+        tag = self.random.choice(["div", "aside"])
+        return self._part(tag, "related", self._subheading() + body)
 
     def _sidebar(self) -> str:
         about = self._repeat(1, 3, lambda: f"<p>{self._prose(8, 70)}</p>") * self._chance(0.6)
@@ -157,17 +168,16 @@ class PracticePage:
         return f"{word} " * self._chance(0.4)
 
     def _prose(self, fewest: int, most: int) -> str:
-        topic = "privacy " * self._chance(0.04)
-        return topic + self._words(fewest, most) + "." * self._chance(0.85)
+        topic = "privacy " * self._chance(self.topic_rate)
+        return topic + self._words(fewest, most) + "." * self._chance(self.stop_rate)
 
     def _words(self, fewest: int, most: int) -> str:
-        return " ".join(self.random.choices(["a", "of", "word", "longer", "altogether"],
-                                            k=self.random.randint(fewest, most)))
+        return " ".join(self.random.choices(WORDS, k=self.random.randint(fewest, most)))
 
-    def _repeat(self, fewest: int, most: int, make) -> str:
+    def _repeat(self, fewest: int, most: int, make: Maker) -> str:
         return "".join(make() for _ in range(self.random.randint(fewest, most)))
 
-    def _some(self, chance: float, *makers) -> str:
+    def _some(self, chance: float, *makers: Maker) -> str:
         in_any_order = self.random.sample(makers, len(makers))
         return "".join(make() for make in in_any_order if self._chance(chance))
 
