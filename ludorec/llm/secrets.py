@@ -61,7 +61,7 @@ ALLOWED = (
     r"(?i)example|placeholder|changeme|dummy|redacted|xxxxx",  # placeholders
     r"(?i)0123456789|1234567890|abcdefgh|qwertyuiop",  # alphabets and keyboard rows
     r"^([^a-z0-9]*+|[^A-Z0-9]*+)$",  # letters of one case
-    r"^(?:[A-Z]{0,5}+[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{2}|$)|[/_+-])*+\d{0,4}$",  # identifiers
+    r"^(?:[A-Z]{0,5}+[a-z]{3,}+|[A-Z][a-z]{1,2}(?=[A-Z][a-z]{2}|$)|[/_+-])*+\d{0,4}$",  # names
     r"^(?:(?:[A-Z]?[a-z]*+\d{0,4}+|[A-Z]++\d{0,4}+|\d++)(?:[/_+-]|$))*+$",  # paths and slugs
 )
 
@@ -125,8 +125,9 @@ def redact_secrets(
 def peak_entropy(candidate: Column, window: int) -> Column:
     """The highest entropy in bits of any window of an ASCII string that is at least one long.
 
-    The entropy is ``log2(window) - mass / window``, where the mass is the sum of ``n * log2(n)`` over
-    the counts. The counts are the characters of a string, which is cheap to change in one place.
+    The entropy is ``log2(window) - mass / window``, where the mass is the sum of ``n * log2(n)``
+    over the counts. The counts are the characters of a string, which is cheap to change in one
+    place.
     """
     masses = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
     mass_of = F.array(*map(F.lit, masses))
@@ -145,7 +146,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     def slide(codes: Column) -> Column:
         def step(old: Column, index: Column) -> Column:
             left = F.when(index >= window, counted(old, codes[index - window], -1, F.lit(False)))
-            return let(left.otherwise(old), lambda it: counted(it, codes[index], 1, index >= window - 1))
+            is_full = index >= window - 1
+            return let(left.otherwise(old), lambda rest: counted(rest, codes[index], 1, is_full))
 
         empty = state(F.repeat(F.char(F.lit(0)), 127), F.lit(0.0), F.lit(masses[-1]))
         return F.aggregate(F.sequence(F.lit(0), F.array_size(codes) - 1), empty, step)["least"]
