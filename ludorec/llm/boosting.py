@@ -28,7 +28,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """By tree and node: the ``features`` and ``thresholds`` of splits, and the ``leaves``' values."""
+    """By tree and node: the splits' ``features`` and ``thresholds``, and the ``leaves``."""
 
     prior: float
     features: np.ndarray
@@ -89,7 +89,7 @@ def fit_forest(
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
-    """Upper edges midway between values, at quantiles and at the widest gaps; the last is infinite."""
+    """Upper edges between values, at quantiles and at the widest gaps; the last is infinite."""
     values, counts = np.unique(column, return_counts=True)
     cuts = np.arange(len(values) - 1)
     if len(values) > N_BINS:

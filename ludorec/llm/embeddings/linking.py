@@ -1,10 +1,9 @@
-"""Every vector lies in one cell and visits the nearest ones, where it meets those that lie there."""
+"""Every vector lies in one cell and visits the nearest ones, where it meets their residents."""
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +46,13 @@ class Search:
 
 
 def link_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
-    """Per row of ``vec_id``, ``embedding`` and ``label``: ``n_links``, ``component_id`` and ``kept``.
+    """Per row: ``vec_id``, its ``embedding``'s ``n_links``, ``component_id`` and ``kept``.
 
-    Only vectors of equal label and length are compared, by cosine in double precision. The component
-    is the least id that links reach, and that row is kept. Copies are searched once, and count as
-    links, as do repeated rows. A row links with nothing if its id, label or vector is null, or if
-    the vector is zero or has a null or non-finite element. Other columns are ignored, and an empty
-    table gives an empty result.
+    Only vectors of equal ``label`` and length are compared, by cosine in double precision. The
+    component is the least id that links reach, and that row is kept. Copies are searched once, and
+    count as links, as do repeated rows. A row links with nothing if its id, label or vector is
+    null, or if the vector is zero or has a null or non-finite element. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     vector = F.col("embedding")
     usable = (
@@ -145,7 +144,8 @@ def _sample(distinct: DataFrame, n_vectors: int, size: int) -> np.ndarray:
     """Up to ``size`` unit vectors of the commonest length, in random order."""
     drawn = distinct.select("embedding", uniform(0, "node").alias("draw"))
     likely = drawn.where(F.col("draw") < (2 * size + 50) / n_vectors)
-    return max((units for _, units in _by_width(likely.sort("draw").limit(size).toArrow())), key=len)
+    sample = likely.sort("draw").limit(size).toArrow()
+    return max((units for _, units in _by_width(sample)), key=len)
 
 
 def _visits_needed(
@@ -201,7 +201,7 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare a tile's visitors with its residents. Of two that visit each other, the lesser counts."""
+    """Compare visitors with residents. Of two mutual visits, that of the lesser id counts."""
     resides = tile["cells"].is_valid()
     residents, visitors = tile.filter(resides), tile.filter(pc.invert(resides))
     nodes = counts = members = parents = np.empty(0, np.int64)

@@ -47,7 +47,9 @@ _RESULT = pa.struct(
         "languages": pa.list_(pa.struct({"lang": pa.string(), "share": pa.float64()})),
     }
 )
-_RESULT_SCHEMA = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang STRING, share DOUBLE>>"
+_RESULT_SCHEMA = (
+    "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang STRING, share DOUBLE>>"
+)
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 2_000) -> Langua
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language``, a struct of ``lang_pred``, ``score`` and ``languages``, from all of ``text``.
+    """Add ``language``: the whole ``text``'s ``lang_pred``, ``score`` and ``languages``.
 
     ``languages`` lists the chosen set with its shares, largest first; a tie goes to the first name.
     The score is the main language's share times the confidence in it, and 0 if only the background
@@ -103,8 +105,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows, unchanged, whose main language is a learned one with at least this score."""
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), model)
-    accepted = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= min_score)
-    return judged.where(accepted).select("row.*")
+    determined = judged.where(F.col("language.lang_pred") != UNDETERMINED)
+    return determined.where(F.col("language.score") >= min_score).select("row.*")
 
 
 def infer_mixtures(evidence: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
@@ -209,4 +211,5 @@ def _count_ngrams(batches: Batches) -> Batches:
         if (codes := _letter_codes(utf8)).any()
     )
     for block in text.in_groups(docs, 1 << 22):
-        yield pa.record_batch([*np.unique(np.concatenate(block), return_counts=True)], ["cell", "n"])
+        cells, counts = np.unique(np.concatenate(block), return_counts=True)
+        yield pa.record_batch({"cell": cells, "n": counts})

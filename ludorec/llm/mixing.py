@@ -1,9 +1,9 @@
 """Interleaving sources so that every prefix of the stream has their target weights.
 
-This is proportionate-fair (Pfair) scheduling (Baruah et al., 1996). Block ``k``, from 0, of a source
-with weight ``w`` is released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Each
-slot goes to the released block with the earliest deadline. No deadline is then missed, so after any
-``t`` slots a source is less than one block away from ``w * t``.
+This is proportionate-fair (Pfair) scheduling (Baruah et al., 1996). Block ``k``, from 0, of a
+source with weight ``w`` is released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) /
+w)``. Each slot goes to the released block with the earliest deadline. No deadline is then missed,
+so after any ``t`` slots a source is less than one block away from ``w * t``.
 
 Weights are whole shares of a period, after which the schedule repeats. Only one period is laid out
 in advance; Spark numbers each source's rows and derives every block's slot from that table.
@@ -36,9 +36,9 @@ _TABLE = "name STRUCT<source STRING>, turn BIGINT, turn_slot BIGINT"
 class Mixture:
     """What to mix.
 
-    ``weights`` are relative numbers of rows by source; a source without one is left out. If none are
-    given, a source above the mean size counts as ``mean * (size / mean) ** damping``, and the others
-    in full. To weigh by tokens instead, mix rows of equal length, such as packed sequences.
+    ``weights`` are relative numbers of rows by source; a source without one is left out. If none
+    are given, a source above the mean size counts as ``mean * (size / mean) ** damping``, and the
+    others in full. To weigh by tokens instead, mix rows of equal length, such as packed sequences.
     """
 
     weights: Mapping[Source, float] | None = None
@@ -66,10 +66,10 @@ class Mixture:
 def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The place in the stream of each distinct ``doc_id`` and ``source``.
 
-    A source's rows are shuffled by the seed and cut into blocks. A row gets its source's ``weight``,
-    its ``block`` with ``release``, ``deadline`` and ``slot``, a ``position`` to sort by, and
-    ``selected``: whether it comes before the first slot that a source has no block left for, where
-    the weights stop holding. Nothing is repeated to fill up.
+    A source's rows are shuffled by the seed and cut into blocks. A row gets its source's
+    ``weight``, its ``block`` with ``release``, ``deadline`` and ``slot``, a ``position`` to sort
+    by, and ``selected``: whether it comes before the first slot that a source has no block left
+    for, where the weights stop holding. Nothing is repeated to fill up.
 
     Null is a source like any other, and an id like any other. Equal deadlines go to the first name.
     Repeated rows share one place. Rows of a source without weight are unselected and have no slot,

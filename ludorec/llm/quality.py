@@ -1,4 +1,4 @@
-"""Telling prose from junk: two fixed rules, then boosted trees over statistics of the whole text."""
+"""Telling prose from junk: two fixed rules, then boosted trees over statistics of the text."""
 
 import re
 import string
@@ -37,7 +37,7 @@ class Statistics(NamedTuple):
 
 
 class Feature(NamedTuple):
-    """A count, or its ratio to another. Direction -1 says that more of it never raises the score."""
+    """A count, or its ratio to another. With direction -1, more of it never raises the score."""
 
     count: str
     per: str | None
@@ -109,12 +109,13 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     """Add ``verdict``: a struct of the ``Statistics``, ``base_failed``, ``score`` and ``kept``.
 
     A text fails the base rules with under 50 words, or with over half of them in three-word windows
-    that repeat. Any other is kept if its score reaches ``min_score``, a tie included. A null or empty
-    text has counts of 0 and fails. Each row is judged alone, so repeats and other columns stay as
-    they are, but for a column named ``verdict``, which is replaced.
+    that repeat. Any other is kept if its score reaches ``min_score``, a tie included. A null or
+    empty text has counts of 0 and fails. Each row is judged alone, so repeats and other columns
+    stay as they are, but for a column named ``verdict``, which is replaced.
     """
     judge = partial(_verdicts, model=model, min_score=min_score)
-    return docs.withColumn("verdict", text.text_function(docs.sparkSession, judge, _VERDICT)("text"))
+    verdict_on = text.text_function(docs.sparkSession, judge, _VERDICT)
+    return docs.withColumn("verdict", verdict_on("text"))
 
 
 def statistics_of(utf8: bytes) -> Statistics:

@@ -28,7 +28,9 @@ def utf8_values(texts: pa.Array) -> Iterator[bytes]:
     return (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
 
 
-def in_groups[T](items: Iterable[T], limit: int, size: Callable[[T], int] = len) -> Iterator[list[T]]:
+def in_groups[T](
+    items: Iterable[T], limit: int, size: Callable[[T], int] = len
+) -> Iterator[list[T]]:
     """Consecutive items in non-empty lists, each closed once its total size reaches the limit."""
     group, total = [], 0
     for item in items:
