@@ -40,6 +40,29 @@ class Problems(NamedTuple):
     stacks: list[Stack]
 
 
+class SharedProblems(NamedTuple):
+    """Problems of which each user takes some kinds of pairs.
+
+    ``marks`` has for each stack its cells' kind and sum of squares.
+    """
+
+    whole: Problems
+    marks: list[tuple[np.ndarray, np.ndarray]]
+
+    def only(self, wanted: np.ndarray) -> Problems:
+        """The problems in which all pairs are weightless but those of the wanted kinds."""
+        if wanted.all():
+            return self.whole
+        counts, squares = np.zeros((2, len(self.whole.counts)))
+        stacks = []
+        for stack, (kinds, cell_squares) in zip(self.whole.stacks, self.marks):
+            kept = wanted.take(kinds)
+            stacks.append(stack._replace(weight=stack.weight * kept, total=stack.total * kept))
+            counts[stack.members] = stacks[-1].weight.sum(axis=1)
+            squares[stack.members] = (cell_squares * kept).sum(axis=1)
+        return Problems(counts, squares, stacks)
+
+
 class Penalty(NamedTuple):
     """How one model weighs its sums.
 
@@ -69,22 +92,29 @@ def group_pairs(
     squares: np.ndarray,
 ) -> Problems:
     """Arrange pairs by their owner, numbered from 0. Pairs of weight 0 only make it known."""
-    kept = np.flatnonzero(weight)
-    kept = kept[np.argsort(owners[kept], kind="stable")]
-    lengths = np.bincount(owners[kept], minlength=owners.max() + 1)
-    starts = np.cumsum(lengths) - lengths
-    # Long problems are padded by up to a quarter with a weightless pair, to keep the stacks few.
-    step = np.where(lengths > 16, 1 << (np.frexp(lengths)[1] - 3).clip(0), 1)
-    widths = -(-lengths // step) * step
-    cells = [_narrowed(np.append(values[kept], 0)) for values in (fixed_rows, weight, total)]
-    stacks = []
-    for width in np.unique(widths):
-        members, places = np.flatnonzero(widths == width), np.arange(width)
-        pairs = np.where(places < lengths[members, None], starts[members, None] + places, -1)
-        stacks.append(Stack(_narrowed(members), *(values[pairs] for values in cells)))
+    stacks = [Stack(*stack) for stack in _stacked(owners, weight, [fixed_rows, weight, total])]
     return Problems(np.bincount(owners, weight), np.bincount(owners, squares), stacks)
 
 
+def share_pairs(
+    owners: np.ndarray,
+    fixed_rows: np.ndarray,
+    weight: np.ndarray,
+    total: np.ndarray,
+    squares: np.ndarray,
+    kinds: np.ndarray | None,
+) -> SharedProblems:
+    """Like ``group_pairs``, for pairs of numbered kinds; none if every user takes all pairs."""
+    whole = group_pairs(owners, fixed_rows, weight, total, squares)
+    if kinds is None:
+        return SharedProblems(whole, [])
+    marks = [stack[1:] for stack in _stacked(owners, weight, [kinds, squares])]
+    if np.array_equal(squares, total):
+        # So it is for 0/1 ratings, and an array that is used twice is stored once.
+        marks = [(own, stack.total) for (own, _), stack in zip(marks, whole.stacks)]
+    return SharedProblems(whole, marks)
+
+
 def sums_width(rank: int) -> int:
     """The length of a row of sums."""
     return 2 + rank * (rank + 3) // 2
@@ -146,6 +176,24 @@ def squared_errors(problems: Problems, fixed: np.ndarray, vectors: np.ndarray) -
     return np.maximum(errors, 0.0)
 
 
+def _stacked(
+    owners: np.ndarray, weight: np.ndarray, columns: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each stack's members, and every column of the pairs as a matrix with a row per member."""
+    kept = np.flatnonzero(weight)
+    kept = kept[np.argsort(owners[kept], kind="stable")]
+    lengths = np.bincount(owners[kept], minlength=owners.max() + 1)
+    starts = np.cumsum(lengths) - lengths
+    # Long problems are padded by up to a quarter with a weightless pair, to keep the stacks few.
+    step = np.where(lengths > 16, 1 << (np.frexp(lengths)[1] - 3).clip(0), 1)
+    widths = -(-lengths // step) * step
+    cells = [_narrowed(np.append(values[kept], 0)) for values in columns]
+    for width in np.unique(widths):
+        members, places = np.flatnonzero(widths == width), np.arange(width)
+        pairs = np.where(places < lengths[members, None], starts[members, None] + places, -1)
+        yield _narrowed(members), *(values[pairs] for values in cells)
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     """Small whole numbers in the narrowest type that holds them, which shrinks cached blocks."""
     if values.max() < 2**32 and np.array_equal(values, np.abs(np.floor(values))):

@@ -7,6 +7,15 @@ several models share each pass over the data.
 """
 
 from ludorec.operators.als.params import AlsParams, explicit_penalties, stored_params
+from ludorec.operators.als.sets import RatingsByPlayer
 from ludorec.operators.als.training import Progress, Training, fit
 
-__all__ = ["AlsParams", "Progress", "Training", "explicit_penalties", "fit", "stored_params"]
+__all__ = [
+    "AlsParams",
+    "Progress",
+    "RatingsByPlayer",
+    "Training",
+    "explicit_penalties",
+    "fit",
+    "stored_params",
+]

@@ -7,7 +7,8 @@ and a player has at most one pair per game.
 """
 
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cache, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ludorec.functions import ridge
-from ludorec.functions.batches import Batches, by_trial, split_runs, to_lists, to_matrix
-from ludorec.operators.als.blocks import Block, pack, unpack
+from ludorec.functions.batches import Batches, by_trial, to_lists, to_matrix
+from ludorec.operators.als.blocks import Block, Pairs, unpack
 from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
-from ludorec.operators.least_squares import SUMS_SCHEMA, add_sums, sums_batch
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
 from ludorec.runtime.shipping import map_batches
@@ -30,6 +30,10 @@ GAMES_SCHEMA = "trial_id BIGINT, game_id BIGINT, n_ratings BIGINT, features ARRA
 PLAYERS_SCHEMA = (
     "trial_id BIGINT, pub_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE"
 )
+# Sums travel as bytes, which the JVM need not look into, in stretches of neighbouring slots.
+SHARES_SCHEMA = "trial_id BIGINT, stretch BIGINT, slots BINARY, sums BINARY"
+STRETCH = ["trial_id", "stretch"]
+STRETCH_BYTES = 1 << 18
 
 
 class GameSide(NamedTuple):
@@ -41,8 +45,18 @@ class GameSide(NamedTuple):
     penalty: ridge.Penalty
 
 
+class Solved(NamedTuple):
+    """A block's player vectors in one trial, and the catalogue slots of the block's games."""
+
+    trial_id: int
+    block: Block
+    pairs: Pairs
+    slots: np.ndarray
+    players: np.ndarray
+
+
 class BlockSolver:
-    """Holds the game vectors of all trials and the cached blocks of their training sets."""
+    """Holds the game vectors of some trials, and iterates over their training blocks."""
 
     @staticmethod
     def can_hold(sets: TrainingSets, trials: Mapping[int, AlsParams]) -> bool:
@@ -53,28 +67,26 @@ class BlockSolver:
         fits_broadcast = vector_bytes <= settings.broadcast_bytes(sets.spark)
         return fits_broadcast and sums_bytes <= settings.collect_bytes(sets.spark)
 
-    def __init__(self, sets: TrainingSets, games: DataFrame):
-        self._spark, self._set_of = sets.spark, sets.of_trial
-        self._n_tasks = settings.iteration_tasks(sets.spark, sum(sets.work))
+    def __init__(self, sets: TrainingSets, blocks: DataFrame, games: DataFrame):
+        self._spark, self._set_of, self._blocks = sets.spark, sets.of_trial, blocks
+        self._n_tasks = blocks.rdd.getNumPartitions()
         self._ids, self._vectors, self._counts = {}, {}, {}
         for trial_id, part in by_trial(games.toArrow(), "game_id"):
             self._ids[trial_id] = part["game_id"].to_numpy()
             self._vectors[trial_id] = to_matrix(part["features"])
-        self._blocks = checkpoint(pack(sets, self._n_tasks)).persist()
 
     def iterate(self, trials: Mapping[int, AlsParams]) -> dict[int, Loss]:
         """Solve the players and then the games of the given trials, in one pass."""
         sides = self._game_sides(trials)
         totals = {trial_id: _zero_sums(side) for trial_id, side in sides.items()}
         shared = self._spark.sparkContext.broadcast(sides)
-        shares = map_batches(self._blocks, partial(_sum_games, sides=shared), SUMS_SCHEMA)
+        shares = map_batches(self._blocks, partial(_sum_games, sides=shared), SHARES_SCHEMA)
         task_bytes = sum(sums.nbytes for sums in totals.values())
         if self._n_tasks * task_bytes > settings.collect_bytes(self._spark):
-            shares = add_sums(shares)
-        for batch in shares.toArrow().to_batches():
-            for share in split_runs(batch, "trial_id"):
-                sums = totals[share["trial_id"][0].as_py()]
-                sums[share["id"].to_numpy()] += to_matrix(share["sums"])
+            stretches = shares.repartition(*STRETCH).sortWithinPartitions(*STRETCH)
+            shares = map_batches(stretches, _add_shares, SHARES_SCHEMA)
+        for (trial_id, _), slots, sums in _read_shares(shares.toArrow().to_batches()):
+            totals[trial_id][slots] += sums
         shared.destroy()
         return {
             trial_id: self._solve_games(trial_id, trials[trial_id], sums)
@@ -97,10 +109,6 @@ class BlockSolver:
         )
         return literal_table(self._spark, rows, GAMES_SCHEMA)
 
-    def close(self) -> None:
-        """Release the cached blocks."""
-        self._blocks.unpersist()
-
     def _game_sides(self, trials: Mapping[int, AlsParams]) -> dict[int, GameSide]:
         sides = {}
         for trial_id, vectors in self._vectors.items():
@@ -123,40 +131,71 @@ def _zero_sums(side: GameSide) -> np.ndarray:
     return np.zeros((n_games + 1, ridge.sums_width(rank)))
 
 
-def _solve_players(
-    blocks: Batches, sides: Mapping[int, GameSide]
-) -> Iterator[tuple[int, Block, np.ndarray, np.ndarray]]:
-    """For each block and each trial on its training set: its games' slots and players' vectors."""
+def _solve_players(blocks: Batches, sides: Mapping[int, GameSide]) -> Iterator[Solved]:
+    """The players of each block, for each trial whose training set has a part in it."""
     for block in unpack(blocks):
+        of_set = cache(block.of_set)
         for trial_id, side in sides.items():
-            if side.set_id == block.set_id:
-                slots = np.searchsorted(side.game_ids, block.game_ids)
-                players = ridge.solve_problems(block.by_player, side.vectors[slots], side.penalty)
-                yield trial_id, block, slots, players
+            if block.sets >> side.set_id & 1:
+                # A game that only other sets have is weightless here, so any vector will do.
+                slots = np.searchsorted(side.game_ids[:-1], block.game_ids)
+                pairs, games = of_set(side.set_id), side.vectors[slots]
+                players = ridge.solve_problems(pairs.by_player, games, side.penalty)
+                yield Solved(trial_id, block, pairs, slots, players)
 
 
 def _sum_games(blocks: Batches, sides: Broadcast) -> Batches:
-    """A task's share of each trial's sums, with the catalogue slot as ``id``."""
+    """A task's share of each trial's sums."""
     totals = {}
-    for trial_id, block, slots, players in _solve_players(blocks, sides.value):
+    for trial_id, _, pairs, slots, players in _solve_players(blocks, sides.value):
         if trial_id not in totals:
             totals[trial_id] = _zero_sums(sides.value[trial_id])
-        ridge.sum_up(block.by_game, players, totals[trial_id], slots)
+        # Weightless games add their zeros to the last row, not to the slot they have borrowed.
+        rows = np.where(pairs.by_game.counts > 0, slots, -1)
+        ridge.sum_up(pairs.by_game, players, totals[trial_id], rows)
         totals[trial_id][-1] += ridge.gram_sums(players)
     for trial_id, sums in totals.items():
         slots = np.append(np.flatnonzero(sums[:, 0]), len(sums) - 1)
-        yield sums_batch(trial_id, slots, sums[slots])
+        stretches = slots // (STRETCH_BYTES // sums[0].nbytes + 1)
+        for stretch in np.unique(stretches):
+            part = slots[stretches == stretch]
+            yield _share((trial_id, stretch), part, sums[part])
+
+
+def _add_shares(shares: Batches) -> Batches:
+    for key, group in groupby(_read_shares(shares), lambda share: share[0]):
+        _, slots, sums = next(group)
+        for _, more_slots, more_sums in group:
+            both = np.union1d(slots, more_slots)
+            added = np.zeros((len(both), sums.shape[1]))
+            added[np.searchsorted(both, slots)] = sums
+            added[np.searchsorted(both, more_slots)] += more_sums
+            slots, sums = both, added
+        yield _share(key, slots, sums)
+
+
+def _share(key: tuple[int, int], slots: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    values = [*key, slots.astype(np.int64).tobytes(), sums.tobytes()]
+    return pa.record_batch([[value] for value in values], [*STRETCH, "slots", "sums"])
+
+
+def _read_shares(shares: Batches) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:
+    for batch in shares:
+        for trial_id, stretch, slots, sums in zip(*batch.columns):
+            slots = np.frombuffer(slots.as_buffer(), np.int64)
+            sums = np.frombuffer(sums.as_buffer()).reshape(len(slots), -1)
+            yield (trial_id.as_py(), stretch.as_py()), slots, sums
 
 
 def _list_players(blocks: Batches, sides: Broadcast) -> Batches:
-    for trial_id, block, slots, players in _solve_players(blocks, sides.value):
+    for trial_id, block, pairs, slots, players in _solve_players(blocks, sides.value):
         games = sides.value[trial_id].vectors[slots]
         yield pa.record_batch(
             {
                 "trial_id": np.full(len(players), trial_id),
                 "pub_id": block.pub_ids,
-                "n_ratings": block.by_player.counts.astype(np.int64),
+                "n_ratings": pairs.by_player.counts.astype(np.int64),
                 "features": to_lists(players),
-                "squared_error": ridge.squared_errors(block.by_player, games, players),
+                "squared_error": ridge.squared_errors(pairs.by_player, games, players),
             }
-        )
+        ).filter(pairs.knows)

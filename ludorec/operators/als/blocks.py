@@ -1,6 +1,7 @@
 """Training sets as blocks: compact arrays that hold all pairs of some players, one block per row.
 
 Packing happens once, so an iteration moves a few large values into Python instead of every pair.
+Sets that overlap share their blocks: a pair is stored once, with a note of the sets that have it.
 """
 
 import pickle
@@ -11,34 +12,51 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, gather, run_starts
 from ludorec.operators.als.sets import TrainingSets
+from ludorec.operators.joins import union_all
 from ludorec.operators.least_squares import TOTALS
 from ludorec.runtime import settings
 from ludorec.runtime.shipping import map_batches
 
+# A set shares a block only if it has this share of its pairs, since it computes on all of them.
+LEAST_OVERLAP = 0.7
+
+
+class Pairs(NamedTuple):
+    """One set's pairs in a block, arranged by player and by game, and the players it ``knows``."""
+
+    knows: np.ndarray
+    by_player: ridge.Problems
+    by_game: ridge.Problems
+
 
 class Block(NamedTuple):
-    """The pairs of some players in one training set, arranged by player and by game."""
+    """The pairs of some players in the training sets whose bits are in ``sets``.
 
-    set_id: int
+    Each pair and player has a *kind*, and ``kinds`` gives the bits of the sets that have it.
+    """
+
+    sets: int
+    kinds: np.ndarray
     pub_ids: np.ndarray
     game_ids: np.ndarray
-    by_player: ridge.Problems
-    by_game: ridge.Problems
+    player_kinds: np.ndarray
+    by_player: ridge.SharedProblems
+    by_game: ridge.SharedProblems
+
+    def of_set(self, set_id: int) -> Pairs:
+        """The block with every pair weightless that the set lacks."""
+        has = self.kinds >> set_id & 1 == 1
+        return Pairs(has[self.player_kinds], self.by_player.only(has), self.by_game.only(has))
 
 
-def pack(sets: TrainingSets, n_tasks: int) -> DataFrame:
-    """The blocks of all sets, in ``n_tasks`` partitions of about equal work."""
+def pack(sets: TrainingSets) -> DataFrame:
+    """The blocks of all sets."""
     task = partial(_pack, implicit=sets.implicit, block_rows=settings.chunk_rows(sets.spark))
-    by_player = sets.shared_pairs().repartition(n_tasks, "pub_id").sortWithinPartitions("pub_id")
-    blocks = map_batches(by_player, task, "set_id INT, block BINARY")
-    if np.count_nonzero(sets.work) > 1:
-        blocks = _keep_sets_apart(blocks, np.divide(sets.work, sum(sets.work)), n_tasks)
-    return blocks.select("block")
+    return union_all(map_batches(pairs, task, "block BINARY") for pairs in sets.pairs_by_player())
 
 
 def unpack(packed: Batches) -> Iterator[Block]:
@@ -48,23 +66,14 @@ def unpack(packed: Batches) -> Iterator[Block]:
             yield pickle.loads(value.as_buffer())
 
 
-def _keep_sets_apart(blocks: DataFrame, shares: np.ndarray, n_tasks: int) -> DataFrame:
-    """Give each set its share of the tasks, so that a task returns sums for few trials."""
-    first_tasks = n_tasks * (np.cumsum(shares) - shares)
-    first, share = (F.get(F.lit(values.tolist()), "set_id") for values in (first_tasks, shares))
-    task = F.floor(first + share * (F.spark_partition_id() + 0.5)).cast("int")
-    return blocks.withColumn("task", task).repartitionById(n_tasks, "task")
-
-
 def _pack(pairs: Batches, implicit: Sequence[bool], block_rows: int) -> Batches:
-    """One block per training set for each stretch of players."""
+    """One block per group of overlapping sets for each stretch of players."""
     for table in _whole_players(pairs, block_rows):
-        table = table.take(np.lexsort((table["game_id"].to_numpy(), table["pub_id"].to_numpy())))
-        for set_id, is_implicit in enumerate(implicit):
-            members = table.filter(table["sets"].to_numpy() & (1 << set_id) != 0)
-            if len(members):
-                block = pickle.dumps(_block(set_id, members, is_implicit))
-                yield pa.record_batch({"set_id": np.int32([set_id]), "block": [block]})
+        keys = [table[name].to_numpy() for name in ("sets", "game_id", "pub_id")]
+        table = table.take(np.lexsort(keys))
+        for sets, is_implicit in _overlapping(keys[0], implicit):
+            members = table.filter(table["sets"].to_numpy() & sets != 0)
+            yield pa.record_batch({"block": [pickle.dumps(_block(sets, members, is_implicit))]})
 
 
 def _whole_players(pairs: Batches, n_rows: int) -> Iterator[pa.Table]:
@@ -79,16 +88,46 @@ def _whole_players(pairs: Batches, n_rows: int) -> Iterator[pa.Table]:
     yield from held
 
 
-def _block(set_id: int, members: pa.Table, implicit: bool) -> Block:
-    """Arrange one set's sorted rows. A pair has several if its ratings differ in other sets."""
+def _overlapping(masks: np.ndarray, implicit: Sequence[bool]) -> Iterator[tuple[int, bool]]:
+    """Group the sets that have rows here, given each row's bits; yield each group's bits."""
+    masks, counts = np.unique(masks, return_counts=True)
+
+    def size(sets: int) -> int:
+        return counts[masks & sets != 0].sum()
+
+    left = sorted((size(1 << set_id), set_id) for set_id in range(len(implicit)))
+    while left:
+        (smallest, first), *others = left
+        sets, left = 1 << first, []
+        for other in others:
+            wider = sets | 1 << other[1]
+            if implicit[other[1]] == implicit[first] and smallest >= LEAST_OVERLAP * size(wider):
+                sets = wider
+            else:
+                left.append(other)
+        if smallest:
+            yield sets, implicit[first]
+
+
+def _block(sets: int, members: pa.Table, implicit: bool) -> Block:
+    """Arrange sorted rows. For explicit feedback, a pair stays divided by its ratings' sets."""
     pub_ids, game_ids = members["pub_id"].to_numpy(), members["game_id"].to_numpy()
-    pairs = run_starts(pub_ids, game_ids)
+    masks = members["sets"].to_numpy() & sets
     if implicit:
-        liked = np.logical_or.reduceat(members["liked"].to_numpy(), pairs)
-        totals = [liked.astype(np.float64)] * len(TOTALS)
+        pairs = run_starts(pub_ids, game_ids)
+        pair_masks = np.bitwise_or.reduceat(masks * members["liked"].to_numpy(), pairs)
+        totals = [(pair_masks != 0).astype(np.float64)] * len(TOTALS)
+        pair_masks[pair_masks == 0] = sets
     else:
+        pairs = run_starts(pub_ids, game_ids, masks)
+        pair_masks = masks[pairs]
         totals = [np.add.reduceat(members[name].to_numpy(), pairs) for name in TOTALS]
+    player_masks = np.bitwise_or.reduceat(masks, run_starts(pub_ids))
+    kinds, numbers = np.unique(np.concatenate([pair_masks, player_masks]), return_inverse=True)
+    pair_kinds = numbers[: len(pairs)] if np.any(kinds != sets) else None
+    player_kinds = numbers[len(pairs) :].astype(np.min_scalar_type(len(kinds)))
     pub_ids, players = np.unique(pub_ids[pairs], return_inverse=True)
     game_ids, games = np.unique(game_ids[pairs], return_inverse=True)
-    by_player = ridge.group_pairs(players, games, *totals)
-    return Block(set_id, pub_ids, game_ids, by_player, ridge.group_pairs(games, players, *totals))
+    by_player = ridge.share_pairs(players, games, *totals, pair_kinds)
+    by_game = ridge.share_pairs(games, players, *totals, pair_kinds)
+    return Block(sets, kinds, pub_ids, game_ids, player_kinds, by_player, by_game)

@@ -7,17 +7,21 @@ and all sets share the scans and shuffles that prepare them.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.operators.als.params import AlsParams
-from ludorec.operators.joins import union_all
-from ludorec.operators.least_squares import pair_totals, rating_totals
+from ludorec.operators.joins import hot_keys, union_all
+from ludorec.operators.least_squares import pair_totals, rating_totals, single_totals
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
 
 # One bit of a BIGINT for each set.
 MAX_SETS = 63
+# The trials of a sweep that run together cost about as much as so many fits of rank 10.
+USUAL_WAVE_WORK = 8
 
 
 def first_alike(rows: DataFrame, conditions: Sequence[Column]) -> list[int]:
@@ -29,18 +33,43 @@ def first_alike(rows: DataFrame, conditions: Sequence[Column]) -> list[int]:
     ]
 
 
+class RatingsByPlayer(NamedTuple):
+    """Ratings that are partitioned once, for any number of trainings on subsets of them.
+
+    ``usual`` is stored by player. The ratings of players with more than a task should take stay
+    where they were, as ``hot``, and each training reduces them to pairs before it moves them.
+    """
+
+    usual: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> "RatingsByPlayer":
+        """Shuffle and store the ratings, with all their columns."""
+        n_tasks = settings.iteration_tasks(ratings.sparkSession, USUAL_WAVE_WORK * ratings.count())
+        hot_players, hot = hot_keys(ratings, ["pub_id"]), None
+        if not hot_players.isEmpty():
+            hot = checkpoint(ratings.join(F.broadcast(hot_players), "pub_id", "left_semi"))
+            ratings = ratings.join(F.broadcast(hot_players), "pub_id", "left_anti")
+        return cls(checkpoint(_by_player(ratings, n_tasks)), hot)
+
+
 class TrainingSets:
     """The distinct combinations of a subset and a kind of feedback, numbered by ``set_id``."""
 
     def __init__(
-        self, ratings: DataFrame, trials: Mapping[int, AlsParams], subsets: Mapping[int, Column]
+        self,
+        ratings: DataFrame,
+        trials: Mapping[int, AlsParams],
+        subsets: Mapping[int, Column],
+        by_player: RatingsByPlayer | None = None,
     ):
         conditions = [subsets.get(trial_id, F.lit(True)) for trial_id in trials]
         kinds = list(zip(first_alike(ratings, conditions), (p.implicit for p in trials.values())))
         distinct = sorted(set(kinds))
         if len(distinct) > MAX_SETS:
             raise ValueError(f"at most {MAX_SETS} different training sets can be fitted together")
-        self.spark, self._ratings = ratings.sparkSession, ratings
+        self.spark, self._ratings, self._by_player = ratings.sparkSession, ratings, by_player
         self.of_trial = {trial_id: distinct.index(kind) for trial_id, kind in zip(trials, kinds)}
         self.implicit = [implicit for _, implicit in distinct]
         self._conditions = [conditions[index] for index, _ in distinct]
@@ -50,15 +79,23 @@ class TrainingSets:
         sizes = self.catalogues.groupBy("set_id").agg(F.count("*"), F.sum("n"))
         for set_id, n_games, n_ratings in sizes.collect():
             self.n_games[set_id], self.n_ratings[set_id] = n_games, n_ratings
-        # What an iteration over each set costs, in ratings at rank 10; rank 40 takes twice as long.
-        self.work = [0] * len(distinct)
-        for trial_id, set_id in self.of_trial.items():
-            self.work[set_id] += self.n_ratings[set_id] * (20 + trials[trial_id].rank) // 30
+        # What an iteration costs, in ratings at rank 10; rank 40 takes twice as long.
+        self._work = sum(
+            self.n_ratings[set_id] * (20 + trials[trial_id].rank) // 30
+            for trial_id, set_id in self.of_trial.items()
+        )
 
-    def shared_pairs(self) -> DataFrame:
-        """Totals per pair and bit mask ``sets``, and whether any of those ratings is ``liked``."""
-        liked = F.max(F.col("rating") > 0).alias("liked")
-        return self._members().groupBy("pub_id", "game_id", "sets").agg(*rating_totals(), liked)
+    def pairs_by_player(self) -> list[DataFrame]:
+        """Totals by pair and bit mask ``sets``, and whether any of those ratings is ``liked``.
+
+        A player's rows are together in one partition of one of the tables.
+        """
+        if self._by_player is None:
+            return [self._shuffled_pairs(self._ratings)]
+        usual, hot = self._by_player
+        singles = single_totals(self._members(usual)).withColumn("liked", F.col("rating") > 0)
+        tables = [singles.drop("rating")]
+        return tables if hot is None else [*tables, self._shuffled_pairs(hot)]
 
     def separate_pairs(self) -> DataFrame:
         """The pair totals of every set on their own, by ``set_id``."""
@@ -67,12 +104,18 @@ class TrainingSets:
             for set_id, (subset, implicit) in enumerate(zip(self._conditions, self.implicit))
         )
 
-    def _members(self) -> DataFrame:
+    def _shuffled_pairs(self, ratings: DataFrame) -> DataFrame:
+        liked = F.max(F.col("rating") > 0).alias("liked")
+        pairs = self._members(ratings).groupBy("pub_id", "game_id", "sets")
+        n_tasks = settings.iteration_tasks(self.spark, self._work)
+        return _by_player(pairs.agg(*rating_totals(), liked), n_tasks)
+
+    def _members(self, ratings: DataFrame) -> DataFrame:
         bits = (
             F.when(condition, 1 << set_id).otherwise(0).cast("long")
             for set_id, condition in enumerate(self._conditions)
         )
-        return self._ratings.where(reduce(or_, self._conditions)).select(
+        return ratings.where(reduce(or_, self._conditions)).select(
             F.col("pub_id").cast("long"),
             F.col("game_id").cast("long"),
             "rating",
@@ -84,7 +127,7 @@ class TrainingSets:
         usable = F.isnotnull("pub_id") & F.isnotnull("game_id") & (F.abs("rating") < float("inf"))
         refusal = F.raise_error("training needs non-null ids and finite ratings")
         return (
-            self._members()
+            self._members(self._ratings)
             .groupBy("game_id", "sets")
             .agg(F.sum(F.when(usable, 1).otherwise(refusal)).alias("n"))
             .withColumn("set_id", F.explode(F.lit(list(range(len(self.implicit))))))
@@ -92,3 +135,7 @@ class TrainingSets:
             .groupBy("set_id", "game_id")
             .agg(F.sum("n").alias("n"))
         )
+
+
+def _by_player(rows: DataFrame, n_tasks: int) -> DataFrame:
+    return rows.repartition(n_tasks, "pub_id").sortWithinPartitions("pub_id")

@@ -1,7 +1,7 @@
 """The training loop: any number of models, iterated side by side."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import astuple
 from typing import NamedTuple
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from ludorec.functions.draws import uniform
 from ludorec.operators.als.block_solver import GAMES_SCHEMA, PLAYERS_SCHEMA, BlockSolver
+from ludorec.operators.als.blocks import pack
 from ludorec.operators.als.join_solver import JoinSolver
 from ludorec.operators.als.params import AlsParams
-from ludorec.operators.als.sets import TrainingSets
+from ludorec.operators.als.sets import RatingsByPlayer, TrainingSets
+from ludorec.operators.joins import union_all
 from ludorec.operators.scoring import FactorModels
+from ludorec.runtime.scratch import checkpoint
 from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.tables import SCHEMAS
 
@@ -49,6 +52,8 @@ def fit(
     subsets: Mapping[int, Column] | None = None,
     start: DataFrame | None = None,
     min_gain: float | None = None,
+    by_player: RatingsByPlayer | None = None,
+    with_players: bool = True,
 ) -> Training:
     """Fit one model per ``trial_id`` to non-null ``pub_id``, ``game_id`` and finite ``rating``.
 
@@ -59,13 +64,15 @@ def fit(
         subsets: the condition that selects a trial's training set, if that is not all ratings.
         start: game vectors to start from, zero where missing. By default the seed draws them.
         min_gain: end a trial early once its objective falls by no more than this share.
+        by_player: the same ratings, if they are partitioned already for many trainings.
+        with_players: whether to solve and return the players, which a trace alone does not need.
     """
     spark = ratings.sparkSession
     if not trials:
         schemas = TRIALS_SCHEMA, PLAYERS_SCHEMA, GAMES_SCHEMA
         return Training(FactorModels(*(literal_table(spark, [], ddl) for ddl in schemas)), [])
 
-    sets = TrainingSets(ratings, trials, subsets or {})
+    sets = TrainingSets(ratings, trials, subsets or {}, by_player)
     described = literal_table(
         spark,
         [
@@ -75,11 +82,42 @@ def fit(
         f"{TRIALS_SCHEMA}, set_id INT",
     )
     games = _starting_games(sets.catalogues.join(described, "set_id"), start)
-    strategy = BlockSolver if BlockSolver.can_hold(sets, trials) else JoinSolver
-    with closing(strategy(sets, games)) as solver:
-        trace = _iterate(solver, trials, min_gain)
-        models = FactorModels(described.drop("set_id"), solver.players(trials), solver.games())
-    return Training(models, trace)
+    trace, players, solved_games = [], [], []
+    with closing(_solvers(sets, trials, games)) as solvers:
+        for solver, wave in solvers:
+            trace += _iterate(solver, wave, min_gain)
+            solved_games.append(solver.games())
+            if with_players:
+                players.append(solver.players(wave))
+    players = union_all(players or [literal_table(spark, [], PLAYERS_SCHEMA)])
+    return Training(FactorModels(described.drop("set_id"), players, union_all(solved_games)), trace)
+
+
+def _solvers(
+    sets: TrainingSets, trials: Mapping[int, AlsParams], games: DataFrame
+) -> Iterator[tuple[BlockSolver | JoinSolver, Mapping[int, AlsParams]]]:
+    """Divide the trials into waves that the block solver can hold, which share the blocks.
+
+    Only a trial that is too large by itself is left to the join solver.
+    """
+    waves, too_large = [], {}
+    for trial_id, params in trials.items():
+        if not BlockSolver.can_hold(sets, {trial_id: params}):
+            too_large[trial_id] = params
+        elif waves and BlockSolver.can_hold(sets, {**waves[-1], trial_id: params}):
+            waves[-1][trial_id] = params
+        else:
+            waves.append({trial_id: params})
+    if waves:
+        blocks = checkpoint(pack(sets)).persist()
+        try:
+            for wave in waves:
+                yield BlockSolver(sets, blocks, games.where(F.col("trial_id").isin(*wave))), wave
+        finally:
+            blocks.unpersist()
+    if too_large:
+        with closing(JoinSolver(sets, games.where(F.col("trial_id").isin(*too_large)))) as solver:
+            yield solver, too_large
 
 
 def _starting_games(games: DataFrame, start: DataFrame | None) -> DataFrame:

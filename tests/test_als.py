@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ludorec.operators import als, least_squares
 from ludorec.operators.als import AlsParams
+from ludorec.operators.als.blocks import pack
+from ludorec.operators.als.sets import TrainingSets
 from ludorec.operators.scoring import score
 from ludorec.plans import training
 from ludorec.plans.inputs import training_ratings
@@ -137,6 +139,56 @@ def test_every_strategy_gives_the_same_models(spark, odd_dir):
     assert_close(outcome(AS_IF_HUGE), expected)
 
 
+def vectors_by_side(models):
+    sides = {"player": models.players, "game": models.games}
+    return {(side, *row[:3]): row.features for side in sides for row in sides[side].collect()}
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_sets_that_share_blocks_give_the_models_of_separate_fits(spark, odd_dir, implicit):
+    ratings, params = training_ratings(spark, odd_dir), AlsParams(3, 2, implicit=implicit)
+    conditions = ["play_id % 11 > 0", "pub_id != 9 AND game_id != 3", f"game_id != {2**35}"]
+    subsets = dict(enumerate(map(F.expr, conditions)))
+    expected = {}
+    for trial_id, subset in subsets.items():
+        expected |= vectors_by_side(als.fit(ratings.where(subset), {trial_id: params}).models)
+    with configured(spark, {settings.CHUNK_ROWS: "60"}):
+        by_player = als.RatingsByPlayer.of(ratings)
+    assert by_player.hot is not None
+    for prepared in (None, by_player):
+        together = als.fit(ratings, dict.fromkeys(subsets, params), subsets, by_player=prepared)
+        assert_close(vectors_by_side(together.models), expected)
+
+
+def test_eight_folds_take_little_more_room_than_one(spark, larger_sample_dir):
+    ratings, part = training_ratings(spark, larger_sample_dir), F.pmod(F.xxhash64("play_id"), 64)
+    # Two test inputs of four folds each, and a training input that all fits have.
+    folds = {n: (part >= 8) | (F.floor(part / 4) == n // 4) & (part != n) for n in range(8)}
+
+    def packed_bytes(n_fits):
+        sets = TrainingSets(ratings, dict.fromkeys(range(n_fits), AlsParams()), folds)
+        return pack(sets).select(F.sum(F.length("block"))).first()[0]
+
+    assert packed_bytes(8) < 1.5 * packed_bytes(1)
+
+
+def test_trials_that_fit_only_one_by_one_still_avoid_joins(spark, planted, monkeypatch):
+    trials = {n: AlsParams(rank=4, max_iter=1, seed=n) for n in range(3)}
+    expected = vectors_by_side(als.fit(planted[0], trials).models)
+    monkeypatch.delattr(als.training, "JoinSolver")
+    with configured(spark, {settings.COLLECT_BYTES: "3000"}):
+        assert_close(vectors_by_side(als.fit(planted[0], trials).models), expected)
+
+
+def test_default_models_fit_the_sample(spark, larger_sample_dir):
+    ratings = ratings_in("training_ratings", larger_sample_dir)
+    players, games = by_side(training.als_explicit(spark, larger_sample_dir))
+    errors = [(rating - players[p] @ games[g]) ** 2 for p, g, rating in ratings]
+    assert np.mean(errors) < np.var([rating for _, _, rating in ratings]) / 5
+    players, games = by_side(training.als_implicit(spark, larger_sample_dir))
+    assert np.mean([players[p] @ games[g] for p, g, rating in set(ratings) if rating]) >= 0.3
+
+
 def test_a_player_with_a_third_of_all_pairs(spark, as_if_huge):
     rows = [(0, game, float(game % 2)) for game in range(60)]
     rows += [(1 + n // 4, n * 7 % 60, float(n % 3 == 0)) for n in range(120)]
