@@ -4,10 +4,13 @@ Players are sorted by the sides of random hyperplanes on which they lie (Charika
 brings similar ones together, and each is compared with the others in its stretch of that order.
 Sorting needs no training and balances itself, even when many players have the same vector.
 
-The search measures its own recall on probe players whose exact neighbours are known. It adds
-orders until the recall is reached, and turns to an exact search if it never is.
+The search measures its own recall on probe players whose exact neighbours are known, and adds
+orders until the recall is reached. Every pass is linear in the players. The exact search serves
+only the probes, trials that fit into one stretch, and the few players at the very end of a
+partition.
 """
 
+import itertools
 import logging
 import math
 from functools import partial
@@ -24,6 +27,7 @@ from ludorec.operators.products import best_for_few
 from ludorec.operators.similarity import excluding_self, unit_vectors
 from ludorec.runtime.scratch import checkpoint
 from ludorec.runtime.shipping import map_batches
+from ludorec.runtime.small_tables import settings_rows
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +38,10 @@ NEAREST_SCHEMA = "trial_id BIGINT, id BIGINT, nearest ARRAY<STRUCT<cost: DOUBLE,
 SIGNATURE_BITS = 62
 STRETCH = 1024
 N_PROBES = 256
-MAX_PASSES = 6
+# The number of orders doubles in so many passes, and then grows evenly.
+DOUBLING_PASSES = 5
+# A trial is given up when so many passes in a row have not raised its recall.
+PATIENCE = 5
 # Higher ranks need more orders: the first pass has one for this many dimensions.
 DIMENSIONS_PER_ORDER = 3
 
@@ -45,16 +52,20 @@ def nearest_players(
     """``k`` neighbours for each player with a non-zero vector, with their true cosines.
 
     In each trial, a share ``recall`` of the probes' neighbours are within ``tolerance`` of the
-    true ``k``-th nearest or better.
+    true ``k``-th nearest or better. If the search stalls below that, it fails.
     """
+    if not 0 < k < STRETCH // 2:
+        raise ValueError(f"k must lie between 1 and {STRETCH // 2 - 1}")
     units = checkpoint(unit_vectors(players, "pub_id"))
     probes = top_rows(units, N_PROBES, [F.xxhash64(F.lit(seed), "id")], ["trial_id"]).drop("place")
     bars = checkpoint(
         _exact(units, probes, k).groupBy(KEY).agg((F.min("score") - tolerance).alias("bar"))
     )
-    found, lagging = _search_until_recall(units, bars, k, recall, seed)
+    sizes = settings_rows(units.groupBy("trial_id").count())
+    tiny = [trial_id for trial_id, n_players in sizes if n_players <= STRETCH]
+    found = _search_until_recall(units, bars.where(~F.col("trial_id").isin(tiny)), k, recall, seed)
     # A stretch at the very end of a partition can be too short to fill a list.
-    unsettled = F.col("trial_id").isin(lagging) | (F.size("nearest") < k)
+    unsettled = F.col("trial_id").isin(tiny) | (F.size("nearest") < k)
     nearest, rest = _as_rows(found.where(~unsettled)), found.where(unsettled)
     if not rest.isEmpty():
         nearest = nearest.unionByName(_exact(units, units.join(rest, KEY, "left_semi"), k))
@@ -67,25 +78,27 @@ def _exact(units: DataFrame, asked: DataFrame, k: int) -> DataFrame:
 
 def _search_until_recall(
     units: DataFrame, bars: DataFrame, k: int, recall: float, seed: int
-) -> tuple[DataFrame, list[int]]:
-    """Every player's best candidates, and the trials whose recall is still too low."""
-    found, searched = None, units
-    for attempt in range(MAX_PASSES):
+) -> DataFrame:
+    """Every player's best candidates, once the probes of each trial have the recall."""
+    found, searched, history = None, units, []
+    for attempt in itertools.count():
         candidates = _search(searched, k, attempt, seed)
         found = checkpoint(_merge(candidates if found is None else candidates.union(found), k))
         recalls = _measure_recall(found, bars)
         log.info("look-alike recall by trial after pass %d: %s", attempt + 1, recalls)
-        lagging = [trial_id for trial_id, reached in recalls.items() if reached < recall]
+        lagging = {trial_id: reached for trial_id, reached in recalls.items() if reached < recall}
         if not lagging:
-            break
-        searched = units.where(F.col("trial_id").isin(lagging))
-    return found, lagging
+            return found
+        if history[-PATIENCE:] == [lagging] * PATIENCE:
+            raise RuntimeError(f"the look-alike search stalled below {recall}, at {lagging}")
+        history.append(lagging)
+        searched = units.where(F.col("trial_id").isin(*lagging))
 
 
 def _search(units: DataFrame, k: int, attempt: int, seed: int) -> DataFrame:
-    """One list of candidates per player and order. Each attempt doubles the orders so far."""
+    """One list of candidates per player and order, in orders that no earlier pass had."""
     base = F.ceil(F.size("features") / DIMENSIONS_PER_ORDER).cast("int")
-    orderings = F.sequence(base * (2**attempt // 2), base * 2**attempt - 1)
+    orderings = F.sequence(base * _rounds_before(attempt), base * _rounds_before(attempt + 1) - 1)
     order = ["trial_id", "ordering", "signature", "id"]
     return (
         units.withColumn("ordering", F.explode(orderings))
@@ -96,6 +109,10 @@ def _search(units: DataFrame, k: int, attempt: int, seed: int) -> DataFrame:
     )
 
 
+def _rounds_before(attempt: int) -> int:
+    return 2 ** min(attempt, DOUBLING_PASSES) // 2 * max(attempt - DOUBLING_PASSES + 1, 1)
+
+
 def _merge(candidates: DataFrame, k: int) -> DataFrame:
     ranked = F.array_distinct(F.sort_array(F.flatten(F.collect_list("nearest"))))
     return candidates.groupBy(KEY).agg(F.slice(ranked, 1, k).alias("nearest"))

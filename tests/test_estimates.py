@@ -1,5 +1,7 @@
 """Estimated results against exact ones computed by brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -85,7 +87,13 @@ def test_lookalikes(spark, data_dir):
 
 
 def test_lookalikes_of_clones_pairs_and_hard_cases(spark, monkeypatch):
-    monkeypatch.setattr(lookalikes, "MAX_PASSES", 2)
+    searched_exactly, exact = Counter(), lookalikes._exact
+
+    def note_and_search(units, asked, k):
+        searched_exactly.update(row.trial_id for row in asked.select("trial_id").collect())
+        return exact(units, asked, k)
+
+    monkeypatch.setattr(lookalikes, "_exact", note_and_search)
     monkeypatch.setattr(lookalikes, "DIMENSIONS_PER_ORDER", 100)
     draws = np.random.default_rng(3)
     players = {
@@ -97,6 +105,7 @@ def test_lookalikes_of_clones_pairs_and_hard_cases(spark, monkeypatch):
     rows = [(trial, id_, vector.tolist()) for trial, id_, vector in rows] + [(4, 1, [1.0])]
     table = literal_table(spark, rows, SCHEMAS["player_factors"])
     check_lookalikes(lookalikes.nearest_players(table, 5).toPandas(), players)
+    assert searched_exactly[3] <= lookalikes.N_PROBES + 10
 
 
 def test_shared_players_across_tiles_of_games(spark):
