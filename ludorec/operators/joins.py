@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -17,8 +18,6 @@ MAX_HOT_KEYS = 100_000
 DRAWS_PER_CHUNK = 100
 # Pieces reach their tasks by hash, which evens out only with several of them for each.
 PIECES_PER_TASK = 8
-# A stream cannot be counted beforehand, so each of its keys is cut into this many pieces.
-STREAM_PIECES = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,7 +31,12 @@ def total_bytes(table: DataFrame) -> Column:
 
 
 def measure_bytes(table: DataFrame) -> int:
-    """Scan a table for its in-memory size, which compressed file sizes do not bound."""
+    """Scan a table for its in-memory size, which compressed file sizes do not bound.
+
+    If it is a whole stored table whose files are too large to broadcast, their size stands for it.
+    """
+    if (stored := _stored_bytes(table)) > settings.broadcast_bytes(table.sparkSession):
+        return stored
     return table.select(total_bytes(table)).collect()[0][0]
 
 
@@ -70,7 +74,9 @@ def salted_join(
     """
     keys = list(on)
     if facts.isStreaming:
-        pieces, replicated = F.lit(STREAM_PIECES), dimension
+        # A stream cannot be counted beforehand, so every key is cut. The root balances the share
+        # of a hot key that one task gets against the number of copies of the dimension.
+        pieces, replicated = F.lit(math.isqrt(_shuffle_tasks(facts)) + 1), dimension
         dealt = facts.withColumn("_tag", F.xxhash64(*facts.columns, F.spark_partition_id()))
     else:
         hot = hot_keys(facts, keys, hot_rows)
@@ -102,8 +108,7 @@ def hot_keys(facts: DataFrame, keys: list[str], hot_rows: int | None = None) ->
     """
     chunk = hot_rows or settings.chunk_rows(facts.sparkSession)
     fraction = min(1.0, DRAWS_PER_CHUNK / chunk)
-    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = PIECES_PER_TASK * F.least(F.ceil("_chunks"), F.lit(n_tasks))
+    pieces = PIECES_PER_TASK * F.least(F.ceil("_chunks"), F.lit(_shuffle_tasks(facts)))
     return checkpoint(
         facts.select(keys)
         .sample(fraction, seed=0)
@@ -116,6 +121,17 @@ def hot_keys(facts: DataFrame, keys: list[str], hot_rows: int | None = None) ->
     )
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """Spark's size of the chosen columns of an unfiltered scan, and 0 for any other plan."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return int(str(plan.stats().sizeInBytes())) if source.nodeName() == "LogicalRelation" else 0
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, ArrayType):
         return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")

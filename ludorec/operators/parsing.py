@@ -19,6 +19,8 @@ LONG = "long"
 BAD_AMOUNT = "bad_amount"
 BAD_ID = "bad_id"
 VALID = "valid"
+# Only ``mark_headers`` gives this status.
+HEADER = "header"
 FAULTS = (SHORT, LONG, BAD_AMOUNT, BAD_ID)
 
 
@@ -95,6 +97,12 @@ def valid_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == VALID).drop("status", "line_text")
 
 
+def without_sound_text(classified: DataFrame, layout: Layout) -> DataFrame:
+    """Keep ``line_text`` only for damaged lines, which makes parsed lines cheap to store."""
+    damaged = F.col("status").isin(*layout.damage)
+    return classified.withColumn("line_text", F.when(damaged, F.col("line_text")))
+
+
 def losses_by_file(lines: DataFrame, faulty: DataFrame) -> DataFrame:
     """Each file's lines by status, and its first line with a bad id, which fails a strict load.
 
@@ -128,6 +136,14 @@ def drop_copies_of_first_line(lines: DataFrame) -> DataFrame:
     return lines if header is None else lines.where(F.col("line_text") != header.line_text)
 
 
+def mark_headers(classified: DataFrame) -> DataFrame:
+    """Give the status ``HEADER`` to each input's first line and to every copy of it there."""
+    first = F.min_by("line_text", "line_id").alias("_header")
+    headers = checkpoint(classified.groupBy("input_path").agg(first))
+    status = F.when(F.col("line_text") == F.col("_header"), HEADER).otherwise(F.col("status"))
+    return lookup(classified, headers, ["input_path"]).withColumn("status", status).drop("_header")
+
+
 def digit_fields(lines: DataFrame, names: Sequence[str], separator: str = ",") -> DataFrame:
     """Keep lines whose leading fields all exist and hold only digits, and add them as ``names``."""
     texts = [F.get("_fields", index).alias(name) for index, name in enumerate(names)]

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions.vectors import dot
-from ludorec.operators.joins import lookup, salted_join, total_bytes
+from ludorec.operators.joins import lookup, measure_bytes, salted_join, total_bytes
 from ludorec.runtime import settings
+from ludorec.runtime.scratch import checkpoint
+from ludorec.runtime.threads import side_by_side
 
 
 class FactorModels(NamedTuple):
@@ -32,6 +34,43 @@ def per_trial(rows: DataFrame, trial_ids: Iterable[int]) -> DataFrame:
     return rows.select(trial_id.alias("trial_id"), "*")
 
 
+class Scorer:
+    """Vectors whose size is measured once, to score any number of tables or batches."""
+
+    def __init__(self, players: DataFrame, games: DataFrame):
+        self._players = players.select("trial_id", "pub_id", F.col("features").alias("_player"))
+        self._games = games.select("trial_id", "game_id", F.col("features").alias("_game"))
+        game_sizes = self._games.select(total_bytes(self._games), F.max(F.size("_game")))
+        self._player_bytes, [(self._game_bytes, self._max_rank)] = side_by_side(
+            games.sparkSession, lambda: measure_bytes(self._players), game_sizes.collect
+        )
+
+    def score(self, rows: DataFrame, keep_unscored: bool = False) -> DataFrame:
+        """See the function ``score``."""
+        return self._predict(rows, self._players, self._player_bytes, keep_unscored)
+
+    def score_batch(self, rows: DataFrame) -> DataFrame:
+        """Score rows that concern few of the players; the others' vectors are never shuffled."""
+        if self._player_bytes <= settings.broadcast_bytes(rows.sparkSession):
+            return self.score(rows)
+        concerned = checkpoint(rows.select("pub_id").distinct())
+        players = checkpoint(lookup(self._players, concerned, ["pub_id"], "left_semi"))
+        return self._predict(rows, players, measure_bytes(players), keep_unscored=False)
+
+    def _predict(
+        self, rows: DataFrame, players: DataFrame, player_bytes: int, keep_unscored: bool
+    ) -> DataFrame:
+        how = "left" if keep_unscored else "inner"
+        player_key = ["trial_id", "pub_id"] if "trial_id" in rows.columns else ["pub_id"]
+        with_player = lookup(rows, players, player_key, how, player_bytes)
+        with_both = lookup(with_player, self._games, ["trial_id", "game_id"], how, self._game_bytes)
+        return with_both.select(
+            "trial_id",
+            *(name for name in rows.columns if name != "trial_id"),
+            dot("_player", "_game", self._max_rank).alias("prediction"),
+        )
+
+
 def score(
     rows: DataFrame, players: DataFrame, games: DataFrame, keep_unscored: bool = False
 ) -> DataFrame:
@@ -40,17 +79,7 @@ def score(
     Rows with a ``trial_id`` are scored by that trial, and rows without by every trial. A row that
     lacks a vector is dropped, or with ``keep_unscored`` gets a null prediction.
     """
-    how = "left" if keep_unscored else "inner"
-    player_key = ["trial_id", "pub_id"] if "trial_id" in rows.columns else ["pub_id"]
-    players = players.select("trial_id", "pub_id", F.col("features").alias("_player"))
-    games = games.select("trial_id", "game_id", F.col("features").alias("_game"))
-    game_bytes, max_rank = games.select(total_bytes(games), F.max(F.size("_game"))).collect()[0]
-    with_player = lookup(rows, players, player_key, how)
-    return lookup(with_player, games, ["trial_id", "game_id"], how, game_bytes).select(
-        "trial_id",
-        *(name for name in rows.columns if name != "trial_id"),
-        dot("_player", "_game", max_rank).alias("prediction"),
-    )
+    return Scorer(players, games).score(rows, keep_unscored)
 
 
 def match_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Small files and folder listings, through the Hadoop file system that a URI names."""
 
+import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -17,39 +22,71 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def resolve(self, path: str) -> "Location":
+        """A full URI as it is, on whatever file system, and any other path inside this folder."""
+        return Location(self.spark, path) if _SCHEME.match(path) else self / path
+
+    @property
+    def literal(self) -> str:
+        """The URI for Spark's readers, which would take some characters of it for wildcards."""
+        return _WILDCARD.sub(r"\\\g<0>", self.uri)
+
+    def glob(self, pattern: str) -> list["Location"]:
+        """What a pattern matches, once each. It is a full URI, or else relative to this folder."""
+        matches = {status.getPath().toString() for status in self._glob(pattern)}
+        return [Location(self.spark, uri) for uri in sorted(matches)]
+
+    def hidden_entries(self) -> list["Location"]:
+        """The files and folders below this one that Spark's readers skip for their names."""
+        found, level = [], ""
+        while len(self._glob(f"{level}*")):
+            found += self.glob(f"{level}[._]*") + self.glob(f"{level}*._COPYING_")
+            level += "[^._]*/"
+        return [entry for entry in found if not re.search(r"/_[^/]*=[^/]*$", entry.uri)]
+
+    def absolute_path(self) -> str:
+        """The path from the top of its file system, without a slash at the end."""
+        system, path = self._in_jvm()
+        return system.makeQualified(path).toUri().getPath().rstrip("/")
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self._in_jvm()
+        return system.getContentSummary(path).getLength()
+
     def qualified_uri(self) -> str:
         """The URI with its scheme, also if it was given as a path on the default file system."""
-        system, path = self._resolve()
+        system, path = self._in_jvm()
         return system.makeQualified(path).toUri().toString()
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
-        system, path = self._resolve()
+        system, path = self._in_jvm()
         return system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._in_jvm()
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def make_folder(self) -> None:
         """Create this folder and its parents where they are missing."""
-        system, path = self._resolve()
+        system, path = self._in_jvm()
         system.mkdirs(path)
 
     def new_temporary_folder(self) -> "Location":
         """Create a uniquely named folder inside this one that goes when the application ends."""
         folder = self / f"temporary-{uuid.uuid4().hex}"
-        system, path = folder._resolve()
+        system, path = folder._in_jvm()
         system.mkdirs(path)
         system.deleteOnExit(path)
         return folder
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        system, path = self._resolve()
+        system, path = self._in_jvm()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -64,7 +101,7 @@ class Location:
         if (self / name).exists():
             return False
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        system, path = draft._resolve()
+        system, path = draft._in_jvm()
         stream = system.create(path, False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
@@ -74,14 +111,18 @@ class Location:
         return True
 
     def move_into(self, folder: "Location", name: str) -> None:
-        """Give a finished draft its final name, which must still be free."""
-        system, path = self._resolve()
-        _, target = (folder / name)._resolve()
+        """Give this file or folder another name, which must still be free."""
+        system, path = self._in_jvm()
+        _, target = (folder / name)._in_jvm()
         folder.make_folder()
         if system.exists(target) or not system.rename(path, target):
             raise OSError(f"could not create {name} in {folder.uri}")
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        system, path = Location(self.spark, self.literal).resolve(pattern)._in_jvm()
+        return system.globStatus(path) or []
+
+    def _in_jvm(self) -> tuple[JavaObject, JavaObject]:
         """The JVM's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

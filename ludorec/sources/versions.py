@@ -8,7 +8,7 @@ lack. One writer at a time is assumed.
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -27,6 +27,21 @@ class Commit:
     schema: dict | None = None
     batch_id: int | None = None
 
+    def to_json(self) -> str:
+        """With each run of versions as its first and last, so that appending does not grow it."""
+        present = set(self.versions)
+        firsts = [version for version in self.versions if version - 1 not in present]
+        lasts = [version for version in self.versions if version + 1 not in present]
+        runs = list(zip(firsts, lasts))
+        return json.dumps({"runs": runs, "schema": self.schema, "batch_id": self.batch_id})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Commit":
+        """Read a marker, which lists either runs or single versions."""
+        fields = json.loads(text)
+        in_runs = [n for first, last in fields.pop("runs", []) for n in range(first, last + 1)]
+        return cls(**{"versions": in_runs, **fields})
+
 
 class VersionedFolder:
     """Numbered folders under a root, of which the last committed one is current."""
@@ -46,7 +61,7 @@ class VersionedFolder:
     def commit(self, commit: Commit) -> None:
         """Make the last of the commit's versions current."""
         folder = self.folder(commit.versions[-1])
-        if not folder.create_file(MARKER, json.dumps(asdict(commit))):
+        if not folder.create_file(MARKER, commit.to_json()):
             raise FileExistsError(f"another writer committed {folder.uri}")
         self._last_written = commit.versions[-1]
 
@@ -55,7 +70,7 @@ class VersionedFolder:
         for version in reversed(self._recent_versions()):
             marker = self.folder(version) / MARKER
             if marker.exists():
-                return Commit(**json.loads(marker.read_text()))
+                return Commit.from_json(marker.read_text())
         return None
 
     def current(self) -> Location:
@@ -90,32 +105,32 @@ class VersionedTable(VersionedFolder):
     A stream passes its ``batch_id`` with each write, so that a replayed batch is ignored.
     """
 
-    def read(self) -> DataFrame:
-        """The rows as of the current commit."""
+    def read(self, skip: int = 0) -> DataFrame:
+        """The rows as of the current commit, without those of its ``skip`` oldest versions."""
         commit = self._required_commit()
         schema = StructType.fromJson(commit.schema)
-        folders = [self.folder(version).uri for version in commit.versions]
+        folders = [self.folder(version).uri for version in commit.versions[skip:]]
         return self.root.spark.read.schema(schema).parquet(*folders).select(schema.names)
 
     def replace(
         self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Make the rows the whole content. They may be computed from the present content."""
-        self._write(rows, batch_id, partition_by, keep=False)
+        self._write(rows, batch_id, partition_by, keep=0)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the rows to the content of an unpartitioned table."""
-        self._write(rows, batch_id, (), keep=True)
+    def append(self, rows: DataFrame, batch_id: int | None = None, keep: int | None = None) -> None:
+        """Add the rows to an unpartitioned table, or to just its ``keep`` oldest versions."""
+        self._write(rows, batch_id, (), keep)
 
     def _write(
-        self, rows: DataFrame, batch_id: int | None, partition_by: Sequence[str], keep: bool
+        self, rows: DataFrame, batch_id: int | None, partition_by: Sequence[str], keep: int | None
     ) -> None:
         last = self.last_commit() or Commit([])
         if None not in (batch_id, last.batch_id) and batch_id <= last.batch_id:
             return
         version = self.next_version()
         rows.write.parquet(self.folder(version).uri, partitionBy=list(partition_by))
-        versions = [*last.versions, version] if keep else [version]
+        versions = [*last.versions[:keep], version]
         newest_batch = last.batch_id if batch_id is None else batch_id
         self.commit(Commit(versions, rows.schema.jsonValue(), newest_batch))
 

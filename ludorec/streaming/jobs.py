@@ -2,7 +2,7 @@
 
 By default a job works through the files that have arrived and returns; its ``pace`` can keep it
 running. Called again with the same ``output``, also after a crash, it resumes without losing or
-doubling rows.
+doubling rows. Before the first file arrives, the table is empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,13 @@ from ludorec.functions.grades import binary_rating
 from ludorec.functions.measures import COUNTS, confusion_counts, n_positive, squared_error
 from ludorec.operators import als, least_squares, parsing
 from ludorec.operators.ratings import PAIR, binarize, latest_ratings
-from ludorec.operators.scoring import score
+from ludorec.operators.scoring import Scorer
 from ludorec.plans.inputs import stored_factors, stored_trials
 from ludorec.runtime.scratch import output_folder
-from ludorec.sources.quarantine import damaged_lines
+from ludorec.sources.quarantine import damaged_lines, quarantine_table
 from ludorec.sources.tables import read_table, stream_table
 from ludorec.sources.versions import VersionedTable
-from ludorec.streaming.running import Pace, each_batch, run_streams
+from ludorec.streaming.running import Pace, computed_once, run_stream
 from ludorec.streaming.state import first_deliveries, joined_pieces, running_sums
 from ludorec.streaming.tables import TotalsTable, UpsertTable
 
@@ -28,19 +28,17 @@ def stream_ingest_ratings(
 ) -> DataFrame:
     """Append arriving lines to a table of 0/1 ratings, and damaged ones to a quarantine."""
     folder, layout = output_folder(spark, output), parsing.INTERACTIONS
+    table, rating = VersionedTable(folder / "ratings"), binary_rating(F.col("amount"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        quarantine_table(folder).append(damaged_lines(batch, layout.damage), batch_id)
+        valid = parsing.valid_rows(batch)
+        table.append(valid.select("line_id", "input_path", *PAIR, rating.alias("rating")), batch_id)
+
     lines = stream_table(spark, data_dir, "saving_lines", pace.files_per_batch)
-    classified = parsing.classify(lines, layout)
-    rating = binary_rating(F.col("amount")).alias("rating")
-    tables = {
-        "ratings": parsing.valid_rows(classified).select("line_id", "input_path", *PAIR, rating),
-        "quarantine": damaged_lines(classified, layout.damage),
-    }
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", (folder / name).uri)
-        for name, rows in tables.items()
-    }
-    run_streams(writers, folder, pace)
-    return spark.read.schema(tables["ratings"].schema).parquet((folder / "ratings").uri)
+    parsed = parsing.without_sound_text(parsing.classify(lines, layout), layout)
+    run_stream(parsed, computed_once(store), folder / "checkpoints/ratings", pace)
+    return table.read()
 
 
 def stream_latest_ratings(
@@ -54,7 +52,7 @@ def stream_latest_ratings(
         table.upsert(latest_ratings(batch), batch_id)
 
     ratings = _ratings(spark, data_dir, "game_plays", pace)
-    run_streams({"latest_ratings": ratings.writeStream.foreachBatch(store)}, folder, pace)
+    run_stream(ratings, store, folder / "checkpoints/latest_ratings", pace)
     return table.read().select(*PAIR, "play_id", "rating")
 
 
@@ -64,12 +62,13 @@ def stream_predictions(
     """Score arriving reports with the stored models, once each however often they are delivered."""
     folder = output_folder(spark, output)
     table = VersionedTable(folder / "scored_reports")
+    scorer = Scorer(*stored_factors(spark, data_dir))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(score(batch, *stored_factors(batch.sparkSession, data_dir)), batch_id)
+        table.append(scorer.score_batch(batch), batch_id)
 
     reports = first_deliveries(_ratings(spark, data_dir, "holdout_plays", pace).drop("updated_at"))
-    run_streams({"scored_reports": each_batch(reports, store)}, folder, pace)
+    run_stream(reports, computed_once(store), folder / "checkpoints/scored_reports", pace)
     return table.read()
 
 
@@ -79,15 +78,16 @@ def stream_daily_metrics(
     """Monitor each model's error and confusion counts per day; late rows count on their own day."""
     folder, keys = output_folder(spark, output), ["trial_id", "day"]
     table = TotalsTable(folder / "daily_metrics", keys)
+    scorer = Scorer(*stored_factors(spark, data_dir))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        scored = score(batch, *stored_factors(batch.sparkSession, data_dir))
+        scored = scorer.score_batch(batch)
         error = F.sum(squared_error()).alias("squared_error")
         sums = scored.groupBy(keys).agg(F.count("*").alias("n_scored"), error, *confusion_counts())
         table.add(sums, batch_id)
 
     ratings = _dated(_ratings(spark, data_dir, "holdout_plays", pace))
-    run_streams({"daily_metrics": ratings.writeStream.foreachBatch(store)}, folder, pace)
+    run_stream(ratings, store, folder / "checkpoints/daily_metrics", pace)
     mse = (F.col("squared_error") / F.col("n_scored")).alias("mse")
     return table.read().select(*keys, "n_scored", mse, *COUNTS)
 
@@ -110,8 +110,8 @@ def stream_game_trends(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(batch.groupBy(keys).agg(F.count("*").alias("n_ratings"), n_positive()), batch_id)
 
-    reports = _dated(_ratings(spark, data_dir, "game_plays", pace)).drop("pub_id")
-    run_streams({"daily_reports": each_batch(first_deliveries(reports), store)}, folder, pace)
+    reports = first_deliveries(_dated(_ratings(spark, data_dir, "game_plays", pace)).drop("pub_id"))
+    run_stream(reports, computed_once(store), folder / "checkpoints/daily_reports", pace)
     starts = F.array(*(F.date_sub("day", days) for days in range(window_days)))
     return (
         table.read()
@@ -141,7 +141,7 @@ def stream_fold_in(
     games = read_table(spark, data_dir, "game_factors")
     observations = least_squares.observations(ratings, "pub_id", games, "game_id", trials)
     sums = running_sums(observations, max((params.rank for params in trials.values()), default=1))
-    run_streams({"player_vectors": each_batch(sums, store)}, folder, pace)
+    run_stream(sums, computed_once(store), folder / "checkpoints/player_vectors", pace)
     return least_squares.elements(table.read(), "pub_id")
 
 

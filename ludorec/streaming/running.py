@@ -1,13 +1,13 @@
 """Starting streams so that they can be stopped and resumed at any point."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from ludorec.runtime.files import Location
 from ludorec.runtime.scratch import checkpoint
+from ludorec.runtime.small_tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -22,30 +22,27 @@ class Pace:
     every: str | None = None
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], output: Location, pace: Pace) -> None:
-    """Run named streams to their end, with their progress in ``<output>/checkpoints/<name>``."""
+def run_stream(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], progress: Location, pace: Pace
+) -> None:
+    """Hand the new or changed rows of every batch to ``store``, with the batch's id, to the end.
+
+    If no batch has ever run, ``store`` gets an empty one with id -1, so that its tables exist.
+    """
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
-    queries = []
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    query = writer.start(checkpointLocation=progress.uri)
     try:
-        for name, writer in writers.items():
-            progress = output / "checkpoints" / name
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=progress.uri))
-        # Polling in turn raises the failure of any stream, not only that of the first.
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+    if not (progress / "commits").names():
+        store(literal_table(stream.sparkSession, [], stream.schema.toDDL()), -1)
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands the new or changed rows of every batch to ``handle``.
+def computed_once(store: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Compute each batch in full exactly once, however often or little ``store`` reads it.
 
-    The batch is computed in full exactly once, so that state is always committed however often,
-    or however little, ``handle`` reads it.
+    A stateful stream needs this for its state to be committed.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        handle(checkpoint(batch), batch_id)
-
-    return stream.writeStream.outputMode("update").foreachBatch(write)
+    return lambda batch, batch_id: store(checkpoint(batch), batch_id)

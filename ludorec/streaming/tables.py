@@ -13,7 +13,9 @@ class UpsertTable:
     """One row per key: the greatest by ``newest_by``, and among equals the last written.
 
     A batch is appended as it is, so its cost does not grow with the table, and readers pick each
-    key's row. After ``max_parts`` batches the table is rewritten with only those rows.
+    key's row. Beyond ``max_parts`` parts, the newest are merged with each other. An older part
+    joins them only once they are half its size, so a row is rewritten a logarithmic number of
+    times.
     """
 
     def __init__(
@@ -32,7 +34,9 @@ class UpsertTable:
         if self._n_parts() < self._max_parts:
             self._table.append(changes, batch_id)
         else:
-            self._table.replace(self._newest(self._table.read().unionByName(changes)), batch_id)
+            kept = self._n_large_parts()
+            merged = self._newest(self._table.read(skip=kept).unionByName(changes))
+            self._table.append(merged, batch_id, keep=kept)
 
     def read(self) -> DataFrame:
         """Each key's current row."""
@@ -43,6 +47,13 @@ class UpsertTable:
         commit = self._table.last_commit()
         return len(commit.versions) if commit else 0
 
+    def _n_large_parts(self) -> int:
+        sizes = [self._table.folder(n).size() for n in self._table.last_commit().versions]
+        kept = len(sizes) - 1
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return kept
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))
         newest = rows.groupBy(self._keys).agg(F.max_by(values, F.struct(self._order)).alias("row"))

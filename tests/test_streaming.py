@@ -6,9 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ludorec.catalog import JOBS
+from ludorec.operators import scoring
 from ludorec.runtime.files import Location
 from ludorec.runtime.small_tables import literal_table
-from ludorec.sources.versions import VersionedTable
+from ludorec.sources.versions import Commit, VersionedTable
 from ludorec.streaming import jobs
 from ludorec.streaming.running import Pace
 from ludorec.streaming.tables import TotalsTable, UpsertTable
@@ -32,13 +34,10 @@ def run_with_interruptions(spark, job, tmp_path, monkeypatch):
         commit(table, content)
         raise OSError("made-up crash")
 
-    if job is jobs.stream_ingest_ratings:
+    monkeypatch.setattr(VersionedTable, "commit", commit_and_crash)
+    with pytest.raises(StreamingQueryException, match="made-up"):
         job(spark, str(data_dir), **options)
-    else:
-        monkeypatch.setattr(VersionedTable, "commit", commit_and_crash)
-        with pytest.raises(StreamingQueryException, match="made-up"):
-            job(spark, str(data_dir), **options)
-        monkeypatch.undo()
+    monkeypatch.undo()
     for part in (1, 2):
         for table in ARRIVING:
             deliver(data_dir, table, tables[table][part::3])
@@ -118,3 +117,40 @@ def test_totals_count_each_batch_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         table.add(literal_table(spark, [("a", 2)], "key STRING, n BIGINT"), batch_id)
     assert rows_of(table.read()) == [("a", 4)]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stream_before_its_first_file_has_an_empty_table(spark, tmp_path, name):
+    tables = odd_tables.build()
+    for table in STATIC:
+        deliver(tmp_path, table, tables[table])
+    assert JOBS[name](spark, str(tmp_path)).collect() == []
+
+
+def test_small_batches_leave_a_large_base_and_the_markers_alone(spark, tmp_path):
+    root = Location(spark, str(tmp_path / "upserts"))
+    table = UpsertTable(root, ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"), 0)
+    for batch_id in range(1, 41):
+        change = literal_table(spark, [(batch_id % 7, batch_id)], "id BIGINT, value BIGINT")
+        table.upsert(change, batch_id)
+    versions = VersionedTable(root).last_commit().versions
+    assert versions[0] == 1 and len(versions) <= 16 and table.read().count() == 50_000
+    assert rows_of(table.read().where("id < 7")) == sorted((n % 7, n) for n in range(34, 41))
+    appended = Commit([*range(1, 500), *range(501, 9999)])
+    assert Commit.from_json(appended.to_json()) == appended and len(appended.to_json()) < 80
+
+
+def test_huge_factors_are_measured_once_and_pruned_to_the_batch(
+    spark, odd_dir, as_if_huge, monkeypatch
+):
+    measured, measure_bytes = [], scoring.measure_bytes
+
+    def note_and_measure(table):
+        measured.extend(table.inputFiles()[:1])
+        return measure_bytes(table)
+
+    monkeypatch.setattr(scoring, "measure_bytes", note_and_measure)
+    result = jobs.stream_daily_metrics(spark, odd_dir, pace=Pace(files_per_batch=1))
+    assert_same_rows(result.toArrow(), defined("stream_daily_metrics", odd_dir))
+    assert sum("player_factors" in path for path in measured) == 1
