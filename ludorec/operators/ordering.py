@@ -5,13 +5,17 @@ within a range is summed up, and prefix sums over the few spans give each its st
 """
 
 from collections.abc import Sequence
+from functools import partial
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludorec.functions.batches import Batches
 from ludorec.operators.joins import lookup, with_row_tag
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint, temporary_table
+from ludorec.runtime.shipping import map_batches
 
 Order = Sequence[Column | str]
 
@@ -53,28 +57,32 @@ def with_running_totals(
     The rows should be aggregated to one for each group and place in the order.
     """
     keys = [*groups, *order]
-    ranged = _stored_ranges(rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    copied = ordered.withColumns({f"_{value}_in_range": F.col(value) for value in values})
+    accumulate = partial(_accumulate, names=copied.columns[len(rows.columns) :])
+    ranged = _stored_ranges(map_batches(copied, accumulate, copied.schema.toNullable().toDDL()))
     span = [*groups, "_range"]
     group = Window.partitionBy(*groups)
     spans = (
         ranged.groupBy(span)
-        .agg(*(F.sum(value).alias(value) for value in values))
+        .agg(
+            *(F.sum(value).alias(value) for value in values),
+            *(F.max_by(f"_{value}_in_range", "_serial").alias(f"_{value}_end") for value in values),
+        )
         .select(
             *span,
             *(
-                (F.sum(value).over(group.orderBy("_range")) - F.col(value)).alias(f"_{value}_start")
+                (F.sum(value).over(group.orderBy("_range")) - F.col(f"_{value}_end")).alias(
+                    f"_{value}_shift"
+                )
                 for value in values
             ),
             *(F.sum(value).over(group).alias(f"{value}_total") for value in values),
         )
     )
-    so_far = Window.partitionBy(span).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
     return _join_spans(ranged, spans, groups).select(
         *rows.columns,
-        *(
-            (F.col(f"_{value}_start") + F.sum(value).over(so_far)).alias(f"{value}_so_far")
-            for value in values
-        ),
+        *(F.expr(f"_{value}_in_range + _{value}_shift AS {value}_so_far") for value in values),
         *(f"{value}_total" for value in values),
     )
 
@@ -112,6 +120,17 @@ def top_rows(rows: DataFrame, k: int, order: Order, groups: Sequence[str]) -> Da
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def _accumulate(batches: Batches, names: Sequence[str]) -> Batches:
+    """Turn columns into running totals over the partition, for which a window would shuffle it."""
+    totals = dict.fromkeys(names, 0)
+    for batch in filter(len, batches):
+        for name in names:
+            running = pc.cumulative_sum(batch[name].fill_null(0), totals[name])
+            batch = batch.set_column(batch.column_names.index(name), name, running)
+            totals[name] = running[-1]
+        yield batch
+
+
 def _stored_ranges(ordered: DataFrame) -> DataFrame:
     """Sorted rows with their ``_range`` and a ``_serial`` that counts up by 1 inside it.
 

@@ -17,13 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ludorec.functions.batches import Batches, Rows, by_trial, flatten, gather, to_lists, to_matrix
+from ludorec.functions.batches import (
+    Batches,
+    Rows,
+    by_trial,
+    flatten,
+    gather,
+    split_runs,
+    to_lists,
+    to_matrix,
+)
 from ludorec.functions.selection import best_per_row, even_ranks, weighted_points
 from ludorec.operators.joins import measure_bytes
 from ludorec.operators.ordering import top_rows
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
-from ludorec.runtime.shipping import ship_package
+from ludorec.runtime.shipping import map_batches, ship_package
 
 MATCHES_SCHEMA = "trial_id BIGINT, id BIGINT, place INT, other_id BIGINT, score DOUBLE"
 POINTS_SCHEMA = "trial_id BIGINT, id BIGINT, origin BIGINT, n BIGINT, points ARRAY<DOUBLE>"
@@ -34,6 +43,8 @@ BLOCK_CELLS = 1 << 18
 N_POINTS = 1000
 # Summaries merged in one group.
 FAN_IN = 500
+# Summaries that a task holds, of 8 kB each, to merge them before they are stored.
+HELD_SUMMARIES = 16_000
 
 
 class Scores(NamedTuple):
@@ -77,9 +88,8 @@ def quantiles_for_few(many: DataFrame, few: DataFrame) -> DataFrame:
     Every score is computed and counted. Tasks summarise their share, and the summaries are merged
     in a tree whose depth grows with the logarithm of the data.
     """
-    summaries = checkpoint(
-        _reduce_scores(many, few, measure_bytes(few), _summarize, POINTS_SCHEMA, per_few=True)
-    )
+    parts = _reduce_scores(many, few, measure_bytes(few), _summarize, POINTS_SCHEMA, per_few=True)
+    summaries = checkpoint(map_batches(parts, _merge_in_task, POINTS_SCHEMA))
     most = summaries.groupBy("trial_id", "id").count().agg(F.max("count")).collect()[0][0] or 0
     while most > 1:
         most = math.ceil(most / FAN_IN)
@@ -189,6 +199,13 @@ def _summarize(scores: Scores) -> pa.RecordBatch:
     )
 
 
+def _merge_in_task(summaries: Batches) -> Batches:
+    for held in gather(summaries, HELD_SUMMARIES):
+        for _, of_trial in by_trial(held, "id"):
+            merged = pa.concat_tables(map(_merge_summaries, split_runs(of_trial, "id")))
+            yield from merged.combine_chunks().to_batches()
+
+
 def _merge_summaries(summaries: pa.Table) -> pa.Table:
     owners, values = flatten(summaries["points"])
     counts = summaries["n"].to_numpy()
