@@ -15,17 +15,18 @@ from ludorec.experiments import (
     Grid,
     LeadingRows,
     PaddedTest,
+    PairFolds,
     RandomHoldout,
     SuppliedTest,
 )
 from ludorec.experiments.datasets import input_paths
-from ludorec.operators import parsing
+from ludorec.experiments.formats import FORMATS
 from ludorec.operators.als import AlsParams
 from ludorec.runtime.files import Location
 from ludorec.session import build_session
-from ludorec.sources.text import number_lines, scan_inputs
+from ludorec.sources.patterns import as_inputs, scan_patterns
+from ludorec.sources.text import scan_inputs
 
-LAYOUTS = {"plain": parsing.INTERACTIONS, "wide": parsing.WIDE_INTERACTIONS}
 PROTOCOLS = {
     "supplied": lambda args: SuppliedTest(),
     "padded": lambda args: PaddedTest(),
@@ -33,6 +34,7 @@ PROTOCOLS = {
     "leading": lambda args: LeadingRows(args.test_rows),
     "folds": lambda args: CrossValidation(args.folds, True, args.max_folds),
     "folds-within": lambda args: CrossValidation(args.folds, False, args.max_folds),
+    "pair-folds": lambda args: PairFolds(args.folds, args.seed),
 }
 SHOWN = ["dataset", "trial_id", "fold", "rank", "reg_param", "alpha", "n_scored", "mse", "f"]
 
@@ -75,9 +77,13 @@ def _run_sweep(args: argparse.Namespace) -> None:
 
 def _experiment(args: argparse.Namespace) -> Experiment:
     spark, datasets = build_session(), [Dataset(*named) for named in args.dataset]
-    lines = number_lines(scan_inputs(Location(spark, args.input_root), input_paths(datasets)))
+    root, paths = Location(spark, args.input_root), input_paths(datasets)
+    if args.globs:
+        lines = as_inputs(scan_patterns(root, dict(zip(paths, paths)), args.strict))
+    else:
+        lines = scan_inputs(root, paths, args.strict)
     protocol = PROTOCOLS[args.protocol](args)
-    return Experiment(lines, datasets, protocol, args.output, args.strict, LAYOUTS[args.layout])
+    return Experiment(lines, datasets, protocol, args.output, args.strict, args.layout)
 
 
 def _job_options(job: Callable, assignments: Sequence[str]) -> dict:
@@ -127,13 +133,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_experiment_arguments(parser: argparse.ArgumentParser, protocol: str) -> None:
-    parser.add_argument("input_root", help="URI under which the text inputs lie")
+    parser.add_argument("input_root", help="URI of the folder for inputs that are not full URIs")
     parser.add_argument("output", help="URI of the folder for predictions and metrics")
     parser.add_argument(
         "--dataset", nargs=3, action="append", required=True, metavar=("NAME", "TRAIN", "TEST")
     )
-    parser.add_argument("--layout", choices=LAYOUTS, default="plain")
-    parser.add_argument("--strict", action="store_true", help="fail on damaged lines")
+    parser.add_argument("--globs", action="store_true", help="inputs are comma lists of patterns")
+    parser.add_argument("--layout", choices=FORMATS, default="plain")
+    parser.add_argument("--strict", action="store_true", help="fail on damaged or missing input")
     parser.add_argument("--protocol", choices=PROTOCOLS, default=protocol)
     parser.add_argument("--test-share", type=float, default=RandomHoldout.test_share)
     parser.add_argument("--test-rows", type=int, default=LeadingRows.n_test)

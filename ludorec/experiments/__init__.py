@@ -7,6 +7,7 @@ from ludorec.experiments.protocols import (
     CrossValidation,
     LeadingRows,
     PaddedTest,
+    PairFolds,
     Protocol,
     RandomHoldout,
     SuppliedTest,
@@ -20,6 +21,7 @@ __all__ = [
     "Grid",
     "LeadingRows",
     "PaddedTest",
+    "PairFolds",
     "Protocol",
     "RandomHoldout",
     "ResultFolder",

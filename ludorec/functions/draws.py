@@ -12,10 +12,10 @@ def uniform(seed: int | Column, *values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(1 << 53)
 
 
-def per_mille(seed: int, *values: Column | str) -> Column:
-    """A draw in 0..999 that any system with MD5 can repeat.
+def portable_draw(seed: int, n_outcomes: int, *values: Column | str) -> Column:
+    """A draw from 0 to below ``n_outcomes`` that any system with MD5 can repeat.
 
-    It is the first eight hex digits of the MD5 of ``seed:value:value...``, modulo 1000.
+    It is the first eight hex digits of the MD5 of ``seed:value:value...``, modulo ``n_outcomes``.
     """
     digest = F.md5(F.concat_ws(":", F.lit(seed), *values))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 1000
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % n_outcomes

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludorec.functions.draws import per_mille, uniform
+from ludorec.functions.draws import portable_draw, uniform
 from ludorec.operators.ordering import first_rows, with_copy_number, with_position
 from ludorec.operators.scoring import per_trial
 from ludorec.runtime import settings
@@ -32,7 +32,7 @@ def hash_split(
 ) -> DataFrame:
     """Add ``split`` by a hash of the keys, so a key keeps its side when new data arrives."""
     _check_share(test_share)
-    return _with_split(rows, per_mille(seed, *keys) < round(1000 * test_share))
+    return _with_split(rows, portable_draw(seed, 1000, *keys) < round(1000 * test_share))
 
 
 def random_splits(rows: DataFrame, n_trials: int, test_share: float, seed: int) -> DataFrame:

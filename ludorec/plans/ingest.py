@@ -3,40 +3,59 @@
 Jobs that parse write damaged lines to ``<output>/quarantine``, and with ``strict`` fail on them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludorec.experiments.datasets import by_dataset, input_paths, load_ratings, read_datasets
+from ludorec.experiments.datasets import (
+    by_dataset,
+    input_paths,
+    load_ratings,
+    read_datasets,
+    record_input_counts,
+)
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import parsing
-from ludorec.plans.inputs import dataset_text, saving_lines, through_text_files
+from ludorec.operators.ratings import PAIR
+from ludorec.plans.inputs import dataset_text, export_text, saving_lines
 from ludorec.runtime.files import Location
-from ludorec.runtime.scratch import output_folder
+from ludorec.runtime.scratch import output_folder, temporary_table
+from ludorec.sources.patterns import PATTERN, scan_patterns
 from ludorec.sources.quarantine import quarantine, quarantine_table
 from ludorec.sources.tables import read_table
-from ludorec.sources.text import ORIGIN, number_lines, scan_inputs
+from ludorec.sources.text import FILE, ORIGIN, number_lines, scan_all, scan_inputs
 from ludorec.sources.versions import publish
 
+# The usual selections from the portal's exports.
+PORTAL_INPUTS = {
+    "history": "exports/web/train,exports/retired",
+    "tests": "exports/web/test_*",
+    "mixed": "exports/*/{train,test_broad}/saving-????[02468].txt,exports/web/test_broad",
+}
+
 
 def scan_text(
     spark: SparkSession,
     data_dir: str,
     *,
     input_root: str | None = None,
-    paths: Sequence[str] = (".",),
+    paths: Sequence[str] | None = None,
     export_root: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read text files as lines, keeping each line's input, file and position.
 
-    The inputs are the ``paths`` under ``input_root``, on any file system. Without a root they are
-    first exported from ``saving_lines``, to the new folder ``export_root`` or a temporary one.
+    The inputs are the ``paths`` under ``input_root``, on any file system, or else all folders
+    there. Without a root they are first exported from ``saving_lines``, to the new folder
+    ``export_root`` or a temporary one. Missing inputs and unreadable files are reported, and fail a
+    ``strict`` scan.
     """
     if input_root is None:
-        scan = through_text_files(read_table(spark, data_dir, "saving_lines"), export_root)
+        root = export_text(read_table(spark, data_dir, "saving_lines"), export_root)
     else:
-        scan = scan_inputs(Location(spark, input_root), paths)
+        root = Location(spark, input_root)
+    scan = scan_all(root, strict) if paths is None else scan_inputs(root, paths, strict)
     return number_lines(scan).drop("line_id")
 
 
@@ -55,13 +74,48 @@ def load_datasets(
     many lines each input had and how many became ratings.
     """
     datasets, folder = read_datasets(spark, data_dir), output_folder(spark, output)
-    lines = dataset_text(spark, data_dir, datasets, input_root).drop(*ORIGIN)
-    ratings = by_dataset(load_ratings(lines, input_paths(datasets), folder, strict), datasets)
-    ratings = ratings.select("dataset", "split", "pub_id", "game_id", "rating")
+    lines = dataset_text(spark, data_dir, datasets, input_root, strict).drop(*ORIGIN)
+    loaded = load_ratings(lines, dict.fromkeys(input_paths(datasets), "plain"), folder, strict)
+    ratings = by_dataset(loaded, datasets).select("dataset", "split", *PAIR, "rating")
     # Spark reads an empty name back from a folder as null.
     return publish(ratings, folder / "ratings", ["dataset", "split"]).fillna("", ["dataset"])
 
 
+def load_input_patterns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inputs: Mapping[str, str] = PORTAL_INPUTS,
+    input_root: str | None = None,
+    output: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load 0/1 ratings from inputs named by wildcards, comma lists and URIs, with their files.
+
+    Patterns that are not full URIs apply under ``input_root``; without one, ``saving_lines`` is
+    exported first. ``<output>/pattern_files`` lists the files that each pattern took lines from,
+    and ``<output>/input_counts`` has the totals. A pattern that matches nothing fails a ``strict``
+    load.
+    """
+    folder, layout = output_folder(spark, output), parsing.INTERACTIONS
+    if input_root is None:
+        root = export_text(read_table(spark, data_dir, "saving_lines"))
+    else:
+        root = Location(spark, input_root)
+    classified = parsing.classify(scan_patterns(root, inputs, strict).drop(*ORIGIN), layout)
+    parsed = temporary_table(parsing.without_sound_text(classified, layout))
+    quarantine(parsed, layout.damage, folder, strict)
+    by_file = parsed.groupBy(*PATTERN, *FILE).agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("status") == parsing.VALID).alias("n_ratings"),
+    )
+    files = publish(by_file, folder / "pattern_files")
+    totals = files.groupBy("input_name").sum("n_lines", "n_ratings").collect()
+    record_input_counts(dict.fromkeys(inputs, (0, 0)) | {row[0]: row[1:] for row in totals}, folder)
+    rating = binary_rating(F.col("amount")).alias("rating")
+    return parsing.valid_rows(parsed).select("input_name", *FILE, *PAIR, rating)
+
+
 def parse_interactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:

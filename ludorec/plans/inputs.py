@@ -51,23 +51,27 @@ def scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(holdout_ratings(spark, data_dir), *stored_factors(spark, data_dir))
 
 
-def through_text_files(lines: DataFrame, root: str | None = None) -> DataFrame:
-    """Export a table of lines as text files, to a temporary folder by default, and scan those."""
+def export_text(lines: DataFrame, root: str | None = None) -> Location:
+    """Export a table of lines as text files, to a temporary folder by default, and return it."""
     spark = lines.sparkSession
     folder = Location(spark, root) if root else shared_folder(spark).new_temporary_folder() / "text"
     export_lines(lines, folder)
-    return scan_export(folder)
+    return folder
 
 
 def dataset_text(
-    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset], input_root: str | None
+    spark: SparkSession,
+    data_dir: str,
+    datasets: Sequence[Dataset],
+    input_root: str | None,
+    strict: bool = False,
 ) -> DataFrame:
     """Scan the datasets' text files under ``input_root``, or else those in ``saving_lines``."""
     paths = input_paths(datasets)
     if input_root is not None:
-        return scan_inputs(Location(spark, input_root), paths)
+        return scan_inputs(Location(spark, input_root), paths, strict)
     lines = read_table(spark, data_dir, "saving_lines")
-    return through_text_files(lines.where(F.col("input_path").isin(paths)))
+    return scan_export(export_text(lines.where(F.col("input_path").isin(paths))))
 
 
 def chosen_datasets(

@@ -4,6 +4,7 @@ Each writes a ``ResultFolder`` to ``output``, next to the quarantine of its inpu
 it fails on damaged lines instead. The datasets are those of ``dataset_files`` unless given.
 """
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import replace
@@ -18,6 +19,7 @@ from ludorec.experiments import (
     Grid,
     LeadingRows,
     PaddedTest,
+    PairFolds,
     RandomHoldout,
     ResultFolder,
     SuppliedTest,
@@ -27,16 +29,22 @@ from ludorec.experiments.evaluation import Fit, FitKey, evaluate
 from ludorec.experiments.tuning import rank_over_folds
 from ludorec.functions.measures import COUNTS, RATIOS
 from ludorec.operators.als import AlsParams
+from ludorec.operators.joins import union_all
 from ludorec.operators.quintiles import grade_activity
 from ludorec.operators.ratings import PAIR, Padding
 from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.ingest import parse_activity, parse_star_ratings, parse_wide_interactions
-from ludorec.plans.inputs import chosen_datasets, dataset_text, table_experiment
+from ludorec.plans.inputs import chosen_datasets, dataset_text, export_text, table_experiment
 from ludorec.runtime.files import Location
 from ludorec.runtime.scratch import output_folder, temporary_table
-from ludorec.sources.text import number_lines
+from ludorec.sources.tables import read_table
+from ludorec.sources.text import scan_export, scan_inputs
 
 SMALL_GRID = Grid(ranks=(4,), reg_params=(0.01, 0.1), alphas=(0.01,), shuffled=False)
+# A flexible model and a small, strongly regularised one.
+TWO_MODELS = (AlsParams(rank=10, reg_param=0.01), AlsParams(rank=4, reg_param=0.1))
+# The name, path and layout of each input with graded ratings.
+GRADED_INPUTS = (("activity", "activity_lines", "activity"), ("stars", "star_lines", "stars"))
 
 OUTCOME = [*PAIR, "rating", "prediction"]
 FOLD_REPORT = ["dataset", "fold", "n_train", "n_test", "n_scored", "n_positive", "train_mse", "mse"]
@@ -69,7 +77,7 @@ def parameter_sweep_until_stopped(
     *,
     datasets: Sequence[Dataset] = (),
     grid: Grid = Grid(),
-    seconds: float = 5.0,
+    seconds: float = math.inf,
     trials_at_once: int = 3,
     seed: int = 42,
     input_root: str | None = None,
@@ -78,8 +86,8 @@ def parameter_sweep_until_stopped(
 ) -> DataFrame:
     """Work through the whole shuffled grid until told to stop, keeping every finished trial.
 
-    It stops after the running trials once a file ``<output>/STOP`` appears or ``seconds`` have
-    passed; use infinity for no deadline.
+    It stops after the running trials once a file ``<output>/STOP`` appears, or once ``seconds``
+    have passed if a deadline is given. Running again with the same ``output`` resumes.
     """
     deadline = time.monotonic() + seconds
     experiment = _text_experiment(spark, data_dir, datasets, seed, input_root, output, strict)
@@ -201,6 +209,41 @@ def cross_validated_sweep(
     return rank_over_folds(experiment.sweep(grid))
 
 
+def sweep_rating_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inputs: Sequence[Sequence[str]] = GRADED_INPUTS,
+    grid: Sequence[AlsParams] = TWO_MODELS,
+    n_folds: int = 4,
+    seed: int = 42,
+    input_root: str | None = None,
+    output: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Cross-validate a grid on text inputs of any layouts, such as graded activity and film stars.
+
+    An input is a name, a path and a layout. The path lies under ``input_root``, or else names a
+    table of lines that is exported first. ``mean_rating`` is that of a fold's scored ratings.
+    """
+    layouts = {path: layout for _, path, layout in inputs}
+    if input_root is None:
+        tables = (
+            read_table(spark, data_dir, table).withColumn("input_path", F.lit(table))
+            for table in layouts
+        )
+        lines = scan_export(export_text(union_all(tables)))
+    else:
+        lines = scan_inputs(Location(spark, input_root), list(layouts), strict)
+    datasets = [Dataset(name, path, path) for name, path, _ in inputs]
+    experiment = Experiment(lines, datasets, PairFolds(n_folds, seed), output, strict, layouts)
+    evaluation = experiment.run({n: replace(params, seed=seed) for n, params in enumerate(grid)})
+    means = evaluation.scored.groupBy("fit").agg(F.avg("rating").alias("mean_rating"))
+    return evaluation.summaries.join(means, "fit", "left").select(
+        *FitKey._fields, "n_test", "n_scored", "mean_rating", "train_mse", "mse"
+    )
+
+
 def holdout_wide(
     spark: SparkSession,
     data_dir: str,
@@ -255,7 +298,7 @@ def _text_experiment(
     strict: bool,
 ) -> Experiment:
     datasets = chosen_datasets(spark, data_dir, datasets)
-    lines = number_lines(dataset_text(spark, data_dir, datasets, input_root))
+    lines = dataset_text(spark, data_dir, datasets, input_root, strict)
     return Experiment(lines, datasets, RandomHoldout(seed=seed), output, strict)
 
 
@@ -268,7 +311,9 @@ def _sweep_report(summaries: DataFrame) -> DataFrame:
 
 def _pair_holdout(name: str, ratings: DataFrame, params: AlsParams, output: Location) -> DataFrame:
     """Evaluate and record one fit on a split by pair, and return its scored test rows."""
+    results = ResultFolder(output)
+    results.require_settings(name, params)
     split = temporary_table(hash_split(ratings.select("line_id", *PAIR, "rating"), PAIR))
     evaluation = evaluate(split, {FitKey(name): Fit(params, on_side("train"), on_side("test"))})
-    ResultFolder(output).record(evaluation)
+    results.record(evaluation)
     return evaluation.scored.select("line_id", *OUTCOME)

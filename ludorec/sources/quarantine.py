@@ -30,8 +30,13 @@ def quarantine(
     """Store the lines with one of the faults. If there are any, ``strict`` then fails the job."""
     table = quarantine_table(output)
     table.replace(damaged_lines(classified, faults))
-    if count := table.read().count():
-        message = f"{count} damaged lines are quarantined in {table.root.uri}"
+    report_damage(table.read().count(), output, strict)
+
+
+def report_damage(count: int, output: Location, strict: bool) -> None:
+    """Warn of quarantined lines, or with ``strict`` fail on them."""
+    if count:
+        message = f"{count} damaged lines are quarantined in {quarantine_table(output).root.uri}"
         if strict:
             raise DamagedInputError(message)
         log.warning(message)

@@ -37,3 +37,21 @@ def test_experiments_run_on_text_files(spark, tmp_path, command, n_fits):
     name, *options = f"{command} --max-iter 1 --layout wide --dataset d all.txt all.txt".split()
     main([name, str(tmp_path), str(tmp_path / "out"), *options])
     assert len(list(tmp_path.glob("out/metrics/trial-*.csv"))) == n_fits
+
+
+@pytest.mark.parametrize(
+    ("layout", "line", "ratings"),
+    [
+        ("activity", "{player},{game},{level},{level}", {"0.0", "1.01", "2.02", "3.03", "4.04"}),
+        ("stars", "{player}::{game}::{level}.5::1", {"0.5", "1.5", "2.5", "3.5", "4.5"}),
+    ],
+)
+def test_graded_layouts_from_patterns_and_uris(spark, tmp_path, layout, line, ratings):
+    lines = [line.format(player=n % 7, game=n % 4, level=n % 5) for n in range(35)]
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / name).write_text("\n".join(["the,header,of,each", *lines]))
+    inputs = ["--globs", "--dataset", "d", "*.txt", (tmp_path / "a.txt").as_uri()]
+    options = ["--layout", layout, "--strict", "--max-iter", "1"]
+    main(["trial", str(tmp_path), str(tmp_path / "out"), *inputs, *options])
+    text = "".join(path.read_text() for path in tmp_path.glob("out/predictions/*/part-*"))
+    assert text.count("\n") == 35 and {row.split()[2] for row in text.splitlines()} == ratings

@@ -1,9 +1,14 @@
 import gzip
 
+import pytest
+
 from ludorec.experiments.datasets import input_counts_table
 from ludorec.plans import ingest
 from ludorec.runtime.files import Location
-from ludorec.sources.text import number_lines, scan_inputs
+from ludorec.sources.patterns import split_list
+from ludorec.sources.quarantine import DamagedInputError
+from ludorec.sources.text import IncompleteInputError, number_lines, scan_inputs
+from ludorec.sources.versions import VersionedTable
 from tests.support import configured, deliver, rows_of
 
 
@@ -55,3 +60,94 @@ def test_datasets_load_from_files_and_folders(spark, tmp_path):
     assert (output / "ratings/version=1/dataset=a/split=test").is_dir()
     counts = input_counts_table(Location(spark, str(output))).read()
     assert rows_of(counts) == [("gone", 0, 0), ("test.csv", 1, 1), ("web/train", 4, 3)]
+
+
+def write_files(root, files):
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(content)
+
+
+def test_nested_folders_are_read_and_names_are_literal(spark, tmp_path):
+    root = tmp_path / "a {root}"
+    write_files(root, {"g[1]/a.txt": "a", "g[1]/day=1/b.txt": "b", "g1/c.txt": "c", "d.txt": "d"})
+    assert rows_of(ingest.scan_text(spark, "", input_root=str(root), paths=["g[1]"])) == [
+        ("g[1]", "a.txt", 1, "a"),
+        ("g[1]", "day=1/b.txt", 1, "b"),
+    ]
+    everything = ingest.scan_text(spark, "", input_root=str(root), strict=True)
+    files = [(".", "d.txt"), ("g1", "c.txt"), ("g[1]", "a.txt"), ("g[1]/day=1", "b.txt")]
+    assert [row[:2] for row in rows_of(everything)] == files
+
+
+def test_what_cannot_be_read_is_reported(spark, tmp_path, caplog):
+    write_files(tmp_path / "in", {"a.txt": "a", "_SUCCESS": "", "deep/_x.txt": "x", ".y/z": "z"})
+    root = Location(spark, str(tmp_path))
+    assert scan_inputs(root, ["in"]).count() == 1
+    assert "deep/_x.txt" in caplog.text and "in/.y" in caplog.text and "SUCCESS" not in caplog.text
+    for path, message in (("in", "hidden files"), ("absent", "does not exist")):
+        with pytest.raises(IncompleteInputError, match=message):
+            scan_inputs(root, [path], strict=True)
+
+
+@pytest.mark.parametrize("n_parts", ["1", "4"])
+def test_byte_order_marks_survive_any_number_of_parts(spark, tmp_path, as_if_huge, n_parts):
+    rows = [(n, f"{n // 25}.txt", f"\ufeff{n},90,1000", "in") for n in range(40)]
+    deliver(tmp_path, "saving_lines", rows)
+    deliver(tmp_path, "dataset_files", [("a", "in", "in")])
+    with configured(spark, {"spark.sql.shuffle.partitions": n_parts}):
+        found = rows_of(ingest.scan_text(spark, str(tmp_path)))
+        assert [row[-1] for row in found] == [row[2] for row in rows]
+        assert ingest.load_datasets(spark, str(tmp_path)).isEmpty()
+
+
+def test_an_export_loads_back(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "export")
+    lines = rows_of(ingest.scan_text(spark, odd_dir, export_root=root))
+    assert rows_of(ingest.scan_text(spark, "", input_root=root)) == lines
+    ratings = rows_of(ingest.load_datasets(spark, odd_dir, input_root=root))
+    assert ratings == rows_of(ingest.load_datasets(spark, odd_dir)) != []
+    with pytest.raises(IncompleteInputError, match="no input missing"):
+        ingest.load_datasets(spark, odd_dir, input_root=root, strict=True)
+
+
+def test_commas_inside_braces_and_brackets_do_not_separate():
+    assert split_list(r"a/{b,{c,d}},[,x],e\,f,") == ["a/{b,{c,d}}", "[,x]", r"e\,f"]
+
+
+@pytest.mark.parametrize("exported", [False, True])
+def test_patterns_take_the_same_files_from_folders_and_from_exports(spark, tmp_path, exported):
+    paths = ["web/train/s1.txt", "web/train/old/s2.txt", "web/train_b/s3.txt", "app/Train/s4.txt"]
+    write_files(tmp_path / "text", {path: f"{n},90,1000\nx" for n, path in enumerate(paths, 1)})
+    split = [path.rsplit("/", 1) for path in paths]
+    rows = [(n, name, f"{n},90,1000", folder) for n, (folder, name) in enumerate(split, 1)]
+    deliver(tmp_path, "saving_lines", rows + [(9 + n, name, "x", it) for n, name, _, it in rows])
+    taken = {
+        "*/train": [1, 2],
+        "web/train*,web/*/s[13].txt": [1, 1, 2, 3, 3],
+        "{app,web,w?b}/?rain/s[!2].txt": [1, 4],
+        "*.txt,web?train,nothing": [],
+    }
+    options = {"inputs": dict(zip(taken, taken)), "output": str(tmp_path / "output")}
+    options["input_root"] = None if exported else str(tmp_path / "text")
+    found = ingest.load_input_patterns(spark, str(tmp_path), **options)
+    expected = [(name, *split[n - 1], n, 90, 1.0) for name in taken for n in taken[name]]
+    assert rows_of(found) == sorted(expected)
+    output = Location(spark, options["output"])
+    counts = [(name, 2 * len(files), len(files)) for name, files in taken.items()]
+    assert rows_of(input_counts_table(output).read()) == sorted(counts)
+    assert VersionedTable(output / "pattern_files").read().count() == len(expected)
+    with pytest.raises(IncompleteInputError, match="matches nothing"):
+        ingest.load_input_patterns(spark, str(tmp_path), strict=True, **options)
+
+
+def test_patterns_may_be_uris_without_a_common_root(spark, tmp_path):
+    write_files(tmp_path, {"here/a.txt": "1,2,3", "there/b.txt": "4,5,6000\nguest,5,6"})
+    inputs = {"both": f"{tmp_path.as_uri()}/here/*.txt,{tmp_path.as_uri()}/th?re"}
+    options = {"inputs": inputs, "input_root": str(tmp_path / "unused")}
+    assert rows_of(ingest.load_input_patterns(spark, "", **options)) == [
+        ("both", f"{tmp_path}/here", "a.txt", 1, 2, 0.0),
+        ("both", f"{tmp_path}/there", "b.txt", 4, 5, 1.0),
+    ]
+    with pytest.raises(DamagedInputError):
+        ingest.load_input_patterns(spark, "", strict=True, **options)

@@ -8,10 +8,11 @@ from functools import partial
 import numpy as np
 import pytest
 
-from ludorec.experiments import Grid
+from ludorec.experiments import Grid, ResultFolder
 from ludorec.operators.als import AlsParams
 from ludorec.plans import trials
 from ludorec.runtime.files import Location
+from ludorec.runtime.threads import side_by_side
 from ludorec.sources.versions import VersionedTable
 from tests.brute_force import auc
 from tests.support import defined, deliver, rows_of, run_sql
@@ -33,9 +34,13 @@ def known(test, *training_sets):
     return test.pub_id.isin(players) & test.game_id.isin(games)
 
 
-def held_out_lines(ratings):
+def pair_draws(ratings):
     digests = [hashlib.md5(f"42:{p}:{g}".encode()) for p, g in zip(ratings.pub_id, ratings.game_id)]
-    is_test = np.array([int(digest.hexdigest()[:8], 16) % 1000 < 200 for digest in digests])
+    return np.array([int(digest.hexdigest()[:8], 16) for digest in digests])
+
+
+def held_out_lines(ratings):
+    is_test = pair_draws(ratings) % 1000 < 200
     return sorted(ratings[is_test & known(ratings, ratings[~is_test])].line_id)
 
 
@@ -159,7 +164,7 @@ def test_pair_holdouts_of_odd_lines(spark, odd_dir, tmp_path, job, source):
     ratings = defined(source, odd_dir).to_pandas()
     ratings = ratings.rename(columns={"user_id": "pub_id", "title_id": "game_id"})
     assert sorted(scored.line_id) == held_out_lines(ratings)
-    written = "".join(path.read_text() for path in tmp_path.glob("predictions/*/*/part-*"))
+    written = "".join(path.read_text() for path in tmp_path.glob("predictions/*/part-*"))
     assert written.count("\n") == len(scored) > 0
 
 
@@ -184,6 +189,59 @@ def test_sweep_stops_at_its_deadline_with_whole_trials(spark, odd_dir):
     assert rows_of(result.select("dataset", "trial_id", "n_ratings")) == sorted(sizes)
 
 
+def test_sweep_runs_until_its_stop_file_and_resumes(spark, odd_dir, tmp_path, monkeypatch):
+    record, stop_file = ResultFolder.record, tmp_path / "STOP"
+
+    def record_and_stop_after_four_trials(folder, evaluation):
+        record(folder, evaluation)
+        if len(folder.finished()) >= 4:
+            stop_file.touch()
+
+    monkeypatch.setattr(ResultFolder, "record", record_and_stop_after_four_trials)
+    options = {"datasets": [("d", "web/train", "")], "grid": Grid(max_iter=1), "trials_at_once": 2}
+    sweep = partial(trials.parameter_sweep_until_stopped, output=str(tmp_path), **options)
+    stopped = rows_of(sweep(spark, odd_dir))
+    stop_file.unlink()
+    resumed = rows_of(sweep(spark, odd_dir))
+    assert [row[1] for row in resumed] == list(range(6)) and resumed[:4] == stopped
+
+
+def test_accuracy_of_the_other_protocols(spark, larger_sample_dir):
+    jobs = (
+        trials.holdout_leading_rows,
+        trials.holdout_padded,
+        trials.cross_validate_augmented,
+        trials.cross_validate_within,
+    )
+    results = side_by_side(spark, *(partial(job, spark, larger_sample_dir) for job in jobs))
+    name, _, test = max(dataset_ratings(larger_sample_dir), key=lambda sets: len(sets[2]))
+    leading, padded, augmented, within = (it.where(it.dataset == name).toPandas() for it in results)
+    assert auc(leading.rating[leading.scored], leading.prediction[leading.scored]) >= 0.72
+    assert auc(padded.rating[~padded.is_padding], padded.prediction[~padded.is_padding]) >= 0.68
+    assert augmented.eval("n_scored >= 500 and train_mse < mse < n_positive / n_scored").sum() == 4
+    assert within.train_mse.item() < test.rating.var() / 4
+
+
+@pytest.mark.parametrize(
+    ("tables", "grid"), [("odd_dir", [QUICK] * 2), ("larger_sample_dir", trials.TWO_MODELS)]
+)
+def test_sweep_of_graded_layouts(spark, request, tables, grid):
+    data_dir = request.getfixturevalue(tables)
+    rows = trials.sweep_rating_layouts(spark, data_dir, grid=grid).collect()
+    found = {row[:3]: row for row in rows}
+    for name, source in (("activity", "quintile_ratings"), ("stars", "parse_star_ratings")):
+        ratings = defined(source, data_dir).to_pandas()
+        ratings = ratings.rename(columns={"user_id": "pub_id", "title_id": "game_id"})
+        folds = pair_draws(ratings) % 4
+        for trial_id, fold in np.ndindex(2, 4):
+            row, test = found.pop((name, trial_id, fold)), ratings[folds == fold]
+            scored = test[known(test, ratings[folds != fold])].rating
+            assert row[3:6] == (len(test), len(scored), pytest.approx(scored.mean()))
+            if trial_id == 1 and len(scored) >= 1000:
+                assert row.train_mse < row.mse < scored.var()
+    assert not found
+
+
 def test_sweep_of_given_datasets(spark, odd_dir):
     options = {"datasets": [("mine", "web/test", "")], "grid": Grid(max_iter=1), "max_trials": 1}
     (row,) = trials.parameter_sweep(spark, odd_dir, **options).collect()
