@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, Rows, by_trial, run_starts, to_lists, to_matrix
-from ludorec.operators.joins import lookup
+from ludorec.operators.joins import lookup, salted_join
 from ludorec.operators.scoring import per_trial
 from ludorec.runtime.shipping import map_batches
 
@@ -74,6 +74,27 @@ def fit_players(pairs: DataFrame, games: DataFrame, penalties: Penalties) -> Dat
     return vectors.withColumnRenamed("id", "pub_id")
 
 
+def player_parts(pairs: DataFrame, games: DataFrame, penalties: Penalties) -> DataFrame:
+    """Per trial and pair with a non-zero total, the ``part`` it adds to ``fit_players``' vector.
+
+    That is the vector which the player would get with all other ratings set to 0.
+    """
+    observed = _by_owner(observations(pairs, "pub_id", games, "game_id", penalties))
+    sums = partial_sums(observed).withColumnRenamed("id", "pub_id")
+    rated = lookup(pairs.where("total != 0"), games, ["game_id"])
+
+    def solve(batches: Batches) -> Batches:
+        for batch in batches:
+            for trial_id, rows in by_trial(batch, "pub_id"):
+                own, features = to_matrix(rows["sums"]).copy(), to_matrix(rows["features"])
+                ridge.unpack(own)[1][..., 0] = features * rows["total"].to_numpy()[:, None]
+                parts = to_lists(ridge.solve_sums(own, penalties[trial_id]).vectors)
+                yield rows.select(["trial_id", "pub_id", "game_id"]).append_column("part", parts)
+
+    schema = "trial_id BIGINT, pub_id BIGINT, game_id BIGINT, part ARRAY<DOUBLE>"
+    return map_batches(salted_join(rated, sums, ["trial_id", "pub_id"]), solve, schema)
+
+
 def fit_new_players(
     pairs: DataFrame, players: DataFrame, games: DataFrame, penalties: Penalties
 ) -> DataFrame:

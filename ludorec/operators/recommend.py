@@ -13,9 +13,15 @@ from ludorec.operators.ratings import PAIR
 from ludorec.runtime.scratch import checkpoint
 
 
-def top_games(players: DataFrame, games: DataFrame, played: DataFrame, k: int) -> DataFrame:
-    """Each player's ``k`` highest-predicted games outside ``played``; ties to the lower id."""
-    best = best_for_many(_with_played(players, games, played), _vectors(games, "game_id"), k)
+def top_games(
+    players: DataFrame, games: DataFrame, played: DataFrame, k: int, decimals: int | None = None
+) -> DataFrame:
+    """Each player's ``k`` highest-predicted games outside ``played``; ties to the lower id.
+
+    With ``decimals``, predictions are compared after rounding.
+    """
+    asking = _with_played(players, games, played)
+    best = best_for_many(asking, _vectors(games, "game_id"), k, decimals)
     return best.toDF("trial_id", "pub_id", "place", "game_id", "prediction")
 
 

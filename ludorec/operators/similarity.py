@@ -1,5 +1,7 @@
 """Which games resemble each other, by their vectors or by the payers they share."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,8 +14,8 @@ from ludorec.operators.products import best_for_many
 from ludorec.runtime.scratch import checkpoint
 from ludorec.runtime.shipping import map_batches
 
-# An incidence matrix has this many players and at most this many games.
-TILE_PLAYERS = 30_000
+# A tile has this many players and at most this many games.
+TILE_PLAYERS = 15_000
 TILE_GAMES = 256
 
 
@@ -40,53 +42,70 @@ def nearest_games(games: DataFrame, k: int) -> DataFrame:
 
 
 def shared_players(pairs: DataFrame) -> DataFrame:
-    """For every two games with a common player: the three audience sizes and the Jaccard index.
+    """For every two games with a common player: the three audience sizes and the Jaccard index."""
+    products = column_products(pairs.select("pub_id", "game_id", F.lit(1.0).alias("value")))
+    shared = products.select(*(F.col(name).cast("long") for name in products.columns))
+    counts = shared.toDF("game_a", "game_b", "n_both", "n_a", "n_b")
+    return counts.withColumn("jaccard", F.expr("n_both / (n_a + n_b - n_both)"))
+
+
+def column_products(cells: DataFrame) -> DataFrame:
+    """The non-zero dot products of every two games' columns in a player-by-game matrix.
 
-    The counts are the product of the player-by-game incidence matrix with itself. Tasks multiply
-    their own players, so a player with many games yields no rows of their own. A player's set of
-    games is deduplicated before the shuffle and cannot outgrow the catalogue.
+    ``cells`` has one ``value`` per pair, which may be repeated. A result has ``game_a`` below
+    ``game_b``, their ``product``, and each one's product with itself, ``square_a`` and
+    ``square_b``. Tasks multiply their own players, so a player with many games yields no rows of
+    their own. A player's cells are deduplicated before the shuffle and cannot outgrow the
+    catalogue.
     """
-    baskets = pairs.groupBy("pub_id").agg(F.collect_set("game_id").alias("games"))
-    counts = checkpoint(
-        baskets.select(F.col("games").cast("array<long>"))
-        .transform(map_batches, _count_shared, "game_a BIGINT, game_b BIGINT, n_both BIGINT")
+    cell = F.struct(F.col("game_id").cast("long").alias("game_id"), "value")
+    baskets = cells.groupBy("pub_id").agg(F.collect_set(cell).alias("cells"))
+    products = checkpoint(
+        baskets.select("cells.game_id", "cells.value")
+        .transform(map_batches, _multiply, "game_a BIGINT, game_b BIGINT, product DOUBLE")
         .groupBy("game_a", "game_b")
-        .agg(F.sum("n_both").alias("n_both"))
+        .agg(F.sum("product").alias("product"))
     )
-    sizes = counts.where("game_a = game_b").select("game_a", "n_both")
-    shared = lookup(counts.where("game_a < game_b"), sizes.toDF("game_a", "n_a"), ["game_a"])
-    shared = lookup(shared, sizes.toDF("game_b", "n_b"), ["game_b"])
-    jaccard = F.expr("n_both / (n_a + n_b - n_both)").alias("jaccard")
-    return shared.select("game_a", "game_b", "n_both", "n_a", "n_b", jaccard)
+    squares = products.where("game_a = game_b").select("game_a", "product")
+    pairs = products.where("game_a < game_b")
+    pairs = lookup(pairs, squares.toDF("game_a", "square_a"), ["game_a"])
+    pairs = lookup(pairs, squares.toDF("game_b", "square_b"), ["game_b"])
+    return pairs.select("game_a", "game_b", "product", "square_a", "square_b")
 
 
-def _count_shared(baskets: Batches) -> Batches:
-    """The upper triangle and diagonal of each chunk's co-occurrence matrix, tile by tile."""
+def _multiply(baskets: Batches) -> Batches:
+    """The upper triangle and diagonal of each chunk's matrix times itself, tile by tile."""
     for chunk in gather(baskets, TILE_PLAYERS):
-        players, games = flatten(chunk["games"])
+        (players, games), (_, values) = flatten(chunk["game_id"]), flatten(chunk["value"])
         ids, slots = np.unique(games, return_inverse=True)
         tiles, columns = np.divmod(slots, TILE_GAMES)
         for first in np.unique(tiles):
             members = np.unique(players[tiles == first])
             theirs = np.isin(players, members) & (tiles >= first)
-            cells = np.searchsorted(members, players[theirs]), columns[theirs], tiles[theirs]
-            left = _incidence(len(members), *cells, first)
+            cells = np.searchsorted(members, players[theirs]), columns[theirs], values[theirs]
+            tile = partial(_tile, len(members), *cells, tiles[theirs])
+            left = tile(first)
             for second in np.unique(tiles[theirs]):
-                right = left if second == first else _incidence(len(members), *cells, second)
-                counts = np.triu(left.T @ right, (first - second) * TILE_GAMES)
-                a, b = np.nonzero(counts)
+                right = left if second == first else tile(second)
+                products = np.triu(left.T @ right, (first - second) * TILE_GAMES)
+                a, b = np.nonzero(products)
                 yield pa.record_batch(
                     {
                         "game_a": ids[first * TILE_GAMES + a],
                         "game_b": ids[second * TILE_GAMES + b],
-                        "n_both": counts[a, b].astype(np.int64),
+                        "product": products[a, b],
                     }
                 )
 
 
-def _incidence(
-    n_rows: int, rows: np.ndarray, columns: np.ndarray, tiles: np.ndarray, tile: int
+def _tile(
+    n_rows: int,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    tiles: np.ndarray,
+    tile: int,
 ) -> np.ndarray:
-    matrix = np.zeros((n_rows, TILE_GAMES), dtype=np.float32)
-    matrix[rows[tiles == tile], columns[tiles == tile]] = 1
+    matrix, inside = np.zeros((n_rows, TILE_GAMES)), tiles == tile
+    matrix[rows[inside], columns[inside]] = values[inside]
     return matrix

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorec.operators import recommend
+from ludorec.operators.als import explicit_penalties
+from ludorec.operators.explanations import explained_top_games
 from ludorec.operators.lookalikes import nearest_players
+from ludorec.operators.segments import segment_players
 from ludorec.operators.similarity import nearest_games, shared_players
-from ludorec.plans.inputs import holdout_ratings, stored_factors, training_ratings
+from ludorec.plans.inputs import holdout_ratings, stored_factors, stored_trials, training_ratings
+from ludorec.runtime.scratch import output_folder
 from ludorec.sources.tables import read_table
+from ludorec.sources.versions import publish
 
 
 def recommend_games(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -18,6 +23,13 @@ def recommend_games(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataF
     return recommend.top_games(*stored_factors(spark, data_dir), played, k)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Recommend ``k`` new games to each player, each with the played game that most led to it."""
+    games, played = (read_table(spark, data_dir, name) for name in ("game_factors", "game_plays"))
+    penalties = explicit_penalties(stored_trials(spark, data_dir))
+    return explained_top_games(training_ratings(spark, data_dir), games, played, penalties, k)
+
+
 def recommend_players(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
     """Build each game's campaign audience: the ``k`` likeliest payers who have not played it."""
     played = read_table(spark, data_dir, "game_plays")
@@ -64,6 +76,18 @@ def approx_similar_players(
     return nearest_players(read_table(spark, data_dir, "player_factors"), k, recall, seed=seed)
 
 
+def player_segments(
+    spark: SparkSession, data_dir: str, *, k: int = 8, seed: int = 42, output: str | None = None
+) -> DataFrame:
+    """Divide each model's players into ``k`` segments of similar taste, for planning campaigns.
+
+    Each segment's centre and size are saved as ``<output>/segments``.
+    """
+    members, segments = segment_players(read_table(spark, data_dir, "player_factors"), k, seed)
+    publish(segments, output_folder(spark, output) / "segments")
+    return members
+
+
 def game_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the payers that each two games share, a model-free basis for cross-promotion."""
     return shared_players(_paid(training_ratings(spark, data_dir)))

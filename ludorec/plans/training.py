@@ -5,23 +5,28 @@ Jobs that save models write them to ``<output>/models``; ``sources.models.load_m
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorec.experiments import Grid
+from ludorec.experiments.backtest import replay
 from ludorec.experiments.tuning import tune
 from ludorec.functions.grades import binary_rating
 from ludorec.operators import als, least_squares, parsing
 from ludorec.operators.als import AlsParams
 from ludorec.operators.baselines import fit_offsets, predict_from_attributes
+from ludorec.operators.blending import fit_blend
+from ludorec.operators.calibration import apply_curves, fit_curves
 from ludorec.operators.metrics import summarize
+from ludorec.operators.neighbourhood import predict_from_neighbours
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.recommend import top_games
-from ludorec.operators.scoring import FactorModels, per_trial, score
+from ludorec.operators.scoring import FactorModels, Scorer, per_trial, score
 from ludorec.operators.splits import hash_split, on_side
 from ludorec.plans.inputs import holdout_ratings, stored_factors, stored_trials, training_ratings
-from ludorec.runtime.scratch import output_folder
+from ludorec.runtime.scratch import output_folder, temporary_table
 from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.models import save_models
 from ludorec.sources.tables import read_table
@@ -68,7 +73,8 @@ def als_warm_start(
 def als_convergence(spark: SparkSession, data_dir: str, *, min_gain: float = 0.001) -> DataFrame:
     """Find how many iterations retraining needs, by tracing the objective until it settles."""
     trials, start = stored_trials(spark, data_dir), read_table(spark, data_dir, "game_factors")
-    trace = als.fit(training_ratings(spark, data_dir), trials, start=start, min_gain=min_gain).trace
+    ratings = training_ratings(spark, data_dir)
+    trace = als.fit(ratings, trials, start=start, min_gain=min_gain, with_players=False).trace
     schema = "trial_id BIGINT, round_no INT, objective DOUBLE, train_mse DOUBLE"
     return literal_table(spark, trace, schema)
 
@@ -155,6 +161,64 @@ def predict_with_fallback(
     return scored.withColumns(combined).drop("fallback")
 
 
+def neighbour_baseline(
+    spark: SparkSession, data_dir: str, *, k: int = 20, test_share: float = 0.2
+) -> DataFrame:
+    """Predict held-out film ratings from similar titles, the bar that a factor model must beat."""
+    lines = parsing.classify(read_table(spark, data_dir, "star_lines"), parsing.STAR_RATINGS)
+    stars = parsing.valid_rows(lines).select("line_id", "user_id", "title_id", "rating")
+    split = temporary_table(hash_split(stars.toDF("line_id", *PAIR, "rating"), PAIR, test_share))
+    train, test = (split.where(on_side(side)).drop("split") for side in ("train", "test"))
+    predicted = predict_from_neighbours(train, test, k)
+    return predicted.toDF(*stars.columns, "n_neighbours", "prediction")
+
+
+def blend_trials(
+    spark: SparkSession, data_dir: str, *, reg_param: float = 0.01, output: str | None = None
+) -> DataFrame:
+    """Weigh the stored models by the training ratings, and predict every holdout report with all.
+
+    The mean and the weights are saved as ``<output>/blend``, which ``Blend`` takes as it is.
+    """
+    scorer = Scorer(*stored_factors(spark, data_dir))
+    trial_ids = list(stored_trials(spark, data_dir))
+    blend = fit_blend(training_ratings(spark, data_dir), scorer, trial_ids, reg_param)
+    publish(blend.terms, output_folder(spark, output) / "blend")
+    return blend.predict(holdout_ratings(spark, data_dir).distinct(), scorer)
+
+
+def calibrate_predictions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Turn each stored model's holdout predictions into chances of paying, keeping their order.
+
+    The curves are learned on the training ratings, and saved as ``<output>/curves``.
+    """
+    scorer = Scorer(*stored_factors(spark, data_dir))
+    curves = fit_curves(scorer.score(training_ratings(spark, data_dir)))
+    saved = publish(curves, output_folder(spark, output) / "curves")
+    return apply_curves(scorer.score(holdout_ratings(spark, data_dir).distinct()), saved)
+
+
+def backtest_over_time(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    refit_dates: Sequence[str] = ("2024-02-01", "2024-03-01"),
+    params: AlsParams = AlsParams(),
+    output: str | None = None,
+) -> DataFrame:
+    """Replay retraining: fit only on earlier reports at each date, and predict those that follow.
+
+    ``<output>/metrics_by_age`` gets the counts, error and ratios per refit and week of age.
+    """
+    ratings = training_ratings(spark, data_dir, "updated_at")
+    tested = temporary_table(replay(ratings, list(map(date.fromisoformat, refit_dates)), params))
+    age, scored = ["refit_date", "age_weeks"], F.isnotnull("prediction").alias("scored")
+    publish(summarize(tested, age), output_folder(spark, output) / "metrics_by_age")
+    return tested.select("play_id", *age, *PAIR, "rating", scored, "prediction")
+
+
 def cold_start_attribute_model(
     spark: SparkSession, data_dir: str, *, test_share: float = 0.2
 ) -> DataFrame:
