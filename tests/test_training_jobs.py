@@ -6,7 +6,9 @@ import pytest
 from ludorec.definitions import sql_definition
 from ludorec.operators.als import AlsParams
 from ludorec.operators.baselines import predict_from_attributes
+from ludorec.operators.scoring import score
 from ludorec.plans import training
+from ludorec.plans.inputs import holdout_ratings
 from ludorec.runtime.files import Location
 from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.models import load_models
@@ -123,3 +125,11 @@ def test_published_lists_replace_the_earlier_ones(spark, odd_dir, tmp_path):
     training.train_and_recommend(spark, odd_dir, k=3, **options)
     lists = training.train_and_recommend(spark, odd_dir, k=1, **options).collect()
     assert len(lists) == len({row.pub_id for row in lists}) > 0
+
+
+def test_the_tuned_model_beats_the_mean(spark, larger_sample_dir, tmp_path):
+    result = training.tune_and_refit(spark, larger_sample_dir, output=str(tmp_path))
+    _, players, games = load_models(Location(spark, str(tmp_path / "models")))
+    scored = score(holdout_ratings(spark, larger_sample_dir), players, games).toPandas()
+    assert len(scored) >= 1000
+    assert result.where("chosen").first().holdout_mse < 0.8 * scored.rating.var()
