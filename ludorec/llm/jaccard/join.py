@@ -6,6 +6,7 @@ count: two similar sets share one of their rarest shingles, early enough in both
 known to be connected are skipped, so a large group of near copies costs about a pair per member.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ludorec.llm.components import connected_components
 from ludorec.llm.jaccard.sets import BITMAP_WORDS, Similarity, shingle_sets
-from ludorec.operators.joins import lookup, salted_join
+from ludorec.operators.joins import lookup, measure_bytes, salted_join
 from ludorec.runtime.scratch import checkpoint, temporary_table
 
-# While a shingle leaves more undecided pairs than this, sets keep trying one partner each.
-FEW_PAIRS = 10_000
+# Sets keep trying one partner each while some shingle leaves more undecided pairs than this, and
+# the last such round has cut them to at most this share.
+FEW_PAIRS = 1_000_000
+WORTHWHILE_SHARE = 0.75
 # A shingle with more holders has its pairs formed by several tasks.
 HOT_HOLDERS = 1_000
 
@@ -83,15 +86,15 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ones while large groups still merge. The last round counts every pair that is left undecided.
     """
     entries = temporary_table(_rarest_shingles(sets, similarity))
-    rank, links = F.col("typicality"), None
+    entries, rank = entries.withColumn("component", F.col("node")), F.col("typicality")
+    components, most_pairs = None, math.inf
     for attempt in count():
         found = _links(_leader_pairs(entries, rank, similarity), sets, similarity)
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        entries, most_pairs = _undecided(entries, components)
+        components = connected_components(found if components is None else components.union(found))
+        before, (entries, most_pairs) = most_pairs, _undecided(entries, components)
         if not most_pairs:
             return components
-        if most_pairs <= FEW_PAIRS or found.isEmpty():
+        if most_pairs <= FEW_PAIRS or most_pairs > WORTHWHILE_SHARE * before:
             break
         rank = F.xxhash64(F.lit(attempt), "shingle", "node")
     found = _links(_remaining_pairs(entries, sets, similarity), sets, similarity)
@@ -100,14 +103,20 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose partial overlaps add up to the threshold."""
-    segments = sets.select("node", "size", F.posexplode("segments").alias("fragment", "segment"))
-    others = segments.toDF("other", "other_size", "fragment", "other_segment")
-    pairs = checkpoint(pairs)
-    with_other = salted_join(pairs, others, ["other"], hot_rows=HOT_HOLDERS)
+    pairs = temporary_table(pairs)
+    pair_bytes = measure_bytes(pairs)
+
+    def segments_of(side: str) -> DataFrame:
+        paired = lookup(sets, pairs.select(side).toDF("node"), ["node"], "left_semi", pair_bytes)
+        return paired.select("node", "size", F.posexplode("segments"))
+
+    own = segments_of("node").toDF("node", "size", "fragment", "segment")
+    others = segments_of("other").toDF("other", "other_size", "fragment", "other_segment")
     partial_overlap = F.array_size(F.array_intersect("segment", "other_segment"))
     overlap = F.col("overlap")
     return checkpoint(
-        with_other.join(segments, ["node", "fragment"])
+        salted_join(pairs, others, ["other"], hot_rows=HOT_HOLDERS)
+        .join(own, ["node", "fragment"])
         .groupBy("node", "other", (F.col("size") + F.col("other_size")).alias("sizes"))
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(similarity.is_met(overlap, F.col("sizes") - overlap))
@@ -138,12 +147,12 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _leader_pairs(entries: DataFrame, rank: Column, similarity: Similarity) -> DataFrame:
-    """At most one pair per set: with the highest-ranking holder of any of its entries."""
-    holder = F.struct(rank.alias("rank"), "node", "size", "rest")
+    """At most one pair per set: with the best top holder of its entries in another component."""
+    holder = F.struct(rank.alias("rank"), "node", "size", "rest", "component")
     leaders = entries.groupBy("shingle").agg(F.max(holder).alias("other"))
     return (
         salted_join(entries, leaders, ["shingle"])
-        .where(F.col("node") != F.col("other.node"))
+        .where(F.col("component") != F.col("other.component"))
         .where(_could_link(F.least("rest", "other.rest"), similarity))
         .groupBy("node")
         .agg(F.max("other")["node"].alias("other"))
