@@ -15,6 +15,8 @@ NOTICE_WORDS = re.compile(
 )
 LONGEST_NOTICE = 250
 PROSE_CHARACTERS = 80
+# Of several elements with a title, only one with this share of the text can hold the article.
+WRAPPER_SHARE = 0.25
 
 Feature = tuple[np.ndarray, int]
 
@@ -37,7 +39,7 @@ class Trees:
             ends[above[node]] = max(ends[above[node]], ends[node])
         self.end = np.array(ends)
 
-    def within(self, values: np.ndarray) -> np.ndarray:
+    def within(self, values: Sequence[int]) -> np.ndarray:
         """The sum of whole numbers over each node's subtree."""
         before = np.concatenate([[0], np.cumsum(values)])
         return before[self.end] - before[:-1]
@@ -71,20 +73,24 @@ def node_features(trees: Trees) -> tuple[np.ndarray, list[int]]:
 
 def _describe(trees: Trees) -> list[Feature]:
     parent, root, is_text = trees.parent, trees.root, trees.chars > 0
-    own_plain = trees.chars - trees.link_chars
+    own_plain, is_title = trees.chars - trees.link_chars, trees.has(Role.TITLE)
     chars, plain, n_blocks = map(trees.within, (trees.chars, own_plain, is_text))
-    link_density = 1 - _ratio(plain, chars)
-    page_share = _ratio(plain, plain[root])
-    n_titles = trees.within(trees.has(Role.TITLE))
+    link_density, page_share = 1 - _ratio(plain, chars), _ratio(plain, plain[root])
+    has_title = trees.within(is_title) > 0
     n_children = np.bincount(parent, minlength=len(parent))
-    closed = np.array([text.endswith((".", "!", "?", "。")) for text in trees.texts])
-    notices = np.array(list(map(_is_notice, trees.texts)))
+    closed = trees.within([text.endswith((".", "!", "?", "。")) for text in trees.texts])
+    notice_share = _ratio(trees.within(list(map(_is_notice, trees.texts))), n_blocks)
+    n_prose = trees.within(own_plain >= PROSE_CHARACTERS)
     in_paragraphs = trees.within(own_plain * trees.has(Role.PARAGRAPH)[parent])
     element = np.where(is_text, parent, trees.index)
-    # The nearest ancestor with other text too, and the one above it.
-    group = trees.nearest(n_blocks > 1)[parent]
-    outer = trees.nearest(n_blocks > n_blocks[np.minimum(trees.index + 1, len(parent) - 1)])
-    outer = outer[parent[group]]
+
+    # Past mere wrappers: the nearest ancestor with other text too, and the one above it.
+    forks = np.bincount(parent, n_blocks > 0, len(parent)) > 1
+    group = trees.nearest(forks)[parent]
+    direct_text = np.bincount(group, own_plain, len(parent))
+    # The smallest subtrees that hold a title and prose.
+    titled = has_title & (n_prose > 0) & (n_blocks > 1)
+    under_title = trees.nearest(titled & (trees.within(titled) == 1))
 
     features = [
         (is_text, 0),
@@ -94,38 +100,42 @@ def _describe(trees: Trees) -> list[Feature]:
         (page_share, 1),
         (link_density, -1),
         (_ratio(chars, trees.end - trees.index), 1),
-        (_ratio(trees.within(closed), n_blocks), 0),
-        (_ratio(trees.within(notices), n_blocks), -1),
-        (n_titles > 0, 1),
-        (trees.before(trees.has(Role.TITLE)) > 0, 0),
-        (n_titles[root] > 0, 0),
+        (_ratio(closed, n_blocks), 0),
+        (notice_share, -1),
+        (has_title, 1),
+        (trees.before(is_title) > 0, 0),
+        (has_title[root], 0),
+        ((under_title != root) * (1 - link_density[under_title]), 1),
         (_ratio(trees.before(own_plain), plain[root]), 0),
         (n_children[parent], 0),
         (_ratio(plain, plain[group]), 0),
         *((trees.has(role)[element], 0) for role in (Role.PARAGRAPH, Role.HEADING, Role.ITEM)),
-        (trees.has(Role.TITLE)[element], 1),
+        (is_title[element], 1),
     ]
-    for around in (group, outer):
+    for around in (group, group[group]):
         features += [
             (page_share[around], 0),
             (link_density[around], -1),
-            (n_titles[around] > 0, 0),
+            (has_title[around], 0),
+            (_ratio(direct_text, plain[root])[around], 0),
             (_ratio(in_paragraphs, plain)[around], 0),
-            (_ratio(trees.within(own_plain >= PROSE_CHARACTERS), n_blocks)[around], 0),
-            (_ratio(trees.within(notices), n_blocks)[around], -1),
+            (_ratio(n_prose, n_blocks)[around], 0),
+            (notice_share[around], -1),
         ]
-    return features + _surroundings(trees, page_share, n_titles > 0)
+    return features + _surroundings(trees, page_share, has_title)
 
 
 def _surroundings(trees: Trees, page_share: np.ndarray, has_title: np.ndarray) -> list[Feature]:
     """Which roles the ancestors have. One around the title is a wrapper, whatever it says."""
     root, features = trees.root, []
+    n_titles = trees.within(trees.has(Role.TITLE))
+    wraps = has_title & ((n_titles == n_titles[root]) | (page_share > WRAPPER_SHARE))
     for role, direction in ((Role.CLUTTER, -1), (Role.FORM, -1), (Role.HEADER, -1)):
-        holder = trees.nearest(trees.has(role) & ~has_title)
+        holder = trees.nearest(trees.has(role) & ~wraps)
         features += [(holder != root, direction), (1 - page_share[holder], direction)]
     features.append((trees.nearest(trees.has(Role.HEADER)) != root, -1))
     # Where a site marks its clutter, the lack of a mark says more.
-    features.append((trees.within(trees.has(Role.CLUTTER) & ~has_title)[root] > 0, 0))
+    features.append((trees.within(trees.has(Role.CLUTTER) & ~wraps)[root] > 0, 0))
     for role in (Role.ARTICLE, Role.CONTENT):
         holder = trees.nearest(trees.has(role))
         elsewhere = (trees.within(trees.has(role))[root] > 0) & (trees.within(trees.has(role)) == 0)

@@ -71,6 +71,8 @@ class PracticePage:
         after = self._some(0.12, self._sharing, self._comments, self._footer)
         body = f"<span{MAIN}>{body}</span>{after}"
         name = self.random.choice(["post", "post", "content"])
+        if self._chance(0.08):
+            return title + body
         if self._chance(0.12):
             return title + self._part("article", name, body)
         return self._part("article", name, title + body)
