@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ludorec.llm import text
 from ludorec.llm.boosting import Boosting, Forest, fit_forest
+from ludorec.operators.ordering import first_rows
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -88,9 +89,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     At most ``max_examples`` are used, drawn by a hash of the id. Null ids and labels are skipped.
     Without any example, the model passes every text.
     """
-    draw = F.xxhash64("doc_id")
-    chosen = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna()
-    chosen = chosen.orderBy(draw, "good").limit(max_examples).distinct()
+    usable = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna()
+    chosen = first_rows(usable, max_examples, [F.xxhash64("doc_id"), "good"]).distinct()
     measure = text.text_function(docs.sparkSession, _feature_lists, "ARRAY<DOUBLE>")
     examples = (
         docs.select("doc_id", "text")
