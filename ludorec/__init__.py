@@ -8,4 +8,5 @@ Each package builds only on those before it:
 - ``sources``: readers and writers
 - ``experiments``: trials and sweeps
 - ``plans`` and ``streaming``: the batch jobs and the continuous ones
+- ``llm``: optional operators that prepare text for training language models
 """

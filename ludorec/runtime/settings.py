@@ -36,6 +36,15 @@ def iteration_tasks(spark: SparkSession, n_rows: int) -> int:
     return min(n_chunks, cores * math.ceil(n_chunks / (cores * MAX_CHUNKS_PER_TASK)))
 
 
+def tasks_for(spark: SparkSession, n_parts: int) -> int:
+    """Tasks for parts of bounded size that a task takes one after another.
+
+    Each part has its own up to the session's number of shuffle partitions.
+    """
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(n_parts, n_partitions), math.ceil(n_parts / MAX_CHUNKS_PER_TASK))
+
+
 def max_summaries(spark: SparkSession) -> int:
     """The most tasks for a scan whose tasks each send a sketch or top list to one merging task.
 
