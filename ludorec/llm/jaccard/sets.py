@@ -3,9 +3,11 @@
 A *fragment* is a range of that order, and a set's *segment* is its part in one fragment.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ludorec.functions.batches import Batches, run_starts
+from ludorec.functions.batches import Batches, run_starts, split_runs
 from ludorec.llm import text
 from ludorec.operators.joins import lookup
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import temporary_table
 from ludorec.runtime.shipping import map_batches
 
@@ -97,18 +100,22 @@ def fragment_of(shingles: np.ndarray, n_fragments: int) -> np.ndarray:
 def _overlaps_with_corpus(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``owner``, an upper bound ``n_shared`` on its shingles that another row holds too.
 
-    Each fragment is counted by one task, and the counts are summed per document. A block of
+    Each fragment is counted on its own, and the counts are summed per document. A block of
     documents sends a shingle once, however many hold it. Inside a fragment, 32 bits stand for a
     shingle; a rare collision only raises the bound.
     """
+    spark = docs.sparkSession
     n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n = max(n_bytes // TEXT_BYTES_PER_FRAGMENT + 1, n_cores)
-    sent = map_batches(docs, partial(_send_shingles, similarity=similarity, n=n), _PARCEL_SCHEMA)
-    fragments = sent.repartitionById(n, "target")
-    counts = map_batches(fragments, partial(_count_fragment, n=n), _PARCEL_SCHEMA)
-    by_owner = counts.repartitionById(n, "target")
-    return map_batches(by_owner, _sum_counts, "owner BIGINT, n_shared BIGINT")
+    n = max(n_bytes // TEXT_BYTES_PER_FRAGMENT + 1, spark.sparkContext.defaultParallelism)
+
+    def delivered(rows: DataFrame, send: Callable[..., Batches]) -> DataFrame:
+        parcels = map_batches(rows, partial(send, n=n), _PARCEL_SCHEMA)
+        dealt = parcels.repartitionById(settings.tasks_for(spark, n), "target")
+        return dealt.sortWithinPartitions("target")
+
+    fragments = delivered(docs, partial(_send_shingles, similarity=similarity))
+    counts = delivered(fragments, _count_fragments)
+    return map_batches(counts, _sum_counts, "owner BIGINT, n_shared BIGINT")
 
 
 def _send_shingles(batches: Batches, similarity: Similarity, n: int) -> Batches:
@@ -128,17 +135,19 @@ def _send_shingles(batches: Batches, similarity: Similarity, n: int) -> Batches:
         yield _count_parcels(sharers, counts, n)
 
 
-def _count_fragment(batches: Batches, n: int) -> Batches:
-    got = _unpack(batches)
-    shared = text.is_repeated(np.concatenate([got["single"], got["common"]]))[: len(got["single"])]
-    sharers = np.concatenate([got["owner"][shared], got["sharer"]])
-    counts = np.concatenate([np.ones(shared.sum()), got["n_shared"]])
-    yield _count_parcels(*_totals(sharers, counts), n)
+def _count_fragments(batches: Batches, n: int) -> Batches:
+    for got in _unpack(batches):
+        repeated = text.is_repeated(np.concatenate([got["single"], got["common"]]))
+        owners = got["owner"][repeated[: len(got["single"])]]
+        sharers = np.concatenate([owners, got["sharer"]])
+        counts = np.concatenate([np.ones(len(owners)), got["n_shared"]])
+        yield _count_parcels(*_totals(sharers, counts), n)
 
 
 def _sum_counts(batches: Batches) -> Batches:
-    got = _unpack(batches)
-    yield pa.record_batch(list(_totals(got["sharer"], got["n_shared"])), ["owner", "n_shared"])
+    for got in _unpack(batches):
+        owners, counts = _totals(got["sharer"], got["n_shared"])
+        yield pa.record_batch({"owner": owners, "n_shared": counts})
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,20 +166,23 @@ def _parcels(targets: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     starts = run_starts(targets[order])
     columns = {"target": targets[order[starts]].astype(np.int32)}
-    for name, dtype in _PARCEL.items():
-        values = arrays[name].astype(dtype)[order] if name in arrays else np.empty(0)
-        parts = np.split(values, starts)[1:]
-        columns[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+    columns |= dict.fromkeys(_PARCEL, pa.nulls(len(starts), pa.binary()))
+    for name, array in arrays.items():
+        values = array.astype(_PARCEL[name])[order]
+        bounds = np.append(starts, len(values)) * values.itemsize
+        columns[name] = text.cut_bytes(values.tobytes(), bounds).cast(pa.binary())
     return pa.record_batch(columns)
 
 
-def _unpack(batches: Batches) -> dict[str, np.ndarray]:
-    received = {name: bytearray() for name in _PARCEL}
-    for batch in batches:
-        for name, content in received.items():
-            for part in batch[name]:
-                content += part.as_py()
-    return {name: np.frombuffer(received[name], dtype) for name, dtype in _PARCEL.items()}
+def _unpack(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
+    """The arrays that each target has received, from parcels that are sorted by target."""
+    runs = (run for batch in batches for run in split_runs(batch, "target"))
+    for _, own in groupby(runs, lambda run: run["target"][0].as_py()):
+        parcels = pa.Table.from_batches(list(own))
+        yield {
+            name: np.frombuffer(b"".join(parcels[name].drop_null().to_pylist()), dtype)
+            for name, dtype in _PARCEL.items()
+        }
 
 
 def _describe_sets(batches: Batches, similarity: Similarity) -> Batches:

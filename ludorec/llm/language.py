@@ -7,6 +7,7 @@ more than a penalty. A uniform background competes too, and takes text in no lea
 """
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -167,13 +168,18 @@ def _verdicts(texts: list[bytes], model: LanguageModel) -> list[tuple]:
 def _window_evidence(codes: np.ndarray, model: LanguageModel) -> np.ndarray:
     """Log-likelihood ratios by window and language, averaged over the n-gram lengths."""
     parts = []
-    for start in range(0, len(codes) - LONGEST_NGRAM + 1, CHARACTERS_PER_STEP):
-        buckets = _buckets(codes[start : start + CHARACTERS_PER_STEP + LONGEST_NGRAM - 1])
+    for buckets in map(_buckets, _steps(codes)):
         by_character = model.log_ratios.take(buckets, axis=0).sum(axis=0)
         parts.append(np.add.reduceat(by_character, np.arange(0, len(by_character), WINDOW)))
     return np.concatenate(parts) / (LONGEST_NGRAM - 1)
 
 
+def _steps(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """Overlapping stretches that hold every n-gram once, which bounds the working memory."""
+    for start in range(0, len(codes) - LONGEST_NGRAM + 1, CHARACTERS_PER_STEP):
+        yield codes[start : start + CHARACTERS_PER_STEP + LONGEST_NGRAM - 1]
+
+
 def _buckets(codes: np.ndarray) -> np.ndarray:
     """The bucket of the n-gram at each position, in one row for each length from 2 on."""
     n_positions = len(codes) - LONGEST_NGRAM + 1
@@ -205,10 +211,11 @@ def _lower_case_letters() -> np.ndarray:
 
 def _count_ngrams(batches: Batches) -> Batches:
     docs = (
-        language * N_BUCKETS + _buckets(codes).ravel()
+        language * N_BUCKETS + _buckets(step).ravel()
         for batch in batches
         for language, utf8 in zip(batch["language"].to_pylist(), text.utf8_values(batch["text"]))
         if (codes := _letter_codes(utf8)).any()
+        for step in _steps(codes)
     )
     for block in text.in_groups(docs, 1 << 22):
         cells, counts = np.unique(np.concatenate(block), return_counts=True)

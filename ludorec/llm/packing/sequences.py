@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ludorec.functions.batches import Batches, gather
 from ludorec.llm.packing import search
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import temporary_table
 from ludorec.runtime.shipping import map_batches
 
@@ -29,7 +30,7 @@ def pack_pieces(
     stored = temporary_table(pieces.drop(*_PLACE))
     n_pools = stored.count() // pool_size + 1
     pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools)).cast("int")
-    pools = stored.repartitionById(n_pools, pool)
+    pools = stored.repartitionById(settings.tasks_for(pieces.sparkSession, n_pools), pool)
     # Each piece brings a unique number, and a sequence is named by that of its first piece.
     numbered = pools.sortWithinPartitions("doc_id", "piece", *stored.columns).withColumns(
         {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}

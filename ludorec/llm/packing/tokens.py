@@ -76,7 +76,7 @@ class WordEncoder:
         is_start = _word_starts(content) if self.may_cut else np.zeros(len(content) + 1, bool)
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
-        words = _as_values(content, starts).dictionary_encode()
+        words = text.cut_bytes(content, starts).dictionary_encode()
         _, offsets, ids = self._ids_of(words.dictionary).take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(starts, text_starts)]
         return (np.frombuffer(ids[start:end], ID_TYPE) for start, end in pairwise(bounds))
@@ -98,7 +98,7 @@ class WordEncoder:
         strings = [word.decode(errors="replace") for word in words]
         tokens = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         starts = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1))
-        return _as_values(np.array(tokens.ids, ID_TYPE).tobytes(), starts * ID_TYPE.itemsize)
+        return text.cut_bytes(np.array(tokens.ids, ID_TYPE).tobytes(), starts * ID_TYPE.itemsize)
 
 
 def _cuts_are_safe(definition: dict) -> bool:
@@ -126,11 +126,6 @@ def _word_starts(content: bytes) -> np.ndarray:
     return visible & blank | (last >= ord("a")) & (last <= ord("z")) & stop
 
 
-def _as_values(content: bytes, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 _encoder = lru_cache(maxsize=1)(WordEncoder)
 
 

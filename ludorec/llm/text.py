@@ -28,6 +28,12 @@ def utf8_values(texts: pa.Array) -> Iterator[bytes]:
     return (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
 
 
+def cut_bytes(content: bytes, bounds: np.ndarray) -> pa.Array:
+    """The stretches between ascending bounds as a binary column, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def in_groups[T](
     items: Iterable[T], limit: int, size: Callable[[T], int] = len
 ) -> Iterator[list[T]]:

@@ -39,7 +39,7 @@ class Layout:
 
     segment_bytes: int = 32 << 10
     chunk_bytes: int = 8 << 10
-    records_per_file: int = 2_000
+    records_per_file: int = 50_000
     min_revisit_bytes: int = 0
     compression_level: int = 1
 
