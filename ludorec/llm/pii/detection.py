@@ -1,5 +1,6 @@
 """Proposing spans, counting the votes on them over the corpus, and applying the classifiers."""
 
+import json
 from collections.abc import Callable, Mapping
 from itertools import groupby
 
@@ -8,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.llm.pii import labelers
-from ludorec.llm.pii.kinds import KINDS, Kind
+from ludorec.llm.pii.kinds import KINDS
 from ludorec.llm.pii.model import SpanClassifier, fit_classifier
-from ludorec.llm.spans import let, matches, redacted
+from ludorec.llm.spans import cut_at, let, placed, redacted
 
 Detector = Mapping[str, SpanClassifier]
 
@@ -22,18 +23,18 @@ def fit_detector(docs: DataFrame) -> Detector:
     100,000 patterns per kind, however large the corpus is. It may also be empty.
     """
 
-    def pattern(kind: Kind, match: Column) -> Column:
+    def pattern(kind_no: Column, match: Column) -> Column:
         return F.struct(
-            F.lit(kind.name).alias("kind"),
-            labelers.votes(kind, match).alias("votes"),
+            kind_no.alias("kind_no"),
+            labelers.votes(kind_no, match).alias("votes"),
             labelers.traits(match).alias("traits"),
         )
 
     candidates = docs.select(F.inline(_candidates(F.col("text"), pattern)))
-    patterns = sorted(candidates.groupBy("kind", "votes", "traits").count().collect())
+    patterns = sorted(candidates.groupBy("kind_no", "votes", "traits").count().collect())
     detector = {}
-    for kind in KINDS:
-        own = [row for row in patterns if row.kind == kind.name]
+    for number, kind in enumerate(KINDS):
+        own = [row for row in patterns if row.kind_no == number]
         votes = np.array([row.votes for row in own], int).reshape(-1, len(labelers.LABELERS))
         traits = np.array([row.traits for row in own], int).reshape(-1, len(labelers.TRAIT_SIZES))
         counts = np.array([row["count"] for row in own], float)
@@ -45,9 +46,10 @@ def find_personal_data(docs: DataFrame, detector: Detector, min_score: float = 0
     """Add ``personal_data``: the spans in all of ``text``, by kind as listed and then by start.
 
     A span has its classifier's ``score``, and is reported from ``min_score`` on. Valid e-mail
-    addresses, IP addresses, cards and international phone numbers are reported whatever their score,
-    and marked ``base``. A null or empty text has no spans. Each row is judged alone, so repeats and
-    other columns stay as they are, but for a column named ``personal_data``, which is replaced.
+    addresses, IP addresses, cards and international phone numbers are reported whatever their
+    score, and marked ``base``. A null or empty text has no spans. Each row is judged alone, so
+    repeats and other columns stay as they are, but for a column named ``personal_data``, which is
+    replaced.
     """
     return docs.withColumn("personal_data", _spans(F.col("text"), detector, min_score))
 
@@ -62,40 +64,49 @@ def redact_personal_data(
 
 
 def _spans(text: Column, detector: Detector, min_score: float) -> Column:
-    def judged(kind: Kind, match: Column) -> Column:
+    def judged(kind_no: Column, match: Column) -> Column:
         def span(votes: Column) -> Column:
             return F.struct(
-                F.lit(kind.name).alias("kind"),
+                F.lit([kind.name for kind in KINDS])[kind_no].alias("kind"),
                 match["start"].alias("start"),
                 match["end"].alias("end"),
-                (F.lit(kind.base) & (votes[0] >= 0)).alias("base"),
-                _score(detector[kind.name], votes, labelers.traits(match)).alias("score"),
+                (F.lit([kind.base for kind in KINDS])[kind_no] & (votes[0] >= 0)).alias("base"),
+                _score(detector, kind_no, votes, labelers.traits(match)).alias("score"),
             )
 
-        return let(labelers.votes(kind, match), span)
+        return let(labelers.votes(kind_no, match), span)
 
     return F.filter(_candidates(text, judged), lambda it: it["base"] | (it["score"] >= min_score))
 
 
-def _score(classifier: SpanClassifier, votes: Column, traits: Column) -> Column:
-    vote_weights, trait_weights = F.lit(classifier.vote_weights), F.lit(classifier.trait_weights)
+def _score(detector: Detector, kind_no: Column, votes: Column, traits: Column) -> Column:
+    fields = ("bias", "vote_weights", "trait_weights")
+    models = [
+        {name: np.asarray(getattr(detector[kind.name], name)).tolist() for name in fields}
+        for kind in KINDS
+    ]
+    schema = "ARRAY<STRUCT<bias DOUBLE, vote_weights ARRAY<DOUBLE>, trait_weights ARRAY<DOUBLE>>>"
+    # As one constant, which Spark parses once, instead of an expression for every weight.
+    model = F.from_json(F.lit(json.dumps(models)), schema)[kind_no]
     terms = F.concat(
-        F.zip_with(votes, vote_weights, lambda vote, weight: vote * weight),
-        F.transform(traits, lambda trait: trait_weights[trait]),
+        F.zip_with(votes, model["vote_weights"], lambda vote, weight: vote * weight),
+        F.transform(traits, lambda trait: model["trait_weights"][trait]),
     )
-    log_odds = F.aggregate(terms, F.lit(classifier.bias), lambda total, term: total + term)
-    return 1 / (1 + F.exp(-log_odds))
+    return 1 / (1 + F.exp(-F.aggregate(terms, model["bias"], lambda total, term: total + term)))
 
 
-def _candidates(text: Column, describe: Callable[[Kind, Column], Column]) -> Column:
-    """Every kind's matches as described. Kinds with one trigger are skipped together without it."""
+def _candidates(text: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """All matches, described from the number of their kind and the match.
 
-    def of_kind(kind: Kind) -> Column:
-        return F.transform(matches(text, kind.pattern), lambda match: describe(kind, match))
+    Kinds with the same trigger are skipped together where it is absent.
+    """
+    by_kind = []
+    for trigger, kinds in groupby(KINDS, lambda kind: kind.trigger):
+        cuts = [cut_at(text, kind.pattern) for kind in kinds]
+        nothing = F.lit([None] * len(cuts))
+        by_kind.append(F.when(text.rlike(trigger), F.array(*cuts)).otherwise(nothing))
 
-    return F.concat(
-        *(
-            F.when(text.rlike(trigger), F.concat(*map(of_kind, kinds))).otherwise(F.array())
-            for trigger, kinds in groupby(KINDS, lambda kind: kind.trigger)
-        )
-    )
+    def of_kind(parts: Column, kind_no: Column) -> Column:
+        return F.transform(placed(parts), lambda match: describe(kind_no, match))
+
+    return F.flatten(F.transform(F.concat(*by_kind), of_kind))

@@ -46,11 +46,11 @@ def any_word(words: str) -> str:
 
 @dataclass(frozen=True)
 class Kind:
-    """``pattern`` proposes spans in texts where ``trigger`` occurs, a share ``prior`` of them right.
+    """``pattern`` proposes spans in texts with a ``trigger``; a share ``prior`` is right.
 
     ``valid`` checks ranges and check digits. For a ``base`` kind, passing it is enough to be
-    reported. ``layout`` is the usual way to write a value, ``listed`` and ``stop_listed`` look it up
-    in the gazetteers, and ``cues`` are words that announce it.
+    reported. ``layout`` is the usual way to write a value, ``listed`` and ``stop_listed`` look it
+    up in the gazetteers, and ``cues`` are words that announce it.
     """
 
     name: str
@@ -136,7 +136,8 @@ KINDS = (
     Kind(
         "local_phone",
         r"(?=[(0-9])(?<![+0-9(]|[0-9)][ .-])"
-        r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,4}+){0,3}+(?![ .-]?[0-9])",
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}+"
+        r"(?:[ .-][0-9]{2,4}+){0,3}+(?![ .-]?[0-9])",
         trigger=_DIGIT,
         prior=0.15,
         valid=lambda value: F.when(~F.length(_digits(value)).between(7, 12), False),
@@ -164,7 +165,7 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
+        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})(?![0-9])",
         trigger=_DIGIT,
         prior=0.15,
         cues="birth birthday born dob geboren nacida nacido nacimiento naissance né née",

@@ -1,9 +1,11 @@
 """What is said about a candidate span: the labelers' votes, and traits that nobody votes on."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ludorec.llm.pii.kinds import COUNTER_CUES, Kind, any_word
+from ludorec.llm.pii.kinds import COUNTER_CUES, KINDS, Kind, any_word
 
 LABELERS = (
     "regex_valid",
@@ -21,25 +23,32 @@ TRAIT_SIZES = (32, 4, 2)
 _FILLER = r"^\D*+([0-9])(?:\D*+\1)++$|^(\S++) \2$"
 
 
-def votes(kind: Kind, match: Column) -> Column:
+def votes(kind_no: Column, match: Column) -> Column:
     """One vote per labeler: 1 for personal data, -1 against, and 0 to abstain."""
     value, before, after = match["value"], match["before"], match["after"]
 
-    def found(subject: Column, pattern: str | None) -> Column:
-        return subject.rlike(pattern).cast("int") if pattern else F.lit(0)
+    def by_kind(test: Callable[[Kind], Column | None]) -> Column:
+        verdict = F.lit(None)
+        for number, kind in enumerate(KINDS):
+            if (outcome := test(kind)) is not None:
+                verdict = F.when(kind_no == number, outcome).otherwise(verdict)
+        return verdict
+
+    def vote(sign: int, holds: Column) -> Column:
+        return F.when(holds, sign).otherwise(0)
 
     def announced_by(words: str, most_between: int) -> Column:
-        return found(before, rf"(?iu){any_word(words)}(?:\W++\w++){{0,{most_between}}}\W*+$")
+        return before.rlike(rf"(?iu){any_word(words)}(?:\W++\w++){{0,{most_between}}}\W*+$")
 
     return F.array(
-        F.coalesce(2 * kind.valid(value).cast("int") - 1, F.lit(0)) if kind.valid else F.lit(0),
-        found(value, kind.layout),
-        -found(value, _FILLER),
-        found(value, kind.listed),
-        -found(value, kind.stop_listed),
-        announced_by(kind.cues, 2),
-        -announced_by(COUNTER_CUES, 1),
-        -F.greatest(found(before, r"[\p{L}0-9]\z"), found(after, r"^[\p{L}0-9]")),
+        F.zeroifnull(2 * by_kind(lambda kind: kind.valid and kind.valid(value)).cast("int") - 1),
+        vote(1, by_kind(lambda kind: kind.layout and value.rlike(kind.layout))),
+        vote(-1, value.rlike(_FILLER)),
+        vote(1, by_kind(lambda kind: kind.listed and value.rlike(kind.listed))),
+        vote(-1, by_kind(lambda kind: kind.stop_listed and value.rlike(kind.stop_listed))),
+        vote(1, by_kind(lambda kind: announced_by(kind.cues, 2))),
+        vote(-1, announced_by(COUNTER_CUES, 1)),
+        vote(-1, before.rlike(r"[\p{L}0-9]\z") | after.rlike(r"^[\p{L}0-9]")),
     )
 
 

@@ -1,7 +1,8 @@
 """Spans of a text as column expressions, which need neither a shuffle nor Python.
 
 A span is a struct of ``kind``, ``start`` and ``end``, counted in code points with the end excluded.
-Nothing here looks a position up from the start of the text, so many spans in a long text stay cheap.
+Nothing here looks a position up from the start of the text, so many spans in a long text stay
+cheap.
 """
 
 from codecs import BOM_UTF32_BE
@@ -43,31 +44,44 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
+    """The leftmost non-overlapping matches of a pattern, as ``placed`` describes them."""
+    return let(cut_at(text, pattern), placed)
 
-    Each is a struct of ``start``, ``end``, ``value``, and the text just ``before`` and ``after`` it,
-    up to the neighbouring match. A null text has none.
+
+def cut_at(text: Column, pattern: str) -> Column:
+    """The ``values`` that match and the ``gaps`` around them, or null if there are none.
+
+    The pattern must not match the empty string.
     """
 
-    def place(values: Column, gaps: Column) -> Column:
-        def describe(passed: Column, index: Column) -> Column:
-            start = passed + F.length(gaps[index])
-            return F.struct(
-                start.alias("start"),
-                (start + F.length(values[index])).alias("end"),
-                values[index].alias("value"),
-                F.right(gaps[index], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                F.left(gaps[index + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
-            )
-
-        strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.transform(running(strides, lambda total, stride: total + stride), describe)
-
-    def if_any(values: Column) -> Column:
-        placed = let(F.split(text, pattern), lambda gaps: place(values, gaps))
-        return F.when(F.array_size(values) > 0, placed).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+    def with_gaps(values: Column) -> Column:
+        parts = F.struct(values.alias("values"), F.split(text, pattern).alias("gaps"))
+        return F.when(F.array_size(values) > 0, parts)
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+
+def placed(parts: Column) -> Column:
+    """The matches in a result of ``cut_at``.
+
+    Each is a struct of ``start``, ``end``, ``value``, and the text just ``before`` and ``after``
+    it, up to the neighbouring match.
+    """
+    values, gaps = parts["values"], parts["gaps"]
+
+    def describe(passed: Column, index: Column) -> Column:
+        start = passed + F.length(gaps[index])
+        return F.struct(
+            start.alias("start"),
+            (start + F.length(values[index])).alias("end"),
+            values[index].alias("value"),
+            F.right(gaps[index], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            F.left(gaps[index + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+        )
+
+    strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
+    described = F.transform(running(strides, lambda total, stride: total + stride), describe)
+    return F.when(parts.isNotNull(), described).otherwise(F.array())
 
 
 def listed(spans: Column) -> Column:
