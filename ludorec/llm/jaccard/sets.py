@@ -20,13 +20,12 @@ from ludorec.llm import text
 from ludorec.operators.joins import lookup
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import temporary_table
-from ludorec.runtime.shipping import map_batches
 
 # Overlaps of pairs are counted in this many fragments.
 PAIR_FRAGMENTS = 4
 # Overlaps with the whole corpus are counted in one fragment for so many bytes of text.
 TEXT_BYTES_PER_FRAGMENT = 16 << 20
-SHINGLES_PER_BLOCK = 1 << 20
+SHINGLES_PER_BLOCK = 1 << 19
 BITMAP_WORDS = 8
 
 # Arrays that travel between tasks as bytes: the shingles that one document of a block holds, with
@@ -89,7 +88,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     shared = temporary_table(_overlaps_with_corpus(owned.select("owner", "text"), similarity))
     counted = lookup(owned, shared, ["owner"], "left").fillna({"n_shared": 0})
     describe = partial(_describe_sets, similarity=similarity)
-    return temporary_table(map_batches(counted, describe, _SET_SCHEMA))
+    return temporary_table(text.map_texts(counted, describe, _SET_SCHEMA))
 
 
 def fragment_of(shingles: np.ndarray, n_fragments: int) -> np.ndarray:
@@ -109,13 +108,13 @@ def _overlaps_with_corpus(docs: DataFrame, similarity: Similarity) -> DataFrame:
     n = max(n_bytes // TEXT_BYTES_PER_FRAGMENT + 1, spark.sparkContext.defaultParallelism)
 
     def delivered(rows: DataFrame, send: Callable[..., Batches]) -> DataFrame:
-        parcels = map_batches(rows, partial(send, n=n), _PARCEL_SCHEMA)
+        parcels = text.map_texts(rows, partial(send, n=n), _PARCEL_SCHEMA)
         dealt = parcels.repartitionById(settings.tasks_for(spark, n), "target")
         return dealt.sortWithinPartitions("target")
 
     fragments = delivered(docs, partial(_send_shingles, similarity=similarity))
     counts = delivered(fragments, _count_fragments)
-    return map_batches(counts, _sum_counts, "owner BIGINT, n_shared BIGINT")
+    return text.map_texts(counts, _sum_counts, "owner BIGINT, n_shared BIGINT")
 
 
 def _send_shingles(batches: Batches, similarity: Similarity, n: int) -> Batches:
@@ -178,11 +177,11 @@ def _unpack(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
     """The arrays that each target has received, from parcels that are sorted by target."""
     runs = (run for batch in batches for run in split_runs(batch, "target"))
     for _, own in groupby(runs, lambda run: run["target"][0].as_py()):
-        parcels = pa.Table.from_batches(list(own))
-        yield {
-            name: np.frombuffer(b"".join(parcels[name].drop_null().to_pylist()), dtype)
-            for name, dtype in _PARCEL.items()
-        }
+        received = {name: bytearray() for name in _PARCEL}
+        for parcels in own:
+            for name, content in received.items():
+                content += b"".join(parcels[name].drop_null().to_pylist())
+        yield {name: np.frombuffer(received[name], dtype) for name, dtype in _PARCEL.items()}
 
 
 def _describe_sets(batches: Batches, similarity: Similarity) -> Batches:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ludorec.functions.batches import Batches
 from ludorec.functions.draws import uniform
 from ludorec.llm import text
-from ludorec.runtime.shipping import map_batches
 from ludorec.runtime.small_tables import literal_table
 
 UNDETERMINED = "und"
@@ -75,7 +74,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 2_000) -> Langua
     rates = literal_table(spark, rates, "lang STRING, language INT, rate DOUBLE")
     sample = known.join(F.broadcast(rates), "lang").where(uniform(0, "text") < F.col("rate"))
     seen = (
-        map_batches(
+        text.map_texts(
             sample.select("language", "text").distinct(), _count_ngrams, "cell BIGINT, n BIGINT"
         )
         .groupBy("cell")

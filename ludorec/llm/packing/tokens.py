@@ -17,11 +17,10 @@ from tokenizers import Tokenizer
 
 from ludorec.functions.batches import Batches
 from ludorec.llm import text
-from ludorec.runtime.shipping import map_batches
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_PER_BLOCK = 8 << 20
-REMEMBERED_WORDS = 750_000
+TEXT_BYTES_PER_BLOCK = 2 << 20
+REMEMBERED_WORDS = 250_000
 WORDS_PER_CALL = 1_000
 
 _SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, ids BINARY"
@@ -51,7 +50,7 @@ def cut_into_pieces(
         raise ValueError("a sequence must hold a token")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     task = partial(_cut, definition=definition, capacity=capacity, end_id=end_id, keep_ids=keep_ids)
-    pieces = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), task, _SCHEMA)
+    pieces = text.map_texts(docs.select(F.col("doc_id").cast("long"), "text"), task, _SCHEMA)
     return pieces if keep_ids else pieces.drop("ids")
 
 

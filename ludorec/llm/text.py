@@ -4,11 +4,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ludorec.runtime.shipping import ship_package
+from ludorec.functions.batches import Batches
+from ludorec.runtime.shipping import map_batches, ship_package
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
@@ -19,10 +23,17 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function that runs on Arrow batches, once however often its result is used."""
     ship_package(spark)
+    _use_small_batches(spark)
     # Spark would copy a deterministic function into every filter that reads its result.
     return F.arrow_udf(lambda texts: function(texts), result_type).asNondeterministic()
 
 
+def map_texts(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows as large as documents."""
+    _use_small_batches(rows.sparkSession)
+    return map_batches(rows, task, schema)
+
+
 def utf8_values(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text; a null is empty."""
     return (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
@@ -79,3 +90,13 @@ def is_repeated(values: np.ndarray) -> np.ndarray:
     repeated = np.zeros(len(values), dtype=bool)
     repeated[order[equal_to_next]] = repeated[order[equal_to_next + 1]] = True
     return repeated
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes of an Arrow batch, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With documents, the JVM and every Python worker would each
+    hold several buffers of tens of megabytes outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -12,7 +12,6 @@ from ludorec.llm import text
 from ludorec.llm.warc import framing
 from ludorec.operators.joins import salted_join
 from ludorec.runtime.scratch import temporary_table
-from ludorec.runtime.shipping import map_batches
 
 BYTES_PER_BATCH = 4 << 20
 
@@ -48,11 +47,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def scan(segmented: bool) -> DataFrame:
         task = partial(_scan, segmented=segmented)
-        return map_batches(files.select("path", "content"), task, _schema(_RECORD))
+        return text.map_texts(files.select("path", "content"), task, _schema(_RECORD))
 
     whole = scan(segmented=False).select(*_HEAD, F.array("block").alias("blocks"))
     complete = whole.unionByName(_reassemble(scan(segmented=True)))
-    return map_batches(complete, _decode, _schema(_CAPTURE))
+    return text.map_texts(complete, _decode, _schema(_CAPTURE))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from ludorec.llm.warc import framing
 from ludorec.operators.joins import lookup
 from ludorec.runtime.files import Location
 from ludorec.runtime.scratch import checkpoint
-from ludorec.runtime.shipping import map_batches
 
 # The standard's name for a revisit that found the same payload again.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -78,7 +77,7 @@ def write_archives(
     )
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     referring = lookup(keyed, originals, ["content_key"], "left").drop("content_key")
-    members = map_batches(referring, partial(_members, layout=layout, date=date), "value BINARY")
+    members = text.map_texts(referring, partial(_members, layout=layout, date=date), "value BINARY")
     # Spark's text writer commits safely on any file system, but ends every value with a separator.
     # The last byte of a gzip member of under 16 MiB is zero, so that byte serves as the separator.
     writer = members.select(F.col("value").cast("string")).write
