@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ludorec.functions import ridge
 from ludorec.functions.batches import Batches, by_trial, to_lists, to_matrix
@@ -23,7 +24,7 @@ from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
-from ludorec.runtime.shipping import map_batches
+from ludorec.runtime.shipping import lent, map_batches, settle_worker
 from ludorec.runtime.small_tables import literal_table
 
 GAMES_SCHEMA = "trial_id BIGINT, game_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
@@ -70,6 +71,7 @@ class BlockSolver:
     def __init__(self, sets: TrainingSets, blocks: DataFrame, games: DataFrame):
         self._spark, self._set_of, self._blocks = sets.spark, sets.of_trial, blocks
         self._n_tasks = blocks.rdd.getNumPartitions()
+        self._schema = StructType.fromDDL(SHARES_SCHEMA)
         self._ids, self._vectors, self._counts = {}, {}, {}
         for trial_id, part in by_trial(games.toArrow(), "game_id"):
             self._ids[trial_id] = part["game_id"].to_numpy()
@@ -79,15 +81,15 @@ class BlockSolver:
         """Solve the players and then the games of the given trials, in one pass."""
         sides = self._game_sides(trials)
         totals = {trial_id: _zero_sums(side) for trial_id, side in sides.items()}
-        shared = self._spark.sparkContext.broadcast(sides)
-        shares = map_batches(self._blocks, partial(_sum_games, sides=shared), SHARES_SCHEMA)
         task_bytes = sum(sums.nbytes for sums in totals.values())
-        if self._n_tasks * task_bytes > settings.collect_bytes(self._spark):
-            stretches = shares.repartition(*STRETCH).sortWithinPartitions(*STRETCH)
-            shares = map_batches(stretches, _add_shares, SHARES_SCHEMA)
-        for (trial_id, _), slots, sums in _read_shares(shares.toArrow().to_batches()):
-            totals[trial_id][slots] += sums
-        shared.destroy()
+        vector_bytes = sum(side.vectors.nbytes for side in sides.values())
+        with lent(self._spark, sides, vector_bytes) as shared:
+            shares = map_batches(self._blocks, partial(_sum_games, sides=shared), self._schema)
+            if self._n_tasks * task_bytes > settings.collect_bytes(self._spark):
+                stretches = shares.repartition(*STRETCH).sortWithinPartitions(*STRETCH)
+                shares = map_batches(stretches, _add_shares, self._schema)
+            for (trial_id, _), slots, sums in _read_shares(shares.toArrow().to_batches()):
+                totals[trial_id][slots] += sums
         return {
             trial_id: self._solve_games(trial_id, trials[trial_id], sums)
             for trial_id, sums in totals.items()
@@ -146,6 +148,7 @@ def _solve_players(blocks: Batches, sides: Mapping[int, GameSide]) -> Iterator[S
 
 def _sum_games(blocks: Batches, sides: Broadcast) -> Batches:
     """A task's share of each trial's sums."""
+    settle_worker()
     totals = {}
     for trial_id, _, pairs, slots, players in _solve_players(blocks, sides.value):
         if trial_id not in totals:

@@ -1,19 +1,27 @@
 """Make this package importable in Python tasks, so executors need only numpy and pyarrow."""
 
+import gc
 import io
 import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
+from types import SimpleNamespace
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ludorec.functions.batches import Batches
 from ludorec.runtime.scratch import shared_folder
 
 PACKAGE = Path(__file__).parents[1]
+# Up to this size a value travels faster inside a task's closure than as a broadcast of its own.
+CLOSURE_BYTES = 1 << 18
 
 _shipped_to = weakref.WeakSet()
 _lock = threading.Lock()
@@ -35,7 +43,31 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+@contextmanager
+def lent(spark: SparkSession, value: object, n_bytes: int) -> Iterator[Broadcast | SimpleNamespace]:
+    """Give tasks a ``value`` for the length of a block, after which the executors drop it."""
+    if n_bytes <= CLOSURE_BYTES:
+        yield SimpleNamespace(value=value)
+        return
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+@cache
+def settle_worker() -> None:
+    """Exempt what a Python worker has imported from the full collection after each of its tasks.
+
+    That collection takes longer than a short task, and the next task has to wait for it.
+    """
+    gc.freeze()
+
+
+def map_batches(
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for a task that uses this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(task, schema)
