@@ -4,6 +4,7 @@ Ratings are reduced to one row per player and game before anything is joined or
 distinctly, so neither a shared account nor a flood of copies weighs on one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from ludorec.functions.measures import n_positive
 from ludorec.operators.joins import lookup
 from ludorec.operators.ratings import PAIR, tag_splits
-from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint, temporary_table
 from ludorec.runtime.small_tables import literal_table
 
@@ -140,11 +140,17 @@ def estimated_audiences(ratings: DataFrame, precision: int = 14) -> DataFrame:
     The relative standard error is about ``1.04 / sqrt(2 ** precision)``, or 0.8% by default.
     """
     payer = F.when(F.col("rating") > 0, F.col("pub_id"))
-    scanned = ratings.coalesce(settings.max_summaries(ratings.sparkSession))
-    return scanned.groupBy("game_id").agg(
+    # Sketches are merged in two levels, so that no task gets one from every task of the scan.
+    n_groups = math.isqrt(ratings.rdd.getNumPartitions()) + 1
+    grouped = ratings.withColumn("_group", F.spark_partition_id() % n_groups)
+    sketches = grouped.groupBy("game_id", "_group").agg(
         F.count("*").alias("n_ratings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("pub_id", precision)).alias("players"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(payer, precision)).alias("payers"),
+        F.hll_sketch_agg("pub_id", precision).alias("players"),
+        F.hll_sketch_agg(payer, precision).alias("payers"),
+    )
+    return sketches.groupBy("game_id").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(it)).alias(it) for it in ("players", "payers")),
     )
 
 
