@@ -22,6 +22,7 @@ from ludorec.functions.batches import Batches, by_trial, to_lists, to_matrix
 from ludorec.operators.als.blocks import Block, Pairs, unpack
 from ludorec.operators.als.params import AlsParams, Loss
 from ludorec.operators.als.sets import TrainingSets
+from ludorec.operators.joins import union_all
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
 from ludorec.runtime.shipping import lent, map_batches, settle_worker
@@ -35,6 +36,8 @@ PLAYERS_SCHEMA = (
 SHARES_SCHEMA = "trial_id BIGINT, stretch BIGINT, slots BINARY, sums BINARY"
 STRETCH = ["trial_id", "stretch"]
 STRETCH_BYTES = 1 << 18
+# Returning so many bytes of sums costs more than planning one more group of tasks.
+BYTES_PER_TEAM = 8 << 20
 
 
 class GameSide(NamedTuple):
@@ -70,7 +73,7 @@ class BlockSolver:
 
     def __init__(self, sets: TrainingSets, blocks: DataFrame, games: DataFrame):
         self._spark, self._set_of, self._blocks = sets.spark, sets.of_trial, blocks
-        self._n_tasks = blocks.rdd.getNumPartitions()
+        self._n_tasks = max(blocks.rdd.getNumPartitions(), 1)
         self._schema = StructType.fromDDL(SHARES_SCHEMA)
         self._ids, self._vectors, self._counts = {}, {}, {}
         for trial_id, part in by_trial(games.toArrow(), "game_id"):
@@ -81,11 +84,19 @@ class BlockSolver:
         """Solve the players and then the games of the given trials, in one pass."""
         sides = self._game_sides(trials)
         totals = {trial_id: _zero_sums(side) for trial_id, side in sides.items()}
-        task_bytes = sum(sums.nbytes for sums in totals.values())
+        teams = self._teams({trial_id: sums.nbytes for trial_id, sums in totals.items()}, trials)
+        sent_bytes = sum(n_tasks * totals[id_].nbytes for ids, n_tasks in teams for id_ in ids)
         vector_bytes = sum(side.vectors.nbytes for side in sides.values())
         with lent(self._spark, sides, vector_bytes) as shared:
-            shares = map_batches(self._blocks, partial(_sum_games, sides=shared), self._schema)
-            if self._n_tasks * task_bytes > settings.collect_bytes(self._spark):
+            shares = union_all(
+                map_batches(
+                    self._blocks.coalesce(n_tasks),
+                    partial(_sum_games, sides=shared, trial_ids=trial_ids),
+                    self._schema,
+                )
+                for trial_ids, n_tasks in teams
+            )
+            if sent_bytes > settings.collect_bytes(self._spark):
                 stretches = shares.repartition(*STRETCH).sortWithinPartitions(*STRETCH)
                 shares = map_batches(stretches, _add_shares, self._schema)
             for (trial_id, _), slots, sums in _read_shares(shares.toArrow().to_batches()):
@@ -111,6 +122,22 @@ class BlockSolver:
         )
         return literal_table(self._spark, rows, GAMES_SCHEMA)
 
+    def _teams(
+        self, sums_bytes: Mapping[int, int], trials: Mapping[int, AlsParams]
+    ) -> list[tuple[list[int], int]]:
+        """Groups of trials, each with its number of tasks; all groups read the same blocks.
+
+        A task returns sums for each of its trials, so large sums are cheaper with few to a task.
+        """
+        ids, total = list(sums_bytes), self._n_tasks * sum(sums_bytes.values())
+        n_teams = min(len(ids), self._n_tasks, total // BYTES_PER_TEAM)
+        if n_teams <= 1:
+            return [(ids, self._n_tasks)]
+        teams = [ids[first::n_teams] for first in range(n_teams)]
+        work = np.array([sum(trials[trial_id].effort for trial_id in team) for team in teams])
+        n_tasks = np.rint(self._n_tasks * work / work.sum()).clip(min=1).astype(int)
+        return list(zip(teams, n_tasks.tolist()))
+
     def _game_sides(self, trials: Mapping[int, AlsParams]) -> dict[int, GameSide]:
         sides = {}
         for trial_id, vectors in self._vectors.items():
@@ -146,13 +173,13 @@ def _solve_players(blocks: Batches, sides: Mapping[int, GameSide]) -> Iterator[S
                 yield Solved(trial_id, block, pairs, slots, players)
 
 
-def _sum_games(blocks: Batches, sides: Broadcast) -> Batches:
-    """A task's share of each trial's sums."""
+def _sum_games(blocks: Batches, sides: Broadcast, trial_ids: list[int]) -> Batches:
+    """A task's share of the sums of each of its trials."""
     settle_worker()
-    totals = {}
-    for trial_id, _, pairs, slots, players in _solve_players(blocks, sides.value):
+    totals, own = {}, {trial_id: sides.value[trial_id] for trial_id in trial_ids}
+    for trial_id, _, pairs, slots, players in _solve_players(blocks, own):
         if trial_id not in totals:
-            totals[trial_id] = _zero_sums(sides.value[trial_id])
+            totals[trial_id] = _zero_sums(own[trial_id])
         # Weightless games add their zeros to the last row, not to the slot they have borrowed.
         rows = np.where(pairs.by_game.counts > 0, slots, -1)
         ridge.sum_up(pairs.by_game, players, totals[trial_id], rows)

@@ -26,6 +26,11 @@ class AlsParams:
         if self.rank < 1 or self.max_iter < 1 or not self.reg_param > 0 or not self.alpha >= 0:
             raise ValueError(f"rank, max_iter, reg_param must be above 0, alpha at least 0: {self}")
 
+    @property
+    def effort(self) -> float:
+        """What an iteration costs, relative to rank 10; rank 40 takes twice as long."""
+        return (20 + self.rank) / 30
+
     def penalty(self, background: np.ndarray | None = None) -> Penalty:
         """The solver's weights; implicit feedback needs the Gram matrix of the fixed side."""
         if self.implicit:

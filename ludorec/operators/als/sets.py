@@ -79,9 +79,8 @@ class TrainingSets:
         sizes = self.catalogues.groupBy("set_id").agg(F.count("*"), F.sum("n"))
         for set_id, n_games, n_ratings in sizes.collect():
             self.n_games[set_id], self.n_ratings[set_id] = n_games, n_ratings
-        # What an iteration costs, in ratings at rank 10; rank 40 takes twice as long.
         self._work = sum(
-            self.n_ratings[set_id] * (20 + trials[trial_id].rank) // 30
+            int(self.n_ratings[set_id] * trials[trial_id].effort)
             for trial_id, set_id in self.of_trial.items()
         )
 

@@ -113,7 +113,7 @@ def test_implicit_iteration_and_objective(spark, odd_dir):
     assert progress.objective == pytest.approx(objective)
 
 
-def test_every_strategy_gives_the_same_models(spark, odd_dir):
+def test_every_strategy_gives_the_same_models(spark, odd_dir, monkeypatch):
     ratings = training_ratings(spark, odd_dir).withColumn("rating", F.col("play_id") % 7 / 3 - 1)
     trials = {
         0: AlsParams(rank=3, max_iter=2),
@@ -137,6 +137,8 @@ def test_every_strategy_gives_the_same_models(spark, odd_dir):
     many_blocks = {**AS_IF_HUGE, settings.BROADCAST_BYTES: "9000", settings.COLLECT_BYTES: "9000"}
     assert_close(outcome(many_blocks), expected)
     assert_close(outcome(AS_IF_HUGE), expected)
+    monkeypatch.setattr(als.block_solver, "BYTES_PER_TEAM", 1)
+    assert_close(outcome(many_blocks), expected)
 
 
 def vectors_by_side(models):
