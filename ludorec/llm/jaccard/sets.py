@@ -24,7 +24,7 @@ from ludorec.runtime.scratch import temporary_table
 # Overlaps of pairs are counted in this many fragments.
 PAIR_FRAGMENTS = 4
 # Overlaps with the whole corpus are counted in one fragment for so many bytes of text.
-TEXT_BYTES_PER_FRAGMENT = 16 << 20
+TEXT_BYTES_PER_FRAGMENT = 8 << 20
 SHINGLES_PER_BLOCK = 1 << 19
 BITMAP_WORDS = 8
 

@@ -30,8 +30,15 @@ def text_function(
 
 def map_texts(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for rows as large as documents."""
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from task(batches)
+        # Workers are reused, and neither allocator lends its free memory to the other.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     _use_small_batches(rows.sparkSession)
-    return map_batches(rows, task, schema)
+    return map_batches(rows, run_and_release, schema)
 
 
 def utf8_values(texts: pa.Array) -> Iterator[bytes]:
