@@ -151,7 +151,7 @@ def _leader_pairs(entries: DataFrame, rank: Column, similarity: Similarity) -> D
     holder = F.struct(rank.alias("rank"), "node", "size", "rest", "component")
     leaders = entries.groupBy("shingle").agg(F.max(holder).alias("other"))
     return (
-        salted_join(entries, leaders, ["shingle"])
+        salted_join(entries, leaders, ["shingle"], hot_rows=HOT_HOLDERS)
         .where(F.col("component") != F.col("other.component"))
         .where(_could_link(F.least("rest", "other.rest"), similarity))
         .groupBy("node")
