@@ -18,9 +18,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludorec.operators.joins import lookup
+from ludorec.operators.joins import salted_join
 from ludorec.operators.ordering import with_position
-from ludorec.runtime.scratch import temporary_table
 from ludorec.runtime.small_tables import literal_table
 
 Source = str | None
@@ -112,7 +111,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The rows that ``schedule_sources`` selects, with all their columns, in stream order."""
     key = F.struct("doc_id", "source").alias("key")
     places = schedule_sources(docs, mixture).where("selected").select(key, "position")
-    placed = lookup(docs.select(key, F.struct("*").alias("row")), temporary_table(places), ["key"])
+    placed = salted_join(docs.select(key, F.struct("*").alias("row")), places, ["key"])
     return placed.orderBy("position").select("row.*")
 
 
