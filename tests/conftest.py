@@ -18,6 +18,12 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny queries, whose time is mostly overhead.
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "5",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
