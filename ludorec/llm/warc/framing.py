@@ -1,7 +1,6 @@
 """The bytes of a WARC 1.1 record (ISO 28500) and of the HTTP/1.1 response in it (RFC 9112)."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -12,6 +11,7 @@ CRLF = b"\r\n"
 RECORD_END = 2 * CRLF
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_INTEGER = re.compile(r"-?[0-9]{1,19}")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
 
@@ -20,6 +20,29 @@ class Damaged(ValueError):
     """Bytes that break the format; the message says how."""
 
 
+class _Members(io.RawIOBase):
+    """The content of many small gzip members, for which ``GzipFile`` has too much overhead."""
+
+    def __init__(self, archive: bytes):
+        self._source, self._member, self._unread = io.BytesIO(archive), None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while packed := self._unread or self._source.read(1 << 13):
+            member = self._member or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            content = member.decompress(packed, len(buffer))
+            self._member = None if member.eof else member
+            self._unread = member.unused_data if member.eof else member.unconsumed_tail
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+        if self._member:
+            raise EOFError
+        return 0
+
+
 def record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not None."""
     named = {**fields, "Content-Length": len(block)}
@@ -29,9 +52,8 @@ def record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, by lower-case name, and block, from a plain or gzipped archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    is_gzipped = archive.startswith(b"\x1f\x8b")
+    stream = io.BufferedReader(_Members(archive)) if is_gzipped else io.BytesIO(archive)
     try:
         for version in filter(bytes.strip, stream):
             if not version.startswith(b"WARC/"):
@@ -41,13 +63,13 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             if length is None or length < 0:
                 raise Damaged("record without a length")
             yield fields, _read_exactly(stream, length)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except (EOFError, zlib.error) as error:
         raise Damaged("broken compression") from error
 
 
 def whole_number(field: str | None) -> int | None:
     """A field's value if it is a 64-bit integer."""
-    if field and re.fullmatch(r"-?[0-9]{1,19}", field) and -(2**63) <= int(field) < 2**63:
+    if field and _INTEGER.fullmatch(field) and -(2**63) <= int(field) < 2**63:
         return int(field)
     return None
 

@@ -14,6 +14,7 @@ from ludorec.operators.joins import salted_join
 from ludorec.runtime.scratch import temporary_table
 
 BYTES_PER_BATCH = 4 << 20
+CAPTURE_TYPES = ("response", "revisit", "continuation")
 
 _HEAD = {
     "record_id": "STRING",
@@ -96,16 +97,16 @@ def _scan(batches: Batches, segmented: bool) -> Batches:
         row
         for batch in batches
         for path, content in zip(batch["path"], batch["content"])
-        for row in _rows_of_file(path.as_py(), content.as_py())
-        if (row.get("number") is not None) == segmented
+        for row in _rows_of_file(path.as_py(), content.as_py(), segmented)
     )
     return _in_batches(rows, _RECORD, "block")
 
 
-def _rows_of_file(path: str, content: bytes) -> Iterator[dict]:
+def _rows_of_file(path: str, content: bytes, segmented: bool) -> Iterator[dict]:
     try:
         for fields, block in framing.records(content):
-            if fields.get("warc-type") in ("response", "revisit", "continuation"):
+            number = framing.whole_number(fields.get("warc-segment-number"))
+            if fields.get("warc-type") in CAPTURE_TYPES and (number is not None) == segmented:
                 algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
                 in_base32 = algorithm.lower() == "sha1" and len(stated) == 32
                 yield {
@@ -115,12 +116,13 @@ def _rows_of_file(path: str, content: bytes) -> Iterator[dict]:
                     "url": fields.get("warc-target-uri"),
                     "refers_to": fields.get("warc-refers-to"),
                     "payload_digest": stated.upper() if in_base32 else None,
-                    "number": framing.whole_number(fields.get("warc-segment-number")),
+                    "number": number,
                     "total_length": framing.whole_number(fields.get("warc-segment-total-length")),
                     "block": block,
                 }
     except framing.Damaged as damage:
-        yield {"url": path, "problem": str(damage)}
+        if not segmented:
+            yield {"url": path, "problem": str(damage)}
 
 
 def _decode(batches: Batches) -> Batches:
