@@ -20,7 +20,7 @@ from ludorec.llm import text
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_BLOCK = 2 << 20
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 WORDS_PER_CALL = 1_000
 
 _SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, ids BINARY"
@@ -81,7 +81,10 @@ class WordEncoder:
         return (np.frombuffer(ids[start:end], ID_TYPE) for start, end in pairwise(bounds))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        # Looking the known words up among the block's keeps the hash table small.
+        found = pc.index_in(self.known_words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self.known_words) + np.arange(len(unknown))
         new_words = words.take(unknown)
