@@ -90,7 +90,7 @@ class BlockSolver:
         with lent(self._spark, sides, vector_bytes) as shared:
             shares = union_all(
                 map_batches(
-                    self._blocks.coalesce(n_tasks),
+                    self._blocks.coalesce(n_tasks) if len(teams) > 1 else self._blocks,
                     partial(_sum_games, sides=shared, trial_ids=trial_ids),
                     self._schema,
                 )
