@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from ludorec.functions.columns import comparable_columns, named, unused_name
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
 
@@ -70,25 +71,26 @@ def salted_join(
 
     A key is hot beyond ``hot_rows`` facts, one chunk by default, and only its dimension rows are
     replicated. Unlike adaptive execution's skew handling, this also works next to aggregations and
-    in streams.
+    in streams. Columns other than the keys may have any name and type.
     """
     keys = list(on)
+    salt, n_pieces = (unused_name(name, facts, dimension) for name in ("_salt", "_pieces"))
     if facts.isStreaming:
         # A stream cannot be counted beforehand, so every key is cut. The root balances the share
         # of a hot key that one task gets against the number of copies of the dimension.
         pieces, replicated = F.lit(math.isqrt(_shuffle_tasks(facts)) + 1), dimension
-        dealt = facts.withColumn("_tag", F.xxhash64(*facts.columns, F.spark_partition_id()))
+        tag = F.xxhash64(*comparable_columns(facts), F.spark_partition_id())
+        tagged = facts.withColumn(salt, tag)
     else:
-        hot = hot_keys(facts, keys, hot_rows)
+        hot = hot_keys(facts, keys, hot_rows).toDF(*keys, n_pieces)
         if hot.isEmpty():
             return facts.join(dimension, keys, how)
-        pieces = F.coalesce("_pieces", F.lit(1))
+        pieces = F.coalesce(n_pieces, F.lit(1))
         replicated = dimension.join(F.broadcast(hot), keys, "left")
-        dealt = with_row_tag(facts, "_tag").join(F.broadcast(hot), keys, "left")
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    dealt = dealt.select(*facts.columns, F.pmod(F.xxhash64("_tag"), pieces).alias("_salt"))
-    replicated = replicated.select(*dimension.columns, every_salt.alias("_salt"))
-    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+        tagged = with_row_tag(facts, salt).join(F.broadcast(hot), keys, "left")
+    dealt = tagged.withColumn(salt, F.pmod(F.xxhash64(salt), pieces))
+    replicated = replicated.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.drop(n_pieces).join(replicated.drop(n_pieces), [*keys, salt], how).drop(salt)
 
 
 def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
@@ -97,7 +99,8 @@ def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
     A retried task may read its rows in another order. Sorting them first makes it hand out the
     same numbers, so a lost executor neither drops nor doubles rows in a shuffle on them.
     """
-    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    columns = comparable_columns(rows)
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*columns), *columns)
     return in_fixed_order.withColumn(name, F.monotonically_increasing_id())
 
 
@@ -134,7 +137,7 @@ def _stored_bytes(table: DataFrame) -> int:
 
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
+        return 24 + 8 * F.coalesce(F.array_size(named(field.name)), F.lit(0)).cast("long")
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0)).cast("long")
+        return 16 + F.coalesce(F.octet_length(named(field.name)), F.lit(0)).cast("long")
     return F.lit(8)

@@ -34,6 +34,17 @@ def test_salted_lookup(spark, facts, how):
     assert largest_partition(joined) < N_ROWS / 6
 
 
+def test_a_salted_lookup_carries_columns_of_any_name_and_type(spark, facts):
+    tags = F.array(F.struct(F.create_map(F.lit("key"), "key").alias("tags")))
+    extras = {"_salt": F.lit("a"), "_PIECES": F.lit("b"), "meta.`url": F.lit("c"), "nested": tags}
+    facts = facts.withColumns(extras)
+    dimension = spark.range(0, N_ROWS, 2).selectExpr("id AS key", "string(id) AS `as.text`")
+    joined, plain = lookup(facts, dimension, ["key"]), facts.join(dimension, "key")
+    assert joined.columns == plain.columns
+    assert sorted(map(str, joined.collect())) == sorted(map(str, plain.collect()))
+    assert largest_partition(joined.select("key")) < N_ROWS / 6
+
+
 def test_a_dimension_is_broadcast_only_within_the_limit(spark, facts):
     dimension = spark.range(10).selectExpr("id AS key", "array_repeat(id, 100) AS value")
     size = measure_bytes(dimension)
