@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludorec.functions.columns import named
 from ludorec.llm.components import connected_components
 from ludorec.llm.jaccard.sets import BITMAP_WORDS, Similarity, shingle_sets
 from ludorec.operators.joins import lookup, measure_bytes, salted_join
@@ -76,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         repeated = lookup(docs, repeated_ids, ["doc_id"], "left_semi")
         chosen = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")))
         single = single.unionByName(chosen.toDF("doc_id", "row").select("row.*"))
-    return single.select(docs.columns)
+    return single.select(*map(named, docs.columns))
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -15,7 +15,7 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "\ufeffé\u00a0😀 \x00 x y
 CLASHING = """
     base block component count fingerprint found ids key kept language length n_shared name node
     offset owner payload personal_data piece position row score secrets sequence_id size slot
-    verdict
+    verdict _pieces _range _salt _serial _tag
 """.split()
 
 
@@ -31,7 +31,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in CLASHING}).repartition(3)
+    """Also adds a map, which Spark can neither hash nor sort, under a name with a dot."""
+    clashing = rows.withColumns({name: F.lit("mine") for name in CLASHING}).repartition(3)
+    return clashing.withColumn("meta.tags", F.create_map(F.lit("whose"), F.lit("mine")))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

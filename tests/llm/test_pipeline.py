@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from ludorec.runtime.scratch import temporary_table
 from ludorec.runtime.small_tables import literal_table
@@ -41,6 +43,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     assert sorted(set(ids["packing"])) == ids["source_mixing"]
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "source_mixing"])
+def test_other_columns_survive_the_salting_of_a_hot_id(spark, as_if_huge, name):
+    rows = [(n, prose(n, 20), "aa", "web", None) for n in range(8)]
+    docs = with_clashing_columns(literal_table(spark, rows + rows[:1] * 60, DOCUMENTS))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert set(map(str, kept.collect())) == set(map(str, docs.collect()))
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     literal_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
