@@ -4,6 +4,7 @@ Rows are range-partitioned, so that a large group spreads over many ranges. The
 within a range is summed up, and prefix sums over the few spans give each its starting value.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -107,8 +108,17 @@ def with_copy_number(rows: DataFrame) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, n: int, order: Order) -> DataFrame:
-    """The first ``n`` rows of a table in the given order, without sorting the others."""
-    return rows.coalesce(settings.max_summaries(rows.sparkSession)).orderBy(*order).limit(n)
+    """The first ``n`` rows of a table in the given order. A task passes on at most ``n`` rows.
+
+    Where the tasks are too many for one to merge their lists, they are merged in two levels.
+    """
+    n_tasks = rows.rdd.getNumPartitions()
+    if n_tasks > settings.MAX_SUMMARIES:
+        # The lower 33 bits of this id count the rows of a partition.
+        place = F.monotonically_increasing_id() % (1 << 33)
+        placed = rows.sortWithinPartitions(*order).withColumn("_place", place)
+        rows = placed.where(F.col("_place") < n).drop("_place").repartition(math.isqrt(n_tasks))
+    return rows.orderBy(*order).limit(n)
 
 
 def top_rows(rows: DataFrame, k: int, order: Order, groups: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludorec.functions.grades import cuts_below
@@ -38,23 +38,32 @@ def exact_cuts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 def estimated_cuts(rows: DataFrame, measures: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Quintile boundaries from one pass, each within ``N / accuracy`` positions of its target.
 
-    Null and NaN values are skipped, and a measure with fewer than five values gives no rows.
+    Null and NaN values are skipped, and a measure with fewer than five values gives no rows. Each
+    group of tasks merges its sketches into evenly spaced quantiles, which stand for its values.
     """
-    shares = [k / N_GRADES for k in range(1, N_GRADES)]
-    summaries = []
-    for measure in measures:
-        value = F.nanvl(F.col(measure).cast("double"), F.lit(None))
-        cuts = F.percentile_approx(value, shares, accuracy).alias("cuts")
-        summaries.append(
-            F.struct(F.lit(measure).alias("measure"), F.count(value).alias("n_values"), cuts)
-        )
+    in_one_group = rows.rdd.getNumPartitions() <= settings.MAX_SUMMARIES
+    # With several groups, half of the error goes to the sketches and half to the spacing.
+    precision, n_points = (accuracy, N_GRADES) if in_one_group else (2 * accuracy, 2 * accuracy)
+    shares = ", ".join(f"{point / n_points}D" for point in range(1, n_points + 1))
+    quantiles = F.percentile_approx("value", F.expr(f"array({shares})"), precision)
+    points = (
+        rows.select(*(F.col(measure).cast("double") for measure in measures))
+        .unpivot([], list(measures), "measure", "value")
+        .dropna()
+        .withColumn("group", F.floor(F.spark_partition_id() / settings.MAX_SUMMARIES))
+        .groupBy("measure", "group")
+        .agg(F.count("*").alias("weight"), quantiles.alias("cuts"))
+        .select("measure", "weight", F.explode("cuts").alias("cut"))
+    )
+    by_measure = Window.partitionBy("measure")
     return (
-        rows.coalesce(settings.max_summaries(rows.sparkSession))
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        points.withColumn("so_far", F.sum("weight").over(by_measure.orderBy("cut")))
+        .withColumn("total", F.sum("weight").over(by_measure))
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(N_GRADES - 1))))
+        .where(N_GRADES * F.col("so_far") >= F.col("k") * F.col("total"))
+        .groupBy("measure", "k", F.expr(f"total div {n_points}").alias("n_values"))
+        .agg(F.min("cut").alias("cut"))
         .where(F.col("n_values") >= N_GRADES)
-        .select("measure", "n_values", F.posexplode("cuts").alias("index", "cut"))
-        .select("measure", (F.col("index") + 1).alias("k"), "n_values", "cut")
     )
 
 

@@ -10,6 +10,8 @@ CHUNK_ROWS = "spark.ludorec.chunkRows"
 
 # About ten seconds of work per task and training iteration.
 MAX_CHUNKS_PER_TASK = 128
+# The most tasks of a scan that send their sketch or top list to one merging task.
+MAX_SUMMARIES = 2048
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -43,11 +45,3 @@ def tasks_for(spark: SparkSession, n_parts: int) -> int:
     """
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(min(n_parts, n_partitions), math.ceil(n_parts / MAX_CHUNKS_PER_TASK))
-
-
-def max_summaries(spark: SparkSession) -> int:
-    """The most tasks for a scan whose tasks each send a sketch or top list to one merging task.
-
-    With one task per file split, that last task's input would grow with the table.
-    """
-    return max(2048, spark.sparkContext.defaultParallelism)

@@ -6,12 +6,22 @@ import numpy as np
 import pytest
 
 from ludorec.operators import lookalikes, products, similarity
+from ludorec.operators.quintiles import estimated_cuts
 from ludorec.plans import diagnostics, ratings, serving
 from ludorec.runtime import settings
 from ludorec.runtime.small_tables import literal_table
 from ludorec.sources.tables import SCHEMAS
 from tests.brute_force import stored_vectors
-from tests.support import configured, defined, run_sql
+from tests.support import configured, defined, rows_of, run_sql
+
+
+@pytest.mark.parametrize("accuracy", [50, 10_000])
+def test_quintiles_merged_in_two_levels_keep_their_error_bound(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(settings, "MAX_SUMMARIES", 2)
+    uneven = spark.range(0, 45_000, numPartitions=3).union(spark.range(45_000, 50_000, 1, 6))
+    rows = rows_of(estimated_cuts(uneven, ["id"], accuracy))
+    assert [row[:3] for row in rows] == [("id", k, 50_000) for k in range(1, 5)]
+    assert all(abs(cut + 1 - 10_000 * k) <= 50_000 / accuracy for _, k, _, cut in rows)
 
 
 def test_quintile_estimates(spark, data_dir):

@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludorec.operators.joins import lookup, measure_bytes, with_row_tag
-from ludorec.operators.ordering import with_copy_number, with_position, with_running_totals
+from ludorec.operators.ordering import (
+    first_rows,
+    with_copy_number,
+    with_position,
+    with_running_totals,
+)
 from ludorec.plans.ratings import binarize_ratings
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
@@ -77,6 +82,15 @@ def test_running_totals_of_a_dominant_group(spark, facts):
     assert largest_partition(totals) < N_ROWS / 3
 
 
+@pytest.mark.parametrize("n", [0, 30, 2000])
+def test_first_rows_of_many_tasks_are_merged_in_two_levels(spark, monkeypatch, n):
+    monkeypatch.setattr(settings, "MAX_SUMMARIES", 4)
+    rows = spark.range(0, 1000, numPartitions=9).selectExpr("-(id div 4) AS key")
+    first = first_rows(rows, n, ["key"])
+    assert list(map(tuple, first.collect())) == rows_of(rows)[:n]
+    assert "Coalesce" not in plan_of(first)
+
+
 def test_copy_numbers(facts):
     numbered = with_copy_number(facts)
     assert numbered.count() == N_ROWS
