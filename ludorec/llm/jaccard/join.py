@@ -8,6 +8,7 @@ known to be connected are skipped, so a large group of near copies costs about a
 
 import math
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,41 @@ WORTHWHILE_SHARE = 0.75
 HOT_HOLDERS = 1_000
 
 
+class SimilarPairs(NamedTuple):
+    """The links between distinct sets of shingles, and the documents that have each set.
+
+    ``pairs`` has ``doc_id``, ``other_id``, their ``overlap`` in shingles and their ``similarity``.
+    ``members`` has a row per document: ``doc_id``, and the ``representative`` that stands for it.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link between two different sets, once, with the lesser id first.
+
+    Documents with equal sets are represented by their least id, so copies add no pairs. Near
+    copies all link with each other; where only their groups matter, ``near_duplicate_groups`` costs
+    far less. Odd rows link as they do there, and one that can link with nothing represents itself.
+    """
+    rows, sets = _distinct_sets(docs, similarity)
+    unconnected = {"component": F.col("node"), "main": F.lit(-1)}
+    entries = temporary_table(_rarest_shingles(sets, similarity)).withColumns(unconnected)
+    links = _overlaps(_remaining_pairs(entries, sets, similarity), sets, similarity)
+    links, ids = temporary_table(links), sets.select("node", "doc_id")
+    for side in ("node", "other"):
+        links = lookup(links, ids.toDF(side, f"{side}_doc"), [side])
+    pairs = links.select(
+        F.least("node_doc", "other_doc").alias("doc_id"),
+        F.greatest("node_doc", "other_doc").alias("other_id"),
+        "overlap",
+        (F.col("overlap") / F.col("union")).alias("similarity"),
+    )
+    members = _labelled(rows, sets.select("fingerprint", "doc_id"), "representative")
+    return SimilarPairs(pairs, members.drop("n_shingles"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -35,28 +71,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     component is null. Repeated rows are copies and are all returned. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    rows = shingle_sets(docs.select(F.col("doc_id").cast("long"), "text"), similarity)
-    linkable = F.col("fingerprint").isNotNull()
-    sets = temporary_table(
-        rows.where(linkable)
-        .groupBy("fingerprint", "size")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.first("bitmap").alias("bitmap"),
-            F.first("segments").alias("segments"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    rows, sets = _distinct_sets(docs, similarity)
     members = _with_component(
         sets.select("fingerprint", "doc_id", "node"), _components(sets, similarity)
     )
-    firsts = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    firsts = members.groupBy("component").agg(F.min("doc_id").alias("first"))
     labels = lookup(members, checkpoint(firsts), ["component"])
-    labels = checkpoint(labels.select("fingerprint", "component_id"))
-    sized = rows.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
-    alone = sized.where(~linkable).withColumn("component_id", F.col("doc_id"))
-    grouped = lookup(sized.where(linkable), labels, ["fingerprint"])
-    return alone.unionByName(grouped).drop("fingerprint")
+    return _labelled(rows, checkpoint(labels.select("fingerprint", "first")), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -80,6 +101,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.select(*map(named, docs.columns))
 
 
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every document's set, and a numbered ``node`` for each distinct one that can link."""
+    rows = shingle_sets(docs.select(F.col("doc_id").cast("long"), "text"), similarity)
+    return rows, temporary_table(
+        rows.where(F.col("fingerprint").isNotNull())
+        .groupBy("fingerprint", "size")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.first("bitmap").alias("bitmap"),
+            F.first("segments").alias("segments"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _labelled(rows: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Each document with the label of its fingerprint, or with its own id if it has none."""
+    linkable = F.col("fingerprint").isNotNull()
+    sized = rows.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
+    alone = sized.where(~linkable).withColumn(name, F.col("doc_id"))
+    grouped = lookup(sized.where(linkable), labels.toDF("fingerprint", name), ["fingerprint"])
+    return alone.unionByName(grouped).drop("fingerprint")
+
+
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the distinct sets.
 
@@ -103,6 +148,10 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    return checkpoint(_overlaps(pairs, sets, similarity).select("node", "other"))
+
+
+def _overlaps(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose partial overlaps add up to the threshold."""
     pairs = temporary_table(pairs)
     pair_bytes = measure_bytes(pairs)
@@ -114,14 +163,13 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     own = segments_of("node").toDF("node", "size", "fragment", "segment")
     others = segments_of("other").toDF("other", "other_size", "fragment", "other_segment")
     partial_overlap = F.array_size(F.array_intersect("segment", "other_segment"))
-    overlap = F.col("overlap")
-    return checkpoint(
+    return (
         salted_join(pairs, others, ["other"], hot_rows=HOT_HOLDERS)
         .join(own, ["node", "fragment"])
         .groupBy("node", "other", (F.col("size") + F.col("other_size")).alias("sizes"))
         .agg(F.sum(partial_overlap).alias("overlap"))
-        .where(similarity.is_met(overlap, F.col("sizes") - overlap))
-        .select("node", "other")
+        .withColumn("union", F.col("sizes") - F.col("overlap"))
+        .where(similarity.is_met(F.col("overlap"), F.col("union")))
     )
 
 

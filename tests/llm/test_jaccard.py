@@ -1,10 +1,17 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from ludorec.llm import definitions, jobs
-from ludorec.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_groups
-from tests.llm.brute_force import jaccard_groups
+from ludorec.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    join,
+    near_duplicate_groups,
+    similar_pairs,
+)
+from tests.llm.brute_force import jaccard_groups, shingles
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql
 from tests.support import assert_same_rows, rows_of
 
@@ -42,6 +49,22 @@ def test_hot_shingles_and_further_leader_rounds_change_nothing(spark, as_if_huge
     assert rows_of(found) == jaccard_groups(texts, 5, "0.8")
 
 
+def test_pairs_are_all_links_between_distinct_sets(spark):
+    texts = dict(sorted(hard_corpus().items()))
+    first, members = {}, [(None, None)]
+    for doc_id, text in texts.items():
+        own = frozenset(shingles(text, 5))
+        members.append((doc_id, first.setdefault(own, doc_id) if own else doc_id))
+    links = sorted(
+        (first[a], first[b], len(a & b), len(a & b) / len(a | b))
+        for a, b in combinations(first, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    )
+    found = similar_pairs(documents(spark, [*texts.items(), (None, "one")]))
+    assert rows_of(found.pairs) == links and len(links) > 100
+    assert rows_of(found.members) == members
+
+
 def test_a_similarity_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(23)]
     rows = [(1, words), (2, words[:20]), (3, words[4:])]
@@ -76,6 +99,7 @@ def test_dropping_keeps_one_of_each_group_and_every_column(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert all(table.isEmpty() for table in similar_pairs(documents(spark, [])))
 
 
 def test_job_equals_its_definition(spark, larger_sample_dir):
