@@ -1,8 +1,12 @@
-"""Every vector lies in one cell and visits the nearest ones, where it meets their residents."""
+"""Every vector lies in one cell and visits the nearest ones, where it meets their residents.
+
+Only a short code makes all those visits. The whole vector follows to the cells in which its code
+could not rule out a link, and is verified there.
+"""
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +18,9 @@ from pyspark.sql import functions as F
 from ludorec.functions.batches import Batches, Rows, to_lists, to_matrix
 from ludorec.functions.draws import uniform
 from ludorec.llm.components import connected_components, spanning_stars
+from ludorec.llm.embeddings import codes
 from ludorec.llm.embeddings.multi_index import MultiIndex, to_units, visits
+from ludorec.llm.text import cut_bytes
 from ludorec.operators.joins import lookup
 from ludorec.runtime.scratch import checkpoint, temporary_table
 from ludorec.runtime.shipping import map_batches
@@ -24,7 +30,10 @@ log = logging.getLogger(__name__)
 
 FEWEST_CODEWORDS = 4
 SAMPLES_PER_CODEWORD = 8
+# A vector's stops are the cells that it visits, and this one for residing in its own.
+AT_HOME = -1
 
+_STOPS = "node BIGINT, stop INT"
 _FINDINGS = "node BIGINT, n_links BIGINT, parent BIGINT"
 
 
@@ -125,19 +134,28 @@ def _findings(distinct: DataFrame, search: Search) -> DataFrame:
     wanted = max(math.ceil(math.sqrt(largest_group / search.cell_size)), FEWEST_CODEWORDS)
     index = MultiIndex.fit(sample, min(wanted, math.ceil(len(sample) / SAMPLES_PER_CODEWORD)))
     n_visits = _visits_needed(distinct, sample[-search.n_probes :], index, search)
+    placed = _placed(distinct.drop("copy_of"), index, n_visits)
+    every_stop = F.array_append("cells", AT_HOME).alias("stops")
+    coded = placed.select("group", "node", "cells", "code", every_stop)
+    promising = _by_tile(coded, _screen, _STOPS, search)
+    routes = temporary_table(promising.groupBy("node").agg(F.collect_set("stop").alias("stops")))
+    candidates = lookup(placed.drop("code"), routes, ["node"])
+    return temporary_table(_by_tile(candidates, _verify, _FINDINGS, search))
+
+
+def _placed(vectors: DataFrame, index: MultiIndex, n_visits: int) -> DataFrame:
+    """The stored rows with their nearest ``cells``, their own first, and their ``code``."""
 
     def place(batches: Batches) -> Batches:
         for batch in batches:
             for part, units in _by_width(batch):
-                yield part.append_column("cells", to_lists(index.nearest_cells(units, n_visits)))
-
-    unplaced = distinct.drop("copy_of")
-    schema = f"{unplaced.schema.toDDL()}, cells ARRAY<INT>"
-    tiles = _tiles(temporary_table(map_batches(unplaced, place, schema)), search.tile_size)
-    by_tile = tiles.groupBy("group", "cell", "resident_part", "visitor_part")
-    return temporary_table(
-        by_tile.applyInArrow(lambda tile: _verify(tile, search.threshold), _FINDINGS)
-    )
+                coded = codes.encode(units)
+                bounds = np.arange(0, coded.size + 1, coded.shape[1])
+                part = part.append_column("cells", to_lists(index.nearest_cells(units, n_visits)))
+                yield part.append_column("code", cut_bytes(coded.tobytes(), bounds).cast("binary"))
+
+    schema = f"{vectors.schema.toDDL()}, cells ARRAY<INT>, code BINARY"
+    return temporary_table(map_batches(vectors, place, schema))
 
 
 def _sample(distinct: DataFrame, n_vectors: int, size: int) -> np.ndarray:
@@ -170,13 +188,27 @@ def _visits_needed(
     return index.n_cells
 
 
-def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Each cell's residents and visitors, copied so that every two meet in exactly one tile."""
-    cell = ["group", "cell"]
-    homed = placed.withColumn("home", F.col("cells")[0])
-    residents = homed.withColumn("cell", F.col("home"))
-    visitors = homed.withColumn("cell", F.explode("cells")).drop("cells")
-    present = residents.unionByName(visitors, allowMissingColumns=True)
+def _by_tile(
+    routed: DataFrame, compare: Callable[[pa.Table, float], pa.Table], schema: str, search: Search
+) -> DataFrame:
+    """Send the rows to their ``stops``, and compare the residents and visitors of each tile."""
+    tiles = _tiles(routed, search.tile_size)
+    grouped = tiles.groupBy("group", "cell", "resident_part", "visitor_part")
+    return grouped.applyInArrow(lambda tile: compare(tile, search.threshold), schema)
+
+
+def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
+    """Each cell's residents and visitors, copied so that every two meet in exactly one tile.
+
+    Only the residents keep their ``cells``.
+    """
+    cell, home, at_home = ["group", "cell"], F.col("cells")[0], F.col("stop") == AT_HOME
+    present = (
+        routed.withColumn("stop", F.explode("stops"))
+        .withColumns({"home": home, "cell": F.when(at_home, home).otherwise(F.col("stop"))})
+        .withColumn("cells", F.when(at_home, F.col("cells")))
+        .drop("stop", "stops")
+    )
     resides = F.col("cells").isNotNull()
     crowded = checkpoint(
         present.groupBy(cell)
@@ -184,7 +216,7 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
             F.ceil(F.count_if(resides) / tile_size).alias("resident_parts"),
             F.ceil(F.count_if(~resides) / tile_size).alias("visitor_parts"),
         )
-        .where("visitor_parts > 1")
+        .where("resident_parts > 1 OR visitor_parts > 1")
     )
 
     def parts(count: str, is_own_side: Column) -> Column:
@@ -200,16 +232,30 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _screen(tile: pa.Table, threshold: float) -> pa.Table:
+    """The stops in this tile at which the codes leave a link possible."""
+    residents, visitors = _sides(tile)
+    close = np.zeros((len(residents), len(visitors)), bool)
+    if close.size:
+        own, others = (
+            np.frombuffer(b"".join(side["code"].to_pylist()), np.uint8).reshape(len(side), -1)
+            for side in (residents, visitors)
+        )
+        close = codes.may_link(own, others, threshold) & _counts_here(residents, visitors)
+    hosts = residents["node"].to_numpy()[close.any(axis=1)]
+    guests = visitors["node"].to_numpy()[close.any(axis=0)]
+    stops = np.repeat(np.int32([AT_HOME, tile["cell"][0].as_py()]), [len(hosts), len(guests)])
+    return pa.table({"node": np.concatenate([hosts, guests]), "stop": stops})
+
+
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare visitors with residents. Of two mutual visits, that of the lesser id counts."""
-    resides = tile["cells"].is_valid()
-    residents, visitors = tile.filter(resides), tile.filter(pc.invert(resides))
+    """The tile's links by exact cosine: their number per vector, and edges that span them."""
+    residents, visitors = _sides(tile)
     nodes = counts = members = parents = np.empty(0, np.int64)
     if len(residents) and len(visitors):
         here, guests = residents["node"].to_numpy(), visitors["node"].to_numpy()
         units = [to_units(to_matrix(side["embedding"])) for side in (residents, visitors)]
-        returned = visits(to_matrix(residents["cells"]), visitors["home"].to_numpy())
-        linked = (units[0] @ units[1].T >= threshold) & (~returned | (guests < here[:, None]))
+        linked = (units[0] @ units[1].T >= threshold) & _counts_here(residents, visitors)
         nodes = np.concatenate([here, guests])
         counts = np.concatenate(
             [linked @ visitors["n_copies"].to_numpy(), residents["n_copies"].to_numpy() @ linked]
@@ -221,6 +267,17 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.concat_tables([counted, edges], promote_options="default")
 
 
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    resides = tile["cells"].is_valid()
+    return tile.filter(resides), tile.filter(pc.invert(resides))
+
+
+def _counts_here(residents: pa.Table, visitors: pa.Table) -> np.ndarray:
+    """Which meetings count, so that no pair does twice: of two mutual visits, the lesser id's."""
+    returned = visits(to_matrix(residents["cells"]), visitors["home"].to_numpy())
+    return ~returned | (visitors["node"].to_numpy() < residents["node"].to_numpy()[:, None])
+
+
 def _by_width(rows: Rows) -> Iterator[tuple[Rows, np.ndarray]]:
     """The rows of each vector length, with their unit vectors."""
     widths = pc.list_value_length(rows["embedding"]).to_numpy()

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ludorec.llm import jobs
-from ludorec.llm.embeddings import Search, link_vectors
+from ludorec.llm.embeddings import Search, codes, link_vectors
 from ludorec.llm.embeddings.multi_index import MultiIndex, to_units
 from ludorec.runtime.small_tables import literal_table
 from tests.llm.brute_force import least_reachable
@@ -46,6 +46,21 @@ def test_cells_are_visited_in_order_of_distance():
         assert np.array_equal(index.nearest_cells(units, n_visits), by_distance[:, :n_visits])
 
 
+@pytest.mark.parametrize("width", [1, 2, 9, 64, 768])
+@pytest.mark.parametrize("threshold", [-0.5, 0.5, 0.93, 1.0])
+def test_codes_rule_out_no_link(width, threshold):
+    axes = np.eye(width)[:5]
+    units = to_units(np.concatenate([clustered(300, 20, 0.28, width), axes, axes]))
+    coded = codes.encode(units)
+    assert coded.shape[1] == 1 + math.ceil(width / 2)
+    assert codes.may_link(coded, coded, threshold)[units @ units.T >= threshold].all()
+
+
+def test_codes_rule_out_unrelated_vectors():
+    coded = codes.encode(to_units(np.random.default_rng(0).normal(size=(500, 64))))
+    assert np.array_equal(codes.may_link(coded, coded, 0.93), np.eye(500))
+
+
 def test_recall_of_links_around_the_threshold(spark):
     vectors, labels = clustered(4000, 500, spread=0.28), np.arange(4000) % 2
     n_links, components = linked_by_all_pairs(vectors, labels)
