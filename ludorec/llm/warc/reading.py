@@ -11,6 +11,7 @@ from ludorec.functions.batches import Batches
 from ludorec.llm import text
 from ludorec.llm.warc import framing
 from ludorec.operators.joins import salted_join
+from ludorec.runtime.files import Location
 from ludorec.runtime.scratch import temporary_table
 
 BYTES_PER_BATCH = 4 << 20
@@ -40,11 +41,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     most 2 GiB.
 
     Damage never fails the job. A record with missing segments, a wrong total length, broken chunks
-    or a wrong digest has a ``problem`` instead of a payload. Where a file stops being readable, one
-    row has its path as ``url`` and the problem. Other types of record are skipped.
+    or a wrong digest has a ``problem`` instead of a payload, as has each segment that names no
+    origin. Where a file stops being readable, one row has its path as ``url`` and the problem.
+    Other types of record are skipped.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(Location(spark, folder).literal)
 
     def scan(segmented: bool) -> DataFrame:
         task = partial(_scan, segmented=segmented)
@@ -106,16 +108,21 @@ def _rows_of_file(path: str, content: bytes, segmented: bool) -> Iterator[dict]:
     try:
         for fields, block in framing.records(content):
             number = framing.whole_number(fields.get("warc-segment-number"))
-            if fields.get("warc-type") in CAPTURE_TYPES and (number is not None) == segmented:
+            origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+            # Segments without an origin would otherwise all meet in one group.
+            is_segment = number is not None and bool(origin)
+            is_stray = number is not None and not origin
+            if fields.get("warc-type") in CAPTURE_TYPES and is_segment == segmented:
                 algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
                 in_base32 = algorithm.lower() == "sha1" and len(stated) == 32
                 yield {
-                    "record_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+                    "record_id": origin,
                     "record_type": fields["warc-type"],
                     "page_id": framing.whole_number(fields.get("page-id")),
                     "url": fields.get("warc-target-uri"),
                     "refers_to": fields.get("warc-refers-to"),
                     "payload_digest": stated.upper() if in_base32 else None,
+                    "problem": "segment without an origin" if is_stray else None,
                     "number": number,
                     "total_length": framing.whole_number(fields.get("warc-segment-total-length")),
                     "block": block,

@@ -78,6 +78,7 @@ def test_foreign_archives_and_every_kind_of_damage(spark, tmp_path):
         *segments("gap", RESPONSE)[::2],
         *segments("headless", RESPONSE)[1:],
         *segments("endless", RESPONSE)[:2],
+        *segments("", RESPONSE),
         *segments("length", RESPONSE, 999),
         *segments("chunks", RESPONSE.replace(b"A ", b"B ")),
         framing.record({**response, "WARC-Record-ID": "\r\n plain"}, b"HTTP/1.0 200 OK\n\n5\r\n"),
@@ -91,6 +92,8 @@ def test_foreign_archives_and_every_kind_of_damage(spark, tmp_path):
     found = read_archives(spark, str(tmp_path)).select("record_id", "payload", "problem")
     assert rows_of(found) == [
         (None, None, "broken compression"),
+        *[(None, None, "segment without an origin")] * 2,
+        ("", None, "segment without an origin"),
         ("chunks", None, "broken chunks"),
         ("digest", None, "wrong digest"),
         ("endless", None, "missing or conflicting segments"),
@@ -110,6 +113,14 @@ def test_unreadable_bytes_are_named_as_damage(archive):
         list(framing.records(archive))
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    for name in ("crawl[1]", "crawl1"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.warc").write_bytes(b"".join(segments(name, RESPONSE)))
+    found = read_archives(spark, str(tmp_path / "crawl[1]"))
+    assert rows_of(found.select("record_id", "problem")) == [("crawl[1]", None)]
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path / "new"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "new"))).collect() == []
