@@ -29,7 +29,7 @@ def pack_pieces(
     """
     stored = temporary_table(pieces.drop(*_PLACE))
     n_pools = stored.count() // pool_size + 1
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools)).cast("int")
+    pool = F.pmod(F.xxhash64(*stored.columns), F.lit(n_pools)).cast("int")
     pools = stored.repartitionById(settings.tasks_for(pieces.sparkSession, n_pools), pool)
     # Each piece brings a unique number, and a sequence is named by that of its first piece.
     numbered = pools.sortWithinPartitions("doc_id", "piece", *stored.columns).withColumns(

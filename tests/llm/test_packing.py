@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ludorec.llm import jobs
@@ -92,6 +93,13 @@ def test_sequences_hold_exactly_the_documents(spark, tokenizer):
     packed.unpersist()
 
 
+def test_documents_without_an_id_are_spread_over_the_pools(spark):
+    docs = documents(spark, [(None, prose(n, 8)) for n in range(390)])
+    packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(), 64, 2), 64, pool_size=100)
+    by_task = packed.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert by_task.sum() == 390 and by_task.max() < 130
+
+
 def test_no_documents_and_impossible_pieces(spark):
     assert jobs.pack_documents(documents(spark, [])).collect() == []
     pieces = literal_table(spark, [(1, 0, 9)], "doc_id BIGINT, piece INT, length BIGINT")
