@@ -45,8 +45,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     origin. Where a file stops being readable, one row has its path as ``url`` and the problem.
     Other types of record are skipped.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(Location(spark, folder).literal)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    files = reader.format("binaryFile").load(Location(spark, folder).literal)
 
     def scan(segmented: bool) -> DataFrame:
         task = partial(_scan, segmented=segmented)
