@@ -5,30 +5,39 @@ source with weight ``w`` is released at slot ``floor(k / w)`` and due before slo
 w)``. Each slot goes to the released block with the earliest deadline. No deadline is then missed,
 so after any ``t`` slots a source is less than one block away from ``w * t``.
 
-Weights are whole shares of a period, after which the schedule repeats. Only one period is laid out
-in advance; Spark numbers each source's rows and derives every block's slot from that table.
+Weights are exact whole shares of a period, after which the schedule repeats. Spark numbers each
+source's rows and derives every block's slot from a table of one period, which tasks lay out in
+stretches. How many blocks wait after a slot follows from the releases alone, and that tells each
+stretch which blocks the earlier ones leave to it. The result is that of one pass over all slots.
 """
 
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludorec.operators.joins import salted_join
+from ludorec.functions.batches import Batches
+from ludorec.operators.joins import lookup, salted_join
 from ludorec.operators.ordering import with_position
+from ludorec.runtime.scratch import temporary_table
+from ludorec.runtime.shipping import map_batches
 from ludorec.runtime.small_tables import literal_table
 
 Source = str | None
 
-# Weights are rounded down to multiples of one slot in so many, unless they are exact in fewer.
-LONGEST_PERIOD = 100_000
+# A task lays out so many slots at a time. The schedule does not depend on it.
+STRETCH_SLOTS = 100_000
 MAX_SOURCES = 100_000
 
-_TABLE = "name STRUCT<source STRING>, turn BIGINT, turn_slot BIGINT"
+_SOURCES = "name STRUCT<source STRING>, number BIGINT, weight DOUBLE, share BIGINT, n_blocks BIGINT"
+_CARRIED = ("stretch", "number", "room")
+_TURNS = ("number", "turn", "release", "deadline", "slot")
 
 
 @dataclass(frozen=True)
@@ -73,64 +82,171 @@ def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     Null is a source like any other, and an id like any other. Equal deadlines go to the first name.
     Repeated rows share one place. Rows of a source without weight are unselected and have no slot,
     and a weight for a source without rows is ignored, as are other columns. No rows give no rows.
+
+    The work grows with the period or the last deadline, whichever is less. By default that is at
+    most the number of blocks; a tiny given weight puts its source's last deadline far beyond it.
     """
-    spark = docs.sparkSession
-    items = docs.select("doc_id", F.struct("source").alias("name")).distinct()
-    shuffled = [F.xxhash64(F.lit(mixture.seed), "doc_id"), "doc_id"]
-    numbered = with_position(items, shuffled, ["name"])
-    n_blocks = _blocks_by_source(numbered, mixture.block_rows)
-    targets = mixture.targets(n_blocks)
-    slots = one_period(_shares(targets))
-    period = sum(map(len, slots.values()))
-    shares = [((name,), len(turns)) for name, turns in slots.items()]
-    shares = literal_table(spark, shares, "name STRUCT<source STRING>, share BIGINT")
-    turns = [((name,), *turn) for name in slots for turn in enumerate(slots[name])]
-
-    block, share = F.col("block"), F.col("share")
-    slot = _quotient(block, share) * period + F.col("turn_slot")
-    return (
-        numbered.join(F.broadcast(shares), "name", "left")
-        .withColumn("block", _quotient(F.col("position"), F.lit(mixture.block_rows)))
-        .withColumn("turn", block % share)
-        .join(F.broadcast(literal_table(spark, turns, _TABLE)), ["name", "turn"], "left")
-        .select(
-            "doc_id",
-            "name.source",
-            F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)).alias("weight"),
-            "block",
-            _quotient(block * period, share).alias("release"),
-            _quotient((block + 1) * period + share - 1, share).alias("deadline"),
-            slot.alias("slot"),
-            (slot * mixture.block_rows + F.col("position") % mixture.block_rows).alias("position"),
-            F.coalesce(slot < _horizon(slots, n_blocks, targets), F.lit(False)).alias("selected"),
-        )
-    )
+    return _schedule(docs, mixture, selected_only=False)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The rows that ``schedule_sources`` selects, with all their columns, in stream order."""
     key = F.struct("doc_id", "source").alias("key")
-    places = schedule_sources(docs, mixture).where("selected").select(key, "position")
+    places = _schedule(docs, mixture, selected_only=True).select(key, "position")
     placed = salted_join(docs.select(key, F.struct("*").alias("row")), places, ["key"])
     return placed.orderBy("position").select("row.*")
 
 
-def one_period(shares: Mapping[Source, int]) -> dict[Source, list[int]]:
-    """Earliest deadline first over one period: the slots of each source, as many as its share."""
+def one_period(
+    shares: Mapping[Source | int, int], served: Sequence[int] = (), stop: int | None = None
+) -> dict[Source | int, list[int]]:
+    """Earliest deadline first over one period: the slots of each source, as many as its share.
+
+    For a part of it, give the blocks that each source has been ``served`` and the slot to ``stop``.
+    """
     counts, period = list(shares.values()), sum(shares.values())
+    turns = list(served) or [0] * len(counts)
     slots: list[list[int]] = [[] for _ in counts]
-    by_release, by_deadline = [(0, source) for source in range(len(counts))], []
-    for slot in range(period):
+    by_release = sorted((turn * period // counts[it], it) for it, turn in enumerate(turns))
+    by_deadline: list[tuple[int, int]] = []
+    for slot in range(sum(turns), period if stop is None else stop):
         while by_release and by_release[0][0] <= slot:
             _, source = heapq.heappop(by_release)
-            deadline = -(-(len(slots[source]) + 1) * period // counts[source])
+            _, deadline = _window(turns[source], counts[source], period)
             heapq.heappush(by_deadline, (deadline, source))
         _, source = heapq.heappop(by_deadline)
         slots[source].append(slot)
-        heapq.heappush(by_release, (len(slots[source]) * period // counts[source], source))
+        turns[source] += 1
+        heapq.heappush(by_release, (turns[source] * period // counts[source], source))
     return dict(zip(shares, slots))
 
 
+@dataclass(frozen=True)
+class Stretches:
+    """The first ``n_slots`` of a period, cut into stretches of ``length``. Sources are numbers."""
+
+    shares: Sequence[int]
+    n_slots: int
+    length: int
+
+    def __len__(self) -> int:
+        return -(-self.n_slots // self.length)
+
+    def carried(self, stretch: int) -> Iterator[tuple[int, int | None, int]]:
+        """Each later stretch that starts in a window opened here, the source, and the *room*.
+
+        The room is the fewest blocks that wait after any slot from the release to the end of this
+        stretch. The first row has no source, and gives the room of this whole stretch.
+        """
+        start, stop = self._bounds(stretch)
+        period = sum(self.shares)
+        opened = [range(-(-start * n // period), -(-stop * n // period)) for n in self.shares]
+        offsets = (k * period // n - start for n, turns in zip(self.shares, opened) for k in turns)
+        released = np.bincount(np.fromiter(offsets, np.intp), minlength=stop - start)
+        waiting = sum(turns.start for turns in opened) - start + np.cumsum(released - 1)
+        rooms = _least_from(waiting)
+        yield stretch, None, rooms[0]
+        for source, turns in enumerate(opened):
+            if turns:
+                release, deadline = _window(turns[-1], self.shares[source], period)
+                for later in range(stretch + 1, min(-(-deadline // self.length), len(self))):
+                    yield later, source, rooms[release - start]
+
+    def turns(
+        self, stretch: int, carried: Mapping[int, int], stretch_rooms: Sequence[int]
+    ) -> Iterator[tuple[int, int, int, int, int]]:
+        """Source, turn, release, deadline and slot, given the rooms ``carried`` here by source.
+
+        Wherever the carried blocks were more than there was room for, the most urgent were served.
+        """
+        start, stop = self._bounds(stretch)
+        period = sum(self.shares)
+        served = [start * share // period for share in self.shares]
+        room_after = [*_least_from(stretch_rooms[1:stretch]), math.inf]
+        windows = sorted((*_window(served[it], self.shares[it], period), it) for it in carried)
+        waiting: list[tuple[int, int]] = []
+        for release, deadline, source in windows:
+            heapq.heappush(waiting, (deadline, source))
+            if len(waiting) > min(carried[source], room_after[release // self.length]):
+                served[heapq.heappop(waiting)[1]] += 1
+        for source, slots in one_period(dict(enumerate(self.shares)), served, stop).items():
+            for turn, slot in enumerate(slots, served[source]):
+                yield source, turn, *_window(turn, self.shares[source], period), slot
+
+    def _bounds(self, stretch: int) -> tuple[int, int]:
+        return stretch * self.length, min((stretch + 1) * self.length, self.n_slots)
+
+
+def _schedule(docs: DataFrame, mixture: Mixture, selected_only: bool) -> DataFrame:
+    spark = docs.sparkSession
+    items = docs.select("doc_id", F.struct("source").alias("name")).distinct()
+    shuffled = [F.xxhash64(F.lit(mixture.seed), "doc_id"), "doc_id"]
+    numbered = with_position(items, shuffled, ["name"])
+    n_blocks = _blocks_by_source(numbered, mixture.block_rows)
+    targets = mixture.targets(n_blocks)
+    period = math.lcm(*(weight.denominator for weight in targets.values()))
+    shares = {name: int(weight * period) for name, weight in targets.items()}
+    # The selection ends before any source's first missing block is due.
+    ends = [min((_window(n_blocks[it], n, period)[1] for it, n in shares.items()), default=0)]
+    if not selected_only:
+        ends += [_window(n_blocks[it] - 1, n, period)[1] for it, n in shares.items()]
+    n_slots = min(period, max(ends))
+    stretches = Stretches(list(shares.values()), n_slots, STRETCH_SLOTS)
+    turns = _laid_out(spark, stretches, [n_blocks[name] for name in shares])
+    # Only a whole period repeats. The shares of a longer one need not fit 64 bits.
+    repeats = n_slots == period
+    sources = [
+        ((name,), number, share / period, share if repeats else n_blocks[name] + 1, n_blocks[name])
+        for number, (name, share) in enumerate(shares.items())
+    ]
+    sources = F.broadcast(literal_table(spark, sources, _SOURCES))
+
+    def in_stream(name: str, block: str = "block") -> Column:
+        return _quotient(F.col(block), F.col("share")) * n_slots + F.col(name)
+
+    first_missing = turns.join(sources, "number").where("turn = n_blocks % share")
+    horizon = first_missing.select(F.min(in_stream("slot", "n_blocks"))).first()[0] or 0
+    blocks = (
+        numbered.join(sources, "name", "left")
+        .withColumn("block", _quotient(F.col("position"), F.lit(mixture.block_rows)))
+        .withColumn("turn", F.col("block") % F.col("share"))
+        .drop("group_size", "n_blocks")
+    )
+    slot = in_stream("slot")
+    schedule = lookup(blocks, turns, ["number", "turn"], "left").select(
+        "doc_id",
+        "name.source",
+        F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        "block",
+        *(in_stream(name).alias(name) for name in ("release", "deadline", "slot")),
+        (slot * mixture.block_rows + F.col("position") % mixture.block_rows).alias("position"),
+        F.coalesce(slot < horizon, F.lit(False)).alias("selected"),
+    )
+    return schedule.where("selected") if selected_only else schedule
+
+
+def _laid_out(spark: SparkSession, stretches: Stretches, n_blocks: Sequence[int]) -> DataFrame:
+    """The window and slot of each source's turns, up to that of its first missing block."""
+
+    def carry(batches: Batches) -> Batches:
+        for batch in batches:
+            for stretch in batch["id"].to_pylist():
+                yield _batch(stretches.carried(stretch), _CARRIED)
+
+    def lay_out(rows: pa.Table) -> pa.Table:
+        blocks = rows.drop_null().to_pydict()
+        by_source = dict(zip(blocks["number"], blocks["room"]))
+        turns = stretches.turns(rows["stretch"][0].as_py(), by_source, rooms)
+        return pa.table(_batch((row for row in turns if row[1] <= n_blocks[row[0]]), _TURNS))
+
+    n_tasks = max(min(len(stretches), 4 * spark.sparkContext.defaultParallelism), 1)
+    numbers = spark.range(len(stretches), numPartitions=n_tasks)
+    carried = temporary_table(map_batches(numbers, carry, _schema(_CARRIED)))
+    rooms = carried.where("number IS NULL").toArrow().sort_by("stretch")["room"].to_numpy()
+    by_stretch = carried.repartition(n_tasks, "stretch").groupBy("stretch")
+    return temporary_table(by_stretch.applyInArrow(lay_out, _schema(_TURNS)))
+
+
 def _blocks_by_source(numbered: DataFrame, block_rows: int) -> dict[Source, int]:
     sizes = numbered.select("name.source", "group_size").distinct().take(MAX_SOURCES + 1)
     if len(sizes) > MAX_SOURCES:
@@ -139,24 +255,23 @@ def _blocks_by_source(numbered: DataFrame, block_rows: int) -> dict[Source, int]
     return {name: -(-n_rows // block_rows) for name, n_rows in by_name}
 
 
-def _shares(targets: Mapping[Source, Fraction]) -> dict[Source, int]:
-    period = min(math.lcm(*(weight.denominator for weight in targets.values())), LONGEST_PERIOD)
-    return {name: max(int(weight * period), 1) for name, weight in targets.items()}
+def _window(block: int, share: int, period: int) -> tuple[int, int]:
+    """The block's release and deadline."""
+    return block * period // share, -(-(block + 1) * period // share)
 
 
-def _horizon(
-    slots: Mapping[Source, list[int]],
-    n_blocks: Mapping[Source, int],
-    targets: Mapping[Source, Fraction],
-) -> int:
-    """The first slot without a block. A weight that was rounded up to one slot does not count."""
-    period = sum(map(len, slots.values()))
-    ends = (
-        n_blocks[name] // len(turns) * period + turns[n_blocks[name] % len(turns)]
-        for name, turns in slots.items()
-        if targets[name] * LONGEST_PERIOD >= 1
-    )
-    return min(ends, default=0)
+def _least_from(values: Sequence[int]) -> list[int]:
+    """For each place, the least value there or later."""
+    return np.minimum.accumulate(values[::-1])[::-1].tolist()
+
+
+def _batch(rows: Iterable[tuple], names: Sequence[str]) -> pa.RecordBatch:
+    fields = pa.struct(dict.fromkeys(names, pa.int64()))
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), fields))
+
+
+def _schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} BIGINT" for name in names)
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,10 +67,59 @@ def test_default_weights_damp_only_the_large_source(spark):
 
 
 def test_a_weight_below_the_resolution_does_not_end_the_stream(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "LONGEST_PERIOD", 100)
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 100)
     docs = corpus(spark, {"a": 500, "b": 500, "tiny": 1})
     schedule = schedule_sources(docs, Mixture(damping=1, block_rows=1))
-    assert schedule.where("selected").count() >= 1000
+    assert schedule.where("selected").count() == 1001
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1), st.integers(1, 40))
+def test_stretches_equal_one_pass(shares, length):
+    stretches = mixing.Stretches(shares, sum(shares), length)
+    carried = [row for stretch in range(len(stretches)) for row in stretches.carried(stretch)]
+    rooms = [room for _, source, room in carried if source is None]
+    slots = {source: [] for source in range(len(shares))}
+    for stretch in range(len(stretches)):
+        own = {it: room for to, it, room in carried if to == stretch and it is not None}
+        for source, *_, slot in stretches.turns(stretch, own, rooms):
+            slots[source].append(slot)
+    assert slots == one_period(dict(enumerate(shares)))
+
+
+def test_a_long_period_keeps_small_sources_whole_and_every_prefix_fair(spark):
+    sizes = {"hot": 70_000} | {f"s{n}": 401 + 4 * n for n in range(200)}
+    mixture = Mixture(block_rows=1)
+    docs = literal_table(spark, sizes.items(), "source STRING, n BIGINT")
+    docs = docs.selectExpr("explode(sequence(1, n)) AS doc_id", "source")
+    stream = schedule_sources(docs, mixture).where("selected").toArrow().sort_by("slot")
+    order = np.array(stream["source"].to_pylist())
+    below_mean = {name: n for name, n in sizes.items() if n <= sum(sizes.values()) / len(sizes)}
+    assert np.isin(order, list(below_mean)).sum() == sum(below_mean.values()) > 100_000
+    n_slots = np.arange(1, len(order) + 1)
+    assert np.array_equal(stream["slot"], n_slots - 1)
+    for name, weight in mixture.targets(sizes).items():
+        lag = np.cumsum(order == name) * weight.denominator - n_slots * weight.numerator
+        assert np.abs(lag).max() < weight.denominator
+
+
+def test_weights_of_many_digits_are_exact(spark, any_size, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 500)
+    weights = {"a": 1000 * math.pi, "b": 1000 * math.e, "c": math.sqrt(2) / 3}
+    sizes, mixture = {"a": 900, "b": 600, "c": 2}, Mixture(weights, block_rows=1)
+    rows = schedule_sources(corpus(spark, sizes), mixture).collect()
+    targets = mixture.targets(sizes)
+    assert_fair(stream_of(rows), targets)
+    assert stream_of(rows).count("b") == 600 and len({row.slot for row in rows}) == 1502
+    for row in rows:
+        weight = targets[row.source]
+        window = math.floor(row.block / weight), math.ceil((row.block + 1) / weight)
+        assert (row.release, row.deadline) == window and row.release <= row.slot < row.deadline
+
+
+def test_mixing_lays_out_no_slots_far_beyond_the_selection(spark):
+    mixed = mix_sources(corpus(spark, {"a": 9, "b": 9}), Mixture({"a": 1, "b": 1e-30}))
+    assert [row.source for row in mixed.collect()] == ["a"] * 9
 
 
 def test_mixed_rows_keep_their_columns_repeats_and_order(spark):
