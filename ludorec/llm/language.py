@@ -37,7 +37,6 @@ SMOOTHING = 0.05
 MOST_EVIDENCE = 40.0
 # A further language must explain so many nats, plus the logarithm of the number of windows.
 PENALTY = 12.0
-LARGEST_SET = 4
 EM_ROUNDS = 6
 
 _RESULT = pa.struct(
@@ -112,21 +111,41 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def infer_mixtures(evidence: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
     """Shares by component and document, from log-likelihoods by component and window.
 
-    The sets compared are the one, two, ... components with the largest shares among all.
+    The sets compared are the one, two, ... components with the largest shares, up to all of them. A
+    document leaves the search only when no shares at all could make up for a larger set's penalty.
     """
     likelihoods = np.exp(np.maximum(evidence - evidence.max(axis=0), -MOST_EVIDENCE))
     even = np.ones((len(evidence), len(n_windows)), np.float32)
     unrestricted, _ = _maximise(likelihoods, n_windows, even, EM_ROUNDS)
     places = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
-    best, best_value = unrestricted, np.full(len(n_windows), -np.inf)
-    for size in range(1, min(LARGEST_SET, len(evidence)) + 1):
+    ceiling, penalty = _ceiling(likelihoods, n_windows, unrestricted), PENALTY + np.log(n_windows)
+    best, best_value = unrestricted.copy(), np.full(len(n_windows), -np.inf)
+    for size in range(1, len(evidence) + 1):
+        can_gain = ceiling - size * penalty > best_value
+        if not can_gain.any():
+            break
+        docs = np.flatnonzero(can_gain)
+        windows = likelihoods.compress(np.repeat(can_gain, n_windows), axis=1)
         start, rounds = unrestricted * (places < size), 0 if size == 1 else EM_ROUNDS // 2
-        shares, log_likelihood = _maximise(likelihoods, n_windows, start, rounds)
-        value = log_likelihood - size * (PENALTY + np.log(n_windows))
-        best, best_value = np.where(value > best_value, shares, best), np.maximum(value, best_value)
+        shares, log_likelihood = _maximise(windows, n_windows[docs], start[:, docs], rounds)
+        value = log_likelihood - size * penalty[docs]
+        better = value > best_value[docs]
+        best[:, docs[better]], best_value[docs[better]] = shares[:, better], value[better]
     return best
 
 
+def _ceiling(likelihoods: np.ndarray, n_windows: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Per document, a log-likelihood that no mixture exceeds, by Jensen's inequality at ``shares``.
+
+    A little is added for each window to cover rounding in single precision.
+    """
+    starts = np.cumsum(n_windows) - n_windows
+    marginals = (likelihoods * np.repeat(shares, n_windows, axis=1)).sum(axis=0)
+    slopes = np.add.reduceat(likelihoods / marginals, starts, axis=1, dtype=np.float64)
+    most_gain = n_windows * (np.log(slopes.max(axis=0) / n_windows) + 1e-4)
+    return np.add.reduceat(np.log(marginals), starts, dtype=np.float64) + most_gain
+
+
 def _maximise(
     likelihoods: np.ndarray, n_windows: np.ndarray, shares: np.ndarray, rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:

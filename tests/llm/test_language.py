@@ -45,6 +45,15 @@ def test_the_penalty_keeps_weak_evidence_out_of_the_set():
     np.testing.assert_allclose(shares, [[1, 0.8], [0, 0.2]], atol=1e-6)
 
 
+@pytest.mark.parametrize("n_present", [5, 9, 12])
+def test_a_set_is_as_large_as_the_evidence_demands(n_present):
+    owners = np.concatenate([np.repeat(np.arange(n_present), 10), np.zeros(7, int)])
+    evidence = np.where(np.arange(12)[:, None] == owners, 30, 0).astype(np.float32)
+    mixed, plain = infer_mixtures(evidence, np.array([10 * n_present, 7])).T
+    np.testing.assert_allclose(mixed, (np.arange(12) < n_present) / n_present, atol=1e-6)
+    assert list(plain) == [1] + [0] * 11
+
+
 def test_the_whole_of_a_very_long_text_counts(spark, model):
     text = f"{written_in('aa', 20_000)} {written_in('cc', 100_000).upper()}"
     assert verdicts(spark, model, [text])[0].lang_pred == "cc"
