@@ -62,11 +62,13 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, docs_per_language: int = 2_000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, skipping rows where either is null and repeated texts.
 
-    About ``docs_per_language`` texts of each language are used, drawn by a hash of the text.
+    About ``docs_per_language`` distinct texts of each language are used, drawn by a hash of the
+    text, however many copies they have.
     """
     spark = labelled.sparkSession
-    known = labelled.select("lang", "text").where(F.col("lang") != UNDETERMINED)
-    sizes = sorted(known.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    known = labelled.select("lang", "text").dropna().where(F.col("lang") != UNDETERMINED)
+    hashes = known.select("lang", F.xxhash64("text")).distinct()
+    sizes = sorted(hashes.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     rates = [(lang, place, docs_per_language / n) for place, (lang, n) in enumerate(sizes)]

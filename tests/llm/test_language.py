@@ -78,6 +78,17 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert verdicts(spark, twins, [text])[0][:2] == ("x", pytest.approx(0.5))
 
 
+@pytest.mark.parametrize("filler", [None, written_in("aa", 20, 0)], ids=["nulls", "copies"])
+def test_copies_and_null_texts_do_not_shrink_the_sample(spark, filler):
+    rows = [("aa", written_in("aa", 20, seed)) for seed in range(40)]
+    plain, flooded = (
+        fit_languages(literal_table(spark, it, LABELLED), docs_per_language=20)
+        for it in (rows, rows + [("aa", filler)] * 20_000)
+    )
+    assert flooded.languages == plain.languages == ("aa",)
+    assert np.array_equal(flooded.log_ratios, plain.log_ratios)
+
+
 def test_no_documents_and_no_languages(spark, model):
     assert verdicts(spark, model, []) == []
     untrained = fit_languages(literal_table(spark, [], LABELLED))
