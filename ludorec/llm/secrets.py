@@ -3,10 +3,11 @@
 For each character class, every long run of its characters is a candidate. A window slides over the
 candidate, and each step changes two character counts and with them the window's Shannon entropy. A
 candidate is a secret if some window is random enough, unless the allow-list names it as harmless.
+A harmless fragment, such as a placeholder word, is cut out, and the rest is still measured.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,13 @@ class CharacterClass:
             raise ValueError("a window has from 2 to 127 characters")
 
 
+@dataclass(frozen=True)
+class Fragment:
+    """An allow-list entry that clears the characters it matches, not the whole candidate."""
+
+    pattern: str
+
+
 # Assignments to a telling name, cloud access key ids, and long lower-case hexadecimal strings.
 RULES = (
     Rule(
@@ -58,8 +66,8 @@ CHARACTER_CLASSES = (
 ALLOWED = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(1|256|384|512)-",  # integrity hashes
-    r"(?i)example|placeholder|changeme|dummy|redacted|xxxxx",  # placeholders
-    r"(?i)0123456789|1234567890|abcdefgh|qwertyuiop",  # alphabets and keyboard rows
+    Fragment(r"(?i)example|placeholder|changeme|dummy|redacted|xxxxx"),  # placeholders
+    Fragment(r"(?i)0123456789|1234567890|abcdefgh|qwertyuiop"),  # alphabets and keyboard rows
     r"^([^a-z0-9]*+|[^A-Z0-9]*+)$",  # letters of one case
     r"^(?:[A-Z]{0,5}+[a-z]{3,}+|[A-Z][a-z]{1,2}(?=[A-Z][a-z]{2}|$)|[/_+-])*+\d{0,4}$",  # names
     r"^(?:(?:[A-Z]?[a-z]*+\d{0,4}+|[A-Z]++\d{0,4}+|\d++)(?:[/_+-]|$))*+$",  # paths and slugs
@@ -68,11 +76,14 @@ ALLOWED = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What to look for. ``allowed`` patterns suppress entropy findings, never those of a rule."""
+    """What to look for. ``allowed`` patterns suppress entropy findings, never those of a rule.
+
+    A plain pattern clears any candidate that it is found in, and a ``Fragment`` only its matches.
+    """
 
     rules: Sequence[Rule] = RULES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
-    allowed: Sequence[str] = ALLOWED
+    allowed: Sequence[str | Fragment] = ALLOWED
 
     def spans(self, text: Column) -> Column:
         """The text's secrets by start and then kind, as ``find_secrets`` describes them."""
@@ -85,12 +96,22 @@ class Scanner:
         return F.transform(found, lambda match: self._span(match, rule, F.lit(None)))
 
     def _by_entropy(self, text: Column, kind: CharacterClass) -> Column:
-        harmless = "|".join(f"(?:{pattern})" for pattern in self.allowed) or "(?!)"
+        harmless = _any_of(it for it in self.allowed if isinstance(it, str))
+        fragments = _any_of(it.pattern for it in self.allowed if isinstance(it, Fragment))
+
+        def entropy(run: Column) -> Column:
+            rest = F.filter(
+                F.transform(F.split(run, fragments), _without_label),
+                lambda part: (F.length(part) >= kind.window) & ~part.rlike(harmless),
+            )
+            parts = F.when(run.rlike(fragments), rest).otherwise(F.array(run))
+            return F.array_max(F.transform(parts, lambda part: peak_entropy(part, kind.window)))
+
         # Looking back keeps the search from starting again at every character of a short run.
         runs = matches(text, f"(?<![{kind.characters}])[{kind.characters}]{{{kind.window},}}")
         measured = F.transform(
             F.filter(runs, lambda run: ~run["value"].rlike(harmless)),
-            lambda run: self._span(run, kind, peak_entropy(run["value"], kind.window)),
+            lambda run: self._span(run, kind, entropy(run["value"])),
         )
         return F.filter(measured, lambda span: span["entropy"] >= kind.bits)
 
@@ -156,6 +177,15 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return math.log2(window) - let(codes, slide) / window
 
 
+def _any_of(patterns: Iterable[str]) -> str:
+    return "|".join(f"(?:{pattern})" for pattern in patterns) or "(?!)"
+
+
+def _without_label(part: Column) -> Column:
+    """Drop leading words such as ``YOUR_KEY_``, which would pad a short stand-in to a window."""
+    return F.regexp_replace(part, r"^_?(?:[A-Z]{2,}+_){2,}+", "")
+
+
 def _without_echoes(spans: Column) -> Column:
     """Drop an entropy finding that covers the same characters as the span before it."""
 

@@ -73,6 +73,17 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
     assert [span.kind for span in found[0]] == ["assign"]
 
 
+def test_a_harmless_fragment_hides_no_key_beside_it(spark):
+    url_safe = f"{RANDOM_KEY[:8]}_{RANDOM_KEY[8:16]}/{RANDOM_KEY[16:]}"
+    forms = ["https://api.host.com/v1/examples/{}", "{}/dummy", "EXAMPLE_API_KEY_{}", "{}-changeme"]
+    forms += ["xxxxxxx{}xxxxx", "0123456789/{}", "abcdefgh{}"]
+    texts = [form.format(key) for form in forms for key in (RANDOM_KEY, url_safe)]
+    plain = ["https://api.host.com/v1/examples/getting-started", "x" * 60, "EXAMPLE_0123456789" * 3]
+    clean = redact_secrets(documents(spark, enumerate(texts + plain))).select("doc_id", "text")
+    expected = ["https://api.host.<SECRET>"] * 2 + ["<SECRET>"] * 12 + plain
+    assert [text for _, text in rows_of(clean)] == expected
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     text = f'\ufeff😀 token = "{"ab" * 20}" \ufeffand {RANDOM_KEY}\ufeff'
     rows = [(None, text), (None, text), *enumerate(ODD_TEXTS)]
