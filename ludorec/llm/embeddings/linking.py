@@ -6,7 +6,7 @@ could not rule out a link, and is verified there.
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,8 +41,9 @@ _FINDINGS = "node BIGINT, n_links BIGINT, parent BIGINT"
 class Search:
     """Vectors link from a cosine of ``threshold`` on, and ``target_recall`` of the links are found.
 
-    The codebooks are fitted on at most ``sample_size`` vectors, with enough codewords for cells of
-    about ``cell_size``. Recall is measured by comparing ``n_probes`` of them with all rows. A cell
+    Each vector length has its own codebooks, fitted on at most ``sample_size`` vectors, with enough
+    codewords for cells of about ``cell_size``. Its recall is measured by comparing ``n_probes`` of
+    them with all rows of that length. If its vectors fit one cell, all their pairs meet. A cell
     with more than ``tile_size`` residents or visitors is cut into tiles for different tasks.
     """
 
@@ -127,14 +128,15 @@ def measure_recall(
 def _findings(distinct: DataFrame, search: Search) -> DataFrame:
     """Per tile and linked vector, its links there and an edge that keeps it connected."""
     sizes = distinct.groupBy("group").count()
-    n_vectors, largest_group = sizes.select(F.sum("count"), F.max("count")).first()
-    if not n_vectors:
+    widths = sizes.groupBy("group.width").agg(F.sum("count"), F.max("count")).collect()
+    if not widths:
         return literal_table(distinct.sparkSession, [], _FINDINGS)
-    sample = _sample(distinct, n_vectors, search.sample_size)
-    wanted = max(math.ceil(math.sqrt(largest_group / search.cell_size)), FEWEST_CODEWORDS)
-    index = MultiIndex.fit(sample, min(wanted, math.ceil(len(sample) / SAMPLES_PER_CODEWORD)))
-    n_visits = _visits_needed(distinct, sample[-search.n_probes :], index, search)
-    placed = _placed(distinct.drop("copy_of"), index, n_visits)
+    indexes = {
+        width: _fitted(distinct.where(F.col("group.width") == width), n_vectors, largest, search)
+        for width, n_vectors, largest in widths
+        if n_vectors > search.cell_size
+    }
+    placed = _placed(distinct.drop("copy_of"), indexes)
     every_stop = F.array_append("cells", AT_HOME).alias("stops")
     coded = placed.select("group", "node", "cells", "code", every_stop)
     promising = _by_tile(coded, _screen, _STOPS, search)
@@ -143,15 +145,34 @@ def _findings(distinct: DataFrame, search: Search) -> DataFrame:
     return temporary_table(_by_tile(candidates, _verify, _FINDINGS, search))
 
 
-def _placed(vectors: DataFrame, index: MultiIndex, n_visits: int) -> DataFrame:
-    """The stored rows with their nearest ``cells``, their own first, and their ``code``."""
+def _fitted(
+    vectors: DataFrame, n_vectors: int, largest_group: int, search: Search
+) -> tuple[MultiIndex, int]:
+    """An index for vectors of one length, and the number of visits that meets the target recall."""
+    sample = _sample(vectors, n_vectors, search.sample_size)
+    wanted = max(math.ceil(math.sqrt(largest_group / search.cell_size)), FEWEST_CODEWORDS)
+    index = MultiIndex.fit(sample, min(wanted, math.ceil(len(sample) / SAMPLES_PER_CODEWORD)))
+    return index, _visits_needed(vectors, sample[-search.n_probes :], index, search)
+
+
+def _placed(vectors: DataFrame, indexes: Mapping[int, tuple[MultiIndex, int]]) -> DataFrame:
+    """The stored rows with their nearest ``cells``, their own first, and their ``code``.
+
+    All vectors of a length that has no index share one cell.
+    """
+
+    def cells(units: np.ndarray) -> np.ndarray:
+        if units.shape[1] not in indexes:
+            return np.zeros((len(units), 1), np.int32)
+        index, n_visits = indexes[units.shape[1]]
+        return index.nearest_cells(units, n_visits)
 
     def place(batches: Batches) -> Batches:
         for batch in batches:
             for part, units in _by_width(batch):
                 coded = codes.encode(units)
                 bounds = np.arange(0, coded.size + 1, coded.shape[1])
-                part = part.append_column("cells", to_lists(index.nearest_cells(units, n_visits)))
+                part = part.append_column("cells", to_lists(cells(units)))
                 yield part.append_column("code", cut_bytes(coded.tobytes(), bounds).cast("binary"))
 
     schema = f"{vectors.schema.toDDL()}, cells ARRAY<INT>, code BINARY"
@@ -159,11 +180,11 @@ def _placed(vectors: DataFrame, index: MultiIndex, n_visits: int) -> DataFrame:
 
 
 def _sample(distinct: DataFrame, n_vectors: int, size: int) -> np.ndarray:
-    """Up to ``size`` unit vectors of the commonest length, in random order."""
+    """Up to ``size`` of these equally long vectors, as unit vectors in random order."""
     drawn = distinct.select("embedding", uniform(0, "node").alias("draw"))
     likely = drawn.where(F.col("draw") < (2 * size + 50) / n_vectors)
     sample = likely.sort("draw").limit(size).toArrow()
-    return max((units for _, units in _by_width(sample)), key=len)
+    return to_units(to_matrix(sample["embedding"]))
 
 
 def _visits_needed(

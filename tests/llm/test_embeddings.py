@@ -69,6 +69,16 @@ def test_recall_of_links_around_the_threshold(spark):
     assert (components[found.component_id] == components).all()
 
 
+def test_every_vector_length_reaches_the_recall(spark):
+    parts = [clustered(700, 4, 0.01, 24), clustered(600, 100, 0.26), clustered(40, 8, 0.26, 96)]
+    rows = [(n, it.tolist(), 0) for n, it in enumerate(it for part in parts for it in part)]
+    found = link_vectors(table(spark, rows)).toPandas().sort_values("vec_id")
+    for part, counted in zip(parts, np.split(found.n_links.to_numpy(), [700, 1300])):
+        units = to_units(part.astype(float))
+        n_links = (units @ units.T >= 0.93).sum(axis=1) - 1
+        assert (counted <= n_links).all() and counted.sum() >= 0.98 * n_links.sum() > 0
+
+
 def test_crowded_cells_count_every_link_once(spark, any_size):
     crowd = clustered(300, 2, spread=0.25, width=9)
     vectors = np.concatenate([crowd, np.repeat(crowd[:1], 150, axis=0), 2 * crowd[:5]])
