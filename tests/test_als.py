@@ -182,6 +182,26 @@ def test_trials_that_fit_only_one_by_one_still_avoid_joins(spark, planted, monke
         assert_close(vectors_by_side(als.fit(planted[0], trials).models), expected)
 
 
+def test_only_the_wanted_vectors_are_stored_but_every_error_counts(spark, planted):
+    trials, wanted = {0: AlsParams(3, 1)}, literal_table(spark, [[3], [99]], "pub_id INT")
+    whole = als.fit(planted[0], trials).models.players
+    some = als.fit(planted[0], trials, vectors_for=wanted).models.players
+    assert rows_of(some.drop("features")) == rows_of(whole.drop("features"))
+    assert rows_of(some.dropna()) == rows_of(whole.where("pub_id = 3"))
+
+
+def test_a_model_with_spare_directions_equals_plain_iteration(spark, planted):
+    draws, ratings = np.random.default_rng(0), rows_of(planted[0])
+    games = dict(enumerate(draws.random((20, 2)) @ draws.random((2, 9))))
+    schema = "trial_id BIGINT, game_id BIGINT, features ARRAY<DOUBLE>"
+    start = literal_table(spark, [(0, *game) for game in games.items()], schema)
+    models, trace = als.fit(planted[0], {0: AlsParams(9, 3, 0.1)}, start=start)
+    steps = brute_force.retrain(ratings, games, {"rank": 9, "reg_param": 0.1})
+    *_, (games, *loss) = islice(steps, 3)
+    assert_close(dict(models.games.select("game_id", "features").collect()), games)
+    assert list(trace[-1][2:]) == pytest.approx(loss)
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))

@@ -1,6 +1,7 @@
 """Properties of the numpy kernels, on generated input."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
@@ -53,3 +54,38 @@ def test_primal_dual_and_split_sums_agree(lengths, rank, seed):
     for share in (half, 1 - half):
         ridge.sum_up(problems(share), fixed, sums, np.arange(len(lengths)))
     assert_close(dict(enumerate(ridge.solve_sums(sums, penalty).vectors)), expected)
+
+
+@pytest.fixture
+def solved_singly(monkeypatch):
+    """The numbers of systems that go to LAPACK, which solves them one by one."""
+    sizes, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: sizes.append(len(a)) or solve(a, b))
+    return sizes
+
+
+def assert_solved_together(rank, n_fixed, solved_singly):
+    draws = np.random.default_rng(rank)
+    owners = np.repeat(np.arange(1200), draws.integers(1, 13, 1200))
+    others, weight = draws.integers(0, n_fixed, len(owners)), draws.integers(1, 4, len(owners))
+    values, fixed = draws.integers(-2, 5, len(owners)) / 2, draws.normal(size=(n_fixed, rank))
+    problems = ridge.group_pairs(owners, others, weight, weight * values, weight * values**2)
+    found = ridge.solve_problems(problems, fixed, ridge.Penalty(0.05))
+    assert sum(solved_singly) < 120
+    ratings = zip(*(column.repeat(weight) for column in (owners, others, values)))
+    assert_close(dict(enumerate(found)), solve_side(ratings, dict(enumerate(fixed)), 0.05))
+
+
+@pytest.mark.parametrize("n_fixed", [200, 900])
+def test_short_problems_of_a_high_rank_are_solved_together(n_fixed, solved_singly):
+    assert_solved_together(62, n_fixed, solved_singly)
+
+
+def test_a_spanning_basis_keeps_even_tiny_vectors():
+    draws = np.random.default_rng(0)
+    vectors = draws.normal(size=(50, 2)) @ draws.normal(size=(2, 12))
+    vectors[:2] = [[0.0], [1e-200]] * draws.normal(size=(2, 12))
+    basis = ridge.spanning_basis(vectors)
+    assert basis.shape == (12, 3)
+    np.testing.assert_allclose(vectors @ basis @ basis.T, vectors, rtol=1e-9)
+    assert np.array_equal(ridge.spanning_basis(draws.normal(size=(50, 12))), np.eye(12))
