@@ -202,6 +202,24 @@ def test_a_model_with_spare_directions_equals_plain_iteration(spark, planted):
     assert list(trace[-1][2:]) == pytest.approx(loss)
 
 
+@pytest.fixture(scope="module")
+def films(spark):
+    """6,000 titles that are rated twice, and one that all 3,000 users rate."""
+    title = "if(id < 3000, -1, id * 7 % 6001 % 6000) AS game_id"
+    return spark.range(15_000).selectExpr("id % 3000 AS pub_id", title, "id % 11 / 2 AS rating")
+
+
+def test_a_large_catalogue_is_solved_by_parts_beside_a_small_one(films, monkeypatch):
+    trials = {0: AlsParams(3, 2), 1: AlsParams(2, 2), 2: AlsParams(2, 1)}
+    subsets, held = {1: F.col("game_id") < 50, 2: F.col("pub_id") % 9 > 0}, set()
+    solver, iterate = als.block_solver.BlockSolver, als.block_solver.BlockSolver.iterate
+    monkeypatch.setattr(solver, "iterate", lambda *call: held.update(call[1]) or iterate(*call))
+    found = vectors_by_side(als.fit(films, trials, subsets).models)
+    assert held == {1}
+    monkeypatch.setattr(als.block_solver, "MAX_GAMES", 10_000)
+    assert_close(found, vectors_by_side(als.fit(films, trials, subsets).models))
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))
