@@ -1,5 +1,7 @@
 """Helpers shared by the tests: small tables on disk, SQL over them, and row comparison."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -49,6 +51,25 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stage_totals(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the bytes and rows that its jobs shuffled and the bytes they returned."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Of a long session, Spark forgets the skipped stages first.
+        if tracker.getStageInfo(stage):
+            for name in ("shuffleWriteBytes", "shuffleWriteRecords", "resultSize"):
+                totals[name] += getattr(store.lastStageAttempt(stage), name)()
+
+
 def deliver(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file with the rows to a table's folder."""
     fields = [column.split() for column in SCHEMAS[table].split(", ")]

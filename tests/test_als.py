@@ -20,7 +20,7 @@ from ludorec.sources.models import load_models
 from ludorec.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.brute_force import assert_close, flipped, ratings_in, stored_vectors, trials_in
-from tests.support import AS_IF_HUGE, configured, rows_of
+from tests.support import AS_IF_HUGE, configured, rows_of, stage_totals
 
 RATINGS = "pub_id INT, game_id INT, rating DOUBLE"
 
@@ -220,6 +220,17 @@ def test_a_large_catalogue_is_solved_by_parts_beside_a_small_one(films, monkeypa
     assert_close(found, vectors_by_side(als.fit(films, trials, subsets).models))
 
 
+def test_an_iteration_of_a_large_catalogue_moves_only_vectors(spark, films):
+    def traffic(max_iter):
+        with stage_totals(spark) as totals:
+            als.fit(films, {0: AlsParams(10, max_iter)}, with_players=False)
+        return np.array([totals["shuffleWriteBytes"], totals["resultSize"]])
+
+    shuffled, collected = (traffic(3) - traffic(1)) / 2
+    assert shuffled < 1.2 * 80 * (3000 + 6000)
+    assert collected < 100_000
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))
