@@ -231,6 +231,16 @@ def test_an_iteration_of_a_large_catalogue_moves_only_vectors(spark, films):
     assert collected < 100_000
 
 
+def test_many_fits_of_many_ratings_read_each_block_once(spark, films, monkeypatch):
+    solver, teams, found = als.block_solver.BlockSolver, als.block_solver.BlockSolver._teams, []
+    monkeypatch.setattr(solver, "_teams", lambda *call: found.append(teams(*call)) or found[-1])
+    monkeypatch.setattr(als.block_solver, "BYTES_PER_TEAM", 200_000)
+    ratings = films.withColumn("game_id", F.col("game_id") % 200)
+    with configured(spark, {settings.CHUNK_ROWS: "200"}):
+        als.fit(ratings, {n: AlsParams(4, 1, seed=n) for n in range(16)}, with_players=False)
+    assert list(map(len, found)) == [1]
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))
