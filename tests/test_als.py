@@ -241,6 +241,17 @@ def test_many_fits_of_many_ratings_read_each_block_once(spark, films, monkeypatc
     assert list(map(len, found)) == [1]
 
 
+def test_folds_that_share_their_ratings_need_no_more_tasks_than_one(spark, films):
+    folds = {n: F.col("pub_id") % 100 != n for n in range(8)}
+
+    def n_tasks(n_fits):
+        sets = TrainingSets(films, dict.fromkeys(range(n_fits), AlsParams()), folds)
+        return pack(sets).rdd.getNumPartitions()
+
+    with configured(spark, {settings.CHUNK_ROWS: "20"}):
+        assert n_tasks(8) == n_tasks(1)
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))
