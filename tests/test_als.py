@@ -252,6 +252,13 @@ def test_folds_that_share_their_ratings_need_no_more_tasks_than_one(spark, films
         assert n_tasks(8) == n_tasks(1)
 
 
+def test_the_driver_gets_vectors_and_not_the_sums_of_a_high_rank(spark, films):
+    ratings = films.withColumn("game_id", F.col("game_id") % 211)
+    with stage_totals(spark) as totals:
+        als.fit(ratings, {0: AlsParams(76, 2)}, with_players=False)
+    assert 2 * 211 * 76 * 8 < totals["resultSize"] < 2_000_000
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))
