@@ -4,23 +4,39 @@ A player's ridge solution is linear in their ratings, so it is a sum of one vect
 and a prediction is the sum of those vectors' dot products (Hu, Koren and Volinsky, 2008).
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludorec.functions import ridge
+from ludorec.functions.batches import Batches, by_trial, gather_runs, run_starts, to_matrix
+from ludorec.functions.selection import best_per_row
 from ludorec.functions.vectors import dot
 from ludorec.operators import least_squares
-from ludorec.operators.joins import lookup, salted_join
+from ludorec.operators.joins import lookup, measure_bytes, salted_join
+from ludorec.operators.least_squares import TOTALS, Penalties
+from ludorec.operators.products import BLOCK_CELLS
+from ludorec.operators.ratings import PAIR
 from ludorec.operators.recommend import top_games
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import temporary_table
+from ludorec.runtime.shipping import map_batches
 
 DECIMALS = 9
+SCHEMA = (
+    "trial_id BIGINT, pub_id BIGINT, place INT, game_id BIGINT, prediction DOUBLE, "
+    "because_game_id BIGINT, contribution DOUBLE"
+)
 
 
 def explained_top_games(
     ratings: DataFrame,
     games: DataFrame,
     played: DataFrame,
-    penalties: least_squares.Penalties,
+    penalties: Penalties,
     k: int,
 ) -> DataFrame:
     """Each rating player's ``k`` best new games, with ``because_game_id`` and its ``contribution``.
@@ -28,6 +44,127 @@ def explained_top_games(
     Both are null unless that is above 0. Values are compared at nine decimals, ties to the lower
     id.
     """
+    if measure_bytes(games) <= settings.broadcast_bytes(games.sparkSession):
+        return _explain_by_player(ratings, games, played, penalties, k)
+    return _explain_by_joins(ratings, games, played, penalties, k)
+
+
+def _explain_by_player(
+    ratings: DataFrame, games: DataFrame, played: DataFrame, penalties: Penalties, k: int
+) -> DataFrame:
+    """Broadcast the games, so that the task with a player's pairs fits, ranks and explains.
+
+    Only games with a vector count, so a player has no more pairs than the catalogue has games.
+    """
+    games = games.where(F.col("trial_id").isin(list(penalties)))
+    unrated = played.select(PAIR).dropna().withColumns(dict.fromkeys(TOTALS, F.lit(0.0)))
+    pairs = (
+        least_squares.single_totals(ratings)
+        .select(*PAIR, *TOTALS)
+        .unionByName(unrated)
+        .join(F.broadcast(games.select("game_id")), "game_id", "left_semi")
+        .groupBy([F.col(name).cast("long").alias(name) for name in PAIR])
+        .agg(*(F.sum(name).alias(name) for name in TOTALS))
+    )
+    catalogues = games.sparkSession.sparkContext.broadcast(
+        {
+            trial_id: (own["game_id"].to_numpy().astype(np.int64), to_matrix(own["features"]))
+            for trial_id, own in by_trial(games.toArrow(), "game_id")
+        }
+    )
+    chunk = settings.chunk_rows(games.sparkSession)
+
+    def explain(batches: Batches) -> Batches:
+        for rows in gather_runs(batches, "pub_id", chunk):
+            for trial_id, (game_ids, vectors) in catalogues.value.items():
+                yield from _explain(trial_id, rows, game_ids, vectors, penalties[trial_id], k)
+
+    return map_batches(pairs.repartition("pub_id").sortWithinPartitions(PAIR), explain, SCHEMA)
+
+
+def _explain(
+    trial_id: int,
+    pairs: pa.Table,
+    game_ids: np.ndarray,
+    games: np.ndarray,
+    penalty: ridge.Penalty,
+    k: int,
+) -> Batches:
+    """The explained offers of one trial, from the sorted pairs of some players."""
+    width = ridge.sums_width(games.shape[1])
+    for rows in _raters(pairs, game_ids, BLOCK_CELLS // max(len(games), width) + 1):
+        pub_ids, owners = np.unique(rows["pub_id"].to_numpy(), return_inverse=True)
+        slots = np.searchsorted(game_ids, rows["game_id"].to_numpy())
+        weight, total, squares = (rows[name].to_numpy() for name in TOTALS)
+        problems = ridge.group_pairs(owners, slots, weight, total, squares)
+        players = ridge.solve_problems(problems, games, penalty)
+        # Unlike BLAS, einsum adds every cell in one order, so equal vectors tie exactly.
+        scores = np.einsum("ik,kj->ij", players, games.T.copy())
+        scores[owners, slots] = -np.inf
+        offered_to, places, offers = best_per_row(np.rint(scores * 10**DECIMALS), k)
+
+        lists = np.zeros((len(pub_ids), min(k, len(games))), dtype=np.intp)
+        lists[offered_to, places - 1] = offers
+        because, amounts = np.zeros_like(lists), np.zeros(lists.shape)
+        if len(rated := np.flatnonzero(total)):
+            sums, raters = np.zeros((len(pub_ids), width)), owners[rated]
+            ridge.sum_up(problems, games, sums, np.arange(len(pub_ids)))
+            parts = _parts(sums, raters, games[slots[rated]] * total[rated, None], penalty)
+            for place, offer in enumerate(lists.T):
+                shares = np.einsum("ik,ik->i", parts, games[offer[raters]])
+                best = _first_greatest(np.rint(shares * 10**DECIMALS), raters)
+                because[raters[best], place] = slots[rated[best]]
+                amounts[raters[best], place] = shares[best]
+        because, amounts = because[offered_to, places - 1], amounts[offered_to, places - 1]
+        none = np.rint(amounts * 10**DECIMALS) <= 0
+        yield pa.record_batch(
+            {
+                "trial_id": np.full(len(offers), trial_id),
+                "pub_id": pub_ids[offered_to],
+                "place": places,
+                "game_id": game_ids[offers],
+                "prediction": scores[offered_to, offers],
+                "because_game_id": pa.array(game_ids[because], mask=none),
+                "contribution": pa.array(amounts, mask=none),
+            }
+        )
+
+
+def _raters(pairs: pa.Table, game_ids: np.ndarray, n_players: int) -> Iterator[pa.Table]:
+    """The pairs in a catalogue of those who rated any game in it, for some players at a time."""
+    pairs = pairs.filter(np.isin(pairs["game_id"].to_numpy(), game_ids))
+    pub_ids = pairs["pub_id"].to_numpy()
+    pairs = pairs.filter(np.isin(pub_ids, pub_ids[pairs["weight"].to_numpy() > 0]))
+    starts = run_starts(pairs["pub_id"].to_numpy())[::n_players]
+    for start, length in zip(starts, np.diff(starts, append=len(pairs))):
+        yield pairs.slice(start, length)
+
+
+def _parts(
+    sums: np.ndarray, owners: np.ndarray, right_sides: np.ndarray, penalty: ridge.Penalty
+) -> np.ndarray:
+    """Solve each owner's equations for another right-hand side."""
+    parts, length = np.empty_like(right_sides), BLOCK_CELLS // sums.shape[1] + 1
+    for first in range(0, len(owners), length):
+        some = slice(first, first + length)
+        own = sums[owners[some]]
+        ridge.unpack(own)[1][..., 0] = right_sides[some]
+        parts[some] = ridge.solve_sums(own, penalty).vectors
+    return parts
+
+
+def _first_greatest(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each run of equal owners, the first index of its greatest value."""
+    starts = run_starts(owners)
+    greatest = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(owners)))
+    reaching = np.flatnonzero(values == greatest)
+    return reaching[run_starts(owners[reaching])]
+
+
+def _explain_by_joins(
+    ratings: DataFrame, games: DataFrame, played: DataFrame, penalties: Penalties, k: int
+) -> DataFrame:
+    """The same steps as tables that are joined, for a catalogue of any size."""
     player, pairs = ["trial_id", "pub_id"], temporary_table(least_squares.pair_totals(ratings))
     vectors = least_squares.fit_players(pairs, games, penalties)
     offers = temporary_table(top_games(vectors, games, played, k, DECIMALS))

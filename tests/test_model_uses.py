@@ -12,7 +12,7 @@ from ludorec.runtime.files import Location
 from ludorec.sources.versions import VersionedTable
 from tests import odd_tables
 from tests.brute_force import assert_close, auc, ratings_in, solve_side, stored_vectors, trials_in
-from tests.support import defined, deliver, rows_of, run_sql
+from tests.support import defined, deliver, rows_of, run_sql, stage_totals
 
 
 def predictor(data_dir):
@@ -102,6 +102,12 @@ def test_explanations_equal_refitting_with_one_game_at_a_time(spark, odd_dir, an
     assert found == [pytest.approx(row, abs=1e-9) for row in sorted(expected)]
 
 
+def test_explanations_shuffle_pairs_and_not_offers(spark, larger_sample_dir):
+    with stage_totals(spark) as totals:
+        offers = serving.explain_recommendations(spark, larger_sample_dir).toArrow()
+    assert 0 < totals["shuffleWriteRecords"] < len(offers)
+
+
 def test_segments_are_tight_and_settled(spark, data_dir):
     found = serving.player_segments(spark, data_dir).toPandas().sort_values("pub_id")
     for trial_id, vectors in stored_vectors("player_factors", data_dir).items():
