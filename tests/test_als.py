@@ -20,7 +20,7 @@ from ludorec.sources.models import load_models
 from ludorec.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.brute_force import assert_close, flipped, ratings_in, stored_vectors, trials_in
-from tests.support import AS_IF_HUGE, configured, rows_of, stage_totals
+from tests.support import AS_IF_HUGE, configured, plan_of, rows_of, stage_totals
 
 RATINGS = "pub_id INT, game_id INT, rating DOUBLE"
 
@@ -335,6 +335,23 @@ def test_fold_in_games(spark, odd_dir, any_size):
     assert {row.game_id: row.n_ratings for row in result.collect() if row.trial_id == 3} == counts
 
 
+def test_games_are_folded_in_without_sorting_their_pairs(spark, odd_dir):
+    plan = plan_of(training.fold_in_games(spark, odd_dir))
+    assert "Sort " not in plan[plan.rindex("MapInArrow") :]
+
+
+@pytest.mark.parametrize("n_ids", [3, 300])
+def test_sums_in_any_order_are_merged_in_bounded_room(monkeypatch, n_ids):
+    monkeypatch.setattr(least_squares, "HELD_BYTES", 500)
+    ids = np.arange(600).reshape(-1, 6) % n_ids
+    given = (least_squares.sums_batch(0, some, np.ones((6, 4))) for some in ids)
+    merged, found = list(least_squares._merged(given)), Counter()
+    for row in (row for batch in merged for row in batch.to_pylist()):
+        found[row["id"]] += row["sums"][0]
+    assert found == Counter(ids.ravel())
+    assert max(batch.nbytes for batch in merged) < 1500
+
+
 @pytest.mark.parametrize(
     "job",
     [
