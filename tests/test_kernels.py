@@ -89,3 +89,9 @@ def test_a_spanning_basis_keeps_even_tiny_vectors():
     assert basis.shape == (12, 3)
     np.testing.assert_allclose(vectors @ basis @ basis.T, vectors, rtol=1e-9)
     assert np.array_equal(ridge.spanning_basis(draws.normal(size=(50, 12))), np.eye(12))
+
+
+@pytest.mark.parametrize("n_fixed", [200, 900])
+@pytest.mark.parametrize("rank", [1, 2, 4, 6, 10])
+def test_problems_of_a_low_rank_are_solved_together(rank, n_fixed, solved_singly):
+    assert_solved_together(rank, n_fixed, solved_singly)
