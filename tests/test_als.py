@@ -259,6 +259,17 @@ def test_the_driver_gets_vectors_and_not_the_sums_of_a_high_rank(spark, films):
     assert 2 * 211 * 76 * 8 < totals["resultSize"] < 2_000_000
 
 
+def test_players_who_rate_everything_0_are_counted_but_not_solved(planted):
+    ratings = planted[0].withColumn("rating", F.expr("if(pub_id < 10, rating, 0)"))
+    packed = pack(TrainingSets(ratings, {0: AlsParams()}, {})).toArrow()
+    (block,) = als.blocks.unpack(packed.to_batches())
+    knows, *sides = block.of_set(0)
+    assert knows.sum() == 40
+    for problems in sides:
+        assert problems.counts.sum() == 640
+        assert sum(stack.weight.sum() for stack in problems.stacks) == 160
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))
