@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludorec.functions.measures import n_positive
-from ludorec.operators.joins import lookup
+from ludorec.operators.joins import hot_keys, lookup
 from ludorec.operators.ratings import PAIR, tag_splits
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint, temporary_table
 from ludorec.runtime.small_tables import literal_table
+from ludorec.runtime.threads import side_by_side
 
+# The chunks of ratings whose pairs one task of a profile holds in its hash tables.
+CHUNKS_PER_TASK = 8
 # Each cold-start status, by whether the player and the game occur in training.
 STATUSES = (
     ("warm", True, True),
@@ -33,8 +37,11 @@ def pair_counts(ratings: DataFrame, *groups: str) -> DataFrame:
 def matrix_profile(train: DataFrame, test: DataFrame) -> DataFrame:
     """Size, density, class balance, repeats and skew of both rating matrices."""
     n, positive = F.col("n"), F.col("n_positive")
+    ratings = tag_splits(train, test).select(
+        "split", *PAIR, F.lit(1).alias("n"), (F.col("rating") > 0).cast("int").alias("n_positive")
+    )
     margins = (
-        pair_counts(tag_splits(train, test), "split")
+        _counts_by_player(ratings.fillna(0, ["n_positive"]))
         .unpivot(["split", "n", "n_positive"], PAIR, "axis", "id")
         .groupBy("split", (F.col("axis") == "pub_id").alias("is_player"), "id")
         .agg(
@@ -154,5 +161,25 @@ def estimated_audiences(ratings: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
+def _counts_by_player(ratings: DataFrame) -> DataFrame:
+    """Add up ``n`` and ``n_positive`` per split and pair, in tasks of a bounded number of rows.
+
+    A task has all pairs of its players, so their totals are nearly complete there too. Only hot
+    players are reduced to pairs beforehand, and spread by game.
+    """
+    spark, keys = ratings.sparkSession, ["split", *PAIR]
+    sums = [F.sum(name).alias(name) for name in ("n", "n_positive")]
+    n_rows, hot = side_by_side(spark, ratings.count, lambda: hot_keys(ratings, ["pub_id"]))
+    n_chunks = n_rows // settings.chunk_rows(spark) + 1
+    busy = min(n_chunks, spark.sparkContext.defaultParallelism)
+    n_tasks = max(busy, math.ceil(n_chunks / CHUNKS_PER_TASK))
+    if hot.isEmpty():
+        return ratings.repartition(n_tasks, "pub_id").groupBy(keys).agg(*sums)
+    reduced = ratings.join(F.broadcast(hot), "pub_id", "left_semi").groupBy(keys).agg(*sums)
+    usual = ratings.join(F.broadcast(hot), "pub_id", "left_anti").withColumn("piece", F.lit(0))
+    rows = usual.unionByName(reduced.withColumn("piece", F.hash("game_id")))
+    return rows.repartition(n_tasks, "pub_id", "piece").groupBy(*keys, "piece").agg(*sums)
+
+
 def _sum_if(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)))

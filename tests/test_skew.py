@@ -1,5 +1,7 @@
 """One key holds a third of the rows: results stay whole and no task gets that third."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ludorec.operators.ordering import (
     with_position,
     with_running_totals,
 )
+from ludorec.operators.profiles import matrix_profile
 from ludorec.plans.ratings import binarize_ratings
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
@@ -98,6 +101,16 @@ def test_copy_numbers(facts):
     assert largest_partition(numbered) < N_ROWS / 6
 
 
+def test_a_profile_sizes_its_tasks_by_the_ratings(spark, as_if_huge):
+    player, game = f"if(id < {N_ROWS // 3}, 0, id div 2) AS pub_id", "id % 5 AS game_id"
+    ratings = spark.range(N_ROWS).selectExpr(player, game, "double(id % 2) AS rating")
+    profile = matrix_profile(ratings, ratings.limit(0))
+    n_tasks = re.findall(r"hashpartitioning\(.*pub_id.*?, (\d+)\)", plan_of(profile))
+    assert N_ROWS / max(map(int, n_tasks)) <= 8 * settings.chunk_rows(spark)
+    expected = ("train", 3000, 1500, 1001, 5, 2005, 2005 / 1001 / 5, 5, 5, 0, 1000, 600)
+    assert rows_of(profile.where("split = 'train'")) == [expected]
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(binarize_ratings(spark, sample_dir))
