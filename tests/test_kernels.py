@@ -8,7 +8,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from ludorec.functions import ridge
 from ludorec.functions.selection import best_per_row, weighted_points
-from tests.brute_force import assert_close, solve_side
+from tests.brute_force import assert_close, solve_implicit_side, solve_side
 
 examples = settings(deadline=None, database=None, derandomize=True)
 tied_scores = st.sampled_from([-np.inf, -1.0, 0.0, 0.5, 2.0])
@@ -95,3 +95,16 @@ def test_a_spanning_basis_keeps_even_tiny_vectors():
 @pytest.mark.parametrize("rank", [1, 2, 4, 6, 10])
 def test_problems_of_a_low_rank_are_solved_together(rank, n_fixed, solved_singly):
     assert_solved_together(rank, n_fixed, solved_singly)
+
+
+def test_implicit_problems_are_solved_together(solved_singly):
+    draws = np.random.default_rng(0)
+    liked, fixed = draws.random((400, 30)) < 0.1, draws.normal(size=(30, 10))
+    owners, others = np.indices(liked.shape).reshape(2, -1)
+    weight = liked.ravel().astype(float)
+    problems = ridge.group_pairs(owners, others, weight, weight, weight)
+    found = ridge.solve_problems(problems, fixed, ridge.Penalty(0.01, 0.7, fixed.T @ fixed))
+    assert sum(solved_singly) < 40
+    ratings = list(zip(owners, others, weight))
+    expected = solve_implicit_side(ratings, dict(enumerate(fixed)), 0.01, 0.7)
+    assert_close(dict(enumerate(found)), expected)
