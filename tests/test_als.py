@@ -1,4 +1,5 @@
 from collections import Counter
+from contextlib import closing
 from itertools import islice
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ludorec.operators import als, least_squares
 from ludorec.operators.als import AlsParams
 from ludorec.operators.als.blocks import pack
+from ludorec.operators.als.join_solver import JoinSolver
 from ludorec.operators.als.sets import TrainingSets
 from ludorec.operators.scoring import score
 from ludorec.plans import training
@@ -231,6 +233,23 @@ def test_an_iteration_of_a_large_catalogue_moves_only_vectors(spark, films):
     assert collected < 100_000
 
 
+def test_popular_titles_do_not_multiply_the_vectors_that_are_sent(spark):
+    def shuffled(n_popular):
+        title = "if(id < 8000, pmod(xxhash64(id), 1000), -(id div 1000)) AS game_id"
+        rows = spark.range(8000 + 1000 * n_popular)
+        ratings = rows.selectExpr("id % 1000 AS pub_id", title, "id % 11 / 2 AS rating")
+        trials = {0: AlsParams(10, 1)}
+        sets = TrainingSets(ratings, trials, {})
+        features = "transform(sequence(1, 10), n -> sin(xxhash64(game_id, n))) AS features"
+        games = sets.catalogues.selectExpr("0L AS trial_id", "game_id", features)
+        with closing(JoinSolver(sets, trials, games)) as solver, stage_totals(spark) as totals:
+            solver.iterate(trials)
+        return totals["shuffleWriteBytes"]
+
+    with configured(spark, {settings.CHUNK_ROWS: "70"}):
+        assert shuffled(8) < 1.2 * shuffled(0)
+
+
 def test_many_fits_of_many_ratings_read_each_block_once(spark, films, monkeypatch):
     solver, teams, found = als.block_solver.BlockSolver, als.block_solver.BlockSolver._teams, []
     monkeypatch.setattr(solver, "_teams", lambda *call: found.append(teams(*call)) or found[-1])
