@@ -10,6 +10,7 @@ from ludorec.operators.metrics import summarize
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.scoring import FactorModels, score
 from ludorec.operators.splits import hash_split, on_side
+from ludorec.runtime.scratch import temporary_table
 from ludorec.runtime.small_tables import literal_table
 
 CANDIDATES_SCHEMA = (
@@ -24,15 +25,16 @@ def tune(
     """Return one row per candidate, and the one with the least validation error refitted on all.
 
     The split is by pair, so a repeated report cannot validate itself. Ties go to the lower id.
+    It is stored, because its hash costs more than any of the passes that read it.
     """
-    split = hash_split(ratings, PAIR, validation_share)
+    split = temporary_table(hash_split(ratings.select(*PAIR, "rating"), PAIR, validation_share))
     models = als.fit(split.where(on_side("train")), candidates).models.as_stored()
     validated = score(split.where(on_side("test")), models.players, models.games)
     errors = summarize(validated, ["trial_id"], models.trials)
     rows = errors.select("trial_id", "rank", "reg_param", "n_scored", "mse").collect()
     best = min(rows, key=lambda row: (row.mse is None, row.mse, row.trial_id)).trial_id
     marked = [(*row, row.trial_id == best) for row in rows]
-    winner = als.fit(ratings, {best: candidates[best]}).models.as_stored()
+    winner = als.fit(split, {best: candidates[best]}).models.as_stored()
     return literal_table(ratings.sparkSession, marked, CANDIDATES_SCHEMA), winner
 
 

@@ -271,6 +271,15 @@ def test_folds_that_share_their_ratings_need_no_more_tasks_than_one(spark, films
         assert n_tasks(8) == n_tasks(1)
 
 
+def test_low_ranks_are_packed_into_fewer_blocks(spark, films, monkeypatch):
+    def n_blocks(rank):
+        return pack(TrainingSets(films, {0: AlsParams(rank)}, {})).count()
+
+    monkeypatch.setattr(settings, "iteration_tasks", lambda *_: 1)
+    with configured(spark, {**AS_IF_HUGE, settings.CHUNK_ROWS: "200"}):
+        assert n_blocks(4) < n_blocks(60) / 3
+
+
 def test_the_driver_gets_vectors_and_not_the_sums_of_a_high_rank(spark, films):
     ratings = films.withColumn("game_id", F.col("game_id") % 211)
     with stage_totals(spark) as totals:

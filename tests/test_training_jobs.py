@@ -2,8 +2,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ludorec.definitions import sql_definition
+from ludorec.experiments.tuning import tune
 from ludorec.operators.als import AlsParams
 from ludorec.operators.baselines import predict_from_attributes
 from ludorec.operators.scoring import score
@@ -133,3 +135,11 @@ def test_the_tuned_model_beats_the_mean(spark, larger_sample_dir, tmp_path):
     scored = score(holdout_ratings(spark, larger_sample_dir), players, games).toPandas()
     assert len(scored) >= 1000
     assert result.where("chosen").first().holdout_mse < 0.8 * scored.rating.var()
+
+
+def test_tuning_reads_its_ratings_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    rating = F.udf(lambda number: n_read.add(1) or float(number % 3), "double")
+    pairs = spark.range(300, numPartitions=1).selectExpr("id div 10 pub_id", "id % 10 game_id")
+    tune(pairs.withColumn("rating", rating("pub_id")), {0: AlsParams(2, 1), 1: AlsParams(3, 1)})
+    assert n_read.value == 300
