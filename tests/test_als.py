@@ -298,6 +298,22 @@ def test_players_who_rate_everything_0_are_counted_but_not_solved(planted):
         assert sum(stack.weight.sum() for stack in problems.stacks) == 160
 
 
+def test_ratings_are_shuffled_once_on_their_way_into_blocks(spark, films):
+    sets = TrainingSets(films, {0: AlsParams()}, {})
+    with stage_totals(spark) as totals:
+        pack(sets).collect()
+    assert totals["shuffleWriteRecords"] == 15_000
+
+
+def test_the_repeats_of_a_dominant_player_are_reduced_before_they_meet(spark):
+    columns = "if(id % 3 = 0, 0, id) AS pub_id", "id % 10 AS game_id", "1D AS rating"
+    with configured(spark, {settings.CHUNK_ROWS: "100"}):
+        sets = TrainingSets(spark.range(3000).selectExpr(*columns), {0: AlsParams()}, {})
+        (pairs,) = sets.pairs_by_player()
+    found = pairs.where("pub_id = 0").select("game_id", "weight")
+    assert rows_of(found) == [(game, 100.0) for game in range(10)]
+
+
 def test_default_models_fit_the_sample(spark, larger_sample_dir):
     ratings = ratings_in("training_ratings", larger_sample_dir)
     players, games = by_side(training.als_explicit(spark, larger_sample_dir))
