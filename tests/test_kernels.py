@@ -108,3 +108,20 @@ def test_implicit_problems_are_solved_together(solved_singly):
     ratings = list(zip(owners, others, weight))
     expected = solve_implicit_side(ratings, dict(enumerate(fixed)), 0.01, 0.7)
     assert_close(dict(enumerate(found)), expected)
+
+
+@pytest.mark.parametrize("alpha", [0.0, 0.01, 50.0])
+@pytest.mark.parametrize("n_fixed", [5, 600])
+def test_an_implicit_system_is_no_larger_than_its_pairs(n_fixed, alpha, monkeypatch):
+    sizes, solve = set(), ridge._solve_systems
+    monkeypatch.setattr(ridge, "_solve_systems", lambda a, b: sizes.add(a.shape[1]) or solve(a, b))
+    draws = np.random.default_rng(0)
+    liked = draws.permuted(np.arange(n_fixed) < np.arange(200)[:, None] % 4, axis=1)
+    owners, others = np.indices(liked.shape).reshape(2, -1)
+    weight, fixed = liked.ravel().astype(float), draws.normal(size=(n_fixed, 10))
+    problems = ridge.group_pairs(owners, others, weight, weight, weight)
+    found = ridge.solve_problems(problems, fixed, ridge.Penalty(0.01, alpha, fixed.T @ fixed))
+    assert sizes == {1, 2, 3}
+    ratings = list(zip(owners, others, weight))
+    expected = solve_implicit_side(ratings, dict(enumerate(fixed)), 0.01, alpha)
+    assert_close(dict(enumerate(found)), expected)
