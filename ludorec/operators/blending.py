blend_trials: score and regroup each pair in its player's task

Symptom: Fitting a blend sorted every player and game pair three times for each trial, in tasks that grew with the input, so it spilled when memory was short.
Evidence: On 0.09 GB, the join sorted 11.8 million rows and the regrouping 9.6 million more; those two stages read 408 of the 553 MB shuffled, and a join task held 138 MB.
Fix: Partition the pairs by player once, into as many tasks as the pairs and vectors need; each task looks its vectors up by hash and groups the scores in place, without a sort. Hot players keep the salted join.
Effect: at 1 GB of input CPU 1236 -> 913 s, shuffle 6.08 -> 2.26 GB, spill 0.08 -> 0.00 GB, read 1.30 -> 1.03 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 419 -> 403 MB; at 6 GB of input CPU 5962 -> 3384 s, shuffle 36.54 -> 13.75 GB, spill 0.62 -> 0.00 GB, read 7.69 -> 6.11 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1130 -> 721 s, shuffle 5.07 -> 1.99 GB, spill 0.13 -> 0.00 GB, read 1.23 -> 0.98 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 453 -> 369 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ludorec.functions.ridge import Penalty
 from ludorec.operators import least_squares
-from ludorec.operators.joins import lookup
+from ludorec.operators.joins import joining_in_place, lookup
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.scoring import Scorer, per_trial
 from ludorec.runtime.scratch import temporary_table
@@ -40,18 +40,23 @@ def fit_blend(
 ) -> Blend:
     """Learn a weight per trial. A model that cannot score a rating has no lead on it.
 
-    Every pair is scored once, and tasks reduce their pairs to one row of normal equations.
+    Every pair is scored once, in its player's task, which reduces its pairs to one row of normal
+    equations.
     """
     trial_ids, mean = sorted(trial_ids), ratings.select(F.avg("rating")).first()[0] or 0.0
     pairs = least_squares.pair_totals(ratings.withColumn("rating", F.col("rating") - mean))
-    lead = F.struct("trial_id", F.zeroifnull(F.col("prediction") - mean).alias("lead"))
+    leads = [
+        F.zeroifnull(F.max(F.when(F.col("trial_id") == trial_id, F.col("prediction") - mean)))
+        for trial_id in trial_ids
+    ]
     observed = (
-        scorer.score(per_trial(pairs, trial_ids), keep_unscored=True)
+        scorer.score_by_player(pairs, trial_ids)
         .groupBy(pairs.columns)
-        .agg(F.sort_array(F.collect_list(lead))["lead"].alias("features"))
+        .agg(F.array(leads).cast("array<double>").alias("features"))
         .withColumns(dict.fromkeys(["trial_id", "id"], F.lit(0).cast("long")))
     )
     solved = least_squares.solve_sums(least_squares.partial_sums(observed), {0: Penalty(reg_param)})
-    weights = next((row.features for row in solved.collect()), [0.0] * len(trial_ids))
+    with joining_in_place(ratings.sparkSession):
+        weights = next((row.features for row in solved.collect()), [0.0] * len(trial_ids))
     terms = [(None, mean), *zip(trial_ids, weights)]
     return Blend(literal_table(ratings.sparkSession, terms, "trial_id BIGINT, weight DOUBLE"))

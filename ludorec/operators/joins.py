@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -93,6 +94,21 @@ def salted_join(
     return dealt.drop(n_pieces).join(replicated.drop(n_pieces), [*keys, salt], how).drop(salt)
 
 
+@contextmanager
+def joining_in_place(spark: SparkSession) -> Iterator[None]:
+    """Joins that run in this block do not move rows that are partitioned by some of their keys.
+
+    Spark would shuffle them again by all keys, for fear of skew, so the caller must rule that out.
+    """
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
     """Add a unique number, by which even identical rows can be sent to different tasks.
 

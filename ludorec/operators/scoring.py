@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorec.functions.vectors import dot
-from ludorec.operators.joins import lookup, measure_bytes, salted_join, total_bytes
+from ludorec.operators.joins import hot_keys, lookup, measure_bytes, salted_join, total_bytes
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
 from ludorec.runtime.threads import side_by_side
 
+# The chunks of pairs and player vectors that a task gets when it scores whole players.
+CHUNKS_PER_TASK = 2
+
 
 class FactorModels(NamedTuple):
     """Any number of models, told apart by ``trial_id``: their settings and their vectors."""
@@ -57,6 +60,24 @@ class Scorer:
         players = checkpoint(lookup(self._players, concerned, ["pub_id"], "left_semi"))
         return self._predict(rows, players, measure_bytes(players), keep_unscored=False)
 
+    def score_by_player(self, pairs: DataFrame, trial_ids: Iterable[int]) -> DataFrame:
+        """Score every pair by each trial, or null, in tasks of bounded size with whole players.
+
+        Run the result while ``joining_in_place``. A pair is then shuffled once for all trials, and
+        its scores are grouped without another shuffle. Hot players still take the salted join.
+        """
+        spark, pairs = pairs.sparkSession, checkpoint(pairs)
+        if not hot_keys(pairs, ["pub_id"]).isEmpty():
+            return self.score(per_trial(pairs, trial_ids), keep_unscored=True)
+        n_rows = pairs.count() + self._players.count()
+        n_tasks = n_rows // (CHUNKS_PER_TASK * settings.chunk_rows(spark)) + 1
+        rows = per_trial(pairs.repartition(n_tasks, "pub_id"), trial_ids)
+        if self._player_bytes <= settings.broadcast_bytes(spark):
+            return self.score(rows, keep_unscored=True)
+        # A task holds its bounded share of the vectors, and the rows pass by without being sorted.
+        players = self._players.hint("shuffle_hash")
+        return self._predict(rows, players, self._player_bytes, keep_unscored=True)
+
     def _predict(
         self, rows: DataFrame, players: DataFrame, player_bytes: int, keep_unscored: bool
     ) -> DataFrame:

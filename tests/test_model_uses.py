@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 
 from ludorec.operators.als import AlsParams
+from ludorec.operators.blending import fit_blend
+from ludorec.operators.scoring import Scorer, per_trial
 from ludorec.plans import serving, training
+from ludorec.runtime import settings
 from ludorec.runtime.files import Location
 from ludorec.sources.versions import VersionedTable
 from tests import odd_tables
 from tests.brute_force import assert_close, auc, ratings_in, solve_side, stored_vectors, trials_in
-from tests.support import defined, deliver, rows_of, run_sql, stage_totals
+from tests.support import configured, defined, deliver, rows_of, run_sql, stage_totals
 
 
 def predictor(data_dir):
@@ -54,6 +57,39 @@ def test_blend_is_the_ridge_solution(spark, odd_dir, tmp_path, any_size):
     assert_close(saved, {None: mean, **dict(zip(trial_ids, weights))})
 
 
+def test_a_blend_shuffles_pairs_and_not_their_scores(spark):
+    n_pairs, trial_ids = 4000, range(8)
+    columns = ["id div 40 AS pub_id", "id % 40 AS game_id", "id % 3 AS rating"]
+    ratings = spark.range(n_pairs).selectExpr(columns)
+    players, games = (
+        per_trial(spark.range(n).selectExpr(f"id {key}", "array(float(id)) features"), trial_ids)
+        for n, key in [(100, "pub_id"), (40, "game_id")]
+    )
+    only_games_fit = {
+        settings.BROADCAST_BYTES: "30000",
+        settings.CHUNK_ROWS: "500",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, only_games_fit), stage_totals(spark) as totals:
+        fit_blend(ratings, Scorer(players, games), trial_ids)
+    assert 0 < totals["shuffleWriteRecords"] < n_pairs * len(trial_ids) / 2
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+@pytest.mark.parametrize("trial_ids", [[], [1, 2]])
+def test_a_blend_counts_copies_and_skips_incomplete_reports(spark, tmp_path, any_size, trial_ids):
+    paid, unpaid = (1, 5, 7, 1, 1000.0, None), (2, 6, 7, 1, 0.0, None)
+    incomplete = [(3, None, 7, 1, 1e3, None), (4, 5, None, 1, 1e3, None), (5, 5, 7, 1, None, None)]
+    for table in ("game_plays", "holdout_plays"):
+        deliver(tmp_path, table, [paid, paid, paid, unpaid, *incomplete])
+    deliver(tmp_path, "model_trials", [(trial_id, 1, 1, 0.1, 1.0) for trial_id in trial_ids])
+    deliver(tmp_path, "player_factors", [(1, 5, [1.75])])
+    deliver(tmp_path, "game_factors", [(1, 7, [1.0])])
+    n_models, lead = (1, 0.75 / 3.04) if trial_ids else (0, 0.0)
+    expected = [(1, 5, 7, 1.0, n_models, pytest.approx(0.75 + lead)), (2, 6, 7, 0.0, 0, 0.75)]
+    assert rows_of(training.blend_trials(spark, str(tmp_path))) == expected
+
+
 def test_calibration_is_the_best_rising_curve(spark, odd_dir, any_size):
     predict, expected = predictor(odd_dir), {}
     for trial_id in stored_vectors("game_factors", odd_dir):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ludorec.operators.joins import lookup, measure_bytes, with_row_tag
+from ludorec.operators.joins import joining_in_place, lookup, measure_bytes, with_row_tag
 from ludorec.operators.ordering import (
     first_rows,
     with_copy_number,
@@ -13,6 +13,7 @@ from ludorec.operators.ordering import (
     with_running_totals,
 )
 from ludorec.operators.profiles import matrix_profile
+from ludorec.operators.scoring import Scorer
 from ludorec.plans.ratings import binarize_ratings
 from ludorec.runtime import settings
 from ludorec.runtime.scratch import checkpoint
@@ -111,6 +112,19 @@ def test_a_profile_sizes_its_tasks_by_the_ratings(spark, as_if_huge):
     assert rows_of(profile.where("split = 'train'")) == [expected]
 
 
+@pytest.mark.parametrize(("n_hot", "most"), [(0, 100), (N_ROWS // 3, N_ROWS / 6)])
+def test_scoring_by_player_bounds_its_tasks(spark, as_if_huge, n_hot, most):
+    ids = spark.range(N_ROWS)
+    pairs = ids.selectExpr(f"if(id < {n_hot}, 0, id) AS pub_id", "id AS game_id")
+    players = ids.selectExpr("1L AS trial_id", "id AS pub_id", "array(2F) AS features")
+    games = players.where("pub_id < 5").withColumnRenamed("pub_id", "game_id")
+    conf = {settings.BROADCAST_BYTES: "1000", "spark.sql.shuffle.partitions": "16"}
+    with configured(spark, conf), joining_in_place(spark):
+        scored = checkpoint(Scorer(players, games).score_by_player(pairs, [1]))
+    assert rows_of(scored.groupBy("prediction").count()) == [(None, N_ROWS - 5), (4.0, 5)]
+    assert largest_partition(scored) < most
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(binarize_ratings(spark, sample_dir))
