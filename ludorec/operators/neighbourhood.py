@@ -1,18 +1,21 @@
 """Predicting a rating from the player's ratings of similar games (Sarwar et al., 2001)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludorec.operators.joins import lookup, salted_join
+from ludorec.operators.joins import joining_in_place, lookup, measure_bytes, salted_join
 from ludorec.operators.ordering import top_rows
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.similarity import column_products
+from ludorec.runtime import settings
 from ludorec.runtime.scratch import temporary_table
 
 SHORTEST_VECTOR = 1e-9
 DECIMALS = 9
 # A player who asks about more games has them spread over tasks.
 HOT_QUESTIONS = 300
+# The chunks of candidate neighbours and similarities that a task joins.
+CHUNKS_PER_TASK = 4
 
 
 def predict_from_neighbours(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
@@ -24,29 +27,86 @@ def predict_from_neighbours(train: DataFrame, test: DataFrame, k: int) -> DataFr
     """
     averages = temporary_table(train.groupBy(PAIR).agg(F.avg("rating").alias("average")))
     means = temporary_table(averages.groupBy("pub_id").agg(F.avg("average").alias("mean")))
-    deviation = (F.col("average") - F.col("mean")).alias("value")
-    deviations = temporary_table(lookup(averages, means, ["pub_id"]).select(*PAIR, deviation))
+    rated = temporary_table(lookup(averages, means, ["pub_id"]))
+    deviation = F.col("average") - F.col("mean")
+    cosines = _positive_cosines(rated.select(*PAIR, deviation.alias("value")))
+    similar = _similar_rated(test.select(PAIR).distinct(), rated, cosines)
 
-    rated = deviations.withColumnRenamed("game_id", "other_id")
-    asked = test.select(PAIR).distinct()
-    candidates = salted_join(asked, rated, ["pub_id"], hot_rows=HOT_QUESTIONS)
-    similar = lookup(candidates, _positive_cosines(deviations), ["game_id", "other_id"])
+    # The ranked rows are sorted already, so a window adds them up without a table of questions.
+    question = [*PAIR, "piece"]
+    count, weight, total = (
+        aggregate.over(Window.partitionBy(question))
+        for aggregate in (F.count("*"), F.sum("similarity"), F.sum(F.col("similarity") * deviation))
+    )
     shifts = (
-        top_rows(similar, k, [F.desc("similarity"), "other_id"], PAIR)
-        .groupBy(PAIR)
-        .agg(
-            F.count("*").cast("int").alias("n_neighbours"),
-            (F.sum(F.col("similarity") * F.col("value")) / F.sum("similarity")).alias("shift"),
-        )
+        top_rows(similar, k, [F.desc("similarity"), "other_id"], question)
+        .withColumns({"n_neighbours": count.cast("int"), "shift": total / weight})
+        .where("place = 1")
+        .select(*PAIR, "n_neighbours", "shift")
     )
+    with joining_in_place(train.sparkSession):
+        shifts = temporary_table(shifts)
     known = lookup(test, means, ["pub_id"])
-    return lookup(known, temporary_table(shifts), PAIR, "left").select(
+    return lookup(known, shifts, PAIR, "left").select(
         *test.columns,
         F.zeroifnull("n_neighbours").alias("n_neighbours"),
         (F.col("mean") + F.zeroifnull("shift")).alias("prediction"),
     )
 
 
+def _similar_rated(asked: DataFrame, rated: DataFrame, cosines: DataFrame) -> DataFrame:
+    """For each asked pair, the player's rated games that have a ``similarity`` to its game.
+
+    Unless the cosines are few, a pair travels to its game's cosines as one row that lists the
+    player's ratings. The pairs of a much-asked game are divided by ``piece``.
+    """
+    rating = F.struct("average", F.col("game_id").alias("other_id"))
+    histories = (
+        rated.groupBy("pub_id")
+        .agg(
+            F.first("mean").alias("mean"),
+            F.count("*").alias("n_rated"),
+            F.sort_array(F.collect_list(rating)).alias("history"),
+        )
+        .select("pub_id", "mean", "n_rated", "history.other_id", "history.average")
+    )
+    questions = salted_join(asked, histories, ["pub_id"], hot_rows=HOT_QUESTIONS)
+    candidate = [*PAIR, "piece", "mean", F.inline(F.arrays_zip("other_id", "average"))]
+    keys, n_bytes = ["other_id", "game_id"], measure_bytes(cosines)
+    if n_bytes <= settings.broadcast_bytes(asked.sparkSession):
+        candidates = questions.withColumn("piece", F.lit(0)).select(candidate)
+        return lookup(candidates, cosines, keys, dimension_bytes=n_bytes)
+    n_games = rated.select(F.approx_count_distinct("game_id")).first()[0]
+    questions, cosines = _by_game(questions, cosines, n_games)
+    return questions.select(candidate).join(cosines, [*keys, "piece"])
+
+
+def _by_game(questions: DataFrame, cosines: DataFrame, n_games: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables partitioned alike by game and ``piece``, into as many tasks as their rows need.
+
+    Every piece gets a copy of its game's cosines, at most one per other game. Pieces are cut at no
+    less than twice that size, so that the copies stay fewer than the candidates they serve.
+    """
+    task_rows = CHUNKS_PER_TASK * settings.chunk_rows(questions.sparkSession)
+    questions = questions.withColumn("game_id", F.col("game_id").cast("long"))
+    loads = temporary_table(questions.groupBy("game_id").agg(F.sum("n_rated").alias("load")))
+    n_rows = loads.select(F.zeroifnull(F.sum("load"))).first()[0] + cosines.count()
+    n_pieces = F.ceil(F.col("load") / max(task_rows, 2 * n_games))
+    hot = loads.select("game_id", n_pieces.alias("n_pieces")).where("n_pieces > 1")
+    hot_bytes, pieces = measure_bytes(hot), F.coalesce("n_pieces", F.lit(1))
+
+    def dealt(rows: DataFrame, piece: Column) -> DataFrame:
+        cut = lookup(rows, hot, ["game_id"], "left", hot_bytes).withColumn("piece", piece)
+        return cut.drop("n_pieces").repartition(n_rows // task_rows + 1, "game_id", "piece")
+
+    # A hash join cannot spill, so it serves only while the cosines of any one game fit a task.
+    strategy = "shuffle_hash" if n_games <= task_rows else "merge"
+    return (
+        dealt(questions, F.pmod(F.xxhash64("pub_id"), pieces)),
+        dealt(cosines, F.explode(F.sequence(F.lit(0), pieces - 1))).hint(strategy),
+    )
+
+
 def _positive_cosines(deviations: DataFrame) -> DataFrame:
     lengths = [F.sqrt(name) for name in ("square_a", "square_b")]
     cosine = F.round(F.try_divide("product", lengths[0] * lengths[1]), DECIMALS)
