explain_recommendations: shuffle each report once, to its player

Symptom: The query shuffled 150 MB for 0.07 GB of reports.
Evidence: Nearly every report was shuffled by player and game twice, as a rating and as a play (8.2 million rows, 101 MB), and the totals were then shuffled again by player (50 MB).
Fix: Send ratings straight to the player's task and add them up there, without the unused sum of squares. A rating already rules its game out, so only plays without a saving travel besides; those, and the ratings of hot players, are still added up first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 722 s, shuffle 1.50 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.07 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 3797 -> 3226 s, shuffle 9.06 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 6.33 GB, longest task 62 -> 56 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 699 -> 660 s, shuffle 1.22 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.01 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -16,8 +16,8 @@ from ludorec.functions.batches import Batches, by_trial, gather_runs, run_starts
 from ludorec.functions.selection import best_per_row
 from ludorec.functions.vectors import dot
 from ludorec.operators import least_squares
-from ludorec.operators.joins import lookup, measure_bytes, salted_join
-from ludorec.operators.least_squares import TOTALS, Penalties
+from ludorec.operators.joins import hot_keys, lookup, measure_bytes, salted_join
+from ludorec.operators.least_squares import Penalties
 from ludorec.operators.products import BLOCK_CELLS
 from ludorec.operators.ratings import PAIR
 from ludorec.operators.recommend import top_games
@@ -26,6 +26,8 @@ from ludorec.runtime.scratch import temporary_table
 from ludorec.runtime.shipping import map_batches
 
 DECIMALS = 9
+# A pair's sum of squares only tells the error of a fit, which explanations do not use.
+TOTALS = ("weight", "total")
 SCHEMA = (
     "trial_id BIGINT, pub_id BIGINT, place INT, game_id BIGINT, prediction DOUBLE, "
     "because_game_id BIGINT, contribution DOUBLE"
@@ -42,7 +44,7 @@ def explained_top_games(
     """Each rating player's ``k`` best new games, with ``because_game_id`` and its ``contribution``.
 
     Both are null unless that is above 0. Values are compared at nine decimals, ties to the lower
-    id.
+    id. A rated game is never new, so ``played`` need only hold the plays without a rating.
     """
     if measure_bytes(games) <= settings.broadcast_bytes(games.sparkSession):
         return _explain_by_player(ratings, games, played, penalties, k)
@@ -54,17 +56,24 @@ def _explain_by_player(
 ) -> DataFrame:
     """Broadcast the games, so that the task with a player's pairs fits, ranks and explains.
 
-    Only games with a vector count, so a player has no more pairs than the catalogue has games.
+    Ratings go straight to that task, which adds them up. Those of hot players are added up first;
+    only games with a vector count, so that leaves no more of them than the catalogue has games.
     """
     games = games.where(F.col("trial_id").isin(list(penalties)))
     unrated = played.select(PAIR).dropna().withColumns(dict.fromkeys(TOTALS, F.lit(0.0)))
+    ids = [F.col(name).cast("long").alias(name) for name in PAIR]
+    offered = F.broadcast(games.select("game_id"))
+    rated, unrated = (
+        rows.join(offered, "game_id", "left_semi").select(*ids, *TOTALS)
+        for rows in (least_squares.single_totals(ratings), unrated)
+    )
+    hot = F.broadcast(hot_keys(ratings, ["pub_id"]))
     pairs = (
-        least_squares.single_totals(ratings)
-        .select(*PAIR, *TOTALS)
+        rated.join(hot, "pub_id", "left_semi")
         .unionByName(unrated)
-        .join(F.broadcast(games.select("game_id")), "game_id", "left_semi")
-        .groupBy([F.col(name).cast("long").alias(name) for name in PAIR])
+        .groupBy(PAIR)
         .agg(*(F.sum(name).alias(name) for name in TOTALS))
+        .unionByName(rated.join(hot, "pub_id", "left_anti"))
     )
     catalogues = games.sparkSession.sparkContext.broadcast(
         {
@@ -75,13 +84,20 @@ def _explain_by_player(
     chunk = settings.chunk_rows(games.sparkSession)
 
     def explain(batches: Batches) -> Batches:
-        for rows in gather_runs(batches, "pub_id", chunk):
+        for rows in map(_add_up, gather_runs(batches, "pub_id", chunk)):
             for trial_id, (game_ids, vectors) in catalogues.value.items():
                 yield from _explain(trial_id, rows, game_ids, vectors, penalties[trial_id], k)
 
     return map_batches(pairs.repartition("pub_id").sortWithinPartitions(PAIR), explain, SCHEMA)
 
 
+def _add_up(rows: pa.Table) -> pa.Table:
+    """One row of ``TOTALS`` for each pair, from rows that are sorted by pair."""
+    starts = run_starts(*(rows[name].to_numpy() for name in PAIR))
+    totals = {name: np.add.reduceat(rows[name].to_numpy(), starts) for name in TOTALS}
+    return pa.table({name: rows[name].take(starts) for name in PAIR} | totals)
+
+
 def _explain(
     trial_id: int,
     pairs: pa.Table,
@@ -95,8 +111,8 @@ def _explain(
     for rows in _raters(pairs, game_ids, BLOCK_CELLS // max(len(games), width) + 1):
         pub_ids, owners = np.unique(rows["pub_id"].to_numpy(), return_inverse=True)
         slots = np.searchsorted(game_ids, rows["game_id"].to_numpy())
-        weight, total, squares = (rows[name].to_numpy() for name in TOTALS)
-        problems = ridge.group_pairs(owners, slots, weight, total, squares)
+        weight, total = (rows[name].to_numpy() for name in TOTALS)
+        problems = ridge.group_pairs(owners, slots, weight, total, np.zeros_like(total))
         players = ridge.solve_problems(problems, games, penalty)
         # Unlike BLAS, einsum adds every cell in one order, so equal vectors tie exactly.
         scores = np.einsum("ik,kj->ij", players, games.T.copy())
@@ -167,7 +183,8 @@ def _explain_by_joins(
     """The same steps as tables that are joined, for a catalogue of any size."""
     player, pairs = ["trial_id", "pub_id"], temporary_table(least_squares.pair_totals(ratings))
     vectors = least_squares.fit_players(pairs, games, penalties)
-    offers = temporary_table(top_games(vectors, games, played, k, DECIMALS))
+    known = played.select(PAIR).unionByName(pairs.select(PAIR))
+    offers = temporary_table(top_games(vectors, games, known, k, DECIMALS))
     parts = temporary_table(least_squares.player_parts(pairs, games, penalties))
     offered = lookup(offers, games, ["trial_id", "game_id"]).select(*player, "place", "features")
     max_rank = games.select(F.max(F.size("features"))).first()[0]

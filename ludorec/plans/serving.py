@@ -27,7 +27,9 @@ def explain_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10)
     """Recommend ``k`` new games to each player, each with the played game that most led to it."""
     games, played = (read_table(spark, data_dir, name) for name in ("game_factors", "game_plays"))
     penalties = explicit_penalties(stored_trials(spark, data_dir))
-    return explained_top_games(training_ratings(spark, data_dir), games, played, penalties, k)
+    # A play with a saving is a rating, which already keeps its game from being offered.
+    unrated = played.where(F.isnull("saving"))
+    return explained_top_games(training_ratings(spark, data_dir), games, unrated, penalties, k)
 
 
 def recommend_players(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:

@@ -144,6 +144,37 @@ def test_explanations_shuffle_pairs_and_not_offers(spark, larger_sample_dir):
     assert 0 < totals["shuffleWriteRecords"] < len(offers)
 
 
+def test_explanations_shuffle_a_report_about_once(spark, larger_sample_dir):
+    n_reports = len(run_sql("SELECT play_id FROM game_plays", larger_sample_dir))
+    with stage_totals(spark) as totals:
+        serving.explain_recommendations(spark, larger_sample_dir).toArrow()
+    assert 0 < totals["shuffleWriteRecords"] < 1.1 * n_reports
+
+
+def deliver_four_games(data_dir):
+    deliver(data_dir, "model_trials", [(1, 1, 1, 1.0, 1.0)])
+    deliver(data_dir, "game_factors", [(1, game, [1.0]) for game in range(4)])
+
+
+def test_explanations_add_up_a_hot_player_before_the_shuffle(spark, tmp_path):
+    deliver_four_games(tmp_path)
+    deliver(tmp_path, "game_plays", [(n, 0, n % 3, 1, 1e3, None) for n in range(3000)])
+    with configured(spark, {settings.CHUNK_ROWS: "100"}), stage_totals(spark) as totals:
+        found = rows_of(serving.explain_recommendations(spark, str(tmp_path)))
+    assert found == [pytest.approx((1, 0, 1, 3, 1 / 2, 0, 1 / 6))]
+    assert 0 < totals["shuffleWriteRecords"] < 100
+
+
+def test_explanations_count_copies_and_never_offer_a_played_game(spark, tmp_path, any_size):
+    paid, unpaid = (1, 5, 0, 1, 1e3, None), (2, 5, 1, 1, np.nan, None)
+    unrated = [(3, 5, 0, 1, None, None), (4, 5, 2, 1, None, None), (5, 6, 0, 1, None, None)]
+    without_id = [(6, None, 3, 1, 1e3, None), (7, 5, None, 1, None, None)]
+    deliver_four_games(tmp_path)
+    deliver(tmp_path, "game_plays", [paid, unpaid, *unrated, *without_id, paid])
+    found = rows_of(serving.explain_recommendations(spark, str(tmp_path)))
+    assert found == [pytest.approx((1, 5, 1, 3, 1 / 3, 0, 1 / 3))]
+
+
 def test_segments_are_tight_and_settled(spark, data_dir):
     found = serving.player_segments(spark, data_dir).toPandas().sort_values("pub_id")
     for trial_id, vectors in stored_vectors("player_factors", data_dir).items():
